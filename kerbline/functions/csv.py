@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD_AND_COMMA = r'((?:"[^"]*+"|[^,"]++|")*+),'
+# A comma and the field after it: group 1 is the inside of a quoted field, group 2 any other field.
+_COMMA_AND_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|((?:"[^"]*+"|[^,"]++|")*+))'
 _FIRST_FILLED_LINE = r"\A(?: *+\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 
 
@@ -24,30 +25,19 @@ def lines_after_header(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """A line cut at the commas outside double quotes. The fields keep their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """A line cut at the commas outside double quotes.
 
-
-def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes, inside which a doubled quote stands for one."""
-    inside = F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_text(field: Column) -> Column:
-    """The text of a field, or null if it is empty."""
-    return F.when(~field.isin("", '""'), unquote(field))
+    Enclosing quotes are taken off, and a doubled quote stands for one.
+    """
+    # No field can hold a line feed, so one marks each comma that really separates two fields.
+    marked = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1$2")
+    unescaped = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
 
 
 def field_at(fields: Column, index: Column | int) -> Column:
     """The text at a zero-based ``index`` of :func:`split_fields`; null if empty or missing."""
-    return field_text(F.get(fields, index))
-
-
-def header_names(line: Column) -> Column:
-    """The column names in a header line, as spelled there."""
-    return F.transform(split_fields(line), unquote)
+    return F.nullif(F.get(fields, index), F.lit(""))
 
 
 def table_safe(name: Column) -> Column:

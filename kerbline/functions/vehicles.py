@@ -1,7 +1,5 @@
 """Measures derived from the vehicle counts of a traffic row."""
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,8 +17,7 @@ MOTOR_COUNTS = (
 
 
 def _total(counts: Sequence[str]) -> Column:
-    terms = (F.coalesce(F.col(count).cast("long"), F.lit(0)) for count in counts)
-    return functools.reduce(operator.add, terms)
+    return F.expr(" + ".join(f"coalesce({count}, 0L)" for count in counts))
 
 
 def electric_vehicles() -> Column:

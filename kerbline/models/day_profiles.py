@@ -33,7 +33,7 @@ def cluster_profiles(
         return stored.withColumn("cluster_no", F.lit(0))
     points = stored.withColumn("features", array_to_vector("profile"))
     models = (
-        KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(points)
+        KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_no").fit(points)
         for seed in range(starts)
     )
     best = min(models, key=lambda model: model.summary.trainingCost)

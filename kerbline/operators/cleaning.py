@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from kerbline.functions.columns import is_floating, named
+from kerbline.functions.columns import is_floating, named, quoted
 
 MISSING_TEXT = "Unknown"
 MISSING_NUMBER = 0
@@ -21,19 +21,17 @@ def fill_missing(rows: DataFrame) -> DataFrame:
     return rows.fillna(MISSING_TEXT).fillna(MISSING_NUMBER)
 
 
-def gap_pattern(schema: StructType) -> Column:
-    """One letter per column that tells a value from null and from NaN.
+def gap_mask(schema: StructType) -> Column:
+    """A number whose bits tell which columns are null and which are NaN.
 
     Taken before :func:`fill_missing`, it records all that filling erases: two rows were equal
-    exactly if their filled values and their patterns are.
+    exactly if their filled values and their masks are.
     """
-    letters = []
-    for field in schema:
-        letter = F.when(named(field.name).isNull(), "-")
-        if is_floating(field.dataType):
-            letter = letter.when(F.isnan(named(field.name)), "?")
-        letters.append(letter.otherwise("v"))
-    return F.concat(*letters)
+    gaps = [f"isnull({quoted(name)})" for name in schema.names]
+    gaps += [f"isnan({quoted(field.name)})" for field in schema if is_floating(field.dataType)]
+    if len(gaps) > 63:
+        raise ValueError(f"{len(gaps)} kinds of gap do not fit into one mask")
+    return F.expr(" | ".join(f"if({gap}, {1 << bit}L, 0L)" for bit, gap in enumerate(gaps)))
 
 
 def between_once_filled(name: str, low: int, high: int) -> Column:

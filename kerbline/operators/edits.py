@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import holds, named
+from kerbline.functions.columns import holds, named, quoted
 from kerbline.operators.joins import lookup_join
 
 # New values by column name; each is a literal or a Column.
@@ -22,7 +22,7 @@ class Merged(NamedTuple):
 
 def update_where(rows: DataFrame, condition: Column, assignments: Assignments) -> DataFrame:
     """Assign values where ``condition`` is true. Condition and values all see the old row."""
-    targets = rows.select(*map(named, assignments)).schema
+    targets = rows.select(*map(quoted, assignments)).schema
     spelling = {name.lower(): name for name in rows.columns}
     return rows.withColumns(
         {
@@ -63,7 +63,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> Merged:
     apart and the target rows stay as they are.
     """
     actions = merge_actions(target, source, key).select(key, F.col("action").alias("_action"))
-    planned = lookup_join(source.select(*map(named, target.columns)), actions, [key], nulls_match=True)
+    planned = lookup_join(source.select(*map(quoted, target.columns)), actions, [key], nulls_match=True)
 
     def planned_for(action: str) -> DataFrame:
         return planned.where(F.col("_action") == action).drop("_action")
@@ -73,10 +73,13 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> Merged:
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The greatest row of each key by ``order`` and then by all other columns; null is lowest."""
-    ranking = _ranking(rows, key, order)
-    winners = rows.groupBy(key).agg(F.max(F.struct(*map(named, ranking))).alias("_winner"))
-    return winners.select(key, "_winner.*").select(*map(named, rows.columns))
+    """The greatest row of each key by ``order`` and then by all other columns; null is lowest.
+
+    Spark picks each task's own winners before the shuffle, so a hot key moves one row per task.
+    """
+    greatest_first = [F.desc(quoted(name)) for name in _ranking(rows, key, order)]
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*greatest_first))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def merge_latest(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -85,11 +88,11 @@ def merge_latest(target: DataFrame, source: DataFrame, key: str, order: Sequence
     A key's winner in ``source`` replaces each target row that ranks below it, or is inserted once
     if the key is new. Source rows without a key are ignored.
     """
-    keyed = source.select(*map(named, target.columns)).where(named(key).isNotNull())
+    keyed = source.select(*map(quoted, target.columns)).where(named(key).isNotNull())
     winners = latest_per_key(keyed, key, order)
     ranking = _ranking(target, key, order)
-    incoming = F.struct(*(F.col("_source")[name].alias(name) for name in ranking))
-    updated = _replace_matches(target, winners, key, incoming > F.struct(*map(named, ranking)))
+    incoming = F.struct(*(f"_source.{quoted(name)}" for name in ranking))
+    updated = _replace_matches(target, winners, key, incoming > F.struct(*map(quoted, ranking)))
     return updated.unionByName(winners.join(target.select(key).distinct(), key, "left_anti"))
 
 
@@ -99,7 +102,7 @@ def _ranking(rows: DataFrame, key: str, order: Sequence[str]) -> list[str]:
 
 def _replace_matches(target: DataFrame, source: DataFrame, key: str, accept: Column) -> DataFrame:
     """Swap whole rows, so that a null in the source replaces a value in the target."""
-    candidates = source.select(key, F.struct(*map(named, target.columns)).alias("_source"))
+    candidates = source.select(key, F.struct(*map(quoted, target.columns)).alias("_source"))
     matched = lookup_join(target, candidates, [key])
     decided = matched.withColumn("_replace", F.col("_source").isNotNull() & accept)
     return decided.select(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import named
+from kerbline.functions.columns import named, quoted
 
 _KEY = "_lookup_key"
 
@@ -32,6 +32,6 @@ def lookup_join(
     if not nulls_match:
         for key in keys:
             lookup = lookup.where(named(key).isNotNull())
-    packed = F.struct(*map(named, keys))
+    packed = F.struct(*map(quoted, keys))
     lookup = lookup.withColumn(_KEY, packed).drop(*keys)
     return rows.join(lookup, packed == F.col(_KEY), how).drop(_KEY)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from kerbline.functions.clock import Moment, instant
-from kerbline.operators.cleaning import fill_missing, gap_pattern
+from kerbline.operators.cleaning import fill_missing, gap_mask
 from kerbline.operators.refining import add_intensity, add_road_classes, add_vehicle_totals
 from kerbline.plans.environment import FEEDS, LAYERS, Environment
 from kerbline.schemas import ROADS, TRAFFIC, schema_of
@@ -83,7 +83,7 @@ class LayeredLoad:
         """Repeats are judged before nulls are filled, so silver's files also keep the gaps."""
         bronze = self._stream("bronze", "traffic")
         return appending_unseen(
-            fill_missing(bronze.withColumn(_GAPS, gap_pattern(bronze.schema))),
+            fill_missing(bronze.withColumn(_GAPS, gap_mask(bronze.schema))),
             table,
             load_time="extract_time",
             finish=lambda rows: self._stamp(add_vehicle_totals(rows), "transformed_time"),
@@ -91,7 +91,7 @@ class LayeredLoad:
         )
 
     def _silver_roads(self, table: StreamTable) -> Flow:
-        distinct = drop_repeats(self._stream("bronze", "roads"))
+        distinct = drop_repeats(self._stream("bronze", "roads"), thin_first=False)
         return table.appending(add_road_classes(fill_missing(distinct)))
 
     def _gold_traffic(self, table: StreamTable) -> Flow:

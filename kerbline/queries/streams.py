@@ -22,7 +22,7 @@ from kerbline.queries.replay import (
 )
 from kerbline.schemas import EMPLOYMENT, TRAFFIC
 from kerbline.sources.datasets import read_dataset
-from kerbline.streaming.dedup import drop_recent_repeats, drop_repeats, thin_repeats
+from kerbline.streaming.dedup import drop_recent_repeats, drop_repeats
 from kerbline.streaming.flows import Flow, run_flows
 from kerbline.streaming.tables import StreamTable
 from kerbline.streaming.upserts import upserting
@@ -66,8 +66,7 @@ def traffic_stream_dedup(
     """Streamed traffic with one row per combination of ``columns``, whichever loads held it."""
 
     def deduplicating(traffic: DataFrame, target: StreamTable) -> Flow:
-        thinned = thin_repeats(traffic.drop("extract_time"), columns)
-        return target.appending(drop_repeats(thinned, columns))
+        return target.appending(drop_repeats(traffic.drop("extract_time"), columns))
 
     return _replay(bronze_deliveries(spark, data_dir, "traffic"), deduplicating)
 
@@ -78,9 +77,8 @@ def stream_dedup_expiring_state(
     """Streamed traffic without the rows redelivered within ``horizon``, in bounded memory."""
 
     def deduplicating(traffic: DataFrame, target: StreamTable) -> Flow:
-        thinned = thin_repeats(traffic, TRAFFIC_DATA_COLUMNS)
         return target.appending(
-            drop_recent_repeats(thinned, TRAFFIC_DATA_COLUMNS, "extract_time", horizon)
+            drop_recent_repeats(traffic, TRAFFIC_DATA_COLUMNS, "extract_time", horizon)
         )
 
     return _replay(bronze_deliveries(spark, data_dir, "traffic"), deduplicating)

@@ -1,14 +1,13 @@
 """Audits of delivered CSV files, given as rows of ``file_id``, ``landed_at`` and ``csv_text``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from kerbline.functions.columns import is_text
 from kerbline.functions.csv import (
     field_at,
     header_line,
-    header_names,
     is_filled,
     lines_after_header,
     split_fields,
@@ -24,7 +23,7 @@ def header_columns(deliveries: DataFrame) -> DataFrame:
     headers = (
         deliveries.groupBy(header_line(F.col("csv_text")).alias("header"))
         .agg(F.count("*").alias("file_count"))
-        .select("*", F.posexplode(header_names(F.col("header"))).alias("index", "raw_name"))
+        .select("*", F.posexplode(split_fields(F.col("header"))).alias("index", "raw_name"))
     )
     column_name = table_safe(F.col("raw_name"))
     namesakes = F.count("*").over(Window.partitionBy("header", F.lower(column_name)))
@@ -54,16 +53,11 @@ def damage_per_file(deliveries: DataFrame, schema: StructType) -> DataFrame:
     lines = files.select("arrival", "digest", "width", F.explode("lines").alias("line"))
     line, fields = F.col("line"), F.col("fields")
     records = lines.withColumn("fields", F.when(is_filled(line), split_fields(line)))
-    has_unreadable = any_holds(
-        is_unreadable(field_at(fields, index), field.dataType)
-        for index, field in enumerate(schema)
-        if not is_text(field.dataType)
-    )
     counts = {
         "record_count": F.count(fields),
         "short_records": F.count_if(F.array_size(fields) < F.col("width")),
         "long_records": F.count_if(F.array_size(fields) > F.col("width")),
-        "unreadable_records": F.count_if(has_unreadable),
+        "unreadable_records": F.count_if(_has_unreadable(fields, schema)),
     }
     damage = records.groupBy("arrival", "digest").agg(
         *(count.alias(name) for name, count in counts.items())
@@ -73,3 +67,13 @@ def damage_per_file(deliveries: DataFrame, schema: StructType) -> DataFrame:
     return lookup_join(damage, originals, ["digest"]).select(
         "arrival.file_id", *counts, duplicate_of.alias("duplicate_of")
     )
+
+
+def _has_unreadable(fields: Column, schema: StructType) -> Column:
+    def among(data_type: DataType) -> Column:
+        indexes = [index for index, field in enumerate(schema) if field.dataType == data_type]
+        texts = F.transform(F.lit(indexes), lambda index: field_at(fields, index))
+        return F.exists(texts, lambda text: is_unreadable(text, data_type))
+
+    types = dict.fromkeys(field.dataType for field in schema if not is_text(field.dataType))
+    return any_holds(map(among, types))

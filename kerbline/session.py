@@ -5,7 +5,13 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Parsing many columns makes Spark generate methods that the JVM refuses to compile and merely
+# interprets. With this limit Spark generates smaller ones instead.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

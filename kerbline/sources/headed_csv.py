@@ -24,10 +24,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from kerbline.functions.csv import field_at, header_names, is_filled, split_fields
+from kerbline.functions.csv import field_at, is_filled, split_fields
 from kerbline.functions.values import read_as
 from kerbline.operators.joins import lookup_join
-from kerbline.session import defaulting
+from kerbline.session import WIDE_ROW_SETTINGS, defaulting
 from kerbline.sources.landing import arrival_time, delivery_id
 
 # Inference picks the first of these that can read every value of a column.
@@ -130,7 +130,7 @@ def headed_csv(lines: DataFrame) -> Iterator[HeadedCsv]:
     numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
     filled = numbered.where(is_filled(F.col("line")))
     cores = str(spark.sparkContext.defaultParallelism)
-    with defaulting(spark, {"spark.sql.files.minPartitionNum": cores}):
+    with defaulting(spark, {"spark.sql.files.minPartitionNum": cores, **WIDE_ROW_SETTINGS}):
         headers = _find_headers(filled).persist()
         try:
             headers.count()
@@ -153,7 +153,7 @@ def _find_headers(lines: DataFrame) -> DataFrame:
             delivery_id(path).alias("file_id"),
             path,
         ).alias("arrival"),
-        header_names(F.col("first.line")).alias("spellings"),
+        split_fields(F.col("first.line")).alias("spellings"),
     ).withColumn("names", F.transform("spellings", lambda spelling: F.lower(spelling)))
 
     def slot(spelling: Column, position: Column) -> Column:

@@ -70,7 +70,8 @@ def parse_entries(lines: DataFrame, column: str) -> DataFrame:
     pairs = lines.where(is_filled(line)).select(pair.alias("pair"))
     is_complete = F.try_variant_get("pair", "$[1]", "string") == _END_OF_LINE
     value = F.try_variant_get("pair", "$[0]", "variant")
-    return pairs.select(F.when(is_complete, value).alias("entry"))
+    # Exploding keeps later filters from being rewritten to parse the line anew for every field.
+    return pairs.select(F.explode(F.array(F.when(is_complete, value))).alias("entry"))
 
 
 def flatten_entries(entries: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import is_floating, named
+from kerbline.functions.columns import is_floating, named, quoted
 from kerbline.operators.joins import lookup_join
 from kerbline.sources.datasets import read_folders
 from kerbline.streaming.flows import Flow
@@ -24,10 +24,18 @@ from kerbline.streaming.tables import StreamTable
 from kerbline.tables.folders import append_files
 
 
-def drop_repeats(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep one of the rows that are equal in ``columns``, by default in all of them."""
-    keyed, keys = _with_comparable_keys(rows, columns or rows.columns)
-    return keyed.dropDuplicates(keys).select(*map(named, rows.columns))
+def drop_repeats(
+    rows: DataFrame, columns: Sequence[str] | None = None, *, thin_first: bool = True
+) -> DataFrame:
+    """Keep one of the rows that are equal in ``columns``, by default in all of them.
+
+    Unlike an aggregation, Spark's streaming deduplication combines nothing before its shuffle, so
+    all copies of a row would land in one task. ``thin_first`` drops most of them beforehand; turn
+    it off for a feed too small to be worth starting Python workers for.
+    """
+    columns = columns or rows.columns
+    keyed, keys = _with_comparable_keys(_thinned(rows, columns) if thin_first else rows, columns)
+    return keyed.dropDuplicates(keys).select(*map(quoted, rows.columns))
 
 
 def drop_recent_repeats(
@@ -38,26 +46,9 @@ def drop_recent_repeats(
     The state then stays the same size however old the stream gets. The price is that a row which
     arrives more than ``horizon`` behind the newest ``event_time`` is dropped as too late.
     """
-    keyed, keys = _with_comparable_keys(rows, columns)
+    keyed, keys = _with_comparable_keys(_thinned(rows, [*columns, event_time]), columns)
     timed = keyed.withWatermark(event_time, f"{horizon // timedelta(seconds=1)} seconds")
-    return timed.dropDuplicatesWithinWatermark(keys).select(*map(named, rows.columns))
-
-
-def thin_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop the repeats within each Arrow batch, without a shuffle.
-
-    Unlike an aggregation, Spark's streaming deduplication combines nothing before its shuffle, so
-    all copies of a row land in one task. Put this in front of it where copies can be very many.
-    """
-    keys = list(columns)
-
-    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return rows.mapInArrow(keep_first, rows.schema)
+    return timed.dropDuplicatesWithinWatermark(keys).select(*map(quoted, rows.columns))
 
 
 def appending_unseen(
@@ -79,29 +70,41 @@ def appending_unseen(
     """
     table.create(finish(rows).drop(*hidden).schema)
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, _: int) -> int | None:
         stored = read_folders(batch.sparkSession, [table.path], rows.schema)
-        if stored.isEmpty():
-            append_files(finish(batch.distinct()), table.path)
-            return
-        batch.persist()
-        try:
-            seen = _within_span(stored, batch, load_time)
-            new = lookup_join(batch.distinct(), seen, rows.columns, "left_anti", nulls_match=True)
-            append_files(finish(new), table.path)
-        finally:
-            batch.unpersist()
+        new, input_rows = batch.distinct(), None
+        if not stored.isEmpty():
+            input_rows, in_span = _measure(batch, named(load_time))
+            # Usually no stored row is in the span, and asking first saves the join's shuffle.
+            if not (seen := stored.where(in_span)).isEmpty():
+                new = lookup_join(new, seen, rows.columns, "left_anti", nulls_match=True)
+        append_files(finish(new), table.path)
+        return input_rows
 
     return table.handling(rows, store)
 
 
-def _within_span(stored: DataFrame, batch: DataFrame, load_time: str) -> DataFrame:
-    time = named(load_time)
-    first, last, has_nulls = batch.agg(
-        F.unix_micros(F.min(time)), F.unix_micros(F.max(time)), F.bool_or(time.isNull())
+def _measure(batch: DataFrame, time: Column) -> tuple[int, Column]:
+    """The number of rows in a batch, and the condition that a time lies within its span."""
+    size, timed, first, last = batch.agg(
+        F.count("*"), F.count(time), F.unix_micros(F.min(time)), F.unix_micros(F.max(time))
     ).first()
     in_span = time.between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in (first, last)))
-    return stored.where(in_span | time.isNull() if has_nulls else in_span)
+    return size, in_span if timed == size else in_span | time.isNull()
+
+
+def _thinned(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` without the repeats inside each Arrow batch, which takes no shuffle."""
+    spelling = {name.lower(): name for name in rows.columns}
+    keys = [spelling[name.lower()] for name in columns]
+
+    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(keep_first, rows.schema)
 
 
 def _with_comparable_keys(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:

@@ -3,21 +3,23 @@
 import time
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from kerbline.session import batched_listing, defaulting
+from kerbline.session import WIDE_ROW_SETTINGS, batched_listing, defaulting
 from kerbline.storage import matching_paths, qualified
 
-BatchHandler = Callable[[DataFrame, int], None]
+# Stores one batch, given with its id. Spark counts a batch's rows anew each time they are read, so
+# a handler that reads them more than once returns their true number for the progress figures.
+BatchHandler = Callable[[DataFrame, int], int | None]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STREAM_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
     # State lives on the executors' disks, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -108,99 +110,100 @@ class BatchProgress:
     state_rows: int
     state_bytes: int
 
-    @classmethod
-    def of(cls, progress: StreamingQueryProgress) -> "BatchProgress":
-        """Pick the figures out of Spark's own report."""
-        return cls(
-            progress.name,
-            progress.batchId,
-            datetime.fromisoformat(progress.timestamp),
-            progress.numInputRows,
-            progress.batchDuration,
-            sum(state.numRowsTotal for state in progress.stateOperators),
-            sum(state.memoryUsedBytes for state in progress.stateOperators),
-        )
-
 
 def run_flows(*flows: Flow, schedule: Schedule = DRAIN) -> list[BatchProgress]:
     """Run independent flows side by side until each has loaded its backlog, then stop them.
 
     If one fails, all are stopped. An error that a batch handler raised is passed on as it is.
     """
-    failures: list[Exception] = []
     with ExitStack() as cleanup:
-        running = []
+        runs = []
         for flow in flows:
-            needs_one_batch = _first_batch_takes_all(flow, schedule)
-            query = _noting_failures(flow, failures).start(schedule)
-            cleanup.callback(_refresh_table, flow)
-            cleanup.callback(query.stop)
-            running.append((query, needs_one_batch))
+            # A file source lists its folder with the settings of the session that made it.
+            cleanup.enter_context(batched_listing(flow.rows.sparkSession))
+            runs.append(_Run(flow, schedule))
+            cleanup.callback(runs[-1].stop)
+        for run in runs:
+            run.await_backlog()
+    return [batch for run in runs for batch in run.progress()]
+
+
+class _Run:
+    """A started flow."""
+
+    def __init__(self, flow: Flow, schedule: Schedule):
+        self._flow = flow
+        self._schedule = schedule
+        self._spark = flow.rows.sparkSession
+        self._failure: Exception | None = None
+        self._input_rows: dict[int, int | None] = {}
+        # A timed flow need not sit out an interval to see its next batch empty, provided that the
+        # first takes the whole backlog: it is unlimited, and not the replay of an unfinished one.
+        self._needs_one_batch = (
+            "processingTime" in schedule.trigger
+            and not schedule.max_files_per_batch
+            and self._last_batch("offsets") == self._last_batch("commits")
+        )
+        watched = flow if isinstance(flow.sink, str) else replace(flow, sink=self._handle)
+        self._query = watched.start(schedule)
+
+    def await_backlog(self) -> None:
         try:
-            for query, needs_one_batch in running:
-                _await_backlog(query, schedule, needs_one_batch)
+            if "availableNow" in self._schedule.trigger:
+                self._query.awaitTermination()
+            elif self._needs_one_batch:
+                self._await_first_trigger()
+            else:
+                self._query.processAllAvailable()
         except StreamingQueryException as error:
-            if failures:
-                raise failures[0] from error
+            if self._failure:
+                raise self._failure from error
             raise
-    reports = (progress for query, _ in running for progress in query.recentProgress)
-    return [BatchProgress.of(progress) for progress in reports if "addBatch" in progress.durationMs]
 
-
-def _settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    # State is partitioned once and for all, with no adaptive execution to correct a default that
-    # has nothing to do with the size of the machine.
-    settings = dict(_STREAM_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    if qualified(spark, checkpoint).startswith("file:"):
-        settings |= _LOCAL_DISK_SETTINGS
-    return settings
-
-
-def _noting_failures(flow: Flow, failures: list[Exception]) -> Flow:
-    """Spark reports a handler's error only as text; this keeps the error itself."""
-    if isinstance(flow.sink, str):
-        return flow
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def stop(self) -> None:
+        self._query.stop()
+        if self._spark.catalog.tableExists(self._flow.name):
+            self._spark.catalog.refreshTable(self._flow.name)
+
+    def progress(self) -> list[BatchProgress]:
+        return [
+            BatchProgress(
+                stream_name=report.name,
+                batch_id=report.batchId,
+                started_at=datetime.fromisoformat(report.timestamp),
+                input_rows=self._input_rows.get(report.batchId) or report.numInputRows,
+                duration_ms=report.batchDuration,
+                state_rows=sum(state.numRowsTotal for state in report.stateOperators),
+                state_bytes=sum(state.memoryUsedBytes for state in report.stateOperators),
+            )
+            for report in self._query.recentProgress
+            if "addBatch" in report.durationMs
+        ]
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
         try:
-            flow.sink(batch, batch_id)
+            self._input_rows[batch_id] = self._flow.sink(batch, batch_id)
         except Exception as error:
-            failures.append(error)
+            # Spark passes on only the text of the error.
+            self._failure = error
             raise
 
-    return Flow(flow.name, flow.rows, flow.checkpoint, handle, flow.output_mode)
-
-
-def _first_batch_takes_all(flow: Flow, schedule: Schedule) -> bool:
-    """Whether a timed flow can stop after one batch, rather than wait to see the next one empty.
-
-    It cannot if batches are limited, or if the first only repeats one that an earlier run began.
-    """
-    if "processingTime" not in schedule.trigger or schedule.max_files_per_batch:
-        return False
-
-    def last_batch(log: str) -> int:
-        entries = matching_paths(flow.rows.sparkSession, f"{flow.checkpoint}/{log}/[0-9]*")
-        return max((int(entry.rpartition("/")[2]) for entry in entries), default=-1)
-
-    return last_batch("offsets") == last_batch("commits")
-
-
-def _await_backlog(query: StreamingQuery, schedule: Schedule, needs_one_batch: bool) -> None:
-    if "availableNow" in schedule.trigger:
-        query.awaitTermination()
-    elif needs_one_batch:
-        while query.isActive and query.status["message"] != "Waiting for next trigger":
+    def _await_first_trigger(self) -> None:
+        while self._query.isActive and self._query.lastProgress is None:
             time.sleep(0.05)
-        if error := query.exception():
+        if error := self._query.exception():
             raise error
-    else:
-        query.processAllAvailable()
 
+    def _last_batch(self, log: str) -> int:
+        entries = matching_paths(self._spark, f"{self._flow.checkpoint}/{log}/[0-9]*")
+        return max((int(entry.rpartition("/")[2]) for entry in entries), default=-1)
 
-def _refresh_table(flow: Flow) -> None:
-    catalog = flow.rows.sparkSession.catalog
-    if catalog.tableExists(flow.name):
-        catalog.refreshTable(flow.name)
+
+def _settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    settings = dict(_STREAM_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Adaptive execution cannot merge state partitions, and 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if qualified(spark, checkpoint).startswith("file:"):
+        settings |= _LOCAL_DISK_SETTINGS
+    return settings

@@ -13,11 +13,7 @@ def upserting(name: str, updates: DataFrame, table: KeyedTable, checkpoint: str)
     arrives after a newer one both change nothing.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            table.upsert(batch, delivery=f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
+    def store(batch: DataFrame, batch_id: int) -> int:
+        return table.upsert(batch, delivery=f"batch-{batch_id}")
 
     return Flow(name, updates, checkpoint, store)

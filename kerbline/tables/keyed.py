@@ -22,7 +22,7 @@ class KeyRanges:
     spans far fewer ranges than there are ``buckets``.
     """
 
-    keys_per_range: int = 250_000
+    keys_per_range: int = 32_768
     buckets: int = 256
 
     @property
@@ -77,17 +77,21 @@ class KeyedTable:
         if not self._generations.complete():
             self._write(conform(rows, self._schema), "seed")
 
-    def upsert(self, rows: DataFrame, delivery: str) -> None:
-        """Merge a delivery. Its keyless rows go to the quarantine, under the delivery's name."""
+    def upsert(self, rows: DataFrame, delivery: str) -> int:
+        """Merge a delivery and return its number of rows.
+
+        Its keyless rows go to the quarantine, where they replace those of the same ``delivery``.
+        """
         rows = conform(rows, self._schema)
         has_key = F.col(self._key).isNotNull()
-        buckets = rows.select(F.when(has_key, self._layout.bucket_of(self._key))).distinct()
-        touched = {bucket for (bucket,) in buckets.collect()}
-        if None in touched:
+        buckets = rows.groupBy(F.when(has_key, self._layout.bucket_of(self._key)))
+        sizes = dict(buckets.count().collect())
+        if None in sizes:
             keyless = rows.where(~has_key)
             keyless.write.mode("overwrite").parquet(f"{self._path}/quarantine/{delivery}")
-        if touched - {None}:
+        if touched := sizes.keys() - {None}:
             self._write(merge_latest(self.read(touched), rows, self._key, self._order), delivery)
+        return sum(sizes.values())
 
     def _write(self, rows: DataFrame, label: str) -> None:
         column = self._layout.column
