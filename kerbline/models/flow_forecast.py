@@ -60,8 +60,8 @@ class FlowModel:
     def _add_effects(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("_log_flow", F.lit(self.overall))
         for keys, effects in self.effects.items():
-            adjusted = F.col("_log_flow") + F.zeroifnull("_effect")
-            rows = lookup_join(rows, effects, keys).withColumn("_log_flow", adjusted).drop("_effect")
+            total = F.col("_log_flow") + F.zeroifnull("_effect")
+            rows = lookup_join(rows, effects, keys).withColumn("_log_flow", total).drop("_effect")
         return rows
 
 
@@ -91,7 +91,7 @@ def backtest(gold: DataFrame, year: int, workspace: Workspace) -> Backtest:
     forecasts = workspace.materialize(
         predicted.select(POINT, "hour", F.col("flow").alias("actual_flow"), "predicted_flow")
     )
-    (median,) = counts.where(is_training).agg(F.median("flow")).first()
+    (median,) = counts.where(is_training).agg(F.percentile_approx("flow", 0.5)).first()
     errors = forecasts.agg(
         F.avg(F.abs(F.col("actual_flow") - F.col("predicted_flow"))),
         F.avg(F.abs(F.col("actual_flow") - F.lit(median))),

@@ -40,8 +40,8 @@ def describe_points(traffic: DataFrame) -> DataFrame:
     length = F.col("link_length_km")
 
     def share(count: str) -> Column:
-        is_counted = F.col(count) >= 0
-        return F.try_divide(F.sum(F.when(is_counted, F.col(count))), F.sum(F.when(is_counted, flow)))
+        is_valid = F.col(count) >= 0
+        return F.try_divide(F.sum(F.when(is_valid, F.col(count))), F.sum(F.when(is_valid, flow)))
 
     features = located.groupBy(POINT).agg(
         F.min("year").alias("first_year"),

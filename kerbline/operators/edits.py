@@ -63,7 +63,8 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> Merged:
     apart and the target rows stay as they are.
     """
     actions = merge_actions(target, source, key).select(key, F.col("action").alias("_action"))
-    planned = lookup_join(source.select(*map(quoted, target.columns)), actions, [key], nulls_match=True)
+    source = source.select(*map(quoted, target.columns))
+    planned = lookup_join(source, actions, [key], nulls_match=True)
 
     def planned_for(action: str) -> DataFrame:
         return planned.where(F.col("_action") == action).drop("_action")
@@ -72,13 +73,13 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> Merged:
     return Merged(updated.unionByName(planned_for("insert")), planned_for("conflict"))
 
 
-def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest row of each key by ``order`` and then by all other columns; null is lowest.
 
     Spark picks each task's own winners before the shuffle, so a hot key moves one row per task.
     """
-    greatest_first = [F.desc(quoted(name)) for name in _ranking(rows, key, order)]
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*greatest_first))
+    greatest_first = [F.desc(quoted(name)) for name in _ranking(rows, keys, order)]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*greatest_first))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
@@ -89,15 +90,15 @@ def merge_latest(target: DataFrame, source: DataFrame, key: str, order: Sequence
     if the key is new. Source rows without a key are ignored.
     """
     keyed = source.select(*map(quoted, target.columns)).where(named(key).isNotNull())
-    winners = latest_per_key(keyed, key, order)
-    ranking = _ranking(target, key, order)
+    winners = latest_per_key(keyed, [key], order)
+    ranking = _ranking(target, [key], order)
     incoming = F.struct(*(f"_source.{quoted(name)}" for name in ranking))
     updated = _replace_matches(target, winners, key, incoming > F.struct(*map(quoted, ranking)))
     return updated.unionByName(winners.join(target.select(key).distinct(), key, "left_anti"))
 
 
-def _ranking(rows: DataFrame, key: str, order: Sequence[str]) -> list[str]:
-    return [*order, *(name for name in rows.columns if name != key and name not in order)]
+def _ranking(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    return [*order, *(name for name in rows.columns if name not in (*keys, *order))]
 
 
 def _replace_matches(target: DataFrame, source: DataFrame, key: str, accept: Column) -> DataFrame:

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbline.errors import UnknownVersionError, UnsafeRetentionError
 from kerbline.functions.clock import Moment, as_instant, instant
-from kerbline.functions.columns import named, sum_or_zero
+from kerbline.functions.columns import named, quoted, sum_or_zero
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.weights import WEIGHT, expand, negated, net
 
@@ -41,8 +41,8 @@ class History:
     commits: DataFrame
 
     @property
-    def _data(self) -> list[Column]:
-        return [named(name) for name in self.changes.columns if name not in (VERSION, WEIGHT)]
+    def _data(self) -> list[str]:
+        return [quoted(name) for name in self.changes.columns if name not in (VERSION, WEIGHT)]
 
     def committed_changes(self) -> DataFrame:
         """The changes that count."""
@@ -192,7 +192,7 @@ class History:
     def _net(self, versions: Column) -> DataFrame:
         return net(self.committed_changes().where(versions).drop(VERSION))
 
-    def _timeline(self) -> Window:
+    def _timeline(self) -> WindowSpec:
         return Window.partitionBy(*self._data).orderBy(VERSION)
 
     def _balances(self) -> DataFrame:

@@ -1,8 +1,9 @@
 """Exact column profiles, and cheap estimates where exactness is not needed."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
@@ -56,6 +57,26 @@ def most_frequent(rows: DataFrame, key: str, name: str) -> DataFrame:
     return counts.groupBy(key).agg(commonest.alias(name))
 
 
+def group_medians(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Per group, the exact ``median`` of a column's non-null values, their ``size`` and ``max``.
+
+    Rows are first counted per different value, which combines them before the shuffle. Only those
+    counts are sorted, and on disk if need be; Spark's own median holds them all in memory.
+    """
+    value, copies = named(name), F.col("count")
+    histogram = rows.where(value.isNotNull()).groupBy(*keys, value).count()
+    group = Window.partitionBy(*keys)
+    placed = histogram.withColumns(
+        {"through": F.sum(copies).over(group.orderBy(value)), "half": F.sum(copies).over(group) / 2}
+    )
+    is_middle = F.col("half").between(F.col("through") - copies, F.col("through"))
+    return placed.groupBy(*keys).agg(
+        F.avg(F.when(is_middle, value)).alias("median"),
+        F.sum(copies).alias("size"),
+        F.max(value).alias("max"),
+    )
+
+
 def estimate_distinct(name: str) -> Column:
     """An aggregate that estimates the number of different non-null values with HyperLogLog."""
     # Values are hashed first because the sketch would skip empty text.

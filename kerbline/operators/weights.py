@@ -7,7 +7,7 @@ weight and the new row with a positive one; summing weights per row replays any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import named
+from kerbline.functions.columns import quoted
 
 WEIGHT = "weight"
 COPIES_PER_CHUNK = 100_000
@@ -25,7 +25,7 @@ def negated(changes: DataFrame) -> DataFrame:
 
 def net(changes: DataFrame) -> DataFrame:
     """One change per distinct row with its summed weight; rows that cancel out vanish."""
-    values = [named(name) for name in changes.columns if name != WEIGHT]
+    values = [quoted(name) for name in changes.columns if name != WEIGHT]
     return changes.groupBy(*values).agg(F.sum(WEIGHT).alias(WEIGHT)).where(F.col(WEIGHT) != 0)
 
 

@@ -114,13 +114,12 @@ class LayeredLoad:
 
 def count_layers(environment: Environment) -> DataFrame:
     """The ``row_count`` of each ``feed`` in each ``layer``, to reconcile a load."""
-    counts = [
-        environment.feed_table(layer, feed)
-        .read()
-        .agg(F.lit(feed).alias("feed"), F.lit(layer).alias("layer"), F.count("*").alias("row_count"))
-        for feed in FEEDS
-        for layer in LAYERS
-    ]
+
+    def count(feed: str, layer: str) -> DataFrame:
+        rows = environment.feed_table(layer, feed).read()
+        return rows.agg(F.lit(feed), F.lit(layer), F.count("*")).toDF("feed", "layer", "row_count")
+
+    counts = [count(feed, layer) for feed in FEEDS for layer in LAYERS]
     return functools.reduce(DataFrame.union, counts)
 
 

@@ -40,6 +40,11 @@ def gold_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.peak_hours(_gold(spark, data_dir))
 
 
+def gold_yearly_day_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean flow of a fully counted day, per count point, direction and year."""
+    return traffic.yearly_day_flow(_gold(spark, data_dir))
+
+
 def gold_flow_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts above five times the usual flow at their count point and hour."""
     return traffic.flow_outliers(_gold(spark, data_dir))

@@ -7,7 +7,8 @@ _ROAD_GRAPH = """
     roads AS (
         SELECT DISTINCT road_name
         FROM (
-            SELECT unnest([road_name, start_junction_road_name, end_junction_road_name]) AS road_name
+            SELECT unnest([road_name, start_junction_road_name, end_junction_road_name])
+                AS road_name
             FROM traffic_counts
         )
         WHERE road_name <> ''
@@ -93,6 +94,22 @@ GOLD_PEAK_HOURS = f"""
     GROUP BY 1, 2
 """
 
+GOLD_YEARLY_DAY_FLOW = f"""
+    WITH {_GOLD},
+    hours AS (
+        SELECT count_point_id, direction_of_travel, {shared.strict_date("count_date")} AS day, hour,
+            avg(motor_vehicles_count) AS flow
+        FROM gold
+        WHERE count_point_id <> 0 AND hour BETWEEN 7 AND 18 AND day IS NOT NULL
+        GROUP BY 1, 2, 3, 4
+        QUALIFY count(*) OVER (PARTITION BY count_point_id, direction_of_travel, day) = 12
+    )
+    SELECT count_point_id, direction_of_travel, year(day)::INT AS year,
+        count(DISTINCT day) AS days_counted, sum(flow) / days_counted AS day_flow
+    FROM hours
+    GROUP BY 1, 2, 3
+"""
+
 GOLD_FLOW_OUTLIERS = f"""
     WITH {_GOLD}
     SELECT record_id, count_point_id, count_date, hour, extract_time, motor_vehicles_count,

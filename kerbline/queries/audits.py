@@ -33,6 +33,16 @@ def traffic_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.lateness_per_load(_traffic(spark, data_dir))
 
 
+def traffic_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every correction that a later load made to a traffic record, and what it changed."""
+    return loads.corrections(_traffic(spark, data_dir))
+
+
+def traffic_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count days with gaps, and the hours that the sender still owes for each."""
+    return loads.missing_hours(_traffic(spark, data_dir))
+
+
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per road category: how far the join of traffic and roads multiplies rows, or loses them."""
     traffic = drop_violations(_traffic(spark, data_dir), feed_rules("traffic"))

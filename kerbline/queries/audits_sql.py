@@ -19,6 +19,8 @@ def _profile(field: StructField) -> str:
 
 
 _TEXT_LENGTHS = [f"length({field.name})" for field in TRAFFIC if field.dataType == StringType()]
+_GREATEST_FIRST = [f"{name} DESC NULLS LAST" for name in TRAFFIC.names]
+_IF_CHANGED = [f"if(n.{name} IS DISTINCT FROM o.{name}, '{name}', NULL)" for name in TRAFFIC.names]
 
 TRAFFIC_QUARANTINE = f"""
     SELECT *, year IS NULL AS missing_year,
@@ -64,6 +66,36 @@ TRAFFIC_LATE_ROWS = f"""
     GROUP BY extract_time, newest_before
 """
 
+TRAFFIC_CORRECTION_LOG = f"""
+    WITH states AS (
+        SELECT *, {shared.MOTOR_VEHICLES} AS flow,
+            dense_rank() OVER (PARTITION BY record_id ORDER BY extract_time) AS turn
+        FROM traffic_counts
+        QUALIFY row_number() OVER (
+            PARTITION BY record_id, extract_time ORDER BY {", ".join(_GREATEST_FIRST)}
+        ) = 1
+    )
+    SELECT n.record_id, n.extract_time, o.extract_time AS previous_extract_time,
+        concat_ws(',', {", ".join(_IF_CHANGED)}) AS changed_columns,
+        (n.flow - o.flow)::BIGINT AS motor_vehicles_change
+    FROM states n JOIN states o ON o.record_id = n.record_id AND o.turn = n.turn - 1
+    WHERE changed_columns <> ''
+"""
+
+TRAFFIC_MISSING_HOURS = f"""
+    WITH days AS (
+        SELECT count_point_id, direction_of_travel,
+            {shared.strict_date("count_date")} AS count_day, list(hour) AS counted
+        FROM traffic_counts
+        WHERE count_point_id <> 0 AND hour BETWEEN 7 AND 18 AND count_day IS NOT NULL
+        GROUP BY 1, 2, 3
+    )
+    SELECT * EXCLUDE (counted),
+        array_to_string([h FOR h IN range(7, 19) IF h NOT IN counted], ',') AS missing_hours
+    FROM days
+    WHERE list_unique(counted) < 12
+"""
+
 JOIN_COVERAGE_AUDIT = """
     WITH traffic AS (
         SELECT road_category_id AS id, count(*) AS n FROM traffic_counts

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.clock import Moment
 from kerbline.queries.replay import scratch_landing
-from kerbline.reports.deliveries import damage_per_file, header_columns
-from kerbline.reports.write_logs import small_files_per_table
+from kerbline.reports.deliveries import damage_per_file, header_columns, header_mismatches
+from kerbline.reports.write_logs import expired_files, logged_versions, small_files_per_table
 from kerbline.schemas import TRAFFIC
 from kerbline.sources.datasets import read_dataset, spread
 from kerbline.sources.landing import delivery_id, land, list_files, read_lines
@@ -32,11 +33,17 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table-safe column names that the headers of both feeds give, with collisions flagged."""
-    traffic, roads = (
-        header_columns(read_dataset(spark, data_dir, dataset)).select(F.lit(feed).alias("feed"), "*")
-        for feed, dataset in (("traffic", "traffic_files"), ("roads", "road_files"))
-    )
-    return traffic.union(roads)
+
+    def headers(feed: str, dataset: str) -> DataFrame:
+        columns = header_columns(read_dataset(spark, data_dir, dataset))
+        return columns.select(F.lit(feed).alias("feed"), "*")
+
+    return headers("traffic", "traffic_files").union(headers("roads", "road_files"))
+
+
+def landing_header_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the header of a traffic file departs from the order that the load takes for granted."""
+    return header_mismatches(read_dataset(spark, data_dir, "traffic_files"), TRAFFIC)
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +65,16 @@ def log_small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_files_per_table(_log_entries(spark, data_dir))
 
 
+def log_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every table in the write logs, with the files it added and removed."""
+    return logged_versions(_log_entries(spark, data_dir))
+
+
+def log_expired_files(spark: SparkSession, data_dir: str, now: Moment = "2023-12-15") -> DataFrame:
+    """A dry run of file cleanup: the logged files that were removed over a week before ``now``."""
+    return expired_files(_log_entries(spark, data_dir), now)
+
+
 def _log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spread(read_dataset(spark, data_dir, "storage_log"))
     return flatten_entries(parse_entries(lines, "log_line"))

@@ -41,6 +41,15 @@ NORMALIZE_HEADERS = f"""
     FROM names
 """
 
+LANDING_HEADER_MISMATCHES = f"""
+    SELECT file_id, place::INT AS position, declared[place] AS expected, spellings[place] AS found
+    FROM (
+        SELECT *, unnest(generate_series(1, greatest(len(declared), len(names)))) AS place
+        FROM (SELECT *, {TRAFFIC.names} AS declared FROM ({shared.headers("traffic_files")}))
+    )
+    WHERE replace(names[place], ' ', '_') IS DISTINCT FROM expected
+"""
+
 LANDING_FILE_AUDIT = f"""
     WITH files AS (
         SELECT file_id,
@@ -90,7 +99,7 @@ LOG_JSON_SCAN = f"""
     FROM actions
 """
 
-LOG_SMALL_FILE_REPORT = f"""
+_LOGGED_FILES = f"""
     WITH entries AS (
         SELECT * FROM ({LOG_JSON_SCAN})
         WHERE table_name IS NOT NULL AND version_no IS NOT NULL AND file_path IS NOT NULL
@@ -101,20 +110,36 @@ LOG_SMALL_FILE_REPORT = f"""
         FROM entries
         WHERE action = 'add'
         GROUP BY ALL
-    ),
-    files AS (
-        SELECT *, EXISTS (
-            FROM entries r
-            WHERE r.action = 'remove' AND r.table_name = a.table_name
-                AND r.file_path = a.file_path AND r.version_no >= a.last_add
-        ) AS dead
-        FROM added a
     )
+    SELECT table_name, file_path, size, count(*) FILTER (version_no >= last_add) > 0 AS dead,
+        max(event_time) AS removed_at
+    FROM added LEFT JOIN (FROM entries WHERE action = 'remove') USING (table_name, file_path)
+    GROUP BY 1, 2, 3
+"""
+
+LOG_SMALL_FILE_REPORT = f"""
     SELECT table_name, count(*) FILTER (NOT dead) AS live_files,
         sum(if(dead, 0, size))::BIGINT AS live_bytes,
         count(*) FILTER (NOT dead AND size < 16777216) AS small_files,
         count(*) FILTER (dead) AS dead_files,
         sum(if(dead, size, 0))::BIGINT AS dead_bytes
-    FROM files
+    FROM ({_LOGGED_FILES})
     GROUP BY table_name
 """
+
+LOG_TABLE_HISTORY = f"""
+    SELECT table_name, version_no, max(event_time) FILTER (action = 'commitInfo') AS committed_at,
+        max(operation) AS operation, count(*) FILTER (action = 'add') AS files_added,
+        count(*) FILTER (action = 'remove') AS files_removed,
+        coalesce(sum(size_bytes), 0)::BIGINT AS bytes_added,
+        coalesce(sum(record_count), 0)::BIGINT AS records_added
+    FROM (SELECT DISTINCT * FROM ({LOG_JSON_SCAN}))
+    WHERE table_name IS NOT NULL AND version_no IS NOT NULL
+    GROUP BY 1, 2
+"""
+
+LOG_EXPIRED_FILES = f"""
+    SELECT table_name, file_path, size AS size_bytes, removed_at
+    FROM ({_LOGGED_FILES})
+    WHERE dead AND removed_at <= TIMESTAMPTZ '2023-12-08 00:00:00+00'
+"""

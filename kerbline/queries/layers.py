@@ -44,9 +44,8 @@ def layer_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     for feed, dataset in _BRONZE.items():
         deliver(read_dataset(spark, data_dir, dataset), dev.feed_table("bronze", feed))
-    descriptions = [
-        _describe(environment, feed) for environment in (dev.set_up(), uat.set_up()) for feed in FEEDS
-    ]
+    set_up_again = (dev.set_up(), uat.set_up())
+    descriptions = [_describe(environment, feed) for environment in set_up_again for feed in FEEDS]
     return functools.reduce(DataFrame.union, descriptions)
 
 

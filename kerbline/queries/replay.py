@@ -75,7 +75,8 @@ def file_deliveries(spark: SparkSession, data_dir: str, name: str) -> list[DataF
 def bronze_deliveries(spark: SparkSession, data_dir: str, feed: str) -> list[DataFrame]:
     """A feed's bronze rows in two deliveries: traffic by load time, roads by region."""
     if feed == "traffic":
-        return by_time(read_dataset(spark, data_dir, "traffic_counts"), "extract_time", "2022-01-01")
+        traffic = read_dataset(spark, data_dir, "traffic_counts")
+        return by_time(traffic, "extract_time", "2023-01-01")
     return in_portions(read_dataset(spark, data_dir, "road_stats"), F.col("region_id") <= 4)
 
 

@@ -102,6 +102,13 @@ def gold_from(bronze: str) -> str:
 
 GOLD_ROWS = gold_from("traffic_counts")
 
+MOTOR_VEHICLES = """
+    list_sum([
+        0, two_wheeled_motor_vehicles, cars_and_taxis, buses_and_coaches, lgv_type, hgv_type,
+        ev_car, ev_bike
+    ])
+"""
+
 ROAD_TYPE = """
     CASE WHEN road_category IN ('TA', 'TM', 'PA', 'PM') THEN 'Major'
         WHEN road_category = 'M' THEN 'Minor' ELSE 'NA' END

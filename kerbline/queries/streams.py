@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.vehicles import MOTOR_COUNTS
 from kerbline.operators.quality import drop_violations
 from kerbline.operators.refining import add_road_entry
 from kerbline.plans.environment import FEEDS
@@ -17,7 +18,6 @@ from kerbline.queries.replay import (
     deliver,
     in_portions,
     replay_rows,
-    scratch_environment,
     scratch_table,
 )
 from kerbline.schemas import EMPLOYMENT, TRAFFIC
@@ -34,15 +34,19 @@ TRAFFIC_DATA_COLUMNS = tuple(TRAFFIC.names)
 
 def traffic_roads_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid traffic and road rows paired by category; roads that come late still find theirs."""
-    environment = scratch_environment(spark)
-    sources = [environment.feed_table("bronze", feed) for feed in FEEDS]
+    workspace = Workspace(spark)
+    columns = ("record_id", "count_point_id", "year", "road_category_id", "extract_time")
+    deliveries = {
+        "traffic": _traffic_deliveries(spark, data_dir, *columns),
+        "roads": bronze_deliveries(spark, data_dir, "roads"),
+    }
+    sources = [scratch_table(workspace, feed).create(deliveries[feed][0].schema) for feed in FEEDS]
     traffic, roads = (
         drop_violations(source.stream(), feed_rules(feed)) for feed, source in zip(FEEDS, sources)
     )
-    pairs = environment.table("gold", "traffic_roads")
-    columns = ("record_id", "count_point_id", "year", "road_category_id", "extract_time")
+    pairs = scratch_table(workspace, "pairs")
     flow = joining_by_category(traffic, roads, pairs, columns)
-    for delivery in zip(*(bronze_deliveries(spark, data_dir, feed) for feed in FEEDS)):
+    for delivery in zip(*deliveries.values()):
         for source, rows in zip(sources, delivery):
             deliver(rows, source)
         run_flows(flow)
@@ -52,23 +56,21 @@ def traffic_roads_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_static_roads_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed traffic rows, each with the one road entry of its category and region."""
     roads = read_dataset(spark, data_dir, "road_stats")
-
-    def enriching(traffic: DataFrame, target: StreamTable) -> Flow:
-        located = traffic.select("record_id", "extract_time", "region_id", "road_category_id")
-        return target.appending(add_road_entry(located, roads))
-
-    return _replay(bronze_deliveries(spark, data_dir, "traffic"), enriching)
+    columns = ("record_id", "extract_time", "region_id", "road_category_id")
+    return _replay(
+        _traffic_deliveries(spark, data_dir, *columns),
+        lambda traffic, target: target.appending(add_road_entry(traffic, roads)),
+    )
 
 
 def traffic_stream_dedup(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = TRAFFIC_DATA_COLUMNS
 ) -> DataFrame:
     """Streamed traffic with one row per combination of ``columns``, whichever loads held it."""
-
-    def deduplicating(traffic: DataFrame, target: StreamTable) -> Flow:
-        return target.appending(drop_repeats(traffic.drop("extract_time"), columns))
-
-    return _replay(bronze_deliveries(spark, data_dir, "traffic"), deduplicating)
+    return _replay(
+        _traffic_deliveries(spark, data_dir, *TRAFFIC_DATA_COLUMNS),
+        lambda traffic, target: target.appending(drop_repeats(traffic, columns)),
+    )
 
 
 def stream_dedup_expiring_state(
@@ -86,7 +88,8 @@ def stream_dedup_expiring_state(
 
 def stream_daily_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle totals per day and region, kept up to date from the traffic stream."""
-    return _replay(bronze_deliveries(spark, data_dir, "traffic"), daily_region_totals)
+    columns = ("count_date", "region_id", "pedal_cycles", *MOTOR_COUNTS, "extract_time")
+    return _replay(_traffic_deliveries(spark, data_dir, *columns), daily_region_totals)
 
 
 def stream_change_feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +116,10 @@ def stream_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("changed_at")
 
 
+def _traffic_deliveries(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
+    return [rows.select(*columns) for rows in bronze_deliveries(spark, data_dir, "traffic")]
+
+
 def _replay(
     deliveries: Sequence[DataFrame], describe: Callable[[DataFrame, StreamTable], Flow]
 ) -> DataFrame:

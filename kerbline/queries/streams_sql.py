@@ -25,10 +25,7 @@ TRAFFIC_STREAM_DEDUP = f"SELECT DISTINCT {shared.TRAFFIC_COLUMNS} FROM traffic_c
 
 STREAM_DAILY_REGION_TOTALS = f"""
     SELECT {shared.strict_date("count_date")} AS count_day, region_id, count(*) AS row_count,
-        sum(list_sum([
-            0, two_wheeled_motor_vehicles, cars_and_taxis, buses_and_coaches, lgv_type, hgv_type,
-            ev_car, ev_bike
-        ]))::BIGINT AS motor_vehicles,
+        sum({shared.MOTOR_VEHICLES})::BIGINT AS motor_vehicles,
         sum(coalesce(pedal_cycles, 0))::BIGINT AS pedal_cycles,
         max(extract_time) AS last_extract_time
     FROM traffic_counts

@@ -11,8 +11,9 @@ from kerbline.operators.edits import merge_actions
 from kerbline.operators.quality import refusals
 from kerbline.queries.replay import bronze_deliveries, refused, scratch_landing, stored_dataset
 from kerbline.schemas import BRONZE_TRAFFIC, EMPLOYMENT, TYPED_EMPLOYMENT
+from kerbline.session import overriding
 from kerbline.sources.csv import read_csv
-from kerbline.sources.datasets import read_dataset
+from kerbline.sources.datasets import read_dataset, split_count
 from kerbline.sources.headed_csv import headed_csv
 from kerbline.sources.landing import land, read_lines
 from kerbline.tables.folders import rewrite_folder
@@ -23,6 +24,9 @@ from kerbline.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+# How finely the traffic table is fragmented before it is compacted.
+_FILES_PER_SPLIT = 32
+
 
 def employment_head_rows(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """A preview of the employment table: some of its rows, without reading the rest."""
@@ -114,14 +118,15 @@ def traffic_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_traffic_files(
-    spark: SparkSession, data_dir: str, target_file_bytes: int = 32 * 1024 * 1024
+    spark: SparkSession, data_dir: str, target_file_bytes: int = 16 * 1024 * 1024
 ) -> DataFrame:
     """The traffic table after the small files of its many loads have been compacted."""
     workspace = Workspace(spark)
     table = Table(spark, workspace.name("traffic"), workspace.path("traffic"), BRONZE_TRAFFIC)
     traffic = read_dataset(spark, data_dir, "traffic_counts")
-    small_files = 16 * max(traffic.rdd.getNumPartitions(), 2)
-    table.append(traffic.repartitionByRange(small_files, "extract_time", file_position_hash()))
+    rows_per_file = traffic.count() // (_FILES_PER_SPLIT * max(split_count(traffic), 1)) + 1
+    with overriding(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+        table.append(traffic)
     compaction = table.compact(target_file_bytes)
     logger.info("Compacted %s from %s to %s", table.name, compaction.before, compaction.after)
     return table.read()

@@ -4,7 +4,7 @@ from kerbline.queries import shared_sql as shared
 from kerbline.schemas import EMPLOYMENT, TRAFFIC
 
 _INSERTED_ON = shared.strict_date("date_inserted")
-_TEXT_COLUMNS = [f"{shared.field(name)} AS {name}" for name in (*EMPLOYMENT.names, "max_salary_usd")]
+_AS_TEXT = [f"{shared.field(name)} AS {name}" for name in (*EMPLOYMENT.names, "max_salary_usd")]
 _GREATEST_FIRST = [f"{name} DESC NULLS LAST" for name in ("extract_time", *TRAFFIC.names)]
 
 EMPLOYMENT_CSV_TO_TABLE = f"""
@@ -40,7 +40,7 @@ EMPLOYMENT_INSERT_REJECTS = f"""
 """
 
 EMPLOYMENT_SCHEMA_OVERWRITE = f"""
-    SELECT {", ".join(_TEXT_COLUMNS)} FROM ({shared.by_header("employment_files")})
+    SELECT {", ".join(_AS_TEXT)} FROM ({shared.by_header("employment_files")})
 """
 
 MERGE_PREVIEW = """

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbline.errors import UnknownVersionError, UnsafeRetentionError
 from kerbline.functions.clock import Moment
 from kerbline.functions.columns import sum_or_zero
+from kerbline.operators.edits import latest_per_key
 from kerbline.operators.history import SAFE_RETENTION, VERSION, History
 from kerbline.operators.weights import WEIGHT
 from kerbline.queries.replay import in_portions, refused
@@ -49,7 +50,8 @@ def employment_retention_run(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     view = workspace.name("employment")
     read_dataset(spark, data_dir, "employment").createTempView(view)
-    table = VersionedTable(spark, workspace.path("table")).create(spark.sql(f"SELECT * FROM {view}"))
+    table = VersionedTable(spark, workspace.path("table"))
+    table.create(spark.sql(f"SELECT * FROM {view}"))
     spark.catalog.dropTempView(view)
     table.append(_updates(spark, data_dir))
     updated = table.update(F.col("industry") == "Networking", {"education_level": "Phd"})
@@ -101,6 +103,15 @@ def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.change_feed(appended).select(*_CHANGE_COLUMNS)
 
 
+def employment_versioned_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that merging each line's latest update records in a versioned table."""
+    table = _new_table(spark).create(read_dataset(spark, data_dir, "employment"))
+    updates = read_dataset(spark, data_dir, "employment_updates").dropna(subset=["line_number"])
+    latest = latest_per_key(updates, ["line_number"], ["changed_at", "update_id"])
+    merged = table.merge(latest.select(*EMPLOYMENT.names), "line_number")
+    return table.change_feed(merged).select(*_CHANGE_COLUMNS)
+
+
 def as_of_version(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """The employment rows at a committed version, by default the fifth."""
     history = _recorded_history(spark, data_dir)
@@ -213,4 +224,4 @@ def _stacked(states: dict[int, DataFrame]) -> DataFrame:
 
 def _log_versions(title: str, commits: DataFrame) -> None:
     listed = sorted(commits.select(VERSION, "operation").collect())
-    logger.info("%s: %s", title, ", ".join(f"{version} {operation}" for version, operation in listed))
+    logger.info("%s: %s", title, dict(listed))

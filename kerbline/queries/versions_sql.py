@@ -4,6 +4,7 @@ Where the Spark code works from running sums, this SQL rebuilds the table at eve
 """
 
 from kerbline.queries import shared_sql as shared
+from kerbline.queries.streams_sql import STREAM_MERGE_UPSERT
 
 _DATA = shared.EMPLOYMENT_COLUMNS
 _APPENDED = f"SELECT * FROM employment UNION ALL SELECT {_DATA} FROM employment_updates"
@@ -84,6 +85,16 @@ VERSION_CHANGES = f"""
     HAVING sum(sign) <> 0
 """
 
+EMPLOYMENT_VERSIONED_MERGE = f"""
+    SELECT 1::BIGINT AS version_no, sum(sign)::BIGINT AS weight, {_DATA}
+    FROM (
+        SELECT 1 AS sign, {_DATA} FROM ({STREAM_MERGE_UPSERT})
+        UNION ALL SELECT -1, * FROM employment
+    )
+    GROUP BY {_DATA}
+    HAVING sum(sign) <> 0
+"""
+
 AS_OF_VERSION = f"""
     WITH {_HISTORY}
     SELECT data.* FROM (SELECT data, unnest(range(copies)) FROM states WHERE version_no = {_FIFTH})

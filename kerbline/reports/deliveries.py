@@ -37,6 +37,19 @@ def header_columns(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def header_mismatches(deliveries: DataFrame, schema: StructType) -> DataFrame:
+    """Each ``position`` at which a file's header names another column than ``schema`` does.
+
+    A load by position puts such fields into the wrong column, or drops them, without a sign.
+    ``expected`` is null beyond the schema and ``found`` beyond the header.
+    """
+    names = split_fields(header_line(F.col("csv_text")))
+    pairs = F.arrays_zip(F.lit(schema.names).alias("expected"), names.alias("found"))
+    positions = deliveries.select("file_id", F.posexplode(pairs).alias("index", "pair"))
+    compared = positions.select("file_id", (F.col("index") + 1).alias("position"), "pair.*")
+    return compared.where(~F.lower(table_safe(F.col("found"))).eqNullSafe(F.lower("expected")))
+
+
 def damage_per_file(deliveries: DataFrame, schema: StructType) -> DataFrame:
     """What a lenient load under ``schema`` would hide in each file.
 

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import utc_date
-from kerbline.functions.columns import named, sum_or_zero
+from kerbline.functions.columns import quoted, sum_or_zero
 from kerbline.functions.values import read_date
+from kerbline.functions.vehicles import motor_vehicles
+from kerbline.operators.edits import latest_per_key
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.profiling import estimate_distinct
+from kerbline.operators.refining import COUNTING_HOURS, within_counting_day
 
 LOAD = "extract_time"
 
 
 def repeats_per_load(bronze: DataFrame) -> DataFrame:
     """How many rows of each load were repeats within it, redeliveries, or new."""
-    data = [named(name) for name in bronze.columns if name != LOAD]
+    data = [quoted(name) for name in bronze.columns if name != LOAD]
     deliveries = bronze.groupBy(*data, LOAD).agg(F.count("*").alias("copies"))
     # After the aggregation a window holds one entry per load, however many copies there were.
     is_first = F.row_number().over(Window.partitionBy(*data).orderBy(LOAD)) == 1
@@ -57,6 +60,43 @@ def lateness_per_load(bronze: DataFrame, cutoff_days: int = 30) -> DataFrame:
     )
 
 
+def corrections(bronze: DataFrame) -> DataFrame:
+    """Each load that changed a record, with the columns it changed and the effect on its flow.
+
+    Of several rows for a record within one load the greatest stands for it, as in an upsert.
+    """
+    data = [name for name in bronze.columns if name not in ("record_id", LOAD)]
+    identified = bronze.where(F.col("record_id").isNotNull())
+    states = latest_per_key(identified, ["record_id", LOAD], data).select(
+        "record_id", LOAD, F.struct(*data, LOAD, motor_vehicles().alias("flow")).alias("now")
+    )
+    # By now a window holds one entry per load, however often the record was sent.
+    timeline = Window.partitionBy("record_id").orderBy(LOAD)
+    steps = states.withColumn("was", F.lag("now").over(timeline))
+    now, was = F.col("now"), F.col("was")
+    changed = (F.when(~now[name].eqNullSafe(was[name]), name) for name in data)
+    described = steps.where(was.isNotNull()).select(
+        "record_id",
+        LOAD,
+        was[LOAD].alias("previous_extract_time"),
+        F.concat_ws(",", *changed).alias("changed_columns"),
+        (now["flow"] - was["flow"]).alias("motor_vehicles_change"),
+    )
+    return described.where(F.col("changed_columns") != "")
+
+
+def missing_hours(bronze: DataFrame) -> DataFrame:
+    """The days on which a point and direction lack some counting hours, with a list of those."""
+    hours = F.lit(list(COUNTING_HOURS))
+    counted = within_counting_day(bronze).groupBy(
+        "count_point_id", "direction_of_travel", read_date(F.col("count_date")).alias("count_day")
+    )
+    days = counted.agg(F.expr("bit_or(shiftleft(1, hour))").alias("seen"))
+    absent = F.filter(hours, lambda hour: F.bit_get("seen", hour) == 0).cast("array<string>")
+    listed = days.withColumn("missing_hours", F.array_join(absent, ",")).drop("seen")
+    return listed.where(F.col("count_day").isNotNull() & (F.col("missing_hours") != ""))
+
+
 def join_coverage(traffic: DataFrame, roads: DataFrame) -> DataFrame:
     """Per road category, the rows that joining both feeds would yield or lose, without joining."""
     key, traffic_rows, road_rows = map(F.col, ("road_category_id", "traffic_rows", "road_rows"))

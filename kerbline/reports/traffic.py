@@ -1,18 +1,23 @@
 """Reports on gold traffic. In gold a missing id, year or length has become 0."""
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import sum_or_zero
+from kerbline.functions.values import read_date
 from kerbline.operators.cleaning import MISSING_NUMBER
 from kerbline.operators.joins import lookup_join
-from kerbline.operators.refining import add_category_type, within_counting_day
+from kerbline.operators.profiling import group_medians
+from kerbline.operators.refining import COUNTING_HOURS, add_category_type, within_counting_day
 
 FLOW = "motor_vehicles_count"
 
 
 def region_year_rollup(gold: DataFrame) -> DataFrame:
     """Traffic per region and year, per region, and in total; ``level`` tells which a row is."""
-    # A rollup triples its input, so it is given the finest totals rather than the rows.
+    # All levels are summed from these totals, whose shuffle Spark runs once and reuses.
     finest = gold.groupBy("region_id", "year").agg(
         F.count("*").alias("row_count"),
         F.sum(FLOW).alias("motor_vehicles"),
@@ -20,18 +25,20 @@ def region_year_rollup(gold: DataFrame) -> DataFrame:
         F.sum("vehicle_intensity").alias("intensity"),
         F.count("vehicle_intensity").alias("measured"),
     )
-    sums = ("row_count", "motor_vehicles", "electric_vehicles")
-    level = (
-        F.when(F.grouping("region_id") == 1, "total")
-        .when(F.grouping("year") == 1, "region")
-        .otherwise("region_year")
-    )
-    totals = finest.rollup("region_id", "year").agg(
-        level.alias("level"),
-        *(F.sum(name).alias(name) for name in sums),
+    figures = [
+        sum_or_zero("row_count").alias("row_count"),
+        F.sum("motor_vehicles").alias("motor_vehicles"),
+        F.sum("electric_vehicles").alias("electric_vehicles"),
         F.try_divide(F.sum("intensity"), F.sum("measured")).alias("mean_intensity"),
+    ]
+    levels = {"region_year": ["region_id", "year"], "region": ["region_id"], "total": []}
+    totals = [
+        finest.groupBy(*keys).agg(*figures).select(F.lit(level).alias("level"), "*")
+        for level, keys in levels.items()
+    ]
+    return functools.reduce(
+        functools.partial(DataFrame.unionByName, allowMissingColumns=True), totals
     )
-    return totals.select("level", "region_id", "year", *sums, "mean_intensity")
 
 
 def road_type_summary(gold: DataFrame, roads: DataFrame) -> DataFrame:
@@ -85,18 +92,34 @@ def peak_hours(gold: DataFrame) -> DataFrame:
     )
 
 
-def flow_outliers(gold: DataFrame, factor: float = 5.0, min_peers: int = 5) -> DataFrame:
-    """The rows whose flow exceeds ``factor`` times the exact median at their point and hour.
+def yearly_day_flow(gold: DataFrame) -> DataFrame:
+    """The vehicles that pass each count point in a counting day, per direction and year.
 
-    Spark's exact median keeps a count per different value, not the rows, and combines those
-    counts before the shuffle; the number of vehicles that can pass in an hour bounds their size.
+    ``day_flow`` is the mean over the days on which every hour was counted, since a partial day
+    would pull it down. An hour with several records counts with their mean.
     """
+    place = ("count_point_id", "direction_of_travel")
+    dated = within_counting_day(gold).withColumn("day", read_date(F.col("count_date")))
+    hours = dated.groupBy(*place, "day", "hour").agg(F.avg(FLOW).alias("flow"))
+    days = hours.groupBy(*place, "day").agg(
+        F.sum("flow").alias("flow"), F.count("day").alias("hours")
+    )
+    whole_days = days.where(F.col("hours") == len(COUNTING_HOURS))
+    return whole_days.groupBy(*place, F.year("day").alias("year")).agg(
+        F.count("*").alias("days_counted"), F.avg("flow").alias("day_flow")
+    )
+
+
+def flow_outliers(gold: DataFrame, factor: float = 5.0, min_peers: int = 5) -> DataFrame:
+    """The rows whose flow exceeds ``factor`` times the exact median at their point and hour."""
     keys = ["count_point_id", "hour"]
     located = gold.where(F.col("count_point_id") != MISSING_NUMBER)
+    median = F.col("median")
+    # Only the few groups that hold an outlier are joined back to the rows.
     usual = (
-        located.groupBy(*keys)
-        .agg(F.median(FLOW).alias("median_flow"), F.count("*").alias("peers"))
-        .where((F.col("peers") >= min_peers) & (F.col("median_flow") > 0))
+        group_medians(located, keys, FLOW)
+        .where((F.col("size") >= min_peers) & (median > 0) & (F.col("max") > median * factor))
+        .select(*keys, median.alias("median_flow"))
     )
     compared = lookup_join(located, usual, keys, how="inner")
     return compared.where(F.col(FLOW) > F.col("median_flow") * factor).select(

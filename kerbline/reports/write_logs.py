@@ -1,9 +1,13 @@
 """Reports on the flat entries of write logs."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.clock import Moment, as_instant, instant
 from kerbline.functions.columns import holds, sum_or_zero
+from kerbline.operators.history import SAFE_RETENTION
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
@@ -15,6 +19,7 @@ def logged_files(entries: DataFrame) -> DataFrame:
     files = actions.groupBy("table_name", "file_path").agg(
         F.max(F.when(is_add, F.col("version_no"))).alias("added_in"),
         F.max(F.when(is_remove, F.col("version_no"))).alias("removed_in"),
+        F.max(F.when(is_remove, F.col("event_time"))).alias("removed_at"),
         F.zeroifnull(F.max("size_bytes")).alias("size_bytes"),
     )
     added = files.dropna(subset=["table_name", "file_path", "added_in"])
@@ -32,3 +37,26 @@ def small_files_per_table(entries: DataFrame, small_below: int = SMALL_FILE_BYTE
         F.count_if(~is_live).alias("dead_files"),
         sum_or_zero(F.when(~is_live, size)).alias("dead_bytes"),
     )
+
+
+def expired_files(
+    entries: DataFrame, now: Moment, retention: timedelta = SAFE_RETENTION
+) -> DataFrame:
+    """The dead files that no version within ``retention`` reads, and that a cleanup may take."""
+    is_old = F.col("removed_at") <= instant(as_instant(now) - retention)
+    expired = logged_files(entries).where(~F.col("is_live") & is_old)
+    return expired.select("table_name", "file_path", "size_bytes", "removed_at")
+
+
+def logged_versions(entries: DataFrame) -> DataFrame:
+    """What each version of each table did to its files. A line collected twice counts once."""
+    action = F.col("action")
+    versions = entries.dropna(subset=["table_name", "version_no"]).distinct()
+    return versions.groupBy("table_name", "version_no").agg(
+        F.max(F.when(action == "commitInfo", F.col("event_time"))).alias("committed_at"),
+        F.max("operation").alias("operation"),
+        F.count_if(action == "add").alias("files_added"),
+        F.count_if(action == "remove").alias("files_removed"),
+        sum_or_zero("size_bytes").alias("bytes_added"),
+        sum_or_zero("record_count").alias("records_added"),
+    )

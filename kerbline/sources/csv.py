@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from kerbline.functions.columns import named
 from kerbline.functions.values import read_as
 from kerbline.session import batched_listing
+from kerbline.sources.landing import FILES_OF_ANY_AGE
 
 _DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True}
 
@@ -33,5 +34,5 @@ def read_csv(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """The records of the files that arrive in ``folder``, as a stream."""
     with batched_listing(spark):
-        reader = spark.readStream.options(**options)
+        reader = spark.readStream.options(**FILES_OF_ANY_AGE | options)
         return _typed(reader.csv(folder, _as_text(schema), **_DIALECT), schema)

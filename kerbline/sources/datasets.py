@@ -16,13 +16,18 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks that a file scan runs as. Finding out reads no data."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits to occupy them.
 
     This is for costly work on a dataset of a few files. A large one is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if split_count(rows) < cores else rows
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:

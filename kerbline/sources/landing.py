@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import utc_text
 from kerbline.session import batched_listing
 
+# By default a stream skips files dated over a week before the newest, as copied files can be.
+FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
+
 _DELIVERY_IN_PATH = r"/delivery=(-?[0-9]+)_(-?[0-9]+)/[^/]*\z"
 
 
@@ -55,7 +58,7 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """:func:`read_lines` as a stream of the files that arrive in ``folder``."""
     with batched_listing(spark):
-        reader = spark.readStream.options(**options)
+        reader = spark.readStream.options(**FILES_OF_ANY_AGE | options)
         return _with_origin(reader.text(folder, recursiveFileLookup=True))
 
 

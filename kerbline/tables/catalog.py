@@ -3,9 +3,8 @@
 import re
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from kerbline.functions.columns import quoted
 from kerbline.operators.conforming import new_fields
 from kerbline.storage import make_folder, qualified
 
@@ -34,9 +33,14 @@ def register_folder(
 
 
 def declared_schema(spark: SparkSession, name: str) -> StructType:
-    """A table's schema including the text lengths, which its DataFrame does not show."""
-    columns = spark.sql(f"DESCRIBE TABLE {checked_name(name)}").collect()
-    return StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind, _ in columns))
+    """A table's schema including the text lengths, which Spark keeps in the column metadata."""
+
+    def declared_type(field: StructField) -> DataType:
+        limited_text = field.metadata.get("__CHAR_VARCHAR_TYPE_STRING")
+        return DataType.fromDDL(limited_text) if limited_text else field.dataType
+
+    fields = spark.table(name).schema
+    return StructType([StructField(field.name, declared_type(field)) for field in fields])
 
 
 def add_columns(spark: SparkSession, name: str, schema: StructType) -> None:

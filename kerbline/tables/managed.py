@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.errors import MergeConflictError
-from kerbline.functions.columns import sum_or_zero
+from kerbline.functions.columns import is_text, sum_or_zero
 from kerbline.operators.conforming import conform, new_fields
 from kerbline.operators.edits import Assignments, delete_where, merge_upsert, update_where
 from kerbline.operators.quality import fail_on_overlong_text, screen_insert
@@ -58,7 +58,7 @@ class Table:
         if not spark.catalog.tableExists(name):
             folder = self._generations.latest()
             if self._generations.complete():
-                schema = spark.read.parquet(folder, mergeSchema=True).schema
+                schema = _as_stored(schema, spark.read.parquet(folder, mergeSchema=True).schema)
             register_folder(spark, name, folder, schema)
 
     @property
@@ -163,3 +163,14 @@ class Table:
         with overriding(self.spark, equal_splits):
             self.overwrite(self.read().coalesce(needed), label="compact")
         return Compaction(before, self.footprint())
+
+
+def _as_stored(declared: StructType, stored: StructType) -> StructType:
+    """The stored columns, in the order and with the text lengths that files do not record."""
+    kept = [
+        field if is_text(field.dataType) and is_text(found.dataType) else found
+        for field in declared
+        for found in stored
+        if found.name == field.name
+    ]
+    return StructType([*kept, *new_fields(StructType(kept), stored)])

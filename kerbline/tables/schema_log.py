@@ -1,13 +1,13 @@
 """The numbered schemas of a feed, kept in a small Parquet table that later runs start from."""
 
 import itertools
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    DataType,
     LongType,
     StringType,
     StructField,
@@ -32,8 +32,8 @@ _VERSIONS = schema_of(
     columns=ArrayType(
         schema_of(column_name=StringType(), unhinted_type=StringType(), final_type=StringType())
     ),
-    schema_json=StringType(),
 )
+_Column = tuple[str, str, str]
 
 
 def new_columns_by_file(
@@ -49,26 +49,29 @@ class SchemaLog:
     """Version 0 is the schema a feed started with; each later one adds the columns of one file."""
 
     def __init__(self, spark: SparkSession, path: str, hints: str = ""):
-        """``hints``, such as ``Citizens BIGINT``, override the type of a column when it is added."""
+        """``hints``, such as ``Citizens BIGINT``, override a column's type when it is added."""
         self._spark = spark
         self._path = path
         self._hints = hints
 
     def read(self) -> DataFrame:
-        """All versions, each with the file that caused it, its ``added_columns`` and ``columns``."""
+        """All versions: the file that caused each, its ``added_columns`` and all ``columns``."""
         return read_folders(self._spark, matching_paths(self._spark, self._path), _VERSIONS)
 
     def current(self) -> StructType | None:
         """The latest schema, if one is stored."""
         latest = self._latest()
-        return _schema_in(latest) if latest else None
+        return _as_schema(latest.columns) if latest else None
 
     def start_with(self, schema: StructType) -> StructType:
         """The stored schema; if there is none yet, ``schema`` becomes version 0."""
         return self.current() or self._store_first(schema)
 
     def start_by_inference(self, landing: str) -> StructType:
-        """The stored schema; if there is none yet, infer version 0 from all landed files."""
+        """The stored schema; if there is none yet, infer version 0 from all landed files.
+
+        Without any file the result has no columns, and nothing is stored.
+        """
         if stored := self.current():
             return stored
         with headed_csv(read_lines(self._spark, landing)) as files:
@@ -80,53 +83,41 @@ class SchemaLog:
         latest = self._latest()
         if latest is None:
             raise ValueError(f"{self._path} holds no schema to extend")
-        schema = _schema_in(latest)
-        additions = new_columns_by_file(schema, first_arrivals)
-        versions = []
-        for number, (file, names) in enumerate(additions, latest.version_no + 1):
-            added = self._hinted(StructType([StructField(name, StringType()) for name in names]))
-            schema = StructType([*schema, *added])
-            cause = {
-                "file_id": file.file_id,
-                "file_path": file.file_path,
-                "landed_at": file.landed_micros,
-                "added_columns": names,
-            }
-            versions.append(_version(number, schema) | cause)
+        columns, versions = latest.columns, []
+        for file, names in new_columns_by_file(_as_schema(columns), first_arrivals):
+            columns = [*columns, *self._hinted(schema_of(**dict.fromkeys(names, StringType())))]
+            versions.append(
+                {
+                    "version_no": latest.version_no + len(versions) + 1,
+                    "file_id": file.file_id,
+                    "file_path": file.file_path,
+                    "landed_at": file.landed_micros,
+                    "added_columns": names,
+                    "columns": columns,
+                }
+            )
         if versions:
             self._store(versions)
-        return schema
+        return _as_schema(columns)
 
     def _latest(self) -> Row | None:
-        return self.read().select("version_no", "schema_json").orderBy(F.desc("version_no")).first()
-
-    def _hinted(self, schema: StructType) -> StructType:
-        """``schema`` under the hints, remembering the type each column would have had."""
-        return StructType(
-            [
-                StructField(final.name, final.dataType, metadata={"unhinted": plain.simpleString()})
-                for final, plain in zip(
-                    apply_hints(schema, self._hints), (field.dataType for field in schema)
-                )
-            ]
-        )
+        return self.read().select("version_no", "columns").orderBy(F.desc("version_no")).first()
+
+    def _hinted(self, schema: StructType) -> list[_Column]:
+        return [
+            (plain.name, plain.dataType.simpleString(), hinted.dataType.simpleString())
+            for plain, hinted in zip(schema, apply_hints(schema, self._hints), strict=True)
+        ]
 
     def _store_first(self, schema: StructType) -> StructType:
-        hinted = self._hinted(schema)
-        self._store([_version(0, hinted)])
-        return hinted
+        columns = self._hinted(schema)
+        self._store([{"version_no": 0, "columns": columns}])
+        return _as_schema(columns)
 
     def _store(self, versions: list[dict]) -> None:
         # In one file, the versions appear all together or not at all.
         append_files(from_records(self._spark, versions, _VERSIONS).coalesce(1), self._path)
 
 
-def _schema_in(version: Row) -> StructType:
-    return StructType.fromJson(json.loads(version.schema_json))
-
-
-def _version(number: int, schema: StructType) -> dict:
-    columns = [
-        (field.name, field.metadata["unhinted"], field.dataType.simpleString()) for field in schema
-    ]
-    return {"version_no": number, "columns": columns, "schema_json": schema.json()}
+def _as_schema(columns: list[_Column]) -> StructType:
+    return StructType([StructField(name, DataType.fromDDL(final)) for name, _, final in columns])

@@ -68,23 +68,24 @@ class VersionedTable:
 
     def create(self, rows: DataFrame) -> Self:
         """Store ``rows``, of which there may be none, as version 0."""
-        self._start()
+        self._start(rows.schema)
         self._write_changes(0, weighted(rows))
         self._commit(0, "CREATE TABLE", rows.schema)
         return self
 
     def adopt(self, folder: str) -> Self:
         """Take an existing Parquet folder as version 0, without copying or altering a file."""
-        self._start()
         schema = self._spark.read.parquet(folder).schema
+        self._start(schema)
         self._commit(0, "ADOPT", schema, snapshot=qualified(self._spark, folder))
         return self
 
     def import_history(self, history: History) -> Self:
-        """Store a copy of ``history``, to which later writes add versions."""
-        self._start()
-        history.changes.write.mode("overwrite").parquet(f"{self._path}/changes", None, VERSION)
+        """Store a copy of what ``history`` has committed, to which later writes add versions."""
         schema = history.changes.drop(VERSION, WEIGHT).schema
+        self._start(schema)
+        writer = history.committed_changes().write.mode("overwrite").partitionBy(VERSION)
+        writer.parquet(f"{self._path}/changes")
         commits = history.commits.withColumn("schema_json", F.lit(schema.json()))
         self._commit_lists.write(conform(commits, _COMMITS).write, "import")
         return self
@@ -185,7 +186,9 @@ class VersionedTable:
         self._own.remove_all_but(*filter(is_needed, self._version_folders()))
         return [folder for folder in self._version_folders() if not is_needed(folder)]
 
-    def _start(self) -> None:
+    def _start(self, schema: StructType) -> None:
+        if {name.lower() for name in schema.names} & {VERSION, WEIGHT}:
+            raise ValueError(f"The column names {VERSION} and {WEIGHT} are reserved")
         if self._commit_lists.complete():
             raise FileExistsError(f"{self._path} already holds a versioned table")
         make_folder(self._spark, f"{self._path}/changes")
@@ -218,8 +221,8 @@ class VersionedTable:
         with_version = StructType([*with_weight, StructField(VERSION, LongType())])
         with batched_listing(self._spark):
             stored = self._spark.read.schema(with_version).parquet(f"{self._path}/changes")
-        stored = stored.where(F.col(VERSION) <= position.version)
-        changes = History(stored, self._commits()).committed_changes()
+        # Leftovers of a failed write can only lie beyond the last commit.
+        changes = stored.where(F.col(VERSION) <= position.version)
         if position.start is None:
             return changes
         version, folder = position.start

@@ -4,11 +4,18 @@ import functools
 import itertools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.storage import OwnFolders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("workspace_cleanup", default=None)
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -34,6 +41,10 @@ class Workspace:
         self.prefix = f"run_{uuid.uuid4().hex[:12]}"
         self.root = f"{shared_folder(spark)}/kerbline/{self.prefix}"
         self._steps = itertools.count()
+        self._own = OwnFolders(spark)
+        self._own.add(self.root)
+        if cleanup := _cleanup.get():
+            cleanup.callback(self.discard)
 
     def path(self, name: str) -> str:
         """The location of ``name`` inside this workspace."""
@@ -48,3 +59,19 @@ class Workspace:
         path = self.path(f"steps/{next(self._steps)}")
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def discard(self) -> None:
+        """Drop this workspace's catalog entries and remove its folder."""
+        for table in self.spark.sql(f"SHOW TABLES LIKE '{self.name('*')}'").collect():
+            self.spark.sql(f"DROP TABLE {table.tableName}")
+        for (database,) in self.spark.sql(f"SHOW DATABASES LIKE '{self.name('*')}'").collect():
+            self.spark.sql(f"DROP DATABASE {database} CASCADE")
+        self._own.remove_all_but()
+
+
+@contextmanager
+def temporary_workspaces() -> Iterator[None]:
+    """Discard the workspaces opened inside the block when it ends; use their results before."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -17,7 +17,12 @@ TIMESTAMP = pa.timestamp("us", "UTC")
 
 _EMPLOYMENT = list(to_arrow_schema(schemas.EMPLOYMENT))
 _FILES = pa.schema(
-    {"file_id": pa.int64(), "file_name": pa.string(), "landed_at": TIMESTAMP, "csv_text": pa.string()}
+    {
+        "file_id": pa.int64(),
+        "file_name": pa.string(),
+        "landed_at": TIMESTAMP,
+        "csv_text": pa.string(),
+    }
 )
 SCHEMAS = {
     "traffic_counts": to_arrow_schema(schemas.BRONZE_TRAFFIC),
@@ -124,7 +129,7 @@ def _traffic_counts() -> list[dict]:
         for step in range(12)
     ]
     whole_days = [
-        count(record_id=300, count_point_id=point, year=year, hour=hour, cars_and_taxis=point * hour)
+        count(record_id=30, count_point_id=point, year=year, hour=hour, cars_and_taxis=point * hour)
         for point, year, hour in itertools.product((40, 41), (2019, 2023), range(7, 19))
     ]
     return [
@@ -135,6 +140,7 @@ def _traffic_counts() -> list[dict]:
         count(**nothing, extract_time=later),
         count(record_id=2, ev_car=None),
         count(record_id=2, ev_car=0),
+        count(record_id=2, ev_car=None, hgv_type=4, extract_time=later),
         *(count(record_id=3, link_length_km=km) for km in (None, NAN, NAN, 0.0, -1.5)),
         count(record_id=3, link_length_km=NAN, extract_time=late),
         count(record_id=4, cars_and_taxis=INT_MAX, lgv_type=INT_MAX, ev_car=INT_MAX),
@@ -155,7 +161,9 @@ def _traffic_counts() -> list[dict]:
         *(count(record_id=10, end_junction_road_name="😀" * size) for size in (255, 256)),
         count(record_id=11, year=None, road_name="x" + " " * 255, road_category_id=0),
         count(record_id=12, road_name="", start_junction_road_name="Lone", road_category_id=2),
-        count(record_id=13, road_name="a1", start_junction_road_name="a1", end_junction_road_name=""),
+        count(
+            record_id=13, road_name="a1", start_junction_road_name="a1", end_junction_road_name=""
+        ),
         *chain,
         *whole_days,
     ]
@@ -190,7 +198,7 @@ def _employment() -> list[dict]:
         line(line_number=5, education_level="PhD", industry="Networking", employed=None),
         *(line(line_number=number, dense_rank=20) for number in (99, 101, 101, 102, 2**40, -3)),
         *(line(line_number=6, gender=text) for text in ("😀" * 10, "x" * 11, "x" + " " * 10)),
-        *(line(line_number=7, date_inserted=text) for text in (None, "", "2023-7-12", "2023-02-29")),
+        *(line(line_number=7, date_inserted=day) for day in (None, "", "2023-7-12", "2023-02-29")),
     ]
 
 
@@ -255,7 +263,7 @@ def _storage_log() -> list[dict]:
         entry(2, remove={"path": "a", "deletionTimestamp": 1700000005000, "size": 9}),
         entry(3, add=added | {"size": 2**24}),
         entry(add={"path": "b"}, remove={"path": "a"}),
-        entry(remove={"path": "b"}),
+        entry(remove={"path": "b", "deletionTimestamp": 1700000005000}),
         entry(remove={"path": "never added"}, add=None),
         *(entry(table="ü", add={"path": "c", "size": size}) for size in ("12", 1.5, None, [1])),
         entry(table="ü", add={"path": "d", "size": 10**30, "stats": "none"}),
