@@ -1,24 +1,31 @@
 """Update, delete and merge, as functions from a table's rows to its next rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.errors import MergeConflictError
 from kerbline.functions.columns import holds, named, quoted
-from kerbline.operators.joins import lookup_join
+from kerbline.operators.joins import lookup_join, measured
 
 # New values by column name; each is a literal or a Column.
 Assignments = Mapping[str, Any]
 
 
 class Merged(NamedTuple):
-    """The outcome of :func:`merge_upsert`."""
+    """The outcome of :func:`merging`."""
 
     rows: DataFrame
     conflicts: DataFrame
 
+    def refuse_conflicts(self, key: str) -> None:
+        """Raise :class:`MergeConflictError` if there is any conflict, naming one of their keys."""
+        if conflict := self.conflicts.select(key).first():
+            raise MergeConflictError(f"Several source rows match {key} {conflict[0]}")
+
 
 def update_where(rows: DataFrame, condition: Column, assignments: Assignments) -> DataFrame:
     """Assign values where ``condition`` is true. Condition and values all see the old row."""
@@ -40,7 +47,7 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
 
 
 def merge_actions(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """What :func:`merge_upsert` does with each key of ``source``.
+    """What :func:`merging` does with each key of ``source``.
 
     Returns the key, its ``source_rows`` and ``target_rows``, and the ``action``: ``insert``,
     ``update`` or ``conflict``. A null key matches nothing.
@@ -56,21 +63,23 @@ def merge_actions(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return counted.withColumn("action", action)
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> Merged:
+@contextmanager
+def merging(target: DataFrame, source: DataFrame, key: str) -> Iterator[Merged]:
     """Give matched target rows all values of their source row, and insert unmatched source rows.
 
-    Several source rows for one target row are a conflict, even if identical: they are returned
-    apart and the target rows stay as they are.
+    Several source rows for one target row are a conflict, even if identical: they are kept apart
+    and the target rows stay as they are. The fate of each source row is decided from the keys
+    alone and cached for the block, so a small source is merged without shuffling the target's rows.
     """
     actions = merge_actions(target, source, key).select(key, F.col("action").alias("_action"))
     source = source.select(*map(quoted, target.columns))
-    planned = lookup_join(source, actions, [key], nulls_match=True)
-
-    def planned_for(action: str) -> DataFrame:
-        return planned.where(F.col("_action") == action).drop("_action")
-
-    updated = _replace_matches(target, planned_for("update"), key, F.lit(True))
-    return Merged(updated.unionByName(planned_for("insert")), planned_for("conflict"))
+    with measured(lookup_join(source, actions, [key], nulls_match=True)) as decided:
+        inserts, updates, conflicts = (
+            decided.where(F.col("_action") == action).drop("_action")
+            for action in ("insert", "update", "conflict")
+        )
+        updated = _replace_matches(target, updates, key, F.lit(True))
+        yield Merged(updated.unionByName(inserts), conflicts)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

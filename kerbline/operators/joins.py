@@ -1,6 +1,7 @@
 """Joins that hold up when one key carries a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,3 +36,18 @@ def lookup_join(
     packed = F.struct(*map(quoted, keys))
     lookup = lookup.withColumn(_KEY, packed).drop(*keys)
     return rows.join(lookup, packed == F.col(_KEY), how).drop(_KEY)
+
+
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute and cache ``rows`` for a block, so that joins are planned with their real size.
+
+    Adaptive execution also turns to a broadcast when a side proves small, but by then it has
+    already begun to shuffle the large side.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -12,6 +12,7 @@ from kerbline.operators.cleaning import is_missing
 
 # 2^14 registers give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
+_SKETCHES_PER_MERGE = 512
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -94,10 +95,19 @@ def frequent_values(rows: DataFrame, name: str, min_share: float) -> DataFrame:
     reported_share = 0.75 * min_share
     candidates = math.ceil(2 / min_share)
     tracked = math.ceil(16 / min_share)
-    sketch = F.call_function("approx_top_k", named(name), F.lit(candidates), F.lit(tracked))
-    summary = rows.where(named(name).isNotNull()).agg(
-        sketch.alias("items"), F.count("*").alias("total_rows")
+    # Sketches are merged in two steps, so that no task has to take in those of all the others.
+    task_group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("_group")
+    values = rows.where(named(name).isNotNull()).select(named(name).alias("value"), task_group)
+    groups = values.groupBy("_group").agg(
+        F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
+        F.count("*").alias("rows"),
     )
-    estimates = summary.select(F.inline("items"), "total_rows")
+    # Grouping by a constant yields no row for no input, where Spark fails to combine no sketches.
+    summary = groups.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        F.sum("rows").alias("total_rows"),
+    )
+    items = F.expr(f"approx_top_k_estimate(sketch, {candidates})")
+    estimates = summary.select(F.inline(items), "total_rows")
     frequent = estimates.where(F.col("count") >= F.col("total_rows") * reported_share)
     return frequent.toDF(name, "approx_rows", "total_rows")

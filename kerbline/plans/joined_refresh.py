@@ -1,6 +1,7 @@
 """A second route through both feeds: raw tables, quality rules, and traffic joined to roads.
 
-Unlike the layered load, it neither removes repeats nor fills nulls.
+The raw tables take the declared column names, which are the feeds' headers in lower case with
+underscores for spaces. Unlike the layered load, this route neither removes repeats nor fills nulls.
 """
 
 import functools

@@ -9,7 +9,7 @@ from kerbline.reports.deliveries import damage_per_file, header_columns, header_
 from kerbline.reports.write_logs import expired_files, logged_versions, small_files_per_table
 from kerbline.schemas import TRAFFIC
 from kerbline.sources.datasets import read_dataset, spread
-from kerbline.sources.landing import delivery_id, land, list_files, read_lines
+from kerbline.sources.landing import LANDED_FILES, delivery_id, land, list_files, read_lines
 from kerbline.sources.write_logs import create_log_view, flatten_entries, parse_entries
 from kerbline.workspace import Workspace
 
@@ -20,7 +20,7 @@ def landing_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = read_dataset(spark, data_dir, "traffic_files")
     # An empty delivery has no lines, but would gain one from the line feed that landing adds.
     land(deliveries.where(F.col("csv_text") != ""), landing)
-    lines = read_lines(spark, f"{landing}*")
+    lines = read_lines(spark, landing, LANDED_FILES)
     return lines.select(delivery_id(F.col("file_path")), "line").toDF("file_id", "value")
 
 

@@ -15,7 +15,7 @@ from kerbline.session import overriding
 from kerbline.sources.csv import read_csv
 from kerbline.sources.datasets import read_dataset, split_count
 from kerbline.sources.headed_csv import headed_csv
-from kerbline.sources.landing import land, read_lines
+from kerbline.sources.landing import LANDED_FILES, land, read_lines
 from kerbline.tables.folders import rewrite_folder
 from kerbline.tables.keyed import KeyedTable
 from kerbline.tables.managed import Table
@@ -38,7 +38,7 @@ def employment_csv_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     landing, folder = scratch_landing(workspace), workspace.path("converted")
     land(read_dataset(spark, data_dir, "employment_files"), landing)
-    read_csv(spark, f"{landing}*", EMPLOYMENT).write.mode("overwrite").parquet(folder)
+    read_csv(spark, landing, EMPLOYMENT, LANDED_FILES).write.mode("overwrite").parquet(folder)
     table = Table(spark, workspace.name("employment"), workspace.path("employment"), EMPLOYMENT)
     table.overwrite(spark.read.parquet(folder))
     return table.read()
@@ -111,10 +111,11 @@ def traffic_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All traffic rows exported in order of record id, read back with their sort positions."""
-    path = Workspace(spark).path("export")
+    workspace = Workspace(spark)
+    path = workspace.path("export")
     traffic = read_dataset(spark, data_dir, "traffic_counts")
     write_sorted(traffic, "record_id", path, tie_breaker=file_position_hash())
-    return read_sorted(spark, "record_id", path)
+    return read_sorted("record_id", path, workspace)
 
 
 def compact_traffic_files(

@@ -25,10 +25,11 @@ def _typed(text: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
-    """The records of all files under a folder or glob."""
+def read_csv(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*") -> DataFrame:
+    """The records of the files under ``folder`` whose names match ``pattern``."""
     with batched_listing(spark):
-        return _typed(spark.read.csv(pattern, _as_text(schema), **_DIALECT), schema)
+        text = spark.read.csv(folder, _as_text(schema), pathGlobFilter=pattern, **_DIALECT)
+    return _typed(text, schema)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:

@@ -21,13 +21,15 @@ def split_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits to occupy them.
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan is so small that it occupies half of the cores at most."""
+    return 2 * split_count(scan) <= scan.sparkSession.sparkContext.defaultParallelism
 
-    This is for costly work on a dataset of a few files. A large one is returned as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if split_count(rows) < cores else rows
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores before costly work. A large one is returned as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if leaves_cores_idle(scan) else scan
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 
 from kerbline.functions.csv import field_at, is_filled, split_fields
 from kerbline.functions.values import read_as
-from kerbline.operators.joins import lookup_join
+from kerbline.operators.joins import lookup_join, measured
 from kerbline.session import WIDE_ROW_SETTINGS, defaulting
 from kerbline.sources.landing import arrival_time, delivery_id
 
@@ -129,14 +129,12 @@ def headed_csv(lines: DataFrame) -> Iterator[HeadedCsv]:
     spark = lines.sparkSession
     numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
     filled = numbered.where(is_filled(F.col("line")))
-    cores = str(spark.sparkContext.defaultParallelism)
-    with defaulting(spark, {"spark.sql.files.minPartitionNum": cores, **WIDE_ROW_SETTINGS}):
-        headers = _find_headers(filled).persist()
-        try:
-            headers.count()
-            yield HeadedCsv(filled, headers)
-        finally:
-            headers.unpersist()
+    pinned_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with (
+        defaulting(spark, pinned_splits | WIDE_ROW_SETTINGS),
+        measured(_find_headers(filled)) as headers,
+    ):
+        yield HeadedCsv(filled, headers)
 
 
 def _find_headers(lines: DataFrame) -> DataFrame:

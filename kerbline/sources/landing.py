@@ -14,6 +14,8 @@ from kerbline.session import batched_listing
 
 # By default a stream skips files dated over a week before the newest, as copied files can be.
 FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
+# The names that ``land`` gives its files.
+LANDED_FILES = "part-*.txt"
 
 _DELIVERY_IN_PATH = r"/delivery=(-?[0-9]+)_(-?[0-9]+)/[^/]*\z"
 
@@ -49,10 +51,14 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Every ``line`` under a folder or glob, with ``file_path``, ``modified``, ``block_start``."""
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Every ``line`` of the files under ``folder`` whose names match ``pattern``.
+
+    It comes with its file's ``file_path`` and ``modified`` time and its split's ``block_start``.
+    """
     with batched_listing(spark):
-        return _with_origin(spark.read.text(pattern, recursiveFileLookup=True))
+        text = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return _with_origin(text)
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -62,13 +68,13 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
         return _with_origin(reader.text(folder, recursiveFileLookup=True))
 
 
-def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, ``size_bytes`` and UTC ``modified_at`` of the data files under a folder.
 
     No file is opened. Markers, checksums and files without a single byte are left out.
     """
     with batched_listing(spark):
-        files = spark.read.load(pattern, format="binaryFile", recursiveFileLookup=True)
+        files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     return files.select(
         F.col("path").alias("file_path"),
         F.col("length").alias("size_bytes"),

@@ -10,13 +10,13 @@ from kerbline.storage import SUCCESS_MARKER, OwnFolders, matching_paths, qualifi
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def append_files(rows: DataFrame, path: str) -> None:
+def append_files(rows: DataFrame, path: str, **options: str) -> None:
     """Append to a folder without also publishing what a crashed append left staged in it.
 
     Hadoop's committer stages task output per attempt number, and Spark always uses number 0.
     """
     own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-    rows.write.mode("append").options(**own_attempt, **_MARK_SUCCESS).parquet(path)
+    rows.write.mode("append").options(**own_attempt, **_MARK_SUCCESS, **options).parquet(path)
 
 
 def rewrite_folder(

@@ -1,5 +1,6 @@
 """A table of the latest row per key, in which an upsert rewrites only the key ranges it touches."""
 
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -82,6 +83,8 @@ class KeyedTable:
 
         Its keyless rows go to the quarantine, where they replace those of the same ``delivery``.
         """
+        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", delivery):
+            raise ValueError(f"A delivery needs a plain name, not {delivery!r}")
         rows = conform(rows, self._schema)
         has_key = F.col(self._key).isNotNull()
         buckets = rows.groupBy(F.when(has_key, self._layout.bucket_of(self._key)))

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.errors import MergeConflictError
 from kerbline.functions.columns import is_text, sum_or_zero
 from kerbline.operators.conforming import conform, new_fields
-from kerbline.operators.edits import Assignments, delete_where, merge_upsert, update_where
+from kerbline.operators.edits import Assignments, delete_where, merging, update_where
 from kerbline.operators.quality import fail_on_overlong_text, screen_insert
 from kerbline.session import overriding
 from kerbline.sources.landing import list_files
@@ -137,12 +136,12 @@ class Table:
         Source rows that compete for one target row are appended to the ``quarantine`` folder.
         With ``strict`` they make the whole merge fail instead, before anything is written.
         """
-        merged = merge_upsert(self.read(), conform(source, self.schema), key)
-        if not strict:
-            append_files(merged.conflicts, quarantine)
-        elif conflict := merged.conflicts.select(key).first():
-            raise MergeConflictError(f"Several source rows match {key} {conflict[key]}")
-        self.overwrite(merged.rows, label="merge")
+        with merging(self.read(), conform(source, self.schema), key) as merged:
+            if strict:
+                merged.refuse_conflicts(key)
+            else:
+                append_files(merged.conflicts, quarantine)
+            self.overwrite(merged.rows, label="merge")
 
     def footprint(self) -> Footprint:
         """The number and total size of the current data files."""

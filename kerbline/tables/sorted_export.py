@@ -1,57 +1,40 @@
 """Exports whose files, taken in name order, hold the rows in one global order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import lookup_join
+from kerbline.workspace import Workspace
 
-ROWS_PER_FILE = 10_000_000
 
-
-def write_sorted(
-    rows: DataFrame, key: str, path: str, tie_breaker: Column, rows_per_file: int = ROWS_PER_FILE
-) -> None:
-    """Write ``rows`` in ascending ``key``, nulls first.
+def write_sorted(rows: DataFrame, key: str, path: str, tie_breaker: Column) -> None:
+    """Write ``rows`` to a new folder in ascending ``key``, nulls first.
 
     ``tie_breaker`` lets the rows of a very common key be split over several tasks. It has to
     give a row the same value on every attempt, as ``file_position_hash`` does.
     """
     ranges = rows.withColumn("_tie", tie_breaker).repartitionByRange(key, "_tie")
-    ordered = ranges.sortWithinPartitions(key).drop("_tie")
-    ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    ranges.sortWithinPartitions(key).drop("_tie").write.parquet(path)
 
 
-def read_sorted(spark: SparkSession, key: str, path: str) -> DataFrame:
+def read_sorted(key: str, path: str, workspace: Workspace) -> DataFrame:
     """Read an export back, adding ``sort_position``: 1 plus the number of rows with a smaller key.
 
-    A global ranking window would put every row into one task. Instead rows are ranked within
-    their own file, and shifted by offsets that follow from one summary row per file.
+    A ranking window would put every row into one task. Here a row's place follows from where it
+    lies in its file and from the sizes of the files before, and only keys that occur more than
+    once are looked up, to give all their rows the place of the first.
     """
-    stored = spark.read.parquet(path)
-    rows = stored.select(
-        "*",
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.row_index").alias("_index"),
-    )
-    rank = F.rank().over(Window.partitionBy("_file").orderBy(key))
-    ranked = lookup_join(rows.withColumn("_rank", rank), _file_offsets(rows, key), ["_file"])
-    smaller_before = F.when(F.col("_rank") == 1, F.col("_first_start")).otherwise(F.col("_offset"))
-    return ranked.select(*stored.columns, (smaller_before + F.col("_rank")).alias("sort_position"))
-
-
-def _file_offsets(rows: DataFrame, key: str) -> DataFrame:
-    """Where each file begins, and where its first key does, which can be in an earlier file."""
-    boxed_key = F.struct(key)
-    files = rows.groupBy("_file").agg(
-        F.count("*").alias("size"),
-        F.min(boxed_key).alias("first_key"),
-        F.max(F.struct(boxed_key.alias("key"), (-F.col("_index")).alias("back"))).alias("last"),
-    )
-    in_order = Window.orderBy("_file")
-    placed = files.withColumn("_offset", F.sum("size").over(in_order) - F.col("size"))
-    last_start = F.min(F.col("_offset") - F.col("last.back")).over(Window.partitionBy("last.key"))
-    continues = F.lag("last.key").over(in_order) == F.col("first_key")
-    first_start = F.when(continues, F.lag("last_start").over(in_order)).otherwise(F.col("_offset"))
-    return placed.withColumn("last_start", last_start).select(
-        "_file", "_offset", first_start.alias("_first_start")
+    stored = workspace.spark.read.parquet(path)
+    rows = stored.withColumns(
+        {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
     )
+    # This window holds one number per file.
+    rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    offsets = rows.groupBy("_file").count().select("_file", rows_before.alias("_offset"))
+    placed = lookup_join(rows, workspace.materialize(offsets), ["_file"])
+
+    place = F.col("_offset") + F.col("_index") + 1
+    keys = placed.groupBy(key).agg(F.min(place).alias("_first"), F.count("*").alias("_rows"))
+    ties = workspace.materialize(keys.where(F.col("_rows") > 1))
+    ranked = lookup_join(placed, ties, [key], nulls_match=True)
+    return ranked.select(*stored.columns, F.coalesce("_first", place).alias("sort_position"))

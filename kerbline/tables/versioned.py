@@ -10,20 +10,19 @@ Edits store only the rows they touch. There is no locking: a table has one write
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from kerbline.errors import MergeConflictError, UnknownVersionError
+from kerbline.errors import UnknownVersionError
 from kerbline.functions.clock import Moment
 from kerbline.operators.conforming import conform
-from kerbline.operators.edits import Assignments, merge_upsert, update_where
+from kerbline.operators.edits import Assignments, merging, update_where
 from kerbline.operators.history import SAFE_RETENTION, VERSION, History, require_safe_retention
-from kerbline.operators.joins import lookup_join
+from kerbline.operators.joins import lookup_join, measured
 from kerbline.operators.weights import WEIGHT, expand, negated, net, weighted
 from kerbline.session import batched_listing, overriding
 from kerbline.sources.datasets import from_records, read_folders
@@ -42,13 +41,21 @@ _COMMITS = StructType(
 )
 
 
-@dataclass(frozen=True)
-class _Position:
-    """A version, its schema, and the commit with the snapshot from which to start reading it."""
+class _Snapshot(NamedTuple):
+    version: int
+    folder: str
+
+
+class _Position(NamedTuple):
+    """A version, its schema, and the snapshot from which to start reading it."""
 
     version: int
     schema: StructType
-    start: Row | None
+    start: _Snapshot | None
+
+    @property
+    def is_snapshot(self) -> bool:
+        return self.start is not None and self.start.version == self.version
 
 
 class VersionedTable:
@@ -77,6 +84,7 @@ class VersionedTable:
         """Take an existing Parquet folder as version 0, without copying or altering a file."""
         schema = self._spark.read.parquet(folder).schema
         self._start(schema)
+        make_folder(self._spark, f"{self._path}/changes")
         self._commit(0, "ADOPT", schema, snapshot=qualified(self._spark, folder))
         return self
 
@@ -84,8 +92,7 @@ class VersionedTable:
         """Store a copy of what ``history`` has committed, to which later writes add versions."""
         schema = history.changes.drop(VERSION, WEIGHT).schema
         self._start(schema)
-        writer = history.committed_changes().write.mode("overwrite").partitionBy(VERSION)
-        writer.parquet(f"{self._path}/changes")
+        history.committed_changes().write.partitionBy(VERSION).parquet(f"{self._path}/changes")
         commits = history.commits.withColumn("schema_json", F.lit(schema.json()))
         self._commit_lists.write(conform(commits, _COMMITS).write, "import")
         return self
@@ -105,8 +112,7 @@ class VersionedTable:
             version = self.history().version_at(at)
         position = self._locate(version)
         changes = self._changes(position).drop(VERSION)
-        is_snapshot = position.start is not None and position.start[VERSION] == position.version
-        return expand(changes if is_snapshot else net(changes))
+        return expand(changes if position.is_snapshot else net(changes))
 
     def change_feed(self, first_version: int = 0) -> DataFrame:
         """Per version from ``first_version`` on, the net ``weight`` of each row that it changed."""
@@ -140,11 +146,10 @@ class VersionedTable:
         head = self._locate()
         source = conform(source, head.schema)
         keys = source.select(key).distinct()
-        old = self._present(lookup_join(self._changes(head), keys, [key], how="left_semi"))
-        merged = merge_upsert(expand(old), source, key)
-        if conflict := merged.conflicts.select(key).first():
-            raise MergeConflictError(f"Several source rows match {key} {conflict[key]}")
-        return self._replace(head, "MERGE", old, weighted(merged.rows))
+        matched = self._present(lookup_join(self._changes(head), keys, [key], how="left_semi"))
+        with measured(matched) as old, merging(expand(old), source, key) as merged:
+            merged.refuse_conflicts(key)
+            return self._replace(head, "MERGE", old, weighted(merged.rows))
 
     def restore(self, version: int) -> int:
         """Make the rows of ``version`` current again, as a new version that erases none."""
@@ -169,29 +174,34 @@ class VersionedTable:
         instead; the table no longer reads them, so whoever runs the storage may reclaim them.
         """
         require_safe_retention(retention, allow_short)
-        base = self.history().retention_base(self._clock(), retention)
+        history = self.history()
+        base = history.retention_base(self._clock(), retention)
         if base is None:
             return []
-        position = self._locate(base)
-        retained = self._commits().where(F.col(VERSION) >= base)
-        if position.start is None or position.start[VERSION] < base:
-            snapshot = self._write_snapshot(base, position, TARGET_FILE_BYTES)
-            retained = update_where(retained, F.col(VERSION) == base, {"snapshot": snapshot})
-        self._commit_lists.write(retained.write, "expire")
+        if not history.commits.where(F.col(VERSION) < base).isEmpty():
+            self._begin_history_at(base)
+        start = self._locate(base).start
 
         def is_needed(folder: str) -> bool:
             version = int(folder.rpartition("=")[2])
-            return version > base or folder == self._folder("snapshots", base)
+            return start is None or version > start.version or folder == start.folder
 
         self._own.remove_all_but(*filter(is_needed, self._version_folders()))
         return [folder for folder in self._version_folders() if not is_needed(folder)]
 
+    def _begin_history_at(self, base: int) -> None:
+        position = self._locate(base)
+        retained = self._commits().where(F.col(VERSION) >= base)
+        if not position.is_snapshot:
+            snapshot = self._write_snapshot(base, position, TARGET_FILE_BYTES)
+            retained = update_where(retained, F.col(VERSION) == base, {"snapshot": snapshot})
+        self._commit_lists.write(retained.write, "expire")
+
     def _start(self, schema: StructType) -> None:
         if {name.lower() for name in schema.names} & {VERSION, WEIGHT}:
             raise ValueError(f"The column names {VERSION} and {WEIGHT} are reserved")
         if self._commit_lists.complete():
             raise FileExistsError(f"{self._path} already holds a versioned table")
-        make_folder(self._spark, f"{self._path}/changes")
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self._path}/{kind}/{VERSION}={version}"
@@ -212,8 +222,10 @@ class VersionedTable:
     def _position(self, commits: DataFrame, start: Column, wanted: int | None = None) -> _Position:
         last, first = commits.agg(F.max(F.struct(VERSION, "schema_json")), start).first()
         if last is None or wanted not in (None, last[VERSION]):
-            raise UnknownVersionError(f"{self._path} has no version {wanted or 0}")
-        return _Position(last[VERSION], StructType.fromJson(json.loads(last.schema_json)), first)
+            missing = "versions" if wanted is None else f"version {wanted}"
+            raise UnknownVersionError(f"{self._path} has no {missing}")
+        schema = StructType.fromJson(json.loads(last.schema_json))
+        return _Position(last[VERSION], schema, _Snapshot(*first) if first else None)
 
     def _changes(self, position: _Position) -> DataFrame:
         """The committed changes that add up to a position, with a snapshot as the first."""

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.models import day_profiles, flow_forecast, road_categories
+from kerbline.operators.profiling import frequent_values
 from kerbline.operators.refining import gold_rows
 from kerbline.queries import analytics, audits, files, streams, table_writes
 from kerbline.queries.shared_sql import GOLD_ROWS
@@ -75,8 +76,9 @@ def test_frequent_values_stand_out_among_more_values_than_the_sketch_tracks(spar
     ids = spark.range(200_000)
     name = F.when(F.col("id") % 200 == 0, "barely").when(F.col("id") % 500 == 1, "rare")
     rows = ids.select(name.otherwise(F.col("id").cast("string")).alias("name"))
-    ((found, estimate, _),) = audits.frequent_values(rows, "name", 0.005).collect()
+    ((found, estimate, _),) = frequent_values(rows, "name", 0.005).collect()
     assert found == "barely" and abs(estimate - 1000) <= 250
+    assert frequent_values(rows.where("name IS NULL"), "name", 0.005).isEmpty()
 
 
 def test_expiring_deduplication_keeps_every_row_and_no_recent_repeat(spark, data_dir):

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from kerbline.errors import SchemaMismatchError
 from kerbline.operators.cleaning import between_once_filled
 from kerbline.operators.conforming import apply_hints, conform, with_table_safe_names
-from kerbline.operators.edits import delete_where, merge_latest, merge_upsert, update_where
+from kerbline.operators.edits import delete_where, merge_latest, merging, update_where
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.quality import drop_violations, screen, screen_insert
 from kerbline.operators.refining import gold_rows
@@ -68,9 +68,9 @@ def test_merge_agrees_with_a_row_by_row_version(frame, target, source):
     updated = [hits[0] if len(hits := matches(row, source)) == 1 else row for row in target]
     inserted = [row for row in source if not matches(row, target)]
     conflicts = [row for row in source if matches(row, target) and len(matches(row, source)) > 1]
-    merged = merge_upsert(frame(PAIRS, *target), frame(PAIRS, *source), "key")
-    assert bag(merged.rows) == bag(updated + inserted)
-    assert bag(merged.conflicts) == bag(conflicts)
+    with merging(frame(PAIRS, *target), frame(PAIRS, *source), "key") as merged:
+        assert bag(merged.rows) == bag(updated + inserted)
+        assert bag(merged.conflicts) == bag(conflicts)
 
 
 @settings(max_examples=5, deadline=None)

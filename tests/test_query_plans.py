@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.edits import latest_per_key
+from kerbline.operators.edits import latest_per_key, merging
 from kerbline.operators.joins import lookup_join
 from kerbline.queries import all_queries, analytics, audits, files, layers, table_writes, versions
 from kerbline.session import overriding
@@ -64,6 +64,17 @@ def test_winners_are_picked_before_the_shuffle(spark, small_data, plan_of):
         assert re.search(r"WindowGroupLimit.*Partial", plan_of(ranked))
 
 
+def test_a_small_source_is_merged_without_shuffling_the_rows_of_the_target(spark, plan_of):
+    target = spark.range(50_000).withColumn("payload", F.hex("id"))
+    source = spark.range(5).withColumn("payload", F.bin("id"))
+    with (
+        overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}),
+        merging(target, source, "id") as merged,
+    ):
+        plan = plan_of(merged.rows)
+    assert "Exchange" not in plan[: plan.index("Range (0, 50000")]
+
+
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, plan_of):
     rows = spark.range(60_000).select(F.greatest("id", F.lit(50_000)).alias("key"), "id")
     at_a_small_scale = {

@@ -165,12 +165,13 @@ class TestFolders:
         assert bag(spark.read.parquet(str(tmp_path))) == {(1, 10): 1}
 
 
-def test_a_sorted_export_splits_common_keys_yet_ranks_them_alike(spark, frame, tmp_path):
+def test_a_sorted_export_splits_common_keys_yet_ranks_them_alike(spark, frame, tmp_path, workspace):
     keys = [None] * 70 + list(range(-5, 40)) + [7] * 200 + [39] * 30
     frame("key long", *zip(keys)).write.parquet(str(tmp_path / "input"))
     rows, export = spark.read.parquet(str(tmp_path / "input")), str(tmp_path / "export")
-    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
-        write_sorted(rows, "key", export, file_position_hash(), rows_per_file=25)
+    many_files = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "25"}
+    with overriding(spark, many_files):
+        write_sorted(rows, "key", export, file_position_hash())
 
     files = {
         path.name: pq.read_table(path)["key"].to_pylist()
@@ -180,7 +181,7 @@ def test_a_sorted_export_splits_common_keys_yet_ranks_them_alike(spark, frame, t
     assert [key for stored in files.values() for key in stored] == ascending
     assert len({name.split("-")[1] for name, stored in files.items() if 7 in stored}) > 1
     positions = [(key, ascending.index(key) + 1) for key in keys]
-    assert bag(read_sorted(spark, "key", export)) == bag(positions)
+    assert bag(read_sorted("key", export, workspace)) == bag(positions)
 
 
 def test_a_backfill_rewrites_only_its_year(spark, frame, tmp_path):
