@@ -32,6 +32,11 @@ def new_fields(table: StructType, incoming: StructType) -> list[StructField]:
     ]
 
 
+def merge_schemas(table: StructType, incoming: StructType) -> StructType:
+    """``table`` with the new columns of ``incoming`` at its end."""
+    return StructType([*table, *new_fields(table, incoming)])
+
+
 def conform(rows: DataFrame, table: StructType) -> DataFrame:
     """``rows`` in the column order of ``table``, with nulls for the columns they lack.
 
@@ -64,15 +69,16 @@ def select_text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def with_types_of(schema: StructType, other: StructType) -> StructType:
+    """``schema``, except that a column which ``other`` has as well takes its type from there."""
+    preferred = _by_name(other)
+    types = [preferred.get(field.name.lower(), field).dataType for field in schema]
+    return StructType(list(map(StructField, schema.names, types)))
+
+
 def apply_hints(schema: StructType, hints: str) -> StructType:
     """``schema`` with the types that ``hints`` state in DDL, such as ``Citizens BIGINT``."""
-    hinted = _by_name(StructType.fromDDL(hints)) if hints else {}
-    return StructType(
-        [
-            StructField(field.name, hinted.get(field.name.lower(), field).dataType)
-            for field in schema
-        ]
-    )
+    return with_types_of(schema, StructType.fromDDL(hints)) if hints else schema
 
 
 def with_table_safe_names(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the feeds. Order matters: landed CSV fields bind to them by position."""
+"""Declared schemas. Order matters: the fields of landed CSV files bind to them by position."""
 
 from pyspark.sql.types import (
     DataType,
@@ -14,9 +14,9 @@ from pyspark.sql.types import (
 )
 
 
-def schema_of(**columns: DataType) -> StructType:
-    """A schema of nullable columns, in the order given."""
-    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
+def schema_of(*leading: StructField, **columns: DataType) -> StructType:
+    """A schema of the ``leading`` fields and then of nullable columns, in the order given."""
+    return StructType([*leading, *(StructField(name, kind) for name, kind in columns.items())])
 
 
 TRAFFIC = schema_of(
@@ -46,7 +46,7 @@ TRAFFIC = schema_of(
     ev_bike=IntegerType(),
 )
 
-BRONZE_TRAFFIC = StructType([*TRAFFIC, StructField("extract_time", TimestampType())])
+BRONZE_TRAFFIC = schema_of(*TRAFFIC, extract_time=TimestampType())
 
 ROADS = schema_of(
     road_id=LongType(),
@@ -82,3 +82,33 @@ TYPED_EMPLOYMENT = schema_of(
 )
 
 POPULATION = schema_of(country=StringType(), citizens=IntegerType())
+
+# One row per delivered CSV file. Senders reuse file names, so only ``file_id`` identifies one.
+DELIVERIES = schema_of(
+    file_id=LongType(), file_name=StringType(), landed_at=TimestampType(), csv_text=StringType()
+)
+
+COMMITS = schema_of(version_no=LongType(), committed_at=TimestampType(), operation=StringType())
+
+# The datasets that the queries read.
+DATASETS = {
+    "traffic_counts": BRONZE_TRAFFIC,
+    "road_stats": ROADS,
+    "employment": EMPLOYMENT,
+    "employment_updates": schema_of(
+        *schema_of(update_id=LongType()),
+        *EMPLOYMENT,
+        max_salary_usd=IntegerType(),
+        changed_at=TimestampType(),
+    ),
+    "employment_changes": schema_of(
+        *schema_of(version_no=LongType(), weight=LongType()), *EMPLOYMENT
+    ),
+    "employment_commits": COMMITS,
+    "storage_log": schema_of(entry_id=LongType(), log_line=StringType()),
+    "traffic_files": DELIVERIES,
+    "road_files": DELIVERIES,
+    "employment_files": DELIVERIES,
+    "population_files": DELIVERIES,
+    "population_drift_files": DELIVERIES,
+}

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbline.schemas import DATASETS
 from kerbline.session import batched_listing
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The dataset stored as ``<name>.parquet`` in ``data_dir``, be it a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def split_count(scan: DataFrame) -> int:

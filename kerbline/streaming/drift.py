@@ -10,7 +10,7 @@ from kerbline.sources.headed_csv import headed_csv
 from kerbline.sources.landing import stream_lines
 from kerbline.streaming.flows import DRAIN, Flow, Schedule
 from kerbline.streaming.tables import StreamTable
-from kerbline.tables.catalog import add_columns
+from kerbline.tables.catalog import evolve_schema
 from kerbline.tables.schema_log import SchemaLog, new_columns_by_file
 
 RESCUED_COLUMN = "_rescued_data"
@@ -61,7 +61,7 @@ def ingesting(
             elif on_new_columns is OnNewColumns.FAIL:
                 if additions := new_columns_by_file(schema, files.first_arrivals()):
                     blocker, new_names = additions[0]
-            add_columns(table.spark, table.name, StructType([*schema, *rescued]))
+            evolve_schema(table.spark, table.name, StructType([*schema, *rescued]))
             table.put_batch(files.read(schema, rescue_to=rescue_to, before=blocker), batch_id)
         if blocker:
             raise NewColumnsError(blocker.file_path, new_names)

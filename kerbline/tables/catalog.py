@@ -5,7 +5,7 @@ import re
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-from kerbline.operators.conforming import new_fields
+from kerbline.operators.conforming import new_fields, with_types_of
 from kerbline.storage import make_folder, qualified
 
 
@@ -18,8 +18,9 @@ def checked_name(name: str) -> str:
 
 def create_database(spark: SparkSession, name: str, path: str) -> None:
     """Create a database at ``path`` unless one of that name exists."""
-    statement = f"CREATE DATABASE IF NOT EXISTS {checked_name(name)} LOCATION :path"
-    spark.sql(statement, args={"path": qualified(spark, path)})
+    if not spark.catalog.databaseExists(checked_name(name)):
+        statement = f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :path"
+        spark.sql(statement, args={"path": qualified(spark, path)})
 
 
 def register_folder(
@@ -32,6 +33,14 @@ def register_folder(
         spark.catalog.createTable(name, location, "parquet", schema, recursiveFileLookup="true")
 
 
+def reregister(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Replace a table's entry, which is the only way to change a Parquet column's type."""
+    if _details(spark, name)["Type"] != "EXTERNAL":
+        raise ValueError(f"Replacing the entry of the managed table {name} would remove its files")
+    spark.sql(f"DROP TABLE {name}")
+    register_folder(spark, name, path, schema)
+
+
 def declared_schema(spark: SparkSession, name: str) -> StructType:
     """A table's schema including the text lengths, which Spark keeps in the column metadata."""
 
@@ -43,13 +52,21 @@ def declared_schema(spark: SparkSession, name: str) -> StructType:
     return StructType([StructField(field.name, declared_type(field)) for field in fields])
 
 
-def add_columns(spark: SparkSession, name: str, schema: StructType) -> None:
-    """Give a table, at its end, the columns of ``schema`` that it lacks."""
-    if added := new_fields(declared_schema(spark, name), schema):
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
+def evolve_schema(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Give a table the types of ``schema``, and at its end the columns of it that it lacks."""
+    declared = declared_schema(spark, name)
+    retyped = with_types_of(declared, schema)
+    if retyped != declared:
+        reregister(spark, name, table_location(spark, name), retyped)
+    if added := new_fields(declared, schema):
+        spark.sql(f"ALTER TABLE {checked_name(name)} ADD COLUMNS ({StructType(added).toDDL()})")
 
 
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder that a table reads from."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {checked_name(name)}").collect()
-    return {label: value for label, value, _ in details}["Location"]
+    return _details(spark, name)["Location"]
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    lines = spark.sql(f"DESCRIBE TABLE EXTENDED {checked_name(name)}").collect()
+    return {label: value for label, value, _ in lines}

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.functions.columns import is_text, sum_or_zero
-from kerbline.operators.conforming import conform, new_fields
+from kerbline.operators.conforming import conform, merge_schemas
 from kerbline.operators.edits import Assignments, delete_where, merging, update_where
 from kerbline.operators.quality import fail_on_overlong_text, screen_insert
 from kerbline.session import overriding
 from kerbline.sources.landing import list_files
 from kerbline.tables.catalog import (
-    add_columns,
     checked_name,
     declared_schema,
+    evolve_schema,
     register_folder,
+    reregister,
     table_location,
 )
 from kerbline.tables.folders import Generations, append_files
@@ -81,11 +82,9 @@ class Table:
         With ``merge_schema``, unknown columns are added at the table's end and old rows read null
         there. Without it they are refused, as a column of another type always is.
         """
-        schema = self.schema
-        if merge_schema:
-            schema = StructType([*schema, *new_fields(schema, rows.schema)])
+        schema = merge_schemas(self.schema, rows.schema) if merge_schema else self.schema
         conformed = conform(rows, schema)
-        add_columns(self.spark, self.name, schema)
+        evolve_schema(self.spark, self.name, schema)
         append_files(fail_on_overlong_text(conformed, schema), self.location)
         self.spark.catalog.refreshTable(self.name)
 
@@ -102,8 +101,7 @@ class Table:
         previous = self.location
         folder = self._generations.write(rows.write, label)
         if replace_schema:
-            self.spark.sql(f"DROP TABLE {self.name}")
-            register_folder(self.spark, self.name, folder, rows.schema)
+            reregister(self.spark, self.name, folder, rows.schema)
         else:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", args={"path": folder})
         self._generations.own.remove_all_but(previous, folder)
@@ -172,4 +170,4 @@ def _as_stored(declared: StructType, stored: StructType) -> StructType:
         for found in stored
         if found.name == field.name
     ]
-    return StructType([*kept, *new_fields(StructType(kept), stored)])
+    return merge_schemas(StructType(kept), stored)

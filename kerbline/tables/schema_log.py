@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from kerbline.errors import SchemaMismatchError
 from kerbline.operators.conforming import apply_hints
 from kerbline.schemas import schema_of
 from kerbline.sources.datasets import from_records, read_folders
@@ -34,6 +35,8 @@ _VERSIONS = schema_of(
     ),
 )
 _Column = tuple[str, str, str]
+# The changes of type that Spark makes without loss when it reads older Parquet files.
+_WIDENINGS = {("int", "bigint"), ("int", "double")}
 
 
 def new_columns_by_file(
@@ -46,10 +49,14 @@ def new_columns_by_file(
 
 
 class SchemaLog:
-    """Version 0 is the schema a feed started with; each later one adds the columns of one file."""
+    """Version 0 is the schema a feed started with; a later one adds the columns of one file.
+
+    Hints, such as ``Citizens BIGINT``, override the type that a column would have had. A hint
+    given after its column was stored makes a version too. It may only widen an integer, since
+    the rows loaded so far have to stay readable.
+    """
 
     def __init__(self, spark: SparkSession, path: str, hints: str = ""):
-        """``hints``, such as ``Citizens BIGINT``, override a column's type when it is added."""
         self._spark = spark
         self._path = path
         self._hints = hints
@@ -58,21 +65,16 @@ class SchemaLog:
         """All versions: the file that caused each, its ``added_columns`` and all ``columns``."""
         return read_folders(self._spark, matching_paths(self._spark, self._path), _VERSIONS)
 
-    def current(self) -> StructType | None:
-        """The latest schema, if one is stored."""
-        latest = self._latest()
-        return _as_schema(latest.columns) if latest else None
-
     def start_with(self, schema: StructType) -> StructType:
         """The stored schema; if there is none yet, ``schema`` becomes version 0."""
-        return self.current() or self._store_first(schema)
+        return self._resume() or self._store_first(schema)
 
     def start_by_inference(self, landing: str) -> StructType:
         """The stored schema; if there is none yet, infer version 0 from all landed files.
 
         Without any file the result has no columns, and nothing is stored.
         """
-        if stored := self.current():
+        if stored := self._resume():
             return stored
         with headed_csv(read_lines(self._spark, landing)) as files:
             inferred = files.infer_schema()
@@ -100,6 +102,20 @@ class SchemaLog:
             self._store(versions)
         return _as_schema(columns)
 
+    def _resume(self) -> StructType | None:
+        latest = self._latest()
+        if latest is None:
+            return None
+        stored = latest.columns
+        hinted = self._hinted(_as_schema(stored))
+        changes = {name: (old, new) for name, old, new in hinted if old != new}
+        if narrowed := [name for name, change in changes.items() if change not in _WIDENINGS]:
+            raise SchemaMismatchError(extra=[], retyped=narrowed)
+        if changes:
+            columns = [(name, plain, new) for (name, plain, _), (*_, new) in zip(stored, hinted)]
+            self._store([{"version_no": latest.version_no + 1, "columns": columns}])
+        return _as_schema(hinted)
+
     def _latest(self) -> Row | None:
         return self.read().select("version_no", "columns").orderBy(F.desc("version_no")).first()
 

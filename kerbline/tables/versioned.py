@@ -15,30 +15,23 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kerbline.errors import UnknownVersionError
 from kerbline.functions.clock import Moment
-from kerbline.operators.conforming import conform
+from kerbline.operators.conforming import conform, merge_schemas
 from kerbline.operators.edits import Assignments, merging, update_where
 from kerbline.operators.history import SAFE_RETENTION, VERSION, History, require_safe_retention
 from kerbline.operators.joins import lookup_join, measured
 from kerbline.operators.weights import WEIGHT, expand, negated, net, weighted
+from kerbline.schemas import COMMITS, schema_of
 from kerbline.session import batched_listing, overriding
 from kerbline.sources.datasets import from_records, read_folders
 from kerbline.storage import OwnFolders, make_folder, matching_paths, qualified
 from kerbline.tables.folders import Generations, append_files
 from kerbline.tables.managed import TARGET_FILE_BYTES
 
-_COMMITS = StructType(
-    [
-        StructField(VERSION, LongType()),
-        StructField("committed_at", TimestampType()),
-        StructField("operation", StringType()),
-        StructField("schema_json", StringType()),
-        StructField("snapshot", StringType()),
-    ]
-)
+_COMMITS = schema_of(*COMMITS, schema_json=StringType(), snapshot=StringType())
 
 
 class _Snapshot(NamedTuple):
@@ -118,9 +111,15 @@ class VersionedTable:
         """Per version from ``first_version`` on, the net ``weight`` of each row that it changed."""
         return net(self.history().changes.where(F.col(VERSION) >= first_version))
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows. Like all writes, this returns the number of the version it made."""
+    def append(self, rows: DataFrame, *, merge_schema: bool = False) -> int:
+        """Add rows. Like all writes, this returns the number of the version it made.
+
+        With ``merge_schema`` the table gains their new columns from this version on.
+        """
         head = self._locate()
+        if merge_schema:
+            head = head._replace(schema=merge_schemas(head.schema, rows.schema))
+            _refuse_reserved_names(head.schema)
         return self._record(head, "INSERT", weighted(conform(rows, head.schema)))
 
     def overwrite(self, rows: DataFrame) -> int:
@@ -198,8 +197,7 @@ class VersionedTable:
         self._commit_lists.write(retained.write, "expire")
 
     def _start(self, schema: StructType) -> None:
-        if {name.lower() for name in schema.names} & {VERSION, WEIGHT}:
-            raise ValueError(f"The column names {VERSION} and {WEIGHT} are reserved")
+        _refuse_reserved_names(schema)
         if self._commit_lists.complete():
             raise FileExistsError(f"{self._path} already holds a versioned table")
 
@@ -277,3 +275,8 @@ class VersionedTable:
         commit = from_records(self._spark, [dict(zip(_COMMITS.names, values))], _COMMITS)
         append_files(commit, self._commit_lists.latest())
         return version
+
+
+def _refuse_reserved_names(schema: StructType) -> None:
+    if {name.lower() for name in schema.names} & {VERSION, WEIGHT}:
+        raise ValueError(f"The column names {VERSION} and {WEIGHT} are reserved")

@@ -13,42 +13,6 @@ from kerbline import schemas
 
 NAN = float("nan")
 INT_MAX = 2**31 - 1
-TIMESTAMP = pa.timestamp("us", "UTC")
-
-_EMPLOYMENT = list(to_arrow_schema(schemas.EMPLOYMENT))
-_FILES = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "file_name": pa.string(),
-        "landed_at": TIMESTAMP,
-        "csv_text": pa.string(),
-    }
-)
-SCHEMAS = {
-    "traffic_counts": to_arrow_schema(schemas.BRONZE_TRAFFIC),
-    "road_stats": to_arrow_schema(schemas.ROADS),
-    "employment": pa.schema(_EMPLOYMENT),
-    "employment_updates": pa.schema(
-        [
-            ("update_id", pa.int64()),
-            *_EMPLOYMENT,
-            ("max_salary_usd", pa.int32()),
-            ("changed_at", TIMESTAMP),
-        ]
-    ),
-    "employment_changes": pa.schema(
-        [("version_no", pa.int64()), ("weight", pa.int64()), *_EMPLOYMENT]
-    ),
-    "employment_commits": pa.schema(
-        {"version_no": pa.int64(), "committed_at": TIMESTAMP, "operation": pa.string()}
-    ),
-    "storage_log": pa.schema({"entry_id": pa.int64(), "log_line": pa.string()}),
-    "traffic_files": _FILES,
-    "road_files": _FILES,
-    "employment_files": _FILES,
-    "population_files": _FILES,
-    "population_drift_files": _FILES,
-}
 
 
 def utc(text: str) -> datetime:
@@ -90,8 +54,8 @@ def files(*deliveries: tuple[str, str]) -> list[dict]:
 
 def write_datasets(folder: Path, datasets: dict[str, list[dict]]) -> str:
     """Write all twelve datasets into ``folder``; those not given are empty."""
-    for name, schema in SCHEMAS.items():
-        table = pa.Table.from_pylist(datasets.get(name, []), schema)
+    for name, schema in schemas.DATASETS.items():
+        table = pa.Table.from_pylist(datasets.get(name, []), to_arrow_schema(schema))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 

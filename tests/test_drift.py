@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql.types import StructType
 
-from kerbline.errors import NewColumnsError
+from kerbline.errors import NewColumnsError, SchemaMismatchError
 from kerbline.schemas import POPULATION
 from kerbline.session import overriding
 from kerbline.sources.headed_csv import headed_csv
@@ -94,6 +94,19 @@ def test_a_stored_schema_is_reused_rather_than_inferred_again(landing, arrive, s
     assert schemas.start_by_inference(str(landing)) == first
 
 
+def test_a_later_hint_may_widen_a_stored_column(spark, tmp_path, landing, arrive, table):
+    def ingest_with(hints: str) -> None:
+        run_flows(ingesting(str(landing), table, SchemaLog(spark, str(tmp_path / "log"), hints)))
+
+    arrive(PLAIN)
+    ingest_with("")
+    arrive("Country,Citizens\nEarth,8000000000\n")
+    with pytest.raises(SchemaMismatchError, match="citizens"):
+        ingest_with("Citizens STRING")
+    ingest_with("Citizens LONG")
+    assert bag(table.read()) == bag([("India", 10), ("Earth", 8_000_000_000)])
+
+
 def test_a_flow_that_cannot_keep_its_promise_is_refused(landing, table, schemas):
     with pytest.raises(ValueError, match="no file to infer"):
         ingesting(str(landing), table, schemas)

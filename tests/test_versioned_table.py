@@ -3,7 +3,12 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.errors import MergeConflictError, UnknownVersionError, UnsafeRetentionError
+from kerbline.errors import (
+    MergeConflictError,
+    SchemaMismatchError,
+    UnknownVersionError,
+    UnsafeRetentionError,
+)
 from kerbline.operators.history import History
 from kerbline.queries import versions
 from kerbline.sources.datasets import read_dataset
@@ -105,6 +110,16 @@ def test_a_later_run_reports_expired_folders_instead_of_removing_them(spark, tab
     assert keys(later_run.read()) == [2]
 
 
+def test_each_version_is_read_with_the_columns_it_had(frame, table):
+    wider = frame("key int, note string", (3, "new"))
+    with pytest.raises(SchemaMismatchError):
+        table.append(wider)
+    table.append(wider, merge_schema=True)
+    table.update(F.col("note").isNull(), {"note": "old"})
+    assert bag(table.read()) == bag([(2, "old"), (3, "new")])
+    assert bag(table.read(2)) == {(2,): 1}
+
+
 def test_a_merge_stores_only_what_it_changes(spark, frame, tmp_path):
     pairs = "key int, value int"
     rows = frame(pairs, (1, 0), (1, 5), (2, 0), (3, 0))
