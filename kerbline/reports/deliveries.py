@@ -63,7 +63,7 @@ def damage_per_file(deliveries: DataFrame, schema: StructType) -> DataFrame:
         F.array_size(split_fields(header_line(text))).alias("width"),
         lines_after_header(text).alias("lines"),
     )
-    lines = files.select("arrival", "digest", "width", F.explode("lines").alias("line"))
+    lines = files.select("arrival", "digest", "width", F.explode_outer("lines").alias("line"))
     line, fields = F.col("line"), F.col("fields")
     records = lines.withColumn("fields", F.when(is_filled(line), split_fields(line)))
     counts = {
@@ -77,7 +77,7 @@ def damage_per_file(deliveries: DataFrame, schema: StructType) -> DataFrame:
     )
     originals = files.groupBy("digest").agg(F.min("arrival").alias("original"))
     duplicate_of = F.nullif(F.col("original.file_id"), F.col("arrival.file_id"))
-    return lookup_join(damage, originals, ["digest"]).select(
+    return lookup_join(damage, originals, ["digest"], nulls_match=True).select(
         "arrival.file_id", *counts, duplicate_of.alias("duplicate_of")
     )
 

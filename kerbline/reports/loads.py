@@ -1,6 +1,6 @@
 """Audits of bronze traffic. A load is the rows that share an ``extract_time``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import utc_date
@@ -41,14 +41,10 @@ def lateness_per_load(bronze: DataFrame, cutoff_days: int = 30) -> DataFrame:
     day, rows = F.col("day"), F.col("count")
     days = bronze.groupBy(LOAD, "count_date").count()
     days = days.withColumn("day", read_date(F.col("count_date")))
-    # This window holds one date per load.
-    earlier_loads = Window.orderBy(LOAD).rowsBetween(Window.unboundedPreceding, -1)
-    watermarks = days.groupBy(LOAD).agg(
-        F.max(F.max(day)).over(earlier_loads).alias("newest_before")
-    )
+    watermarks = _newest_before(days.groupBy(LOAD).agg(F.max(day).alias("newest")))
     is_late = F.date_diff("newest_before", day) > cutoff_days
     return (
-        lookup_join(days, watermarks, [LOAD])
+        lookup_join(days, watermarks, [LOAD], nulls_match=True)
         .groupBy(LOAD)
         .agg(
             F.sum(rows).alias("row_count"),
@@ -60,6 +56,26 @@ def lateness_per_load(bronze: DataFrame, cutoff_days: int = 30) -> DataFrame:
     )
 
 
+def _newest_before(loads: DataFrame) -> DataFrame:
+    """The running maximum of ``newest`` over the earlier loads.
+
+    It runs within each calendar day of loading and then across those days, so the one window that
+    cannot be partitioned holds a row per day, however often the feed is loaded.
+    """
+
+    def earlier(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    loads = loads.withColumn("load_day", utc_date(F.col(LOAD)))
+    earlier_days = loads.groupBy("load_day").agg(
+        F.max(F.max("newest")).over(earlier(Window.orderBy("load_day"))).alias("carried")
+    )
+    same_day = F.max("newest").over(earlier(Window.partitionBy("load_day").orderBy(LOAD)))
+    return lookup_join(loads, earlier_days, ["load_day"], nulls_match=True).select(
+        LOAD, F.greatest("carried", same_day).alias("newest_before")
+    )
+
+
 def corrections(bronze: DataFrame) -> DataFrame:
     """Each load that changed a record, with the columns it changed and the effect on its flow.
 

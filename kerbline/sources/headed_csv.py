@@ -62,8 +62,8 @@ class HeadedCsv:
         """Each lower-case header name and the file that first had it, in order of appearance."""
         slots = self._headers.select("arrival", F.inline("slots"))
         first = slots.groupBy("name").agg(F.min(F.struct("arrival", "position")).alias("first"))
-        ordered = first.agg(F.sort_array(F.collect_list(F.struct("first", "name")))).first()[0]
-        return {slot.name: Arrival(*slot.first.arrival) for slot in ordered}
+        columns = first.orderBy("first").select("name", "first.arrival").collect()
+        return {name: Arrival(*arrival) for name, arrival in columns}
 
     def text_schema(self, always: Sequence[str] = ()) -> StructType:
         """A text column for each lower-case name in ``always``, and for any other in a header."""

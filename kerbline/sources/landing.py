@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import utc_text
 from kerbline.session import batched_listing
+from kerbline.sources.datasets import spread
 
 # By default a stream skips files dated over a week before the newest, as copied files can be.
 FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
@@ -22,13 +23,11 @@ _DELIVERY_IN_PATH = r"/delivery=(-?[0-9]+)_(-?[0-9]+)/[^/]*\z"
 
 def land(deliveries: DataFrame, folder: str) -> None:
     """Add each delivery to ``folder`` as one UTF-8 file that ends with a line feed."""
-    files = deliveries.select(
+    files = spread(deliveries).select(
         F.concat_ws("_", F.unix_micros("landed_at"), "file_id").alias("delivery"),
         F.regexp_replace("csv_text", r"\n\z", ""),
     )
-    writers = deliveries.sparkSession.sparkContext.defaultParallelism
-    writer = files.repartition(writers, "delivery").write.mode("append").partitionBy("delivery")
-    writer.text(folder, compression="none")
+    files.write.mode("append").partitionBy("delivery").text(folder, compression="none")
 
 
 def delivery_id(file_path: Column) -> Column:

@@ -56,6 +56,11 @@ def odd_data(tmp_path_factory) -> str:
     return write_datasets(tmp_path_factory.mktemp("odd"), odd_datasets())
 
 
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory) -> str:
+    return write_datasets(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(scope="session")
 def frame(spark) -> Callable[..., DataFrame]:
     """Builds a DataFrame from a schema, or its DDL, and rows given as tuples or dictionaries."""

@@ -1,12 +1,15 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from kerbline.queries import all_queries
+from kerbline.workspace import temporary_workspaces
 from tests.comparing import assert_same_result, duckdb_over
-from tests.odd_data import write_datasets
 
 QUERIES = all_queries()
 EXPECTED = {
@@ -14,33 +17,42 @@ EXPECTED = {
     for name, query in QUERIES.items()
     if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-
-
-def check(spark, query_name: str, data_dir: str) -> None:
-    expected = duckdb_over(data_dir).sql(EXPECTED[query_name]).to_arrow_table()
-    assert_same_result(QUERIES[query_name](spark, data_dir).toArrow(), expected)
-
-
-@pytest.mark.parametrize("query_name", EXPECTED)
-def test_on_generated_data(spark, small_data, query_name):
-    check(spark, query_name, small_data)
-
-
-@pytest.mark.parametrize("query_name", EXPECTED)
-def test_on_odd_rows(spark, odd_data, query_name):
-    check(spark, query_name, odd_data)
-
-
-@pytest.mark.parametrize(
-    "query_name",
-    [
-        "expectation_metrics",
-        "gold_region_year_rollup",
-        "layer_counts",
-        "population_trigger_switch",
-        "schema_history",
-        "traffic_column_profile",
-    ],
+WITH_ROWS_EVEN_WITHOUT_INPUT = (
+    "expectation_metrics",
+    "gold_region_year_rollup",
+    "layer_counts",
+    "population_trigger_switch",
+    "schema_history",
+    "traffic_column_profile",
 )
-def test_reports_keep_their_fixed_rows_without_any_input(spark, tmp_path, query_name):
-    check(spark, query_name, write_datasets(tmp_path, {}))
+CASES = [
+    *((name, data) for name in EXPECTED for data in ("small_data", "odd_data")),
+    *((name, "no_data") for name in WITH_ROWS_EVEN_WITHOUT_INPUT),
+]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected cases several at a time, since on small data one leaves most cores idle."""
+
+    def run(query_name: str, data_dir: str) -> pa.Table:
+        with temporary_workspaces():
+            return QUERIES[query_name](spark.newSession(), data_dir).toArrow()
+
+    selected = [
+        (item.callspec.params["query_name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data))
+        for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("query_name", "data"), CASES)
+def test_the_query_returns_what_its_sql_does(request, results, query_name, data):
+    expected = duckdb_over(request.getfixturevalue(data)).sql(EXPECTED[query_name])
+    assert_same_result(results[query_name, data].result(), expected.to_arrow_table())
