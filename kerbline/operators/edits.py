@@ -54,6 +54,8 @@ def merge_actions(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """
     incoming = source.groupBy(key).agg(F.count("*").alias("source_rows"))
     stored = target.groupBy(key).agg(F.count("*").alias("target_rows"))
+    # If the incoming keys are few, Spark moves this join into the scan and shuffles only matches.
+    stored = stored.join(incoming.select(key), key, "left_semi")
     action = (
         F.when(F.col("target_rows") == 0, "insert")
         .when(F.col("source_rows") == 1, "update")

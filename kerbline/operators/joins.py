@@ -1,5 +1,6 @@
 """Joins that hold up when one key carries a large share of the rows."""
 
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -22,9 +23,9 @@ def lookup_join(
     """Join ``rows`` to a ``lookup`` that has one row per key, usually an aggregate.
 
     Spark broadcasts the lookup if it finds it small enough. Otherwise adaptive execution splits
-    the partitions of hot keys, but only where both sides come straight from a shuffle, which an
-    aggregate on the join key does not. Joining on the keys packed into a struct gives the lookup
-    a shuffle of its own and so keeps that remedy available.
+    the partitions of hot keys, but only where both sides come straight from a shuffle, and not if
+    one is still partitioned by an aggregate or an earlier join on the same key. Packing the keys
+    with a number peculiar to this lookup gives both sides a fresh shuffle, and so keeps the remedy.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -33,7 +34,8 @@ def lookup_join(
     if not nulls_match:
         for key in keys:
             lookup = lookup.where(named(key).isNotNull())
-    packed = F.struct(*map(quoted, keys))
+    tag = zlib.crc32(",".join(lookup.columns).encode())
+    packed = F.struct(*map(quoted, keys), F.lit(tag).alias("_tag"))
     lookup = lookup.withColumn(_KEY, packed).drop(*keys)
     return rows.join(lookup, packed == F.col(_KEY), how).drop(_KEY)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import quoted
 
 WEIGHT = "weight"
+COPIES_IN_PLACE = 10
 COPIES_PER_CHUNK = 100_000
 
 
@@ -32,18 +33,18 @@ def net(changes: DataFrame) -> DataFrame:
 def expand(netted: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row once per copy, without its weight. A negative weight means no copies.
 
-    A row with very many copies is cut into chunks that are spread over the cluster first, so no
-    task has to produce all of them. The other rows are expanded where they are.
+    Rows with few copies are expanded where they are. The others are cut into chunks that are
+    spread over the cluster first, so no task has to produce all copies of a row.
     """
     copies = F.col(WEIGHT)
     chunk_starts = F.sequence(F.lit(0), copies - 1, F.lit(copies_per_chunk))
     chunks = (
-        netted.where(copies > copies_per_chunk)
+        netted.where(copies > COPIES_IN_PLACE)
         .withColumn("_start", F.explode(chunk_starts))
         .repartition(netted.sparkSession.sparkContext.defaultParallelism)
         .withColumn(WEIGHT, F.least(copies - F.col("_start"), F.lit(copies_per_chunk)))
         .drop("_start")
     )
-    bounded = netted.where(copies.between(1, copies_per_chunk)).unionByName(chunks)
+    bounded = netted.where(copies.between(1, COPIES_IN_PLACE)).unionByName(chunks)
     each_copy = F.explode(F.array_repeat(F.lit(True), copies.cast("int")))
     return bounded.withColumn("_copy", each_copy).drop(WEIGHT, "_copy")

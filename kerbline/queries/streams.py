@@ -21,8 +21,9 @@ from kerbline.queries.replay import (
     scratch_table,
 )
 from kerbline.schemas import EMPLOYMENT, TRAFFIC
+from kerbline.session import defaulting
 from kerbline.sources.datasets import read_dataset
-from kerbline.streaming.dedup import drop_recent_repeats, drop_repeats
+from kerbline.streaming.dedup import UNCOUNTED_STATE, drop_recent_repeats, drop_repeats
 from kerbline.streaming.flows import Flow, run_flows
 from kerbline.streaming.tables import StreamTable
 from kerbline.streaming.upserts import upserting
@@ -67,10 +68,11 @@ def traffic_stream_dedup(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = TRAFFIC_DATA_COLUMNS
 ) -> DataFrame:
     """Streamed traffic with one row per combination of ``columns``, whichever loads held it."""
-    return _replay(
-        _traffic_deliveries(spark, data_dir, *TRAFFIC_DATA_COLUMNS),
-        lambda traffic, target: target.appending(drop_repeats(traffic, columns)),
-    )
+    with defaulting(spark, UNCOUNTED_STATE):
+        return _replay(
+            _traffic_deliveries(spark, data_dir, *TRAFFIC_DATA_COLUMNS),
+            lambda traffic, target: target.appending(drop_repeats(traffic, columns)),
+        )
 
 
 def stream_dedup_expiring_state(
@@ -83,7 +85,8 @@ def stream_dedup_expiring_state(
             drop_recent_repeats(traffic, TRAFFIC_DATA_COLUMNS, "extract_time", horizon)
         )
 
-    return _replay(bronze_deliveries(spark, data_dir, "traffic"), deduplicating)
+    with defaulting(spark, UNCOUNTED_STATE):
+        return _replay(bronze_deliveries(spark, data_dir, "traffic"), deduplicating)
 
 
 def stream_daily_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:

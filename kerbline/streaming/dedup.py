@@ -23,6 +23,10 @@ from kerbline.streaming.flows import Flow
 from kerbline.streaming.tables import StreamTable
 from kerbline.tables.folders import append_files
 
+# For flows with a large state. Counting its rows for the progress figures costs a second lookup
+# for every row stored.
+UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 def drop_repeats(
     rows: DataFrame, columns: Sequence[str] | None = None, *, thin_first: bool = True

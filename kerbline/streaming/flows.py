@@ -20,9 +20,8 @@ BatchHandler = Callable[[DataFrame, int], int | None]
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STREAM_SETTINGS = {
     **WIDE_ROW_SETTINGS,
-    # State lives on the executors' disks, and a batch uploads only what it changed.
+    # State lives on the executors' disks rather than in their memory.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the default encoding, this one has statistics by which a scan can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.numRecentProgressUpdates": "100000",
@@ -59,6 +58,11 @@ class Schedule:
         """Start a batch at once and then at a fixed interval."""
         return cls({"processingTime": interval}, max_files_per_batch)
 
+    @property
+    def drains(self) -> bool:
+        """Whether a flow on this schedule stops by itself."""
+        return "availableNow" in self.trigger
+
     @property
     def source_options(self) -> dict[str, str]:
         """The options that a file source needs to follow this schedule."""
@@ -92,7 +96,7 @@ class Flow:
         writer = writer.option("checkpointLocation", self.checkpoint)
         if schedule.trigger:
             writer = writer.trigger(**schedule.trigger)
-        with defaulting(spark, _settings(spark, self.checkpoint)), batched_listing(spark):
+        with defaulting(spark, _settings(spark, self.checkpoint, schedule)), batched_listing(spark):
             if isinstance(self.sink, str):
                 return writer.start(self.sink, format="parquet")
             return writer.foreachBatch(self.sink).start()
@@ -149,7 +153,7 @@ class _Run:
 
     def await_backlog(self) -> None:
         try:
-            if "availableNow" in self._schedule.trigger:
+            if self._schedule.drains:
                 self._query.awaitTermination()
             elif self._needs_one_batch:
                 self._await_first_trigger()
@@ -199,8 +203,11 @@ class _Run:
         return max((int(entry.rpartition("/")[2]) for entry in entries), default=-1)
 
 
-def _settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+def _settings(spark: SparkSession, checkpoint: str, schedule: Schedule) -> dict[str, str]:
     settings = dict(_STREAM_SETTINGS)
+    if not schedule.drains:
+        # Logging changes makes each batch commit sooner, but has to be replayed at each start.
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     if spark.sparkContext.master.startswith("local"):
         # Adaptive execution cannot merge state partitions, and 200 are too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

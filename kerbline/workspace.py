@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.storage import OwnFolders
+from kerbline.storage import OwnFolders, qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -61,11 +61,15 @@ class Workspace:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
-        """Drop this workspace's catalog entries and remove its folder."""
-        for table in self.spark.sql(f"SHOW TABLES LIKE '{self.name('*')}'").collect():
-            self.spark.sql(f"DROP TABLE {table.tableName}")
-        for (database,) in self.spark.sql(f"SHOW DATABASES LIKE '{self.name('*')}'").collect():
-            self.spark.sql(f"DROP DATABASE {database} CASCADE")
+        """Drop the catalog entries that this workspace named, and remove its folder."""
+        spark, own_names = self.spark, self.name("*")
+        for table in spark.sql(f"SHOW TABLES LIKE '{own_names}'").collect():
+            spark.sql(f"DROP TABLE {table.tableName}")
+        inside = f"{qualified(spark, self.root)}/"
+        for (database,) in spark.sql(f"SHOW DATABASES LIKE '{own_names}'").collect():
+            # Dropping a database removes its folder, so one that lies elsewhere has to stay.
+            if spark.catalog.getDatabase(database).locationUri.startswith(inside):
+                spark.sql(f"DROP DATABASE {database} CASCADE")
         self._own.remove_all_but()
 
 

@@ -13,6 +13,7 @@ from kerbline.streaming.flows import Schedule, run_flows
 from kerbline.tables.schema_log import SchemaLog
 from tests.comparing import bag
 
+# Files made up for the tests; the last is damaged on purpose.
 PLAIN = "Country,Citizens\nIndia,10\n"
 DRIFTED = "Citizens,COUNTRY,City\n3,Peru,Lima\n"
 UNREADABLE = "Country,Citizens\nChad,many\n"

@@ -19,6 +19,7 @@ def apply(frame, expression, texts) -> dict:
     return dict(rows.select("text", expression(F.col("text"))).collect())
 
 
+# The unreadable texts are made up for the test.
 @pytest.mark.parametrize(
     ("data_type", "readable", "unreadable"),
     [

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from kerbline.operators.edits import latest_per_key, merging
 from kerbline.operators.joins import lookup_join
 from kerbline.queries import all_queries, analytics, audits, files, layers, table_writes, versions
 from kerbline.session import overriding
+from kerbline.streaming.flows import run_flows
+from kerbline.tables.folders import append_files
 
 
 @pytest.fixture
@@ -75,18 +78,38 @@ def test_a_small_source_is_merged_without_shuffling_the_rows_of_the_target(spark
     assert "Exchange" not in plan[: plan.index("Range (0, 50000")]
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, plan_of):
-    rows = spark.range(60_000).select(F.greatest("id", F.lit(50_000)).alias("key"), "id")
-    at_a_small_scale = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
-    }
-    with overriding(spark, at_a_small_scale):
+class TestHotKeysWhenNothingIsSmallEnoughToBroadcast:
+    @pytest.fixture
+    def rows(self, spark) -> Iterator[DataFrame]:
+        at_a_small_scale = {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
+        }
+        with overriding(spark, at_a_small_scale):
+            yield spark.range(60_000).select(F.greatest("id", F.lit(50_000)).alias("key"), "id")
+
+    def test_a_lookup_is_split_where_a_plain_join_is_not(self, rows, plan_of):
         sizes = rows.groupBy("key").count()
         assert "skew=true" not in plan_of(rows.join(sizes, "key", "left"))
         assert "skew=true" in plan_of(lookup_join(rows, sizes, ["key"]))
 
+    def test_a_merge_is_split_on_either_side(self, rows, plan_of):
+        few = rows.where("id BETWEEN 50000 AND 50009")
+        for target, source in ((rows, few), (few, rows)):
+            with merging(target, source, "key") as merged:
+                assert "skew=true" in plan_of(merged.rows)
+
+    def test_batch_handlers_have_adaptive_execution_too(self, rows, stream_table):
+        source, settings = stream_table("source").create(rows.schema), []
+        append_files(rows, source.path)
+
+        def note_setting(batch: DataFrame, _: int) -> None:
+            settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+        run_flows(stream_table("target").handling(source.stream(), note_setting))
+        assert settings == ["true"]
+
 
 @pytest.mark.parametrize(
     "query_name",
