@@ -46,7 +46,7 @@ class History:
 
     def committed_changes(self) -> DataFrame:
         """The changes that count."""
-        return self.changes.join(self.commits, VERSION, "left_semi")
+        return lookup_join(self.changes, self.commits.select(VERSION), [VERSION], "left_semi")
 
     def latest_version(self, until: Moment | None = None) -> int | None:
         """The highest version, or the highest committed at or before ``until``; None if none is."""
