@@ -87,6 +87,8 @@ def test_an_interrupted_batch_leaves_files_that_are_not_counted(environment):
     assert sum(pq.read_metadata(path).num_rows for path in Path(bronze.path).glob("*.parquet")) == 4
     assert bronze.read().count() == 2
     assert not interrupt(flow)
+    (silver_batch,) = LayeredLoad(environment).run(["silver"], ["traffic"])
+    assert silver_batch.input_rows == 2
 
 
 def test_a_refresh_pairs_late_roads_with_earlier_traffic(environment):
