@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import named, quoted
 
-_KEY = "_lookup_key"
-
 
 def lookup_join(
     rows: DataFrame,
@@ -24,8 +22,8 @@ def lookup_join(
 
     Spark broadcasts the lookup if it finds it small enough. Otherwise adaptive execution splits
     the partitions of hot keys, but only where both sides come straight from a shuffle, and not if
-    one is still partitioned by an aggregate or an earlier join on the same key. Packing the keys
-    with a number peculiar to this lookup gives both sides a fresh shuffle, and so keeps the remedy.
+    one is still partitioned by an aggregate or an earlier join on the same key. Joining on a hash
+    of the keys as well gives both sides a fresh shuffle, and makes long keys quick to sort.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -34,10 +32,13 @@ def lookup_join(
     if not nulls_match:
         for key in keys:
             lookup = lookup.where(named(key).isNotNull())
-    tag = zlib.crc32(",".join(lookup.columns).encode())
-    packed = F.struct(*map(quoted, keys), F.lit(tag).alias("_tag"))
-    lookup = lookup.withColumn(_KEY, packed).drop(*keys)
-    return rows.join(lookup, packed == F.col(_KEY), how).drop(_KEY)
+    # Seeded by the lookup's columns, the hash differs from that of an earlier lookup.
+    key_hash = F.hash(F.lit(zlib.crc32(",".join(lookup.columns).encode())), *map(quoted, keys))
+    theirs = {key: f"_lookup_{index}" for index, key in enumerate(keys)}
+    lookup = lookup.withColumn("_lookup_hash", key_hash).withColumnsRenamed(theirs)
+    same_keys = F.expr(" AND ".join(f"{quoted(key)} <=> {theirs[key]}" for key in keys))
+    joined = rows.join(lookup, (key_hash == F.col("_lookup_hash")) & same_keys, how)
+    return joined.drop("_lookup_hash", *theirs.values())
 
 
 @contextmanager

@@ -81,6 +81,8 @@ def appending_unseen(
             input_rows, in_span = _measure(batch, named(load_time))
             # Usually no stored row is in the span, and asking first saves the join's shuffle.
             if not (seen := stored.where(in_span)).isEmpty():
+                # Whole rows grow far beyond their size on disk, so they are never broadcast.
+                seen = seen.hint("merge")
                 new = lookup_join(new, seen, rows.columns, "left_anti", nulls_match=True)
         append_files(finish(new), table.path)
         return input_rows
