@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.broadcasting import broadcast_if_small
 from kerbline.llm.documents import DOCUMENT_KEY, document_key
-from kerbline.llm.words import PLAIN_WORD, bind, indexes, least_overlap, plain_words, shingle
+from kerbline.llm.words import (
+    PLAIN_WORD,
+    bind,
+    indexes,
+    least_overlap,
+    plain_words,
+    shingle,
+    shingle_starts,
+)
 from kerbline.operators.joins import lookup_join
 from kerbline.workspace import Workspace
 
@@ -100,8 +108,8 @@ def contamination(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
     def windows_of(words: Column) -> Column:
-        count = F.greatest(F.size(words) - window_words + 1, F.least(F.size(words), F.lit(1)))
-        return F.transform(indexes(count), lambda start: shingle(words, start, window_words))
+        starts = shingle_starts(words, window_words)
+        return F.transform(starts, lambda start: shingle(words, start, window_words))
 
     cut = items.select("item_id", bind(plain_words(F.col("text")), windows_of).alias("windows"))
     return cut.select(

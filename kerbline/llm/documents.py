@@ -14,8 +14,13 @@ def document_key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def same_document(docs: DataFrame, keys: DataFrame) -> Column:
+    """The condition that joins ``docs`` to ``keys`` without adding a column to them."""
+    same_id = docs["doc_id"].eqNullSafe(keys["doc_id"])
+    return same_id & (F.xxhash64(docs["text"]) == keys["text_hash"])
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame, workspace: Workspace) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is not among those of ``unwanted``."""
     keys = broadcast_if_small(unwanted.select(*DOCUMENT_KEY).distinct(), workspace)
-    same_id = docs["doc_id"].eqNullSafe(keys["doc_id"])
-    return docs.join(keys, same_id & (F.xxhash64(docs["text"]) == keys["text_hash"]), "left_anti")
+    return docs.join(keys, same_document(docs, keys), "left_anti")

@@ -2,13 +2,110 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kerbline.llm.datasets import read_texts
+from kerbline.llm.chat_format import digest_chats, format_chats, text_parts
+from kerbline.llm.datasets import read_texts, tokenizer_file
 from kerbline.llm.decontamination import contamination, find_passages
 from kerbline.llm.licenses import scan_licenses
+from kerbline.llm.packing import cut_pieces, pack_pieces
+from kerbline.llm.quality_classifier import (
+    MIN_SCORE,
+    QualityClassifier,
+    fit_classifier,
+    is_held_out,
+)
 from kerbline.llm.quality_rules import judge_by_rules
+from kerbline.llm.simhash import near_duplicates
+from kerbline.llm.token_files import read_token_files, write_token_files
+from kerbline.llm.tokenizing import TextEncoder
+from kerbline.llm.url_filter import ALLOW, BLOCK, judge_urls
+from kerbline.llm.warc import read_chunks, resolve_records, write_archives
+from kerbline.sources.datasets import from_records
 from kerbline.workspace import Workspace
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+SEQUENCE_TOKENS = 1024
+
+URL_RULES = (
+    {"host": "org", "path": "/", "verdict": ALLOW},
+    {"host": "example.org", "path": "/es/", "verdict": BLOCK},
+    {"host": "example.org", "path": "/en/1", "verdict": BLOCK},
+    {"host": "com", "path": "/fr/", "verdict": ALLOW},
+    {"host": "com", "path": "/de/", "verdict": BLOCK},
+)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations of plain text, and digest what is read back from the result."""
+    encoder = TextEncoder(conversations.sparkSession, tokenizer_file(BYTE_TOKENIZER))
+    turns = conversations.withColumn("parts", text_parts("text"))
+    return digest_chats(format_chats(turns, encoder.count))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    schema = StructType.fromDDL("host STRING, path STRING, verdict STRING")
+    rules = from_records(spark, URL_RULES, schema)
+    return judge_urls(read_texts(spark, data_dir, "pages"), rules).drop("url")
+
+
+def corpus_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """A quality classifier from all documents and those of their labels that are not held out."""
+    docs, labels = (read_texts(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_classifier(docs, labels.where(~is_held_out(F.col("doc_id"))), Workspace(spark))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, by a classifier."""
+    scored = read_texts(spark, data_dir, "documents").select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        corpus_classifier(spark, data_dir).score("text").alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the group of near copies that it belongs to."""
+    groups = near_duplicates(read_texts(spark, data_dir, "documents"), Workspace(spark))
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id", "component_size")
+
+
+def piece_places(docs: DataFrame) -> DataFrame:
+    """Where each piece of these documents lies once packed, with a checksum in place of its ids."""
+    spark = docs.sparkSession
+    encoder = TextEncoder(spark, tokenizer_file(BYTE_TOKENIZER))
+    pieces = cut_pieces(docs, encoder, SEQUENCE_TOKENS, END_ID)
+    return pack_pieces(_with_checksum(pieces), SEQUENCE_TOKENS, Workspace(spark))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into as few training sequences as best fit finds."""
+    return piece_places(read_texts(spark, data_dir, "documents"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as binary token files, and report on each from what is read back."""
+    workspace, encoder = Workspace(spark), TextEncoder(spark, tokenizer_file(WORD_TOKENIZER))
+    folder = workspace.path("tokens")
+    write_token_files(read_texts(spark, data_dir, "documents"), folder, encoder, END_ID, workspace)
+    return _with_checksum(read_token_files(spark, folder))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, and report on each from what is read back."""
+    workspace = Workspace(spark)
+    folder = workspace.path("archives")
+    write_archives(read_texts(spark, data_dir, "pages"), folder, workspace)
+    records = resolve_records(read_chunks(spark, folder), workspace)
+    return records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "is_intact"
+    )
+
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, by exact phrase or by likeness to a notice."""
@@ -56,5 +153,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def _listed(texts: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(texts)), ",")

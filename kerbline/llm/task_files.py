@@ -1,0 +1,48 @@
+"""Files in formats that Spark has no writer for, streamed by tasks to and from shared storage."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from kerbline.storage import make_folder, matching_paths, qualified
+
+
+def empty_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure that ``folder`` exists and holds nothing, and return its name for tasks to use."""
+    if matching_paths(spark, f"{folder}/*"):
+        raise FileExistsError(f"{folder} is not empty")
+    make_folder(spark, folder)
+    return qualified(spark, folder)
+
+
+@contextmanager
+def creating(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that gets its name only once it is whole, so a task can safely run twice."""
+    file_system, final = _locate(path)
+    draft = posixpath.join(posixpath.dirname(final), f".draft-{uuid.uuid4().hex}")
+    stream = file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        file_system.delete_file(draft)
+        raise
+    file_system.move(draft, final)
+
+
+def opened(path: str) -> pa.NativeFile:
+    """A file opened for reading at any position."""
+    file_system, location = _locate(path)
+    return file_system.open_input_file(location)
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))

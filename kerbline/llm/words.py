@@ -38,6 +38,11 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def shingle_starts(words: Column, size: int) -> Column:
+    """Where shingles of ``size`` words start. Fewer words, but not none, are one shingle."""
+    return indexes(F.greatest(F.size(words) - size + 1, F.least(F.size(words), F.lit(1))))
+
+
 def shingle(words: Column, start: Column, size: int) -> Column:
     """Up to ``size`` words from index ``start``, joined by spaces."""
     return F.concat_ws(" ", *(F.get(words, start + step) for step in range(size)))
