@@ -19,6 +19,7 @@ from kerbline.llm.words import (
     bind,
     indexes,
     least_overlap,
+    matches_of,
     plain_words,
     shingle,
     shingle_starts,
@@ -96,7 +97,7 @@ def contamination(docs: DataFrame, passages: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max(F.col("together") / F.col("item_windows")).alias("item_containment"),
     )
-    sized = docs.select(*document_key(), F.regexp_count("text", F.lit(PLAIN_WORD)).alias("n_words"))
+    sized = docs.select(*document_key(), F.size(matches_of("text", PLAIN_WORD)).alias("n_words"))
     return lookup_join(sized, hits, DOCUMENT_KEY, nulls_match=True).select(
         "doc_id",
         F.col("n_words").cast("long"),

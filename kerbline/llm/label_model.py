@@ -60,8 +60,19 @@ class LabelModel:
         return math.log(self.good_share / (1 - self.good_share))
 
 
-def fit_label_model(counts: Mapping[Votes, int], n_rules: int) -> LabelModel:
+def fit_label_model(
+    counts: Mapping[Votes, int], n_rules: int, prior_weight: float = PRIOR_WEIGHT
+) -> LabelModel:
     """Estimate the model from documents per pattern of votes; with none, it is the prior."""
+
+    def smoothed(part: float, whole: float, prior: float) -> float:
+        return (part + prior_weight * prior) / (whole + prior_weight)
+
+    def accuracy(members: Mapping[Votes, float], rule: int, right_vote: int, prior: float) -> float:
+        right = sum(share for votes, share in members.items() if votes[rule] == right_vote)
+        cast = sum(share for votes, share in members.items() if votes[rule] != ABSTAIN)
+        return smoothed(right, cast, prior)
+
     model = LabelModel(
         PRIOR_GOOD_SHARE, (PRIOR_ACCURACY_ON_GOOD,) * n_rules, (PRIOR_ACCURACY_ON_BAD,) * n_rules
     )
@@ -72,9 +83,9 @@ def fit_label_model(counts: Mapping[Votes, int], n_rules: int) -> LabelModel:
         bad = {votes: share - good[votes] for votes, share in shares.items()}
         before = _parameters(model)
         model = LabelModel(
-            _smoothed(sum(good.values()), sum(shares.values()), PRIOR_GOOD_SHARE),
-            tuple(_accuracy(good, rule, GOOD, PRIOR_ACCURACY_ON_GOOD) for rule in range(n_rules)),
-            tuple(_accuracy(bad, rule, BAD, PRIOR_ACCURACY_ON_BAD) for rule in range(n_rules)),
+            smoothed(sum(good.values()), sum(shares.values()), PRIOR_GOOD_SHARE),
+            tuple(accuracy(good, rule, GOOD, PRIOR_ACCURACY_ON_GOOD) for rule in range(n_rules)),
+            tuple(accuracy(bad, rule, BAD, PRIOR_ACCURACY_ON_BAD) for rule in range(n_rules)),
         )
         if math.dist(before, _parameters(model)) < TOLERANCE:
             break
@@ -83,13 +94,3 @@ def fit_label_model(counts: Mapping[Votes, int], n_rules: int) -> LabelModel:
 
 def _parameters(model: LabelModel) -> tuple[float, ...]:
     return model.good_share, *model.accuracy_on_good, *model.accuracy_on_bad
-
-
-def _accuracy(members: Mapping[Votes, float], rule: int, right_vote: int, prior: float) -> float:
-    right = sum(share for votes, share in members.items() if votes[rule] == right_vote)
-    cast = sum(share for votes, share in members.items() if votes[rule] != ABSTAIN)
-    return _smoothed(right, cast, prior)
-
-
-def _smoothed(part: float, whole: float, prior: float) -> float:
-    return (part + PRIOR_WEIGHT * prior) / (whole + PRIOR_WEIGHT)
