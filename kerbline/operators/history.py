@@ -46,7 +46,8 @@ class History:
 
     def committed_changes(self) -> DataFrame:
         """The changes that count."""
-        return lookup_join(self.changes, self.commits.select(VERSION), [VERSION], "left_semi")
+        committed = self.changes.join(self.commits.select(VERSION), VERSION, "left_semi")
+        return committed.select(*map(quoted, self.changes.columns))
 
     def latest_version(self, until: Moment | None = None) -> int | None:
         """The highest version, or the highest committed at or before ``until``; None if none is."""

@@ -4,7 +4,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import named, quoted
@@ -33,7 +33,8 @@ def lookup_join(
         for key in keys:
             lookup = lookup.where(named(key).isNotNull())
     # Seeded by the lookup's columns, the hash differs from that of an earlier lookup.
-    key_hash = F.hash(F.lit(zlib.crc32(",".join(lookup.columns).encode())), *map(quoted, keys))
+    seed = F.lit(zlib.crc32(",".join(lookup.columns).encode()))
+    key_hash = F.hash(seed, *_in_common_types(rows, lookup, keys))
     theirs = {key: f"_lookup_{index}" for index, key in enumerate(keys)}
     lookup = lookup.withColumn("_lookup_hash", key_hash).withColumnsRenamed(theirs)
     same_keys = F.expr(" AND ".join(f"{quoted(key)} <=> {theirs[key]}" for key in keys))
@@ -41,6 +42,17 @@ def lookup_join(
     return joined.drop("_lookup_hash", *theirs.values())
 
 
+def _in_common_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys as both sides compare them. Equal numbers of different types hash differently."""
+    ours, theirs = (side.select(*map(quoted, keys)).schema for side in (rows, lookup))
+    return [
+        F.coalesce(named(key), *(F.lit(None).cast(field.dataType) for field in fields))
+        if fields[0].dataType != fields[1].dataType
+        else named(key)
+        for key, *fields in zip(keys, ours, theirs, strict=True)
+    ]
+
+
 @contextmanager
 def measured(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute and cache ``rows`` for a block, so that joins are planned with their real size.

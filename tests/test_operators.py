@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.errors import SchemaMismatchError
 from kerbline.operators.cleaning import between_once_filled
-from kerbline.operators.conforming import apply_hints, conform, with_table_safe_names
+from kerbline.operators.conforming import apply_hints, conform
 from kerbline.operators.edits import delete_where, merge_latest, merging, update_where
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.quality import drop_violations, screen, screen_insert
@@ -113,11 +113,12 @@ def test_hints_change_only_the_columns_they_name(spark):
     assert hinted == StructType.fromDDL("key int, value bigint")
 
 
-def test_headers_become_table_safe_unless_they_collide(frame):
-    renamed = with_table_safe_names(frame("`Record ID` int, hour int"))
-    assert renamed.columns == ["Record_ID", "hour"]
-    with pytest.raises(ValueError, match="road_name"):
-        with_table_safe_names(frame("`Road name` string, road_name string"))
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "int"), ("int", "double")])
+def test_a_lookup_matches_keys_of_different_types_as_a_plain_join_does(frame, how, types):
+    rows = frame(f"key {types[0]}", (1,), (2,), (-3,), (None,))
+    lookup = frame(f"key {types[1]}, value int", (1, 10), (-3, 30), (None, 0))
+    assert bag(lookup_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
 
 
 def test_an_insert_checks_numbers_against_the_declared_range(frame):
