@@ -8,14 +8,12 @@ costs at most the current pass. Neighbours are only ever aggregated, never gathe
 import functools
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import lookup_join
 from kerbline.workspace import Workspace
 
-HOPS_PER_PASS = 8
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Each ``node`` with its ``component``, named after its least node, and ``component_size``.
@@ -50,25 +48,27 @@ def hops_from(
 ) -> DataFrame:
     """Each ``node`` with the least number of ``hops`` to any of ``origins``; null if unreachable.
 
-    A breadth-first search that runs until it finds nothing new. An edge never spans more than one
-    level, so a pass carries along only the last two levels rather than all visited nodes.
+    A breadth-first search that stops at the first level with nothing new. The edges are stored
+    once, by a hash of their node, and each level reads only the folders that its nodes lie in. An
+    edge never spans more than one level, so only the last two are needed to tell what is new.
     """
-    links = _both_ways(_simple(edges)).withColumn("cost", F.lit(1))
-    stays = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("cost"))
-    moves = workspace.materialize(links.unionByName(stays))
-
-    hops = F.col("hops")
-    reached = workspace.materialize(origins.select("node", F.lit(0).alias("hops")).distinct())
-    found = [reached]
-    for level in itertools.count(0, HOPS_PER_PASS):
-        if reached.where(hops == level).isEmpty():
+    spark = workspace.spark
+    bucket = F.pmod(F.hash("node"), F.lit(spark.sparkContext.defaultParallelism))
+    links = _both_ways(_simple(edges)).withColumn("bucket", bucket)
+    links = workspace.materialize(links.hint("rebalance", "bucket"), partition_by=["bucket"])
+
+    levels = []
+    reached = origins.select(F.col("node").cast(links.schema["node"].dataType))
+    for hops in itertools.count():
+        observed = Observation()
+        level = reached.distinct().observe(observed, F.collect_set(bucket).alias("buckets"))
+        levels.append(workspace.materialize(level.withColumn("hops", F.lit(hops))))
+        if not (buckets := observed.get.get("buckets")):
             break
-        reached = reached.where(hops >= level - 1)
-        for frontier in range(level, level + HOPS_PER_PASS):
-            reached = _advance(reached, moves, frontier)
-        reached = workspace.materialize(reached)
-        found.append(reached.where(hops > level))
-    return nodes.join(functools.reduce(DataFrame.unionByName, found), "node", "left")
+        leaving = links.where(F.col("bucket").isin(buckets)).join(levels[-1], "node", "left_semi")
+        reached = leaving.select(F.col("neighbour").alias("node"))
+        reached = reached.join(functools.reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
+    return nodes.join(functools.reduce(DataFrame.union, levels), "node", "left")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -94,11 +94,3 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     led = lookup_join(rows, leaders.select("node", "leader").toDF(column, "_next"), [column])
     return led.withColumn(column, F.coalesce("_next", column)).drop("_next")
-
-
-def _advance(reached: DataFrame, moves: DataFrame, frontier: int) -> DataFrame:
-    """``reached`` plus the next level. Staying put is a move, so ``reached`` is read only once."""
-    options = lookup_join(moves, reached, ["node"], how="inner")
-    taken = options.where((F.col("cost") == 0) | (F.col("hops") == frontier))
-    arrivals = taken.groupBy(F.col("neighbour").alias("node"))
-    return arrivals.agg(F.min(F.col("hops") + F.col("cost")).alias("hops"))

@@ -4,7 +4,7 @@ import functools
 import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -54,15 +54,17 @@ class Workspace:
         """A catalog name for ``name`` that no other run uses."""
         return f"{self.prefix}_{name}"
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` and read them back, which cuts lineage and tells Spark their real size."""
         path = self.path(f"steps/{next(self._steps)}")
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
         """Drop the catalog entries that this workspace named, and remove its folder."""
         spark, own_names = self.spark, self.name("*")
+        for view in spark.sql(f"SHOW VIEWS LIKE '{own_names}'").collect():
+            spark.sql(f"DROP VIEW {view.viewName}")
         for table in spark.sql(f"SHOW TABLES LIKE '{own_names}'").collect():
             spark.sql(f"DROP TABLE {table.tableName}")
         inside = f"{qualified(spark, self.root)}/"

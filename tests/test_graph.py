@@ -3,7 +3,8 @@ from collections import deque
 
 import pytest
 
-from kerbline.operators.graph import HOPS_PER_PASS, connected_components, hops_from
+from kerbline.operators.graph import connected_components, hops_from
+from kerbline.storage import matching_paths
 from tests.comparing import bag
 
 SIZE = 300
@@ -47,12 +48,15 @@ def test_components_agree_with_a_search_from_every_node(graph, workspace, edges)
     ("edges", "origins"),
     [
         (tangle(), [7, 7, 105, 200, 299]),
-        ([(node, node + 1) for node in range(2 * HOPS_PER_PASS)], [0]),
+        ([(node, node + 1) for node in range(16)], [0]),
         (tangle(), []),
     ],
-    ids=["tangle", "chain that ends with a pass", "no origins"],
+    ids=["tangle", "chain", "no origins"],
 )
 def test_hops_agree_with_a_plain_search(frame, graph, workspace, edges, origins):
     expected = distances(edges, origins)
     found = hops_from(frame("node int", *zip(origins)), *graph(edges), workspace)
     assert bag(found) == bag((node, expected.get(node)) for node in range(SIZE))
+    levels = max(expected.values(), default=-1) + 1
+    stored = matching_paths(workspace.spark, workspace.path("steps/*"))
+    assert len(stored) == 1 + levels + 1, "the edges, each level, and the first empty one"
