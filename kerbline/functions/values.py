@@ -10,7 +10,7 @@ from kerbline.functions.columns import is_text
 # suffixes as in "12d", and dates such as "2023-1" or "2023-01-01 noon".
 _SPELLINGS = {
     IntegralType: r"\A[+-]?[0-9]++\z",
-    FractionalType: r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
+    FractionalType: r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z",
     DateType: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 

@@ -17,7 +17,7 @@ def typed(text: str, type_name: str) -> str:
     """The value of a CSV field, or null if it is empty or unreadable."""
     if type_name == "string":
         return f"nullif({text}, '')"
-    digits = r"(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?" if type_name == "double" else r"\d+"
+    digits = r"\d+(\.\d+)?([eE][+-]?\d+)?" if type_name == "double" else r"\d+"
     return f"if(regexp_full_match({text}, '[+-]?{digits}'), try_cast({text} AS {type_name}), NULL)"
 
 
@@ -45,13 +45,13 @@ def csv_lines(files: str) -> str:
     """
 
 
-def by_position(files: str, schema: StructType) -> str:
-    """The records of delivered files under a declared schema, with their ``landed_at``."""
+def by_position(files: str, schema: StructType, origin: str = "landed_at") -> str:
+    """The records of delivered files under a declared schema, and ``origin`` from their file."""
     columns = ", ".join(
         f"{typed(f'fields[{position}]', field.dataType.simpleString())} AS {field.name}"
         for position, field in enumerate(schema, 1)
     )
-    return f"SELECT {columns}, landed_at FROM ({csv_lines(files)}) WHERE place > 1"
+    return f"SELECT {columns}, {origin} FROM ({csv_lines(files)}) WHERE place > 1"
 
 
 def headers(files: str) -> str:

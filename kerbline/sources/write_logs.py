@@ -14,6 +14,18 @@ from kerbline.sources.landing import read_lines
 # array elements, a line has to end where its value does for this second element to be reached.
 _END_OF_LINE = "end of log line"
 
+# Variants refuse a repeated key. Such a line is parsed to these fields instead; the last one counts.
+_KNOWN_FIELDS = """
+    `table` VARIANT, version VARIANT,
+    add STRUCT<
+        path: VARIANT, size: VARIANT, modificationTime: VARIANT, stats: STRUCT<numRecords: VARIANT>
+    >,
+    remove STRUCT<path: VARIANT, deletionTimestamp: VARIANT>,
+    commitInfo STRUCT<timestamp: VARIANT, operation: VARIANT>,
+    metaData STRUCT<format: STRING>
+"""
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _FLATTEN_ENTRIES = """
 WITH actions AS (
     SELECT entry, CASE
@@ -66,12 +78,18 @@ FROM untyped
 def parse_entries(lines: DataFrame, column: str) -> DataFrame:
     """One variant ``entry`` per filled line; null unless the line is one complete JSON value."""
     line = F.col(column)
-    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_OF_LINE}"]')))
-    pairs = lines.where(is_filled(line)).select(pair.alias("pair"))
-    is_complete = F.try_variant_get("pair", "$[1]", "string") == _END_OF_LINE
-    value = F.try_variant_get("pair", "$[0]", "variant")
+    paired = F.concat(F.lit("["), line, F.lit(f',"{_END_OF_LINE}"]'))
+    pairs = lines.where(is_filled(line)).select(line, F.try_parse_json(paired).alias("pair"))
+    value = F.when(
+        F.try_variant_get("pair", "$[1]", "string") == _END_OF_LINE,
+        F.try_variant_get("pair", "$[0]", "variant"),
+    ).when(
+        line.rlike(r"\A\s*\{")
+        & (F.get(F.from_json(paired, "ARRAY<STRING>", _STRICT_JSON), 1) == _END_OF_LINE),
+        F.to_variant_object(F.from_json(line, _KNOWN_FIELDS, _STRICT_JSON)),
+    )
     # Exploding keeps later filters from being rewritten to parse the line anew for every field.
-    return pairs.select(F.explode(F.array(F.when(is_complete, value))).alias("entry"))
+    return pairs.select(F.explode(F.array(value)).alias("entry"))
 
 
 def flatten_entries(entries: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from kerbline.functions.clock import as_instant, instant, utc_date, utc_text
 from kerbline.functions.csv import header_line, split_fields
 from kerbline.functions.roads import category_name, road_type
 from kerbline.functions.values import read_as
+from tests.comparing import bag
 
 
 def apply(frame, expression, texts) -> dict:
@@ -74,3 +75,8 @@ def test_utc_forms_ignore_a_clock_change_in_the_session_zone(spark):
     moment = instant("2024-03-10T02:30:59.999")
     forms = spark.range(1).select(utc_text(moment), utc_date(moment)).first()
     assert tuple(forms) == ("2024-03-10 02:30:59", date(2024, 3, 10))
+
+
+def test_a_fraction_needs_digits_on_both_sides_of_its_point(frame):
+    texts = frame("text string", (".5",), ("5.",), ("5.e1",), ("0.5e1",))
+    assert bag(texts.select(read_as(F.col("text"), DoubleType()))) == {(None,): 3, (5.0,): 1}
