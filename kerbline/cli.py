@@ -8,16 +8,21 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbline.errors import KerblineError
-from kerbline.functions.clock import as_instant
-from kerbline.plans import joined_refresh
+from kerbline.functions.clock import as_instant, utc_now
+from kerbline.plans import joined_refresh, upkeep
 from kerbline.plans.environment import FEEDS, LAYERS, Environment, Locations
-from kerbline.plans.layered_load import LayeredLoad, record_progress
+from kerbline.plans.layered_load import LayeredLoad
 from kerbline.queries import all_queries
+from kerbline.schemas import BRONZE_TRAFFIC
 from kerbline.session import build_session
-from kerbline.streaming.drift import OnNewColumns, ingesting
+from kerbline.streaming.drift import OnNewColumns, admit_rescued, ingesting
 from kerbline.streaming.flows import Schedule, run_flows
+from kerbline.tables.cleanup import replaced_states
+from kerbline.tables.compaction import TARGET_FILE_BYTES
 from kerbline.tables.schema_log import SchemaLog
 from kerbline.tables.versioned import VersionedTable
 from kerbline.workspace import temporary_workspaces
@@ -50,7 +55,6 @@ def _load(options: argparse.Namespace) -> None:
     environment = _environment(options)
     load = LayeredLoad(environment, options.clock, Schedule.drain(options.max_files))
     progress = load.run(options.layers, options.feeds)
-    record_progress(environment, progress)
     for batch in progress:
         print(f"{batch.stream_name}: batch {batch.batch_id} read {batch.input_rows} rows")
     if not progress:
@@ -76,6 +80,43 @@ def _ingest(options: argparse.Namespace) -> None:
     print(f"{table.name}: {table.read().schema.toDDL()}")
 
 
+def _admit(options: argparse.Namespace) -> None:
+    """Turn values that an ingested feed has been rescuing into columns, in stored rows too."""
+    environment = _environment(options)
+    table = environment.feed_table("bronze", options.feed)
+    schemas = SchemaLog(environment.spark, f"{table.path}_schemas")
+    run_flows(ingesting(environment.landing(options.feed), table, schemas, OnNewColumns.RESCUE))
+    schema = admit_rescued(table, schemas, StructType.fromDDL(options.columns))
+    print(f"{table.name}: {schema.toDDL()}")
+
+
+def _optimize(options: argparse.Namespace) -> None:
+    """Compact the bronze, silver and gold tables of the load."""
+    compactions = upkeep.compact_layers(LayeredLoad(_environment(options)), options.file_bytes)
+    for name, compaction in compactions.items():
+        print(f"{name}: {compaction.before} -> {compaction.after}")
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take wrongly delivered traffic files back out of all layers."""
+    load = LayeredLoad(_environment(options))
+    file_ids = load.environment.spark.tvf.explode(F.lit(options.file_ids)).toDF("file_id")
+    upkeep.withdraw_deliveries(load, file_ids)
+
+
+def _rebuild(options: argparse.Namespace) -> None:
+    """Rebuild silver and gold traffic from bronze, with a new rule for what counts as a repeat."""
+    compared = [name for name in BRONZE_TRAFFIC.names if name not in options.ignore]
+    upkeep.refresh_layers(LayeredLoad(_environment(options)), compared)
+
+
+def _leftovers(options: argparse.Namespace) -> None:
+    """List the replaced contents of a table without history. Nothing is removed."""
+    retention = timedelta(hours=options.hours)
+    states = replaced_states(_session(options), options.path, utc_now(), retention)
+    states.orderBy("folder").show(options.rows, truncate=False)
+
+
 def _history(options: argparse.Namespace) -> None:
     """Show the latest versions of a versioned table."""
     summary = VersionedTable(_session(options), options.path).history().summary()
@@ -164,6 +205,22 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--hints", default="", help='column types, such as "citizens BIGINT"')
     choices = [choice.value for choice in OnNewColumns]
     ingest.add_argument("--new-columns", choices=choices, default=OnNewColumns.ADD.value)
+    admit = add(_admit, located)
+    admit.add_argument("feed")
+    admit.add_argument("columns", help='names and types, such as "city STRING"')
+    add(_optimize, located).add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    add(_withdraw, located).add_argument("file_ids", nargs="+", type=int)
+    add(_rebuild, located).add_argument(
+        "--ignore",
+        nargs="*",
+        choices=BRONZE_TRAFFIC.names,
+        default=[],
+        metavar="COLUMN",
+        help="columns in which repeats may differ, such as extract_time",
+    )
+    leftovers = add(_leftovers, shown)
+    leftovers.add_argument("path", help="folder of the table")
+    leftovers.add_argument("--hours", type=float, default=168, help="retention (default: 168)")
     add(_history, versioned, shown)
     add(_restore, versioned).add_argument("version", type=int)
     add(_compact, versioned)

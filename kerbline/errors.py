@@ -37,3 +37,7 @@ class UnknownVersionError(KerblineError):
 
 class UnsafeRetentionError(KerblineError):
     """A retention below the safe minimum was asked for without the override."""
+
+
+class TableBusyError(KerblineError):
+    """A table was to be rewritten while its flow is running or has a batch to finish."""

@@ -1,11 +1,18 @@
 """Time expressions that give the same answer in every session time zone."""
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Moment = datetime | date | str
+Clock = Callable[[], datetime]
+
+
+def utc_now() -> datetime:
+    """The clock that tables go by unless they are given another."""
+    return datetime.now(UTC)
 
 
 def as_instant(moment: Moment) -> datetime:

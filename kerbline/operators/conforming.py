@@ -22,6 +22,11 @@ def _value_type(field: StructField) -> DataType:
     return StringType() if is_text(field.dataType) else field.dataType
 
 
+def without_lengths(schema: StructType) -> StructType:
+    """``schema`` as rows have it: texts are plain strings."""
+    return StructType([StructField(field.name, _value_type(field)) for field in schema])
+
+
 def new_fields(table: StructType, incoming: StructType) -> list[StructField]:
     """The columns of ``incoming`` that ``table`` lacks, made nullable for the sake of old rows."""
     known = _by_name(table)
@@ -79,10 +84,3 @@ def with_types_of(schema: StructType, other: StructType) -> StructType:
 def apply_hints(schema: StructType, hints: str) -> StructType:
     """``schema`` with the types that ``hints`` state in DDL, such as ``Citizens BIGINT``."""
     return with_types_of(schema, StructType.fromDDL(hints)) if hints else schema
-
-
-def with_table_safe_names(rows: DataFrame) -> DataFrame:
-    """Rename columns to have underscores for spaces, refusing names that would then collide."""
-    renamed = rows.toDF(*(name.replace(" ", "_") for name in rows.columns))
-    _by_name(renamed.schema)
-    return renamed

@@ -111,3 +111,19 @@ def frequent_values(rows: DataFrame, name: str, min_share: float) -> DataFrame:
     estimates = summary.select(F.inline(items), "total_rows")
     frequent = estimates.where(F.col("count") >= F.col("total_rows") * reported_share)
     return frequent.toDF(name, "approx_rows", "total_rows")
+
+
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Each column's name, position and type, with its rows, nulls and greatest value as text."""
+    descriptions = [
+        F.struct(
+            F.lit(field.name.lower()).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("column_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(named(field.name).isNull()).alias("null_count"),
+            F.max(named(field.name)).cast("string").alias("max_value"),
+        )
+        for position, field in enumerate(rows.schema, 1)
+    ]
+    return rows.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))

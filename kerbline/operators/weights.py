@@ -4,6 +4,8 @@ Weights describe changes to tables that have no key. An update is the old row wi
 weight and the new row with a positive one; summing weights per row replays any span of writes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +50,20 @@ def expand(netted: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataF
     bounded = netted.where(copies.between(1, COPIES_IN_PLACE)).unionByName(chunks)
     each_copy = F.explode(F.array_repeat(F.lit(True), copies.cast("int")))
     return bounded.withColumn("_copy", each_copy).drop(WEIGHT, "_copy")
+
+
+def rows_sql(changes: str, columns: Sequence[str], tasks: int) -> str:
+    """``expand(net(changes))`` as SQL text, which is the only form in which a catalog keeps it."""
+    values = ", ".join(map(quoted, columns))
+    return f"""
+        WITH netted AS (
+            SELECT {values}, sum({WEIGHT}) AS {WEIGHT} FROM ({changes}) GROUP BY {values}
+        ), bounded AS (
+            SELECT * FROM netted WHERE {WEIGHT} BETWEEN 1 AND {COPIES_IN_PLACE}
+            UNION ALL
+            SELECT /*+ REPARTITION({tasks}) */ {values}, least({WEIGHT} - _start, {COPIES_PER_CHUNK})
+            FROM (SELECT * FROM netted WHERE {WEIGHT} > {COPIES_IN_PLACE})
+            LATERAL VIEW explode(sequence(0, {WEIGHT} - 1, {COPIES_PER_CHUNK})) AS _start
+        )
+        SELECT {values} FROM bounded LATERAL VIEW explode(sequence(1, {WEIGHT})) AS _copy
+    """

@@ -4,6 +4,7 @@ from dataclasses import dataclass, fields
 from typing import Self
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import LongType, StructField
 
 from kerbline.schemas import BRONZE_TRAFFIC, ROADS
 from kerbline.storage import make_folder
@@ -14,6 +15,10 @@ LAYERS = ("bronze", "silver", "gold")
 BRONZE_SCHEMAS = {"traffic": BRONZE_TRAFFIC, "roads": ROADS}
 FEEDS = tuple(BRONZE_SCHEMAS)
 
+# Bronze traffic remembers the delivery of each row, and silver traffic the nulls that it filled.
+FILE_ID, GAPS = "_file_id", "_gaps"
+_HIDDEN_COLUMNS = {"raw_traffic": [FILE_ID], "silver_traffic": [GAPS]}
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -59,6 +64,7 @@ class Environment:
             name=f"{self.database(layer)}.{name}",
             path=f"{self.folder(layer)}/{name}",
             checkpoint=f"{self.folder('checkpoints')}/{layer}/{name}",
+            hidden=[StructField(column, LongType()) for column in _HIDDEN_COLUMNS.get(name, ())],
         )
 
     def feed_table(self, layer: str, feed: str) -> StreamTable:

@@ -10,15 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.quality import Rules
+from kerbline.operators.quality import Rules, drop_violations
 from kerbline.plans.environment import FEEDS, Environment
 from kerbline.schemas import ROADS, TRAFFIC
 from kerbline.sources.csv import stream_csv
 from kerbline.streaming.expectations import enforcing, rule_totals
 from kerbline.streaming.flows import DRAIN, Flow, Schedule, run_flows
-from kerbline.streaming.joins import joining
+from kerbline.streaming.joins import Side, joining, key_bucket
 from kerbline.streaming.tables import StreamTable
 
+CATEGORY = "road_category_id"
 RULE_NAME = "valid_Record1"
 REQUIRED_COLUMN = {"traffic": "year", "roads": "region_name"}
 # The joined table carries the traffic columns up to and including the light goods vehicles.
@@ -46,9 +47,8 @@ def refresh(environment: Environment, schedule: Schedule = DRAIN) -> StreamTable
     run_flows(*checks, schedule=schedule)
 
     joined = environment.table("gold", "final_gold")
-    traffic = cleaned_table(environment, "traffic").stream(**options)
-    roads = cleaned_table(environment, "roads").stream(**options)
-    run_flows(joining_by_category(traffic, roads, joined), schedule=schedule)
+    traffic, roads = (cleaned_table(environment, feed) for feed in FEEDS)
+    run_flows(joining_by_category(traffic, roads, joined, **options), schedule=schedule)
     return joined
 
 
@@ -58,20 +58,29 @@ def cleaned_table(environment: Environment, feed: str) -> StreamTable:
 
 
 def cleaning(environment: Environment, feed: str, rows: DataFrame) -> Flow:
-    """The flow that applies a feed's rules to a stream of its rows."""
-    cleaned = cleaned_table(environment, feed)
-    return enforcing(rows, feed_rules(feed), cleaned, _metrics_table(environment, feed))
+    """The flow that applies a feed's rules to a stream of its rows.
+
+    Traffic is filed by category, so that a late road is joined without reading the others.
+    """
+    cleaned, metrics = cleaned_table(environment, feed), _metrics_table(environment, feed)
+    cluster = key_bucket([CATEGORY]) if feed == "traffic" else None
+    return enforcing(rows, feed_rules(feed), cleaned, metrics, cluster)
 
 
 def joining_by_category(
-    traffic: DataFrame,
-    roads: DataFrame,
+    traffic: StreamTable,
+    roads: StreamTable,
     table: StreamTable,
     traffic_columns: Sequence[str] = JOINED_TRAFFIC_COLUMNS,
+    **options: str,
 ) -> Flow:
-    """The flow that pairs each traffic row with the ``road_id`` of every road in its category."""
-    key = "road_category_id"
-    return joining(traffic.select(*traffic_columns), roads.select(key, "road_id"), [key], table)
+    """The flow that pairs valid traffic rows with the ``road_id`` of their category's valid roads."""
+
+    def valid(feed: str, source: StreamTable, columns: Sequence[str]) -> Side:
+        return Side(source, lambda rows: drop_violations(rows, feed_rules(feed)).select(*columns))
+
+    left = valid("traffic", traffic, traffic_columns)
+    return joining(left, valid("roads", roads, [CATEGORY, "road_id"]), [CATEGORY], table, **options)
 
 
 def quality_report(environment: Environment) -> DataFrame:

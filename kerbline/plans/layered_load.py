@@ -7,7 +7,9 @@ times of a run; without one they are the time of each batch.
 
 import dataclasses
 import functools
+import json
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +18,22 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from kerbline.functions.clock import Moment, instant
 from kerbline.operators.cleaning import fill_missing, gap_mask
 from kerbline.operators.refining import add_intensity, add_road_classes, add_vehicle_totals
-from kerbline.plans.environment import FEEDS, LAYERS, Environment
-from kerbline.schemas import ROADS, TRAFFIC, schema_of
+from kerbline.plans.environment import FEEDS, FILE_ID, GAPS, LAYERS, Environment
+from kerbline.schemas import BRONZE_TRAFFIC, ROADS, TRAFFIC, schema_of
+from kerbline.session import batched_listing
 from kerbline.sources.csv import stream_csv
-from kerbline.sources.datasets import from_records
-from kerbline.streaming.dedup import appending_unseen, drop_repeats
+from kerbline.sources.datasets import read_folders
+from kerbline.storage import matching_paths, read_note, write_note
+from kerbline.streaming.dedup import appending_unseen, drop_repeats, least_of_equals
 from kerbline.streaming.flows import DRAIN, BatchProgress, Flow, Schedule, run_flows
 from kerbline.streaming.tables import StreamTable
+from kerbline.tables.catalog import register_folder
 from kerbline.tables.folders import append_files
 
-_GAPS = "_gaps"
+EXTRACT_TIME = "extract_time"
+
+# Columns in which new rows lie close together, the best first.
+_CLUSTERED_COLUMNS = (EXTRACT_TIME, "record_id")
 _PROGRESS = schema_of(
     stream_name=StringType(),
     batch_id=LongType(),
@@ -37,6 +45,12 @@ _PROGRESS = schema_of(
 )
 
 
+def clustered_column(compared: Sequence[str]) -> str | None:
+    """The compared traffic column by which a copy of a row is found soonest, if there is one."""
+    names = {name.lower() for name in compared}
+    return next((name for name in _CLUSTERED_COLUMNS if name in names), None)
+
+
 @dataclasses.dataclass(frozen=True)
 class LayeredLoad:
     """One run of the load in one environment."""
@@ -53,7 +67,7 @@ class LayeredLoad:
         progress = []
         for layer in sorted(layers, key=LAYERS.index):
             flows = [self.flow(layer, feed) for feed in feeds]
-            progress += run_flows(*flows, schedule=self.schedule)
+            progress += run_flows(*flows, schedule=self.schedule, on_batch=self._record_progress)
         return progress
 
     def flow(self, layer: str, feed: str) -> Flow:
@@ -68,10 +82,44 @@ class LayeredLoad:
         }
         return builders[layer, feed](self.environment.feed_table(layer, feed))
 
+    def compared_columns(self) -> list[str]:
+        """The columns in which traffic rows must be equal to be repeats; at first all of them."""
+        rule = read_note(self.environment.spark, self._beside("silver", "compared.json"))
+        return BRONZE_TRAFFIC.names if rule is None else json.loads(rule)
+
+    def record_compared_columns(self, columns: Sequence[str]) -> None:
+        """Change the rule for later runs; ``upkeep.refresh_layers`` applies it to stored rows too."""
+        if not columns or not set(columns) <= set(BRONZE_TRAFFIC.names):
+            raise ValueError(f"Not columns of bronze traffic: {list(columns)}")
+        rule = json.dumps(list(columns))
+        write_note(self.environment.spark, self._beside("silver", "compared.json"), rule)
+
+    def withdrawals(self) -> DataFrame:
+        """The ids of the traffic deliveries that are not to be loaded."""
+        spark = self.environment.spark
+        folders = matching_paths(spark, self._beside("bronze", "withdrawn"))
+        return read_folders(spark, folders, schema_of(**{FILE_ID: LongType()}))
+
+    def record_withdrawals(self, file_ids: DataFrame) -> None:
+        """Keep deliveries out of later runs; ``upkeep.withdraw_deliveries`` removes them too."""
+        ids = file_ids.select(F.col("file_id").cast("long").alias(FILE_ID))
+        append_files(ids.subtract(self.withdrawals()), self._beside("bronze", "withdrawn"))
+
+    def silver_traffic_rows(self, bronze: DataFrame) -> DataFrame:
+        """What the silver flow would store of these bronze rows, were they all in one batch."""
+        compared = self.compared_columns()
+        return self._finish_silver(least_of_equals(_filled(bronze, compared), [*compared, GAPS]))
+
+    def gold_traffic_rows(self, silver: DataFrame) -> DataFrame:
+        """What the gold flow makes of silver rows."""
+        return self._stamp(add_intensity(silver), "load_time")
+
     def _bronze_traffic(self, table: StreamTable) -> Flow:
-        landing = self.environment.landing("traffic")
-        records = stream_csv(table.spark, landing, TRAFFIC, **self.schedule.source_options)
-        return table.appending(self._stamp(records, "extract_time"))
+        landing, options = self.environment.landing("traffic"), self.schedule.source_options
+        records = stream_csv(table.spark, landing, TRAFFIC, file_id_as=FILE_ID, **options)
+        wanted = records.join(self.withdrawals(), FILE_ID, "left_anti")
+        stamped = self._stamp(wanted, EXTRACT_TIME)
+        return table.appending(stamped.select(*BRONZE_TRAFFIC.names, FILE_ID))
 
     def _bronze_roads(self, table: StreamTable) -> Flow:
         landing = self.environment.landing("roads")
@@ -80,23 +128,18 @@ class LayeredLoad:
         )
 
     def _silver_traffic(self, table: StreamTable) -> Flow:
-        """Repeats are judged before nulls are filled, so silver's files also keep the gaps."""
-        bronze = self._stream("bronze", "traffic")
+        compared = self.compared_columns()
+        filled = _filled(self._stream("bronze", "traffic"), compared)
         return appending_unseen(
-            fill_missing(bronze.withColumn(_GAPS, gap_mask(bronze.schema))),
-            table,
-            load_time="extract_time",
-            finish=lambda rows: self._stamp(add_vehicle_totals(rows), "transformed_time"),
-            hidden=[_GAPS],
+            filled, table, [*compared, GAPS], clustered_column(compared), finish=self._finish_silver
         )
 
     def _silver_roads(self, table: StreamTable) -> Flow:
-        distinct = drop_repeats(self._stream("bronze", "roads"), thin_first=False)
+        distinct = drop_repeats(self._stream("bronze", "roads"))
         return table.appending(add_road_classes(fill_missing(distinct)))
 
     def _gold_traffic(self, table: StreamTable) -> Flow:
-        silver = self._stream("silver", "traffic")
-        return table.appending(self._stamp(add_intensity(silver), "load_time"))
+        return table.appending(self.gold_traffic_rows(self._stream("silver", "traffic")))
 
     def _gold_roads(self, table: StreamTable) -> Flow:
         return table.appending(self._stamp(self._stream("silver", "roads"), "load_time"))
@@ -111,6 +154,23 @@ class LayeredLoad:
     def _stamp(self, rows: DataFrame, column: str) -> DataFrame:
         return rows.withColumn(column, instant(self.clock))
 
+    def _finish_silver(self, filled: DataFrame) -> DataFrame:
+        return self._stamp(add_vehicle_totals(filled), "transformed_time")
+
+    def _beside(self, layer: str, suffix: str) -> str:
+        return f"{self.environment.feed_table(layer, 'traffic').path}_{suffix}"
+
+    def _record_progress(self, batch: BatchProgress) -> None:
+        folder = self.environment.table("gold", "load_progress").path
+        text = json.dumps(dataclasses.asdict(batch), default=datetime.isoformat)
+        path = f"{folder}/{batch.stream_name}-{batch.batch_id}.json"
+        write_note(self.environment.spark, path, text)
+
+
+def _filled(bronze: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """Repeats are judged before nulls are filled, so silver's files also keep the gaps."""
+    return fill_missing(bronze.withColumn(GAPS, gap_mask(bronze.select(*compared).schema)))
+
 
 def count_layers(environment: Environment) -> DataFrame:
     """The ``row_count`` of each ``feed`` in each ``layer``, to reconcile a load."""
@@ -123,16 +183,26 @@ def count_layers(environment: Environment) -> DataFrame:
     return functools.reduce(DataFrame.union, counts)
 
 
-def record_progress(environment: Environment, progress: Iterable[BatchProgress]) -> None:
-    """Add the batches of a run to the environment's ``load_progress`` table."""
-    table = environment.table("gold", "load_progress").create(_PROGRESS)
-    batches = from_records(environment.spark, map(dataclasses.asdict, progress), _PROGRESS)
-    append_files(batches.coalesce(1), table.path)
+def traffic_per_layer(environment: Environment, keys: Sequence[str]) -> DataFrame:
+    """Rows and cars of each ``layer`` by ``keys``, in which a null number counts as 0."""
+    stored = (
+        environment.feed_table(layer, "traffic")
+        .read()
+        .select(F.lit(layer).alias("layer"), *keys, "cars_and_taxis")
+        for layer in LAYERS
+    )
+    groups = fill_missing(functools.reduce(DataFrame.union, stored)).groupBy("layer", *keys)
+    return groups.agg(
+        F.count("*").alias("row_count"), F.sum("cars_and_taxis").alias("cars_and_taxis")
+    )
 
 
 def progress_report(environment: Environment) -> DataFrame:
-    """Every recorded batch with its input rows, duration, throughput and state size."""
-    batches = environment.table("gold", "load_progress").create(_PROGRESS).read()
+    """Every batch that a load has finished, with its rows, duration, throughput and state size."""
+    spark, table = environment.spark, environment.table("gold", "load_progress")
+    with batched_listing(spark):
+        register_folder(spark, table.name, table.path, _PROGRESS, file_format="json")
+    batches = table.read()
     return batches.withColumns(
         {
             "stream_name": F.substring_index("stream_name", ".", -1),

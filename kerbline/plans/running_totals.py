@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.values import read_date
 from kerbline.functions.vehicles import motor_vehicles
-from kerbline.operators.history import History
+from kerbline.operators.history import VERSION
 from kerbline.operators.quality import any_holds
 from kerbline.operators.weights import WEIGHT
 from kerbline.streaming.flows import Flow
 from kerbline.streaming.tables import StreamTable
-from kerbline.streaming.totals import folding_totals, replacing_totals
+from kerbline.streaming.totals import folding_committed_totals, folding_totals, replacing_totals
 
 
 def population_totals(population: DataFrame, target: StreamTable) -> Flow:
@@ -42,10 +42,11 @@ def employment_summary(changes: DataFrame, commits: DataFrame, target: StreamTab
     """The flow that keeps totals per industry and education level from a stream of changes.
 
     Removals count against the totals, so the table behind the changes is never read. A change
-    counts if ``commits`` has its version when it is streamed: deliver changes after their commit.
+    counts as soon as the stream of ``commits`` has brought its version, be that before or after it.
     """
     weight = F.col(WEIGHT)
-    rows = History(changes, commits).committed_changes().select(
+    rows = changes.select(
+        VERSION,
         "industry",
         "education_level",
         weight.alias("net_rows"),
@@ -54,4 +55,4 @@ def employment_summary(changes: DataFrame, commits: DataFrame, target: StreamTab
     )
     figures = ("net_rows", "employed", "unemployed")
     is_live = any_holds(F.col(name) != 0 for name in figures)
-    return folding_totals(rows, dict.fromkeys(figures, F.sum), target, keep=is_live)
+    return folding_committed_totals(rows, commits, dict.fromkeys(figures, F.sum), target, is_live)

@@ -15,6 +15,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 MODULES = (
     "layers",
+    "upkeep",
     "ingestion",
     "streams",
     "table_writes",

@@ -9,7 +9,7 @@ from kerbline.plans.quarantine import quarantine_traffic
 from kerbline.queries.replay import scratch_environment
 from kerbline.reports import loads
 from kerbline.schemas import TRAFFIC
-from kerbline.sources.datasets import read_dataset, spread
+from kerbline.sources.datasets import read_dataset
 
 
 def traffic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def traffic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per traffic column: how many values cleaning would fill, and what the others are like."""
-    return profile_columns(spread(_traffic(spark, data_dir).select(*TRAFFIC.names)))
+    return profile_columns(_traffic(spark, data_dir).select(*TRAFFIC.names))
 
 
 def traffic_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

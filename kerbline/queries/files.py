@@ -8,7 +8,7 @@ from kerbline.queries.replay import scratch_landing
 from kerbline.reports.deliveries import damage_per_file, header_columns, header_mismatches
 from kerbline.reports.write_logs import expired_files, logged_versions, small_files_per_table
 from kerbline.schemas import TRAFFIC
-from kerbline.sources.datasets import read_dataset, spread
+from kerbline.sources.datasets import read_dataset
 from kerbline.sources.landing import LANDED_FILES, delivery_id, land, list_files, read_lines
 from kerbline.sources.write_logs import create_log_view, flatten_entries, parse_entries
 from kerbline.workspace import Workspace
@@ -48,14 +48,14 @@ def landing_header_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per traffic file: wrong field counts, unreadable numbers, and whether it was sent before."""
-    return damage_per_file(spread(read_dataset(spark, data_dir, "traffic_files")), TRAFFIC)
+    return damage_per_file(read_dataset(spark, data_dir, "traffic_files"), TRAFFIC)
 
 
 def log_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The write logs as flat rows, queried in SQL from JSON-lines files, malformed lines too."""
     workspace = Workspace(spark)
     folder, view = workspace.path("logs"), workspace.name("write_log")
-    spread(read_dataset(spark, data_dir, "storage_log").select("log_line")).write.text(folder)
+    read_dataset(spark, data_dir, "storage_log").select("log_line").write.text(folder)
     create_log_view(spark, folder, view)
     return spark.sql(f"SELECT * FROM {view}")
 
@@ -76,5 +76,5 @@ def log_expired_files(spark: SparkSession, data_dir: str, now: Moment = "2023-12
 
 
 def _log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = spread(read_dataset(spark, data_dir, "storage_log"))
+    lines = read_dataset(spark, data_dir, "storage_log")
     return flatten_entries(parse_entries(lines, "log_line"))

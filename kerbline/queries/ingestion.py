@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from kerbline.errors import NewColumnsError
-from kerbline.functions.columns import sum_or_zero
+from kerbline.functions.columns import quoted, sum_or_zero
 from kerbline.operators.conforming import select_text_columns
 from kerbline.plans.running_totals import population_totals
 from kerbline.queries.replay import (
@@ -20,9 +20,14 @@ from kerbline.queries.replay import (
 from kerbline.schemas import POPULATION, schema_of
 from kerbline.sources.csv import stream_csv
 from kerbline.sources.datasets import from_records, read_dataset
-from kerbline.sources.headed_csv import headed_csv
-from kerbline.sources.landing import land, read_lines
-from kerbline.streaming.drift import OnNewColumns, ingesting
+from kerbline.sources.landing import land
+from kerbline.streaming.drift import (
+    RESCUED_COLUMN,
+    OnNewColumns,
+    admit_rescued,
+    ingesting,
+    tracking_schemas,
+)
 from kerbline.streaming.flows import Schedule, run_flows
 from kerbline.tables.schema_log import SchemaLog
 from kerbline.workspace import Workspace
@@ -97,6 +102,22 @@ def drift_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_drifting_feed(spark, data_dir, OnNewColumns.RESCUE)
 
 
+def drift_rescue_backfill(
+    spark: SparkSession, data_dir: str, admitted: str = "city STRING, census_year INT"
+) -> DataFrame:
+    """The drifting feed after rescued columns were admitted between two loads, and backfilled."""
+    workspace = Workspace(spark)
+    landing, table = scratch_landing(workspace), scratch_table(workspace, "census")
+    schemas = SchemaLog(spark, workspace.path("schemas"), POPULATION_HINTS)
+    schemas.start_with(POPULATION)
+    files = read_dataset(spark, data_dir, "population_drift_files")
+    earlier, later = by_time(files, "landed_at", "2024-03-08")
+    replay_files([earlier], landing, ingesting(landing, table, schemas, OnNewColumns.RESCUE))
+    schema = admit_rescued(table, schemas, StructType.fromDDL(admitted))
+    replay_files([later], landing, ingesting(landing, table, schemas, OnNewColumns.RESCUE))
+    return table.read().select(*map(quoted, schema.names), RESCUED_COLUMN)
+
+
 def drift_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census columns of a table that gained every new column of the drifting feed."""
     rows = _ingest_drifting_feed(spark, data_dir, OnNewColumns.ADD)
@@ -120,10 +141,8 @@ def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = scratch_landing(workspace)
     schemas = SchemaLog(spark, workspace.path("schemas"), POPULATION_HINTS)
     schemas.start_with(POPULATION)
-    for delivery in file_deliveries(spark, data_dir, "population_drift_files"):
-        land(delivery, landing)
-        with headed_csv(read_lines(spark, landing)) as files:
-            schemas.extend(files.first_arrivals())
+    flow = tracking_schemas(workspace.name("schemas"), landing, schemas, workspace.path("checkpoint"))
+    replay_files(file_deliveries(spark, data_dir, "population_drift_files"), landing, flow)
     return schemas.read().select(
         "version_no",
         "file_id",

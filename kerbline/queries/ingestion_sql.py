@@ -62,6 +62,24 @@ DRIFT_RESCUE = f"""
     FROM records
 """
 
+DRIFT_RESCUE_BACKFILL = f"""
+    WITH records AS (
+        SELECT *, {_KNOWN}, {shared.field("city")} AS city,
+            {shared.field("census_year", "int")} AS census_year
+        FROM ({_RECORDS})
+    )
+    SELECT country, citizens, city, census_year,
+        '{{' || list_aggregate([
+            to_json(spellings[i]) || ':' || to_json(fields[i])
+            FOR i IN generate_series(1, len(names))
+            IF list_position(names, names[i]) = i AND fields[i] <> ''
+                AND names[i] NOT IN ('country', 'city')
+                AND (names[i] <> 'citizens' OR citizens IS NULL)
+                AND (names[i] <> 'census_year' OR census_year IS NULL)
+        ], 'string_agg', ',') || '}}' AS _rescued_data
+    FROM records
+"""
+
 DRIFT_ADD_COLUMNS = f"""
     SELECT {_KNOWN}, {shared.field("city")} AS city, {shared.field("census_year")} AS census_year,
         {shared.field("area_km2")} AS area_km2, {shared.field("register_no")} AS register_no

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import instant
-from kerbline.functions.columns import sum_or_zero
 from kerbline.operators.cleaning import between_once_filled
 from kerbline.operators.refining import silver_rows
 from kerbline.plans import joined_refresh
 from kerbline.plans.backfill import backfill_year, read_yearly_gold, write_yearly_gold
 from kerbline.plans.environment import FEEDS, LAYERS, Environment, Locations
-from kerbline.plans.layered_load import LayeredLoad, count_layers, progress_report, record_progress
-from kerbline.plans.recovery_drill import run_recovery_drill
+from kerbline.plans.layered_load import LayeredLoad, count_layers, progress_report
 from kerbline.queries.replay import (
     FIRST_RUN,
     SECOND_RUN,
@@ -25,7 +23,8 @@ from kerbline.queries.replay import (
 )
 from kerbline.sources.datasets import read_dataset
 from kerbline.sources.landing import land
-from kerbline.streaming.flows import BatchProgress, run_flows
+from kerbline.streaming.flows import run_flows
+from kerbline.streaming.resends import loading_new_texts
 from kerbline.workspace import Workspace
 
 _FILES = {"traffic": "traffic_files", "roads": "road_files"}
@@ -51,13 +50,13 @@ def layer_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the landed traffic files, loaded once and stamped with its run's clock."""
-    environment, _ = _load_files(spark, data_dir, ["bronze"], ["traffic"])
+    environment = _load_files(spark, data_dir, ["bronze"], ["traffic"])
     return environment.feed_table("bronze", "traffic").read()
 
 
 def bronze_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the landed road files, loaded once."""
-    environment, _ = _load_files(spark, data_dir, ["bronze"], ["roads"])
+    environment = _load_files(spark, data_dir, ["bronze"], ["roads"])
     return environment.feed_table("bronze", "roads").read()
 
 
@@ -92,33 +91,25 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold traffic after three runs of the whole load, the last of which finds nothing new."""
-    environment, _ = _load_files(spark, data_dir, LAYERS, FEEDS)
+    environment = _load_files(spark, data_dir, LAYERS, FEEDS)
     LayeredLoad(environment).run()
     return environment.feed_table("gold", "traffic").read()
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input rows, duration, throughput and state size of every batch of the load's six streams."""
-    environment, progress = _load_files(spark, data_dir, LAYERS, FEEDS)
-    record_progress(environment, progress)
-    return progress_report(environment)
+    return progress_report(_load_files(spark, data_dir, LAYERS, FEEDS))
 
 
-def landing_to_gold_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and cars per layer and year, after each layer's write has failed once and restarted."""
+def landing_resent_files_skip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the landed traffic files, without those of files that were only sent again."""
     environment = scratch_environment(spark)
-    land(read_dataset(spark, data_dir, "traffic_files"), environment.landing("traffic"))
-    run_recovery_drill(LayeredLoad(environment, SECOND_RUN), "traffic")
-    stored = [
-        environment.feed_table(layer, "traffic")
-        .read()
-        .select(F.lit(layer).alias("layer"), F.zeroifnull("year").alias("year"), "cars_and_taxis")
-        for layer in LAYERS
-    ]
-    years = functools.reduce(DataFrame.union, stored).groupBy("layer", "year")
-    return years.agg(
-        F.count("*").alias("row_count"), sum_or_zero("cars_and_taxis").alias("cars_and_taxis")
-    )
+    landing, table = environment.landing("traffic"), environment.table("bronze", "traffic_once")
+    flow = loading_new_texts(landing, TRAFFIC, table)
+    for files in file_deliveries(spark, data_dir, "traffic_files"):
+        land(files, landing, verbatim=True)
+        run_flows(flow)
+    return table.read()
 
 
 def final_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,14 +164,14 @@ def gold_year_backfill(
 
 def _load_files(
     spark: SparkSession, data_dir: str, layers: Sequence[str], feeds: Sequence[str]
-) -> tuple[Environment, list[BatchProgress]]:
-    environment, progress = scratch_environment(spark), []
+) -> Environment:
+    environment = scratch_environment(spark)
     deliveries = zip(*(file_deliveries(spark, data_dir, _FILES[feed]) for feed in feeds))
     for clock, delivery in zip((FIRST_RUN, SECOND_RUN), deliveries):
         for feed, files in zip(feeds, delivery):
             land(files, environment.landing(feed))
-        progress += LayeredLoad(environment, clock).run(layers, feeds)
-    return environment, progress
+        LayeredLoad(environment, clock).run(layers, feeds)
+    return environment
 
 
 def _load_from_bronze(

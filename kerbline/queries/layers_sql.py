@@ -57,17 +57,12 @@ LANDING_TO_GOLD = f"""
     FROM ({shared.gold_from("bronze")})
 """
 
-LANDING_TO_GOLD_RECOVERY = f"""
-    WITH bronze AS (SELECT * EXCLUDE (landed_at) FROM ({_LANDED_TRAFFIC})),
-    stored AS (
-        SELECT 'bronze' AS layer, * FROM bronze
-        UNION ALL SELECT DISTINCT 'silver', * FROM bronze
-        UNION ALL SELECT DISTINCT 'gold', * FROM bronze
+LANDING_RESENT_FILES_SKIP = f"""
+    WITH firsts AS (
+        SELECT * FROM traffic_files
+        QUALIFY row_number() OVER (PARTITION BY csv_text ORDER BY landed_at, file_id) = 1
     )
-    SELECT layer, coalesce(year, 0) AS year, count(*) AS row_count,
-        sum(coalesce(cars_and_taxis, 0))::BIGINT AS cars_and_taxis
-    FROM stored
-    GROUP BY 1, 2
+    SELECT file_id, * EXCLUDE (file_id) FROM ({shared.by_position("firsts", TRAFFIC, "file_id")})
 """
 
 FINAL_GOLD = f"""

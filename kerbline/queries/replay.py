@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import Moment, instant
 from kerbline.functions.columns import holds
 from kerbline.plans.environment import Environment, Locations
-from kerbline.sources.datasets import leaves_cores_idle, read_dataset
+from kerbline.sources.datasets import read_dataset
 from kerbline.sources.landing import land
 from kerbline.storage import make_folder
 from kerbline.streaming.flows import Flow, run_flows
@@ -81,9 +81,8 @@ def bronze_deliveries(spark: SparkSession, data_dir: str, feed: str) -> list[Dat
 
 
 def deliver(rows: DataFrame, table: StreamTable) -> None:
-    """Append a delivery to the table that a flow reads, in enough files to read it in parallel."""
-    small_files = {"maxRecordsPerFile": "25000"} if leaves_cores_idle(rows) else {}
-    append_files(rows, table.path, **small_files)
+    """Append a delivery to the table that a flow reads."""
+    append_files(rows, table.append_folder())
 
 
 def replay_rows(deliveries: Iterable[DataFrame], source: StreamTable, flow: Flow) -> None:

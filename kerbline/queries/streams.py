@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.vehicles import MOTOR_COUNTS
-from kerbline.operators.quality import drop_violations
 from kerbline.operators.refining import add_road_entry
 from kerbline.plans.environment import FEEDS
-from kerbline.plans.joined_refresh import feed_rules, joining_by_category
+from kerbline.plans.joined_refresh import joining_by_category
+from kerbline.plans.layered_load import EXTRACT_TIME, clustered_column
 from kerbline.plans.running_totals import daily_region_totals, employment_summary
 from kerbline.queries.replay import (
     bronze_deliveries,
@@ -21,9 +21,8 @@ from kerbline.queries.replay import (
     scratch_table,
 )
 from kerbline.schemas import EMPLOYMENT, TRAFFIC
-from kerbline.session import defaulting
 from kerbline.sources.datasets import read_dataset
-from kerbline.streaming.dedup import UNCOUNTED_STATE, drop_recent_repeats, drop_repeats
+from kerbline.streaming.dedup import appending_unseen
 from kerbline.streaming.flows import Flow, run_flows
 from kerbline.streaming.tables import StreamTable
 from kerbline.streaming.upserts import upserting
@@ -42,11 +41,8 @@ def traffic_roads_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "roads": bronze_deliveries(spark, data_dir, "roads"),
     }
     sources = [scratch_table(workspace, feed).create(deliveries[feed][0].schema) for feed in FEEDS]
-    traffic, roads = (
-        drop_violations(source.stream(), feed_rules(feed)) for feed, source in zip(FEEDS, sources)
-    )
     pairs = scratch_table(workspace, "pairs")
-    flow = joining_by_category(traffic, roads, pairs, columns)
+    flow = joining_by_category(*sources, pairs, columns)
     for delivery in zip(*deliveries.values()):
         for source, rows in zip(sources, delivery):
             deliver(rows, source)
@@ -68,25 +64,22 @@ def traffic_stream_dedup(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = TRAFFIC_DATA_COLUMNS
 ) -> DataFrame:
     """Streamed traffic with one row per combination of ``columns``, whichever loads held it."""
-    with defaulting(spark, UNCOUNTED_STATE):
-        return _replay(
-            _traffic_deliveries(spark, data_dir, *TRAFFIC_DATA_COLUMNS),
-            lambda traffic, target: target.appending(drop_repeats(traffic, columns)),
-        )
+    return _replay(
+        _traffic_deliveries(spark, data_dir, *TRAFFIC_DATA_COLUMNS),
+        lambda rows, target: appending_unseen(rows, target, columns, clustered_column(columns)),
+    )
 
 
 def stream_dedup_expiring_state(
     spark: SparkSession, data_dir: str, horizon: timedelta = timedelta(days=90)
 ) -> DataFrame:
     """Streamed traffic without the rows redelivered within ``horizon``, in bounded memory."""
-
-    def deduplicating(traffic: DataFrame, target: StreamTable) -> Flow:
-        return target.appending(
-            drop_recent_repeats(traffic, TRAFFIC_DATA_COLUMNS, "extract_time", horizon)
-        )
-
-    with defaulting(spark, UNCOUNTED_STATE):
-        return _replay(bronze_deliveries(spark, data_dir, "traffic"), deduplicating)
+    return _replay(
+        bronze_deliveries(spark, data_dir, "traffic"),
+        lambda rows, target: appending_unseen(
+            rows, target, TRAFFIC_DATA_COLUMNS, along=EXTRACT_TIME, horizon=horizon
+        ),
+    )
 
 
 def stream_daily_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +90,21 @@ def stream_daily_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_change_feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employment per industry and education level, maintained from a feed of signed changes."""
+    workspace, version = Workspace(spark), F.col("version_no")
     changes = read_dataset(spark, data_dir, "employment_changes")
     commits = read_dataset(spark, data_dir, "employment_commits")
-    return _replay(
-        in_portions(changes, F.col("version_no") <= 1),
-        lambda stream, target: employment_summary(stream, commits, target),
-    )
+    change_feed = scratch_table(workspace, "changes").create(changes.schema)
+    commit_feed = scratch_table(workspace, "commits").create(commits.schema)
+    summary = scratch_table(workspace, "summary")
+    flow = employment_summary(change_feed.stream(), commit_feed.stream(), summary)
+    # As with a real writer, the first run sees the changes of a version ahead of its commit.
+    for changed, committed in zip(
+        in_portions(changes, version <= 2), in_portions(commits, version <= 1)
+    ):
+        deliver(changed, change_feed)
+        deliver(committed, commit_feed)
+        run_flows(flow)
+    return summary.read()
 
 
 def stream_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Writing, editing, merging, sorting and compacting stored tables."""
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.errors import SchemaMismatchError
-from kerbline.functions.columns import file_position_hash
+from kerbline.functions.columns import file_position_hash, sum_or_zero
 from kerbline.operators.edits import merge_actions
+from kerbline.operators.history import VERSION
 from kerbline.operators.quality import refusals
 from kerbline.queries.replay import bronze_deliveries, refused, scratch_landing, stored_dataset
 from kerbline.schemas import BRONZE_TRAFFIC, EMPLOYMENT, TYPED_EMPLOYMENT
@@ -15,11 +17,12 @@ from kerbline.session import overriding
 from kerbline.sources.csv import read_csv
 from kerbline.sources.datasets import read_dataset, split_count
 from kerbline.sources.headed_csv import headed_csv
-from kerbline.sources.landing import LANDED_FILES, land, read_lines
+from kerbline.sources.landing import LANDED_FILES, land, landed_files
 from kerbline.tables.folders import rewrite_folder
 from kerbline.tables.keyed import KeyedTable
 from kerbline.tables.managed import Table
 from kerbline.tables.sorted_export import read_sorted, write_sorted
+from kerbline.tables.versioned import VersionedTable
 from kerbline.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -55,14 +58,34 @@ def employment_filter_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employment_insert_update_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed employment table after a checked insert, an update and a delete."""
-    workspace = Workspace(spark)
-    table = Table(spark, workspace.name("typed"), workspace.path("typed"), TYPED_EMPLOYMENT)
-    table.insert(read_dataset(spark, data_dir, "employment"), workspace.path("quarantine"))
-    table.update(F.col("education_level") == "PhD", {"industry": "Finance"})
-    table.delete(F.col("dense_rank") == 2)
+    table = VersionedTable(spark, Workspace(spark).path("typed"))
+    _fill_and_edit(table, read_dataset(spark, data_dir, "employment"))
     return table.read()
 
 
+def employment_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals at each version of a named, typed table that was edited, compacted and restored."""
+    workspace = Workspace(spark)
+    table = VersionedTable(spark, workspace.path("typed"), name=workspace.name("typed"))
+    _fill_and_edit(table, read_dataset(spark, data_dir, "employment"))
+    table.compact()
+    table.restore(1)
+
+    by_name = VersionedTable.named(spark, workspace.name("typed"))
+    totals = (
+        by_name.read(version)
+        .groupBy(F.lit(version).cast("long").alias(VERSION), "industry")
+        .agg(
+            F.lit(operation).alias("operation"),
+            F.count("*").alias("row_count"),
+            sum_or_zero("employed").alias("employed"),
+            F.max("date_inserted").alias("last_date"),
+        )
+        for version, operation in by_name.commits().select(VERSION, "operation").collect()
+    )
+    return functools.reduce(DataFrame.union, totals)
+
+
 def employment_insert_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the updates that the typed employment table would refuse, and why."""
     updates = read_dataset(spark, data_dir, "employment_updates")
@@ -77,7 +100,7 @@ def employment_schema_overwrite(spark: SparkSession, data_dir: str) -> DataFrame
     landing = scratch_landing(workspace)
     land(read_dataset(spark, data_dir, "employment_files"), landing)
     expected = [*EMPLOYMENT.names, "max_salary_usd"]
-    with headed_csv(read_lines(spark, landing)) as files:
+    with headed_csv(landed_files(spark, landing)) as files:
         records = files.read(files.text_schema(always=expected))
         with refused(SchemaMismatchError):
             table.overwrite(records)
@@ -87,10 +110,10 @@ def employment_schema_overwrite(spark: SparkSession, data_dir: str) -> DataFrame
 
 def employment_merge_upsert(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The employment table after merging the updates by line number; conflicts are set aside."""
-    workspace = Workspace(spark)
-    table = stored_dataset(workspace, data_dir, "employment")
+    table = VersionedTable(spark, Workspace(spark).path("employment"))
+    table.create(read_dataset(spark, data_dir, "employment"))
     updates = read_dataset(spark, data_dir, "employment_updates").select(*EMPLOYMENT.names)
-    table.merge(updates, "line_number", workspace.path("conflicts"), strict=strict)
+    table.merge(updates, "line_number", strict=strict)
     return table.read()
 
 
@@ -115,7 +138,7 @@ def traffic_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace.path("export")
     traffic = read_dataset(spark, data_dir, "traffic_counts")
     write_sorted(traffic, "record_id", path, tie_breaker=file_position_hash())
-    return read_sorted("record_id", path, workspace)
+    return read_sorted("record_id", path, traffic.schema, workspace)
 
 
 def compact_traffic_files(
@@ -131,3 +154,10 @@ def compact_traffic_files(
     compaction = table.compact(target_file_bytes)
     logger.info("Compacted %s from %s to %s", table.name, compaction.before, compaction.after)
     return table.read()
+
+
+def _fill_and_edit(table: VersionedTable, employment: DataFrame) -> None:
+    table.declare(TYPED_EMPLOYMENT)
+    table.insert(employment)
+    table.update(F.col("education_level") == "PhD", {"industry": "Finance"})
+    table.delete(F.col("dense_rank") == 2)

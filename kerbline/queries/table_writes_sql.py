@@ -13,7 +13,7 @@ EMPLOYMENT_CSV_TO_TABLE = f"""
 
 EMPLOYMENT_FILTER_REWRITE = "SELECT * FROM employment WHERE education_level = 'High School'"
 
-EMPLOYMENT_INSERT_UPDATE_DELETE = f"""
+_EDITS = f"""
     WITH inserted AS (
         SELECT * REPLACE ({_INSERTED_ON} AS date_inserted)
         FROM employment
@@ -21,10 +21,26 @@ EMPLOYMENT_INSERT_UPDATE_DELETE = f"""
             AND coalesce(length(industry), 0) <= 50
             AND coalesce(length(gender), 0) <= 10
             AND (date_inserted IS NULL OR {_INSERTED_ON} IS NOT NULL)
+    ), updated AS (
+        SELECT * REPLACE (if(education_level = 'PhD', 'Finance', industry) AS industry)
+        FROM inserted
+    ), deleted AS (SELECT * FROM updated WHERE dense_rank IS DISTINCT FROM 2)
+"""
+
+EMPLOYMENT_INSERT_UPDATE_DELETE = f"{_EDITS} SELECT * FROM deleted"
+
+EMPLOYMENT_TABLE_LIFECYCLE = f"""
+    {_EDITS}
+    SELECT version_no::BIGINT AS version_no, industry, operation, count(*) AS row_count,
+        sum(coalesce(employed, 0))::BIGINT AS employed, max(date_inserted) AS last_date
+    FROM (
+        SELECT 1 AS version_no, 'INSERT' AS operation, * FROM inserted
+        UNION ALL SELECT 2, 'UPDATE', * FROM updated
+        UNION ALL SELECT 3, 'DELETE', * FROM deleted
+        UNION ALL SELECT 4, 'OPTIMIZE', * FROM deleted
+        UNION ALL SELECT 5, 'RESTORE', * FROM inserted
     )
-    SELECT * REPLACE (if(education_level = 'PhD', 'Finance', industry) AS industry)
-    FROM inserted
-    WHERE dense_rank IS DISTINCT FROM 2
+    GROUP BY ALL
 """
 
 EMPLOYMENT_INSERT_REJECTS = f"""

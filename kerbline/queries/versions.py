@@ -17,7 +17,6 @@ from kerbline.operators.weights import WEIGHT
 from kerbline.queries.replay import in_portions, refused
 from kerbline.schemas import EMPLOYMENT
 from kerbline.sources.datasets import read_dataset
-from kerbline.tables.catalog import register_folder
 from kerbline.tables.folders import rewrite_folder
 from kerbline.tables.versioned import VersionedTable
 from kerbline.workspace import Workspace
@@ -75,8 +74,7 @@ def employment_rename_adopt(spark: SparkSession, data_dir: str) -> DataFrame:
     with refused(AnalysisException):
         employment.write.parquet(folder)
     rewrite_folder(spark, folder, lambda rows: rows.withColumnRenamed("line_number", "lno"))
-    VersionedTable(spark, workspace.path("history")).adopt(folder)
-    register_folder(spark, name, folder)
+    VersionedTable(spark, workspace.path("history"), name=name).adopt(folder)
     return spark.table(name)
 
 
@@ -164,6 +162,8 @@ def retention_apply(
     """The stored changes after those older than the retention were folded into one version."""
     history = _recorded_history(spark, data_dir)
     retained = history.retained(_last_commit_time(history), retention, allow_short=allow_short)
+    if retained.commits.isEmpty():
+        return retained.changes.select(*_CHANGE_COLUMNS)
     return _new_table(spark).import_history(retained).history().changes.select(*_CHANGE_COLUMNS)
 
 

@@ -19,6 +19,14 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For sessions whose checkpoints lie on a local disk, where Spark's default manager starts several
+# processes for every file that it renames.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -56,3 +64,13 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with one task per core; by default Spark starts one task per path."""
     cores = str(spark.sparkContext.defaultParallelism)
     return defaulting(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def splits_beyond(spark: SparkSession, offset: int) -> AbstractContextManager[None]:
+    """Make the first split of every file scan reach past the byte at ``offset``."""
+    current = spark._jsparkSession.sessionState().conf()
+    bounds = {
+        "spark.sql.files.maxPartitionBytes": current.filesMaxPartitionBytes(),
+        "spark.sql.files.openCostInBytes": current.filesOpenCostInBytes(),
+    }
+    return overriding(spark, {key: str(max(bound, offset + 1)) for key, bound in bounds.items()})

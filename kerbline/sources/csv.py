@@ -1,39 +1,60 @@
 """CSV files under a declared schema.
 
 Fields bind by position, whatever the header says. A field that is empty, missing or unreadable
-is null and its record stays; fields beyond the schema are dropped.
+is null and its record stays; fields beyond the schema are dropped. A line of nothing but spaces
+and control characters is blank, and so neither header nor record.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from kerbline.functions.columns import named
 from kerbline.functions.values import read_as
 from kerbline.session import batched_listing
-from kerbline.sources.landing import FILES_OF_ANY_AGE
+from kerbline.sources.landing import FILES_OF_ANY_AGE, delivery_id
 
-_DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True}
+DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True}
 
 
 def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in schema.names])
 
 
-def _typed(text: DataFrame, schema: StructType) -> DataFrame:
-    return text.select(
-        *(read_as(named(field.name), field.dataType).alias(field.name) for field in schema)
-    )
+def _typed(text: DataFrame, schema: StructType, file_id_as: str | None) -> DataFrame:
+    columns = [read_as(named(field.name), field.dataType).alias(field.name) for field in schema]
+    if file_id_as:
+        columns.append(delivery_id(F.col("_metadata.file_path")).alias(file_id_as))
+    return text.select(*columns)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*") -> DataFrame:
-    """The records of the files under ``folder`` whose names match ``pattern``."""
-    with batched_listing(spark):
-        text = spark.read.csv(folder, _as_text(schema), pathGlobFilter=pattern, **_DIALECT)
-    return _typed(text, schema)
-
+def read_csv(
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: StructType,
+    pattern: str = "*",
+    *,
+    file_id_as: str | None = None,
+) -> DataFrame:
+    """The records of the files at or under ``paths`` whose names match ``pattern``.
 
-def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
-    """The records of the files that arrive in ``folder``, as a stream."""
+    Args:
+        file_id_as: add a last column of this name with the id of the record's delivery.
+    """
+    with batched_listing(spark):
+        text = spark.read.csv(paths, _as_text(schema), pathGlobFilter=pattern, **DIALECT)
+    return _typed(text, schema, file_id_as)
+
+
+def stream_csv(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    *,
+    file_id_as: str | None = None,
+    **options: str,
+) -> DataFrame:
+    """:func:`read_csv` as a stream of the files that arrive in ``folder``."""
     with batched_listing(spark):
         reader = spark.readStream.options(**FILES_OF_ANY_AGE | options)
-        return _typed(reader.csv(folder, _as_text(schema), **_DIALECT), schema)
+        return _typed(reader.csv(folder, _as_text(schema), **DIALECT), schema, file_id_as)

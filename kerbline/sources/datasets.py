@@ -22,17 +22,6 @@ def split_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan is so small that it occupies half of the cores at most."""
-    return 2 * split_count(scan) <= scan.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores before costly work. A large one is returned as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if leaves_cores_idle(scan) else scan
-
-
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     """The Parquet files under ``folders``, of which there may be none, read as ``schema``."""
     if not folders:

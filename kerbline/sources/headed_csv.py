@@ -1,9 +1,9 @@
 """CSV files that each bind to columns through their own header.
 
 One CSV scan in Spark applies a single header to all files, and silently puts values in the wrong
-columns when they differ. Here the files are scanned as text instead: a first pass finds each
-file's header, and a second joins every record to it. Large files stay splittable, and the work
-does not depend on how many different headers there are.
+columns when they differ. Here each file is first read as far as its header. Then a single scan,
+as wide as the widest header, reads all records by position and joins each to its file's header.
+Large files stay splittable, and the work does not depend on how many different headers there are.
 
 Names match ignoring case, the first of a repeated name counts, and fields beyond the header
 are dropped.
@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -24,11 +24,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from kerbline.functions.csv import field_at, is_filled, split_fields
+from kerbline.functions.csv import field_at, split_fields
 from kerbline.functions.values import read_as
 from kerbline.operators.joins import lookup_join, measured
-from kerbline.session import WIDE_ROW_SETTINGS, defaulting
-from kerbline.sources.landing import arrival_time, delivery_id
+from kerbline.session import WIDE_ROW_SETTINGS, batched_listing, defaulting, splits_beyond
+from kerbline.sources.csv import DIALECT
+from kerbline.sources.landing import with_headers
+from kerbline.storage import literal_path
 
 # Inference picks the first of these that can read every value of a column.
 INFERRED_TYPES = (IntegerType(), LongType(), DoubleType(), StringType())
@@ -54,8 +56,8 @@ class Arrival:
 class HeadedCsv:
     """A set of CSV files and their headers. Get one from :func:`headed_csv`."""
 
-    def __init__(self, lines: DataFrame, headers: DataFrame):
-        self._lines = lines
+    def __init__(self, fields: DataFrame, headers: DataFrame):
+        self._fields = fields
         self._headers = headers
 
     def first_arrivals(self) -> dict[str, Arrival]:
@@ -113,45 +115,42 @@ class HeadedCsv:
         return self._records(headers).select(*columns).toDF(*names)
 
     def _records(self, headers: DataFrame) -> DataFrame:
-        lines = lookup_join(self._lines, headers, ["file_path"], how="inner")
-        records = lines.where(F.col("line_id") != F.col("header_id"))
-        return records.withColumn("fields", split_fields(F.col("line")))
+        return lookup_join(self._fields, headers, ["file_path"], how="inner")
 
 
 @contextmanager
-def headed_csv(lines: DataFrame) -> Iterator[HeadedCsv]:
-    """Open the files behind ``read_lines``, or a batch of ``stream_lines``, for one block.
+def headed_csv(files: DataFrame) -> Iterator[HeadedCsv]:
+    """Open the files of ``landed_files``, or of a batch of ``stream_files``, for one block.
 
-    Write whatever is read before the block ends. Within it the split size is pinned, so every
-    pass numbers the lines alike even if the cluster shrinks. The headers are cached, so Spark
-    knows their size and sends them to the records, unshuffled, whenever they are small enough.
+    Write whatever is read before the block ends. The headers are cached, so Spark knows their
+    size and sends them to the records, unshuffled, whenever they are small enough.
     """
-    spark = lines.sparkSession
-    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-    filled = numbered.where(is_filled(F.col("line")))
-    pinned_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    with (
-        defaulting(spark, pinned_splits | WIDE_ROW_SETTINGS),
-        measured(_find_headers(filled)) as headers,
-    ):
-        yield HeadedCsv(filled, headers)
-
-
-def _find_headers(lines: DataFrame) -> DataFrame:
+    spark = files.sparkSession
+    with defaulting(spark, WIDE_ROW_SETTINGS), measured(_find_headers(files)) as headers:
+        found = headers.select("path", F.size("names").alias("width"), "offset").collect()
+        paths = [literal_path(file.path) for file in found]
+        width = max((file.width for file in found), default=1)
+        # Spark looks for a header only in the first split of a file.
+        with splits_beyond(spark, max((file.offset for file in found), default=0)):
+            yield HeadedCsv(_read_fields(spark, paths, width), headers.drop("path", "offset"))
+
+
+def _read_fields(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    schema = StructType([StructField(f"field_{index}", StringType()) for index in range(width)])
+    with batched_listing(spark):
+        records = spark.read.csv(paths, schema, **DIALECT)
+    return records.select("_metadata.file_path", F.array(*schema.names).alias("fields"))
+
+
+def _find_headers(files: DataFrame) -> DataFrame:
     """One row per file. Its ``slots`` describe the first position of every name."""
-    first_lines = lines.groupBy("file_path", "modified").agg(
-        F.min(F.struct("block_start", "line_id", "line")).alias("first")
-    )
-    path = F.col("file_path")
-    headers = first_lines.select(
-        path,
-        F.col("first.line_id").alias("header_id"),
-        F.struct(
-            F.unix_micros(arrival_time(path, F.col("modified"))).alias("landed_micros"),
-            delivery_id(path).alias("file_id"),
-            path,
-        ).alias("arrival"),
-        split_fields(F.col("first.line")).alias("spellings"),
+    headed = with_headers(files).where(F.col("header").isNotNull())
+    headers = headed.select(
+        "path",
+        "arrival",
+        "arrival.file_path",
+        "header.offset",
+        split_fields(F.col("header.line")).alias("spellings"),
     ).withColumn("names", F.transform("spellings", lambda spelling: F.lower(spelling)))
 
     def slot(spelling: Column, position: Column) -> Column:

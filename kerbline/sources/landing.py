@@ -6,12 +6,19 @@ senders put into a landing folder themselves are read just the same; they have n
 modification time is their arrival time.
 """
 
+import hashlib
+import io
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
 
 from kerbline.functions.clock import utc_text
 from kerbline.session import batched_listing
-from kerbline.sources.datasets import spread
+from kerbline.task_files import streamed
 
 # By default a stream skips files dated over a week before the newest, as copied files can be.
 FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
@@ -19,13 +26,20 @@ FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
 LANDED_FILES = "part-*.txt"
 
 _DELIVERY_IN_PATH = r"/delivery=(-?[0-9]+)_(-?[0-9]+)/[^/]*\z"
+_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# Spark's CSV reader takes a line of nothing but these for blank.
+_SPACE_AND_CONTROLS = "".join(map(chr, range(ord(" ") + 1)))
+
 
+def land(deliveries: DataFrame, folder: str, *, verbatim: bool = False) -> None:
+    """Add each delivery to ``folder`` as one UTF-8 file that ends with a line feed.
 
-def land(deliveries: DataFrame, folder: str) -> None:
-    """Add each delivery to ``folder`` as one UTF-8 file that ends with a line feed."""
-    files = spread(deliveries).select(
+    With ``verbatim`` that line feed is added even to a text that has one, so that different texts
+    always give different files.
+    """
+    files = deliveries.select(
         F.concat_ws("_", F.unix_micros("landed_at"), "file_id").alias("delivery"),
-        F.regexp_replace("csv_text", r"\n\z", ""),
+        "csv_text" if verbatim else F.regexp_replace("csv_text", r"\n\z", ""),
     )
     files.write.mode("append").partitionBy("delivery").text(folder, compression="none")
 
@@ -41,39 +55,89 @@ def arrival_time(file_path: Column, modified: Column) -> Column:
     return F.coalesce(F.timestamp_micros(stamped), modified)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        "_metadata.file_path",
-        F.col("_metadata.file_modification_time").alias("modified"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
-    )
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``file_path`` and every ``line`` of the files under ``folder`` that match ``pattern``."""
+    with batched_listing(spark):
+        text = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return text.select("_metadata.file_path", F.col("value").alias("line"))
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every ``line`` of the files under ``folder`` whose names match ``pattern``.
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``arrival`` of each file under ``folder``. No file is opened.
 
-    It comes with its file's ``file_path`` and ``modified`` time and its split's ``block_start``.
+    ``arrival`` sorts files in the order in which they came. It holds ``landed_micros``,
+    ``file_id`` and ``file_path``, which is the path as the metadata of a scan spells it.
     """
     with batched_listing(spark):
-        text = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return _with_origin(text)
+        return _with_arrival(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """:func:`read_lines` as a stream of the files that arrive in ``folder``."""
+def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """:func:`landed_files` as a stream of the files that arrive in ``folder``."""
     with batched_listing(spark):
-        reader = spark.readStream.options(**FILES_OF_ANY_AGE | options)
-        return _with_origin(reader.text(folder, recursiveFileLookup=True))
+        reader = spark.readStream.options(**FILES_OF_ANY_AGE | options, recursiveFileLookup=True)
+        return _with_arrival(reader.load(folder, "binaryFile", _FILE_LISTING))
+
+
+def with_headers(files: DataFrame) -> DataFrame:
+    """Add each file's ``header``: its first filled ``line`` and the byte ``offset`` of its end.
+
+    Executors read a file only that far. A file without such a line gets null.
+    """
+
+    def header(stream: pa.NativeFile) -> dict | None:
+        offset = 0
+        for line in io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline=""):
+            offset += len(line.encode())
+            if line.strip(_SPACE_AND_CONTROLS):
+                return {"line": line.rstrip("\r\n"), "offset": offset}
+        return None
+
+    return _looking_into(files, "header", "STRUCT<line: STRING, offset: BIGINT>", header)
+
+
+def with_digests(files: DataFrame) -> DataFrame:
+    """Add the ``sha256`` of each file's content, which is never held in memory whole."""
+    return _looking_into(
+        files, "sha256", "BINARY", lambda stream: hashlib.file_digest(stream, "sha256").digest()
+    )
+
+
+def _with_arrival(listing: DataFrame) -> DataFrame:
+    file_path = F.col("_metadata.file_path")
+    arrival = F.struct(
+        F.unix_micros(arrival_time(file_path, F.col("modificationTime"))).alias("landed_micros"),
+        delivery_id(file_path).alias("file_id"),
+        file_path.alias("file_path"),
+    )
+    return listing.select("path", arrival.alias("arrival"))
+
+
+def _looking_into(
+    files: DataFrame, name: str, type_name: str, look: Callable[[pa.NativeFile], object]
+) -> DataFrame:
+    field = StructField(name, DataType.fromDDL(type_name))
+    arrow_type = to_arrow_type(field.dataType)
+
+    def look_into(path: str) -> object:
+        with streamed(path) as stream:
+            return look(stream)
+
+    def add_findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            findings = [look_into(path) for path in batch["path"].to_pylist()]
+            yield batch.append_column(name, pa.array(findings, arrow_type))
+
+    return files.mapInArrow(add_findings, StructType([*files.schema, field]))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``size_bytes`` and UTC ``modified_at`` of the data files under a folder.
+def list_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """``file_path``, ``size_bytes`` and UTC ``modified_at`` of the data files under ``folders``.
 
     No file is opened. Markers, checksums and files without a single byte are left out.
     """
     with batched_listing(spark):
-        files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+        files = spark.read.load(list(folders), format="binaryFile", recursiveFileLookup=True)
     return files.select(
         F.col("path").alias("file_path"),
         F.col("length").alias("size_bytes"),

@@ -1,5 +1,8 @@
 """The few folder operations that DataFrames lack, on whatever file system a path names."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -16,6 +19,27 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def literal_path(path: str) -> str:
+    """``path`` spelled so that Spark's readers take none of its characters for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file, without a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)
@@ -28,6 +52,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def empty_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure that ``folder`` exists and holds nothing, and return its name for tasks to use."""
+    if matching_paths(spark, f"{literal_path(folder)}/*"):
+        raise FileExistsError(f"{folder} is not empty")
+    make_folder(spark, folder)
+    return qualified(spark, folder)
+
+
 class OwnFolders:
     """The folders that one object has written during this run, and which it may thus remove."""
 
@@ -39,6 +71,13 @@ class OwnFolders:
         """Note that ``folders`` have just been written."""
         self._folders.update(folders)
 
+    def move(self, folder: str, target: str) -> None:
+        """Put a noted folder in its final place, where it stays."""
+        self._folders.remove(folder)
+        file_system, location = _locate(self._spark, folder)
+        if not file_system.rename(location, _locate(self._spark, target)[1]):
+            raise OSError(f"Could not move {folder} to {target}")
+
     def remove_all_but(self, *needed: str) -> None:
         """Remove the noted folders that neither are nor contain one of ``needed``."""
         for folder in sorted(self._folders):

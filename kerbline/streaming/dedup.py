@@ -1,125 +1,142 @@
 """Removing repeated rows from a stream. Null equals null, NaN equals NaN, text compares exactly.
 
-There are three ways to remember what has been seen:
+There are two ways to remember what has been seen:
 
-* :func:`drop_repeats` keeps every row in Spark's state for ever.
-* :func:`drop_recent_repeats` keeps rows in Spark's state for a limited span of event time.
-* :func:`appending_unseen` keeps no state and asks the target table. It suits rows that carry
-  their load time, since then only a sliver of the table can hold a copy.
+* :func:`appending_unseen` keeps no state and asks the target table, of which it opens only the
+  part that can hold a copy. Copies are combined before the shuffle, so a hot row stays split.
+* :func:`drop_repeats` keeps a digest of every row in Spark's state for ever. All copies of a row
+  meet in one task, so it suits small feeds.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import re
+import secrets
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, TimestampType
 
-from kerbline.functions.columns import is_floating, named, quoted
-from kerbline.operators.joins import lookup_join
+from kerbline.functions.columns import is_floating, is_text, named, quoted
 from kerbline.sources.datasets import read_folders
+from kerbline.storage import OwnFolders, matching_paths
 from kerbline.streaming.flows import Flow
 from kerbline.streaming.tables import StreamTable
-from kerbline.tables.folders import append_files
 
-# For flows with a large state. Counting its rows for the progress figures costs a second lookup
-# for every row stored.
-UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+_DIGEST = "_digest"
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
-def drop_repeats(
-    rows: DataFrame, columns: Sequence[str] | None = None, *, thin_first: bool = True
-) -> DataFrame:
-    """Keep one of the rows that are equal in ``columns``, by default in all of them.
+def drop_repeats(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Keep one of the rows that are equal in ``columns``, by default in all of them."""
+    return _digested(rows, columns or rows.columns).dropDuplicates([_DIGEST]).drop(_DIGEST)
 
-    Unlike an aggregation, Spark's streaming deduplication combines nothing before its shuffle, so
-    all copies of a row would land in one task. ``thin_first`` drops most of them beforehand; turn
-    it off for a feed too small to be worth starting Python workers for.
-    """
-    columns = columns or rows.columns
-    keyed, keys = _with_comparable_keys(_thinned(rows, columns) if thin_first else rows, columns)
-    return keyed.dropDuplicates(keys).select(*map(quoted, rows.columns))
-
-
-def drop_recent_repeats(
-    rows: DataFrame, columns: Sequence[str], event_time: str, horizon: timedelta
-) -> DataFrame:
-    """Like :func:`drop_repeats`, but a row may be forgotten once ``horizon`` has passed.
 
-    The state then stays the same size however old the stream gets. The price is that a row which
-    arrives more than ``horizon`` behind the newest ``event_time`` is dropped as too late.
-    """
-    keyed, keys = _with_comparable_keys(_thinned(rows, [*columns, event_time]), columns)
-    timed = keyed.withWatermark(event_time, f"{horizon // timedelta(seconds=1)} seconds")
-    return timed.dropDuplicatesWithinWatermark(keys).select(*map(quoted, rows.columns))
+def least_of_equals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Of the rows that are equal in ``columns``, the least by the others: times first."""
+    compared = {name.lower() for name in columns}
+    others = [field for field in rows.schema if field.name.lower() not in compared]
+    if not others:
+        return rows.distinct()
+    others.sort(key=lambda field: field.dataType != TimestampType())
+    groups, ranking = rows.groupBy(*map(quoted, columns)), [quoted(field.name) for field in others]
+    if len(others) == 1:
+        # A plain value can be aggregated by hashing, whereas a struct needs a sort.
+        least = groups.agg(F.min(ranking[0]).alias(others[0].name))
+    else:
+        least = groups.agg(F.min(F.struct(*ranking)).alias("_least")).select("*", "_least.*")
+    return least.select(*map(quoted, rows.columns))
 
 
 def appending_unseen(
     rows: DataFrame,
     table: StreamTable,
-    load_time: str,
-    finish: Callable[[DataFrame], DataFrame],
-    hidden: Sequence[str] = (),
+    columns: Sequence[str],
+    along: str | None = None,
+    horizon: timedelta = timedelta(0),
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Flow:
-    """The flow that appends the distinct ``rows`` which ``table`` does not hold yet.
+    """The flow that appends one of the ``rows`` equal in ``columns``, unless ``table`` has one.
 
-    Each batch is made distinct and compared with the stored rows in its own span of ``load_time``;
-    file statistics skip the rest of the table. A replayed batch finds whatever it had stored
-    before the failure, so it adds only the remainder.
+    Each batch is stored in a folder named after its span of the column ``along``, and is compared
+    only with the folders whose span it meets. A replayed batch finds whatever it had stored before
+    the failure, so it adds only the remainder. No row is ever too late.
 
     Args:
+        along: an integer or timestamp column in which new rows lie close together. If it is one of
+            ``columns``, no copy is missed. Without it, each batch reads the whole table.
+        horizon: if ``along`` is a time that is not compared, copies count as repeats at least
+            while they lie no further apart than this.
         finish: adds further columns to the new rows, leaving the compared ones as they are.
-        hidden: compared columns that are stored in the files but left out of the catalog.
     """
-    table.create(finish(rows).drop(*hidden).schema)
-
-    def store(batch: DataFrame, _: int) -> int | None:
-        stored = read_folders(batch.sparkSession, [table.path], rows.schema)
-        new, input_rows = batch.distinct(), None
-        if not stored.isEmpty():
-            input_rows, in_span = _measure(batch, named(load_time))
-            # Usually no stored row is in the span, and asking first saves the join's shuffle.
-            if not (seen := stored.where(in_span)).isEmpty():
-                # Whole rows grow far beyond their size on disk, so they are never broadcast.
-                seen = seen.hint("merge")
-                new = lookup_join(new, seen, rows.columns, "left_anti", nulls_match=True)
-        append_files(finish(new), table.path)
-        return input_rows
+    schema = finish(rows).schema
+    table.create(schema)
+    position = named(along) if along else F.lit(0)
+    position_type = rows.select(position).schema[0].dataType
+    number = F.unix_micros(position) if position_type == TimestampType() else position
+    reach = horizon // timedelta(microseconds=1)
+    kind = "by_" + re.sub(r"\W", "_", (along or "nothing").lower(), flags=re.ASCII)
+
+    def store(batch: DataFrame, _: int) -> None:
+        spark, own, observed = batch.sparkSession, OwnFolders(batch.sparkSession), Observation()
+        parent, attempt = table.append_folder(), secrets.token_hex(6)
+        staged = f"{parent}/_staged-{attempt}"
+        figures = F.min(number), F.max(number), F.count_if(number.isNull())
+        finish(least_of_equals(batch, columns)).observe(observed, *figures).write.parquet(staged)
+        own.add(staged)
+        first, last, nulls = observed.get.values() or (None, None, 0)
+        stored = [*table.rewritten(), *matching_paths(spark, f"{parent}/by_*")]
+
+        def keep_unseen(span: tuple[int, int] | None, is_near: Column, is_whole: bool) -> None:
+            near = [folder for folder in stored if _may_meet(folder, kind, span, reach)]
+            seen = read_folders(spark, near, rows.schema).where(is_near)
+            folder = f"{parent}/{kind}~{'~'.join(map(str, span or ['null']))}~{attempt}"
+            if is_whole and (not near or seen.isEmpty()):
+                own.move(staged, folder)
+            else:
+                new = read_folders(spark, [staged], schema).where(is_near)
+                _without(new, seen, columns).write.parquet(folder)
+
+        if nulls:
+            keep_unseen(None, position.isNull(), is_whole=first is None)
+        if first is not None:
+            ends = (_from_number(end, position_type) for end in (first - reach, last + reach))
+            keep_unseen((first, last), position.between(*ends), is_whole=not nulls)
+        own.remove_all_but()
 
     return table.handling(rows, store)
 
 
-def _measure(batch: DataFrame, time: Column) -> tuple[int, Column]:
-    """The number of rows in a batch, and the condition that a time lies within its span."""
-    size, timed, first, last = batch.agg(
-        F.count("*"), F.count(time), F.unix_micros(F.min(time)), F.unix_micros(F.max(time))
-    ).first()
-    in_span = time.between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in (first, last)))
-    return size, in_span if timed == size else in_span | time.isNull()
+def _may_meet(folder: str, kind: str, span: tuple[int, int] | None, reach: int) -> bool:
+    """Whether a folder can hold rows within ``reach`` of ``span``, which is None for nulls."""
+    its_kind, *ends = folder.rpartition("/")[2].split("~")
+    if its_kind != kind:
+        return True
+    if span is None or ends[0] == "null":
+        return span is None and ends[0] == "null"
+    return int(ends[0]) - reach <= span[1] and span[0] <= int(ends[1]) + reach
+
+
+def _from_number(number: int, data_type: DataType) -> Column:
+    return F.timestamp_micros(F.lit(number)) if data_type == TimestampType() else F.lit(number)
 
 
-def _thinned(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``rows`` without the repeats inside each Arrow batch, which takes no shuffle."""
-    spelling = {name.lower(): name for name in rows.columns}
-    keys = [spelling[name.lower()] for name in columns]
+def _without(rows: DataFrame, seen: DataFrame, columns: Sequence[str]) -> DataFrame:
+    digests = _digested(seen, columns).select(_DIGEST)
+    return _digested(rows, columns).join(digests, _DIGEST, "left_anti").drop(_DIGEST)
 
-    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return rows.mapInArrow(keep_first, rows.schema)
+def _digested(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` with a SHA-256 of ``columns``, in which both zeros, and all NaNs, are spelled alike."""
 
+    def exact(field: StructField) -> Column:
+        if is_floating(field.dataType):
+            return named(field.name) + 0.0
+        return named(field.name).cast("binary") if is_text(field.dataType) else named(field.name)
 
-def _with_comparable_keys(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """State keys compare as bytes, so both zeros, and all NaNs, need one spelling each."""
     compared = rows.select(*map(named, columns)).schema
-    stand_ins = {
-        f"_key_{index}": F.nanvl(named(field.name) + 0.0, F.lit(float("nan")))
-        for index, field in enumerate(compared)
-        if is_floating(field.dataType)
-    }
-    as_they_are = [field.name for field in compared if not is_floating(field.dataType)]
-    return rows.withColumns(stand_ins), [*as_they_are, *stand_ins]
+    values = F.struct(*(exact(field).alias(str(index)) for index, field in enumerate(compared)))
+    return rows.withColumn(_DIGEST, F.unhex(F.sha2(F.to_json(values, _EXACT_TIMES), 256)))

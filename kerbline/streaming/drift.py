@@ -2,15 +2,18 @@
 
 import enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from kerbline.errors import NewColumnsError
+from kerbline.functions.columns import named
+from kerbline.functions.values import read_as
+from kerbline.operators.quality import any_holds
 from kerbline.sources.headed_csv import headed_csv
-from kerbline.sources.landing import stream_lines
+from kerbline.sources.landing import stream_files
 from kerbline.streaming.flows import DRAIN, Flow, Schedule
 from kerbline.streaming.tables import StreamTable
-from kerbline.tables.catalog import evolve_schema
 from kerbline.tables.schema_log import SchemaLog, new_columns_by_file
 
 RESCUED_COLUMN = "_rescued_data"
@@ -38,7 +41,7 @@ def ingesting(
 ) -> Flow:
     """The flow that loads each file in ``landing`` once, binding its fields by its own header.
 
-    The stream carries raw lines, so its own schema never changes and new columns need no restart.
+    The stream carries file names, so its schema never changes and new columns need no restart.
     The feed's schema comes from ``schemas``; if that is empty it is inferred from the files.
 
     A flow that failed over new columns stops at the same file each time it is run again. Run it
@@ -53,17 +56,58 @@ def ingesting(
     rescued = [StructField(rescue_to, StringType())] if rescue_to else []
     table.create(StructType([*initial, *rescued]))
 
-    def store(lines: DataFrame, batch_id: int) -> None:
+    def store(arrivals: DataFrame, batch_id: int) -> None:
         schema, blocker, new_names = initial, None, []
-        with headed_csv(lines) as files:
+        with headed_csv(arrivals) as files:
             if on_new_columns is OnNewColumns.ADD:
                 schema = schemas.extend(files.first_arrivals())
             elif on_new_columns is OnNewColumns.FAIL:
                 if additions := new_columns_by_file(schema, files.first_arrivals()):
                     blocker, new_names = additions[0]
-            evolve_schema(table.spark, table.name, StructType([*schema, *rescued]))
+            table.evolve(StructType([*schema, *rescued]))
             table.put_batch(files.read(schema, rescue_to=rescue_to, before=blocker), batch_id)
         if blocker:
             raise NewColumnsError(blocker.file_path, new_names)
 
-    return table.handling(stream_lines(table.spark, landing, **schedule.source_options), store)
+    return table.handling(stream_files(table.spark, landing, **schedule.source_options), store)
+
+
+def tracking_schemas(name: str, landing: str, schemas: SchemaLog, checkpoint: str) -> Flow:
+    """The flow that extends ``schemas`` by the headers of new files, and reads none of their rows."""
+
+    def extend(arrivals: DataFrame, _: int) -> None:
+        with headed_csv(arrivals) as files:
+            schemas.extend(files.first_arrivals())
+
+    return Flow(name, stream_files(schemas.spark, landing), checkpoint, extend)
+
+
+def admit_rescued(table: StreamTable, schemas: SchemaLog, columns: StructType) -> StructType:
+    """Add ``columns`` to a feed that has been rescuing them, and return its new schema.
+
+    Their readable values move out of ``_rescued_data`` in the stored rows, so the landed files are
+    not needed. Flows described afterwards load the columns directly. Doing it again changes nothing.
+    """
+    schema = schemas.admit(columns)
+    table.evolve(schema)
+    admitted = [schema[name.lower()] for name in columns.names]
+    entries = F.map_entries(F.from_json(RESCUED_COLUMN, "MAP<STRING, STRING>"))
+    rows = table.read().withColumn(RESCUED_COLUMN, entries)
+
+    def value(entry: Column, field: StructField) -> Column:
+        return F.when(F.lower(entry["key"]) == field.name, read_as(entry["value"], field.dataType))
+
+    def moves(entry: Column) -> Column:
+        return any_holds(value(entry, field).isNotNull() for field in admitted)
+
+    def filled(field: StructField) -> Column:
+        values = F.transform(RESCUED_COLUMN, lambda entry: value(entry, field))
+        return F.coalesce(named(field.name), F.get(F.array_compact(values), 0))
+
+    if rows.where(F.exists(RESCUED_COLUMN, moves)).isEmpty():
+        return schema
+    staying = F.map_from_entries(F.filter(RESCUED_COLUMN, lambda entry: ~moves(entry)))
+    rescued = F.nullif(F.to_json(staying), F.lit("{}")).alias(RESCUED_COLUMN)
+    backfilled = rows.withColumns({field.name: filled(field) for field in admitted})
+    table.rewrite(backfilled.select(*map(named, schema.names), rescued), "admit")
+    return schema

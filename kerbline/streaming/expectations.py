@@ -1,6 +1,6 @@
 """Quality rules on a stream: failing rows are dropped, and every batch's counts are kept."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -16,10 +16,17 @@ _METRICS = schema_of(
 )
 
 
-def enforcing(rows: DataFrame, rules: Rules, cleaned: StreamTable, metrics: StreamTable) -> Flow:
+def enforcing(
+    rows: DataFrame,
+    rules: Rules,
+    cleaned: StreamTable,
+    metrics: StreamTable,
+    cluster: Column | None = None,
+) -> Flow:
     """The flow that appends the rows meeting all rules to ``cleaned``, and counts to ``metrics``.
 
-    The counts are taken while the rows are written, so they cost no second scan.
+    The counts are taken while the rows are written, so they cost no second scan. ``cluster`` is
+    passed on to ``StreamTable.put_batch``.
     """
     cleaned.create(rows.schema)
     metrics.create(_METRICS)
@@ -28,7 +35,7 @@ def enforcing(rows: DataFrame, rules: Rules, cleaned: StreamTable, metrics: Stre
     def store(batch: DataFrame, batch_id: int) -> None:
         observation = Observation()
         observed = batch.observe(observation, F.count("*").alias("_rows"), *counts)
-        cleaned.put_batch(drop_violations(observed, rules), batch_id)
+        cleaned.put_batch(drop_violations(observed, rules), batch_id, cluster)
         passed = dict(observation.get)
         total = passed.pop("_rows")
         records = [

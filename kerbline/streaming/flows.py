@@ -1,5 +1,6 @@
 """Describing a streaming write, and running it until it has caught up with its input."""
 
+import threading
 import time
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
@@ -8,15 +9,23 @@ from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+)
 
 from kerbline.session import WIDE_ROW_SETTINGS, batched_listing, defaulting
-from kerbline.storage import matching_paths, qualified
+from kerbline.storage import matching_paths
+from kerbline.tables.catalog import refresh
 
 # Stores one batch, given with its id. Spark counts a batch's rows anew each time they are read, so
-# a handler that reads them more than once returns their true number for the progress figures.
-BatchHandler = Callable[[DataFrame, int], int | None]
+# the progress figures are right only if a handler reads them once.
+BatchHandler = Callable[[DataFrame, int], None]
 
+_LAST_REPORT_SECONDS = 300
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STREAM_SETTINGS = {
     **WIDE_ROW_SETTINGS,
@@ -24,13 +33,6 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     # Unlike the default encoding, this one has statistics by which a scan can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.numRecentProgressUpdates": "100000",
-}
-# On a local disk the default manager starts several processes for every file that it renames.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
 }
 
 
@@ -81,6 +83,7 @@ class Flow:
         name: the name of the stream; by convention that of the table it writes.
         sink: a folder to append Parquet files to, or a function that stores one batch. After a
             failure the function gets the same batch again, and has to leave the same result.
+        partition: asked at each start for the partition of the folder that the files go into.
     """
 
     name: str
@@ -88,17 +91,19 @@ class Flow:
     checkpoint: str
     sink: str | BatchHandler
     output_mode: str = "append"
+    partition: Callable[[], Mapping[str, int]] = dict
 
     def start(self, schedule: Schedule = DRAIN) -> StreamingQuery:
         """Start the flow and leave it running."""
-        spark = self.rows.sparkSession
-        writer = self.rows.writeStream.queryName(self.name).outputMode(self.output_mode)
+        spark, partition = self.rows.sparkSession, self.partition()
+        rows = self.rows.withColumns({name: F.lit(value) for name, value in partition.items()})
+        writer = rows.writeStream.queryName(self.name).outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", self.checkpoint)
         if schedule.trigger:
             writer = writer.trigger(**schedule.trigger)
-        with defaulting(spark, _settings(spark, self.checkpoint, schedule)), batched_listing(spark):
+        with defaulting(spark, _settings(schedule)), batched_listing(spark):
             if isinstance(self.sink, str):
-                return writer.start(self.sink, format="parquet")
+                return writer.start(self.sink, "parquet", partitionBy=list(partition) or None)
             return writer.foreachBatch(self.sink).start()
 
 
@@ -115,41 +120,69 @@ class BatchProgress:
     state_bytes: int
 
 
-def run_flows(*flows: Flow, schedule: Schedule = DRAIN) -> list[BatchProgress]:
+def run_flows(
+    *flows: Flow,
+    schedule: Schedule = DRAIN,
+    on_batch: Callable[[BatchProgress], None] = lambda batch: None,
+) -> list[BatchProgress]:
     """Run independent flows side by side until each has loaded its backlog, then stop them.
 
     If one fails, all are stopped. An error that a batch handler raised is passed on as it is.
+
+    Args:
+        on_batch: called as soon as each batch has finished, whatever becomes of later ones.
     """
     with ExitStack() as cleanup:
         runs = []
         for flow in flows:
+            spark, run = flow.rows.sparkSession, _Run(flow, schedule, on_batch)
             # A file source lists its folder with the settings of the session that made it.
-            cleanup.enter_context(batched_listing(flow.rows.sparkSession))
-            runs.append(_Run(flow, schedule))
-            cleanup.callback(runs[-1].stop)
+            cleanup.enter_context(batched_listing(spark))
+            spark.streams.addListener(run)
+            cleanup.callback(spark.streams.removeListener, run)
+            run.start()
+            cleanup.callback(run.stop)
+            runs.append(run)
         for run in runs:
             run.await_backlog()
-    return [batch for run in runs for batch in run.progress()]
+    return [batch for run in runs for batch in run.batches]
+
+
+def has_unfinished_batch(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the flow with this checkpoint will begin its next run by replaying a batch."""
+
+    def last_batch(log: str) -> int:
+        entries = matching_paths(spark, f"{checkpoint}/{log}/[0-9]*")
+        return max((int(entry.rpartition("/")[2]) for entry in entries), default=-1)
+
+    return last_batch("offsets") != last_batch("commits")
 
 
-class _Run:
-    """A started flow."""
+class _Run(StreamingQueryListener):
+    """One run of a flow, and the reports that Spark makes on it."""
 
-    def __init__(self, flow: Flow, schedule: Schedule):
+    def __init__(self, flow: Flow, schedule: Schedule, on_batch: Callable[[BatchProgress], None]):
+        self.batches: list[BatchProgress] = []
         self._flow = flow
         self._schedule = schedule
+        self._on_batch = on_batch
         self._spark = flow.rows.sparkSession
         self._failure: Exception | None = None
-        self._input_rows: dict[int, int | None] = {}
+        self._report_failure: Exception | None = None
+        self._run_id = None
+        self._all_reported = threading.Event()
         # A timed flow need not sit out an interval to see its next batch empty, provided that the
         # first takes the whole backlog: it is unlimited, and not the replay of an unfinished one.
         self._needs_one_batch = (
             "processingTime" in schedule.trigger
             and not schedule.max_files_per_batch
-            and self._last_batch("offsets") == self._last_batch("commits")
+            and not has_unfinished_batch(self._spark, flow.checkpoint)
         )
+
+    def start(self) -> None:
+        flow = self._flow
         watched = flow if isinstance(flow.sink, str) else replace(flow, sink=self._handle)
-        self._query = watched.start(schedule)
+        self._query = watched.start(self._schedule)
 
     def await_backlog(self) -> None:
         try:
@@ -167,26 +200,43 @@ class _Run:
     def stop(self) -> None:
         self._query.stop()
         if self._spark.catalog.tableExists(self._flow.name):
-            self._spark.catalog.refreshTable(self._flow.name)
-
-    def progress(self) -> list[BatchProgress]:
-        return [
-            BatchProgress(
-                stream_name=report.name,
-                batch_id=report.batchId,
-                started_at=datetime.fromisoformat(report.timestamp),
-                input_rows=self._input_rows.get(report.batchId) or report.numInputRows,
-                duration_ms=report.batchDuration,
-                state_rows=sum(state.numRowsTotal for state in report.stateOperators),
-                state_bytes=sum(state.memoryUsedBytes for state in report.stateOperators),
-            )
-            for report in self._query.recentProgress
-            if "addBatch" in report.durationMs
-        ]
+            refresh(self._spark, self._flow.name)
+        if not self._all_reported.wait(_LAST_REPORT_SECONDS):
+            raise TimeoutError(f"Spark did not report the end of {self._flow.name}")
+        if self._report_failure:
+            raise self._report_failure
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        if event.name == self._flow.name:
+            self._run_id = event.runId
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        report = event.progress
+        if report.runId != self._run_id or "addBatch" not in report.durationMs:
+            return
+        batch = BatchProgress(
+            stream_name=report.name,
+            batch_id=report.batchId,
+            started_at=datetime.fromisoformat(report.timestamp),
+            input_rows=report.numInputRows,
+            duration_ms=report.batchDuration,
+            state_rows=sum(state.numRowsTotal for state in report.stateOperators),
+            state_bytes=sum(state.memoryUsedBytes for state in report.stateOperators),
+        )
+        self.batches.append(batch)
+        try:
+            self._on_batch(batch)
+        except Exception as error:
+            # Spark would merely log it.
+            self._report_failure = error
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if event.runId == self._run_id:
+            self._all_reported.set()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         try:
-            self._input_rows[batch_id] = self._flow.sink(batch, batch_id)
+            self._flow.sink(batch, batch_id)
         except Exception as error:
             # Spark passes on only the text of the error.
             self._failure = error
@@ -198,19 +248,10 @@ class _Run:
         if error := self._query.exception():
             raise error
 
-    def _last_batch(self, log: str) -> int:
-        entries = matching_paths(self._spark, f"{self._flow.checkpoint}/{log}/[0-9]*")
-        return max((int(entry.rpartition("/")[2]) for entry in entries), default=-1)
-
 
-def _settings(spark: SparkSession, checkpoint: str, schedule: Schedule) -> dict[str, str]:
+def _settings(schedule: Schedule) -> dict[str, str]:
     settings = dict(_STREAM_SETTINGS)
     if not schedule.drains:
         # Logging changes makes each batch commit sooner, but has to be replayed at each start.
         settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
-    if spark.sparkContext.master.startswith("local"):
-        # Adaptive execution cannot merge state partitions, and 200 are too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    if qualified(spark, checkpoint).startswith("file:"):
-        settings |= _LOCAL_DISK_SETTINGS
     return settings

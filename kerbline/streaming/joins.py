@@ -2,56 +2,93 @@
 
 Without a time limit, Spark's own stream-stream join keeps both inputs in its state for ever,
 partitioned by the join key. With a handful of keys that is the whole feed in a handful of tasks,
-to be downloaded again at every start. Here the arrivals are kept as Parquet instead, and each
-batch runs ordinary joins, for which Spark broadcasts a side that it finds small and splits hot
-keys otherwise. Old left rows are read again only by a batch that brings new right rows.
+to be downloaded again at every start. Here the rows stay in the tables that they came from, and
+the flow notes only which keys each of their files holds. A batch then runs ordinary joins of its
+new files with the older ones that share a key, in which Spark broadcasts a side that it finds
+small and splits hot keys otherwise.
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.sources.datasets import read_folders
-from kerbline.storage import matching_paths
+from kerbline.storage import literal_path
 from kerbline.streaming.flows import Flow
 from kerbline.streaming.tables import StreamTable
 
+KEY_BUCKETS = 1024
+_INDEX = "is_left BOOLEAN, file_path STRING, bucket BIGINT, batch_id BIGINT"
 
-def joining(left: DataFrame, right: DataFrame, keys: Sequence[str], table: StreamTable) -> Flow:
+
+@dataclass(frozen=True)
+class Side:
+    """A table whose appended files stay, and a filter or projection that leaves its keys alone."""
+
+    table: StreamTable
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+def key_bucket(keys: Sequence[str]) -> Column:
+    """Cluster a side's files by this, and a late row reads only the files of its own key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+
+
+def joining(left: Side, right: Side, keys: Sequence[str], table: StreamTable, **options: str) -> Flow:
     """The flow that appends every pair of rows with equal ``keys`` to ``table``, exactly once.
 
     A pair has the left columns and then the other right ones. Null keys match nothing.
+    ``options`` go to both streams.
     """
-    added = [name for name in right.columns if name not in keys]
-    if shared := set(added) & set(left.columns):
-        raise ValueError(f"Both sides have columns that are no keys: {sorted(shared)}")
-    columns = [*left.columns, *added]
-    arrivals = left.withColumn("side", F.lit("left")).unionByName(
-        right.withColumn("side", F.lit("right")), allowMissingColumns=True
-    )
-    table.create(arrivals.select(*columns).schema)
-    archive = f"{table.checkpoint}/arrivals"
+    left_rows, right_rows = left.table.stream(**options), right.table.stream(**options)
+    table.create(paired(left.prepare(left_rows), right.prepare(right_rows), keys).schema)
+    index_path = f"{table.checkpoint}/files_by_key"
+
+    def origins(rows: DataFrame, is_left: bool) -> DataFrame:
+        return rows.select(F.lit(is_left).alias("is_left"), "_metadata.file_path", *keys)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("side").parquet(f"{archive}/{batch_id}")
-
-        def folders(side: str, batches: int | str) -> set[str]:
-            return set(matching_paths(spark, f"{archive}/{batches}/side={side}"))
+        batch.distinct().write.mode("overwrite").parquet(f"{index_path}/batch_id={batch_id}")
+        files = _files_to_pair(spark.read.schema(_INDEX).parquet(index_path), batch_id)
 
-        def pairs(left_folders: set[str], right_folders: set[str]) -> DataFrame:
-            lefts = read_folders(spark, sorted(left_folders), left.schema)
-            rights = read_folders(spark, sorted(right_folders), right.schema)
-            return lefts.join(rights, list(keys)).select(*columns)
+        def pairs(left_files: list[str], right_files: list[str]) -> DataFrame:
+            lefts = left.prepare(read_folders(spark, left_files, left_rows.schema))
+            rights = right.prepare(read_folders(spark, right_files, right_rows.schema))
+            return paired(lefts, rights, keys)
 
-        new_left = folders("left", batch_id)
-        sides = [
-            (new_left, folders("right", "*")),
-            (folders("left", "*") - new_left, folders("right", batch_id)),
-        ]
+        new_left, old_left, new_right, old_right = files
+        sides = [(new_left, old_right + new_right), (old_left, new_right)]
         if parts := [pairs(lefts, rights) for lefts, rights in sides if lefts and rights]:
             table.put_batch(functools.reduce(DataFrame.union, parts), batch_id)
 
-    return table.handling(arrivals, store)
+    arrivals = origins(left_rows, True).union(origins(right_rows, False))
+    for key in keys:
+        arrivals = arrivals.where(F.col(key).isNotNull())
+    noted = arrivals.select("is_left", "file_path", key_bucket(keys).alias("bucket"))
+    return table.handling(noted, store)
+
+
+def paired(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The join that a batch runs."""
+    added = [name for name in right.columns if name not in keys]
+    if shared := set(added) & set(left.columns):
+        raise ValueError(f"Both sides have columns that are no keys: {sorted(shared)}")
+    return left.join(right, list(keys)).select(*left.columns, *added)
+
+
+def _files_to_pair(index: DataFrame, batch_id: int) -> list[list[str]]:
+    """The new left, old left, new right and old right files that can give a new pair."""
+    entries = index.withColumn("is_new", F.col("batch_id") == batch_id)
+    sought = entries.where("is_new").select((~F.col("is_left")).alias("is_left"), "bucket")
+    needed = entries.where("is_new").unionByName(entries.join(sought, sought.columns, "left_semi"))
+    found = needed.select("is_left", "is_new", "file_path").distinct().collect()
+    return [
+        [literal_path(unquote(row.file_path)) for row in found if row[:2] == (is_left, is_new)]
+        for is_left in (True, False)
+        for is_new in (True, False)
+    ]

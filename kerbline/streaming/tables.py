@@ -1,52 +1,160 @@
-"""Append-only tables that one flow writes and further flows can read as a stream."""
+"""Tables that one flow appends to and further flows can read as a stream.
 
+Streams remember the files that they have read, so appended files are never moved or merged in
+place. To compact or correct a table, its rows are rewritten into a folder beside it. Its name then
+stands for those rows and whatever is appended afterwards, while the streams carry on undisturbed.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
+from kerbline.errors import TableBusyError
+from kerbline.operators.conforming import merge_schemas, with_types_of
 from kerbline.session import batched_listing
-from kerbline.streaming.flows import BatchHandler, Flow
-from kerbline.tables.catalog import register_folder
+from kerbline.sources.datasets import read_folders
+from kerbline.sources.landing import FILES_OF_ANY_AGE
+from kerbline.storage import make_folder
+from kerbline.streaming.flows import BatchHandler, Flow, has_unfinished_batch
+from kerbline.tables import catalog
+from kerbline.tables.compaction import (
+    TARGET_FILE_BYTES,
+    Compaction,
+    Footprint,
+    compact_files,
+    footprint_of,
+)
+from kerbline.tables.folders import Generation, Generations
 
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A catalog name, the folder behind it, and the checkpoint of the one flow that writes it."""
+    """A catalog name, the folder behind it, and the checkpoint of the one flow that writes it.
+
+    Attributes:
+        hidden: columns that the files hold for bookkeeping, and that the catalog leaves out.
+    """
 
     spark: SparkSession
     name: str
     path: str
     checkpoint: str
+    hidden: Sequence[StructField] = ()
 
     def create(self, schema: StructType) -> Self:
-        """Put the table into the catalog if it is absent. Files already at its path are kept."""
-        register_folder(self.spark, self.name, self.path, schema)
+        """Put the table into the catalog if it is absent. Rows already stored are kept."""
+        if not self.rewritten():
+            catalog.register_folder(self.spark, self.name, self.path, self._visible(schema))
+        elif self.spark.catalog.tableExists(self.name):
+            self._publish(self.read().schema)
+        else:
+            self._publish(schema)
         return self
 
+    def evolve(self, schema: StructType) -> None:
+        """Give the table the types of ``schema``, and at its end the columns that it lacks."""
+        if self.rewritten():
+            self._publish(merge_schemas(with_types_of(self.read().schema, schema), schema))
+        else:
+            catalog.evolve_schema(self.spark, self.name, schema)
+
     def read(self) -> DataFrame:
         """The rows stored so far."""
-        self.spark.catalog.refreshTable(self.name)
         with batched_listing(self.spark):
+            catalog.refresh(self.spark, self.name)
             return self.spark.table(self.name)
 
+    def read_with_hidden(self) -> DataFrame:
+        """The rows stored so far, with the hidden columns at their end."""
+        schema = StructType([*self.read().schema, *self.hidden])
+        appended = read_folders(self.spark, [self.path], schema).where(self._is_current())
+        return read_folders(self.spark, self.rewritten(), schema).union(appended)
+
     def stream(self, **options: str) -> DataFrame:
-        """The table's rows as a stream."""
-        return self.spark.readStream.options(**options).table(self.name)
+        """Every row ever appended, as a stream. Rewrites do not show in it."""
+        reader = self.spark.readStream.options(**FILES_OF_ANY_AGE | options)
+        if not self.rewritten():
+            return reader.table(self.name)
+        return reader.table(catalog.view_part(self.spark, self.name, self.path, self.read().schema))
 
     def appending(self, rows: DataFrame) -> Flow:
         """The flow that appends a stream to this table, each row exactly once."""
         self.create(rows.schema)
-        return Flow(self.name, rows, self.checkpoint, self.path)
+        return Flow(self.name, rows, self.checkpoint, self.path, partition=self._partition)
 
     def handling(self, rows: DataFrame, store: BatchHandler) -> Flow:
         """The flow that fills this table by passing each batch of a stream to ``store``."""
         return Flow(self.name, rows, self.checkpoint, store)
 
-    def put_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def put_batch(self, rows: DataFrame, batch_id: int, cluster: Column | None = None) -> None:
         """Store the rows of a batch in a folder of their own, which a replay writes anew.
 
         A replay changes file names, so stream from such a table only while its flow is caught up.
+
+        Args:
+            cluster: an expression of few values, of which no file is to hold more than one.
+        """
+        writer = rows.write
+        if cluster is not None:
+            writer = rows.withColumn("_cluster", cluster).write.partitionBy("_cluster")
+        writer.mode("overwrite").parquet(f"{self.append_folder()}/batch-{batch_id}")
+
+    def append_folder(self) -> str:
+        """The folder that takes new rows, and holds all that came since the last rewrite."""
+        return self.path + self._subfolder()
+
+    def rewritten(self) -> list[str]:
+        """The folder of the last rewrite, if there has been one."""
+        return self._rewrites().complete()[-1:]
+
+    def rewrite(self, rows: DataFrame, label: str) -> None:
+        """Replace all rows and the schema. The old rows stay readable until the new are complete.
+
+        Flows that read the table see nothing of this, so let them catch up first.
         """
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch-{batch_id}")
+        is_running = any(query.name == self.name for query in self.spark.streams.active)
+        if is_running or has_unfinished_batch(self.spark, self.checkpoint):
+            raise TableBusyError(f"Let the flow of {self.name} finish before rewriting the table")
+        self._rewrites().write(rows.write, label)
+        self._publish(rows.schema)
+
+    def footprint(self) -> Footprint:
+        """The number and total size of the files that hold the current rows."""
+        return footprint_of(self.spark, [*self.rewritten(), self.append_folder()])
+
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+        """Rewrite the rows into as many files as their stored size needs, if that is fewer."""
+
+        def rewrite_into(files: int) -> None:
+            self.rewrite(self.read_with_hidden().coalesce(files), "compact")
+
+        return compact_files(self.spark, self.footprint, rewrite_into, target_file_bytes)
+
+    def _rewrites(self) -> Generations:
+        return Generations(self.spark, f"{self.path}_rewritten")
+
+    def _partition(self) -> dict[str, int]:
+        return {"after_rewrite": Generation.at(folder).number for folder in self.rewritten()}
+
+    def _subfolder(self) -> str:
+        return "".join(f"/{column}={value}" for column, value in self._partition().items())
+
+    def _is_current(self) -> str:
+        """Spark applies this condition to the list of files, so it never opens a replaced one."""
+        return f"contains(_metadata.file_path, '{self._subfolder()}/')"
+
+    def _visible(self, schema: StructType) -> StructType:
+        hidden = {field.name for field in self.hidden}
+        return StructType([field for field in schema if field.name not in hidden])
+
+    def _publish(self, schema: StructType) -> None:
+        make_folder(self.spark, self.append_folder())
+        settled, appended = (
+            catalog.view_part(self.spark, self.name, folder, self._visible(schema))
+            for folder in (*self.rewritten(), self.path)
+        )
+        query = f"TABLE {settled} UNION ALL SELECT * FROM {appended} WHERE {self._is_current()}"
+        catalog.publish_view(self.spark, self.name, query)

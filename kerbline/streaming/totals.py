@@ -7,7 +7,10 @@ meets a table that is half written.
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from kerbline.operators.history import VERSION
+from kerbline.operators.joins import measured
 from kerbline.streaming.flows import Flow
 from kerbline.streaming.tables import StreamTable
 from kerbline.tables.managed import Table
@@ -36,13 +39,48 @@ def folding_totals(
     streaming aggregation cannot do. Columns of ``rows`` that are not figures are the keys.
     """
     table = Table(target.spark, target.name, target.path, rows.schema)
-    keys = [name for name in rows.columns if name not in combiners]
-    figures = [combine(name).alias(name) for name, combine in combiners.items()]
 
     def store(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if not table.was_last_written_by(label):
-            totals = batch.unionByName(table.read()).groupBy(*keys).agg(*figures)
+            totals = _combined(batch.unionByName(table.read()), combiners)
             table.overwrite(totals if keep is None else totals.where(keep), label=label)
 
     return target.handling(rows, store)
+
+
+def folding_committed_totals(
+    rows: DataFrame, commits: DataFrame, combiners: Combiners, target: StreamTable, keep: Column
+) -> Flow:
+    """Like :func:`folding_totals`, but a row counts only once its ``version_no`` is committed.
+
+    ``commits`` is a stream too, and either may come first. A ledger beside the table holds the
+    versions committed so far, the totals that still wait for theirs and, without a version, the
+    totals that count. It moves from one batch to the next in a single write.
+    """
+    version, is_commit = F.col(VERSION), F.col("_is_commit")
+    marked = commits.select(VERSION, F.lit(True).alias("_is_commit"))
+    arrivals = rows.withColumn("_is_commit", F.lit(False))
+    arrivals = arrivals.unionByName(marked, allowMissingColumns=True).where(version.isNotNull())
+    table = Table(target.spark, target.name, target.path, rows.drop(VERSION).schema)
+    ledger = Table(target.spark, f"{target.name}_ledger", f"{target.path}_ledger", arrivals.schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        if not ledger.was_last_written_by(label):
+            with measured(_combined(batch.unionByName(ledger.read()), combiners)) as entries:
+                known, totals = entries.where(is_commit), entries.where(~is_commit)
+                committed = known.select(version.alias("_committed"))
+                settled = totals.join(committed, version == F.col("_committed"), "left")
+                settled = settled.withColumn(VERSION, F.nullif(version, F.col("_committed")))
+                folded = _combined(settled.drop("_committed"), combiners)
+                live = folded.where(version.isNotNull() | keep)
+                ledger.overwrite(live.unionByName(known), label=label)
+        table.overwrite(ledger.read().where(version.isNull()).drop(version, is_commit), label=label)
+
+    return target.handling(arrivals, store)
+
+
+def _combined(rows: DataFrame, combiners: Combiners) -> DataFrame:
+    keys = [name for name in rows.columns if name not in combiners]
+    return rows.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in combiners.items()))

@@ -1,13 +1,18 @@
 """Catalog entries for Parquet folders. All are external: dropping one leaves its files alone."""
 
+import hashlib
 import re
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-from kerbline.operators.conforming import new_fields, with_types_of
+from kerbline.operators.conforming import new_fields, with_types_of, without_lengths
 from kerbline.storage import make_folder, qualified
 
+_PART = "__part_"
+_LOCATION = "kerbline.location"
+
 
 def checked_name(name: str) -> str:
     """``name`` if it is safe to put into SQL as the name of a database or table."""
@@ -24,23 +29,62 @@ def create_database(spark: SparkSession, name: str, path: str) -> None:
 
 
 def register_folder(
-    spark: SparkSession, name: str, path: str, schema: StructType | None = None
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType | None = None,
+    file_format: str = "parquet",
 ) -> None:
     """Make the files under ``path`` a table where they lie, unless one of that name exists."""
     if not spark.catalog.tableExists(checked_name(name)):
         make_folder(spark, path)
         location = qualified(spark, path)
-        spark.catalog.createTable(name, location, "parquet", schema, recursiveFileLookup="true")
+        spark.catalog.createTable(name, location, file_format, schema, recursiveFileLookup="true")
 
 
 def reregister(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Replace a table's entry, which is the only way to change a Parquet column's type."""
-    if _details(spark, name)["Type"] != "EXTERNAL":
-        raise ValueError(f"Replacing the entry of the managed table {name} would remove its files")
-    spark.sql(f"DROP TABLE {name}")
+    _forget(spark, name)
     register_folder(spark, name, path, schema)
 
 
+def view_part(spark: SparkSession, view: str, path: str, schema: StructType) -> str:
+    """The name of a table over ``path``, for use in the query of ``view``."""
+    digest = hashlib.sha256(f"{path} {schema.simpleString()}".encode()).hexdigest()
+    name = f"{view}{_PART}{digest[:12]}"
+    register_folder(spark, name, path, without_lengths(schema))
+    return name
+
+
+def publish_view(spark: SparkSession, name: str, query: str, location: str = "") -> None:
+    """Make ``name`` stand for ``query`` from now on, and forget the parts that it no longer uses.
+
+    Args:
+        location: a path to note with the view, which :func:`view_location` gives back.
+    """
+    if spark.catalog.tableExists(checked_name(name)) and _details(spark, name)["Type"] != "VIEW":
+        _forget(spark, name)
+    properties = f"TBLPROPERTIES ('{_LOCATION}' = '{quote(location)}')"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {properties} AS {query}")
+    for part in _view_parts(spark, name):
+        if part.lower() in query.lower():
+            spark.catalog.refreshTable(part)
+        else:
+            _forget(spark, part)
+
+
+def view_location(spark: SparkSession, name: str) -> str | None:
+    """The path that a view was published with, if any."""
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {checked_name(name)}").collect())
+    return unquote(properties.get(_LOCATION, "")) or None
+
+
+def refresh(spark: SparkSession, name: str) -> None:
+    """Have a table or view list its files anew when it is next read."""
+    for table in (*_view_parts(spark, name), name):
+        spark.catalog.refreshTable(table)
+
+
 def declared_schema(spark: SparkSession, name: str) -> StructType:
     """A table's schema including the text lengths, which Spark keeps in the column metadata."""
 
@@ -67,6 +111,18 @@ def table_location(spark: SparkSession, name: str) -> str:
     return _details(spark, name)["Location"]
 
 
+def _view_parts(spark: SparkSession, view: str) -> list[str]:
+    database, dot, name = checked_name(view).rpartition(".")
+    parts = spark.sql(f"SHOW TABLES {database and 'IN'} {database} LIKE '{name}{_PART}*'")
+    return [f"{database}{dot}{part.tableName}" for part in parts.collect()]
+
+
+def _forget(spark: SparkSession, name: str) -> None:
+    if _details(spark, name)["Type"] != "EXTERNAL":
+        raise ValueError(f"Replacing the entry of the managed table {name} would remove its files")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def _details(spark: SparkSession, name: str) -> dict[str, str]:
     lines = spark.sql(f"DESCRIBE TABLE EXTENDED {checked_name(name)}").collect()
     return {label: value for label, value, _ in lines}

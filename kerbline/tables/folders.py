@@ -2,11 +2,17 @@
 
 import secrets
 from collections.abc import Callable
+from datetime import UTC, datetime
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from kerbline.functions.clock import Clock, utc_now
 from kerbline.storage import SUCCESS_MARKER, OwnFolders, matching_paths, qualified
 
+# A generation whose label starts with this adds to those before it; any other replaces them.
+INCREMENT = "increment"
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -39,6 +45,25 @@ def rewrite_folder(
     own.remove_all_but()
 
 
+class Generation(NamedTuple):
+    """What the name of a generation's folder tells."""
+
+    number: int
+    written_at: datetime
+    label: str
+
+    @classmethod
+    def at(cls, folder: str) -> Self:
+        """The generation that ``folder`` holds."""
+        _, number, time, label = folder.rpartition("/")[2].split("-", 3)
+        return cls(int(number), datetime.fromisoformat(time), label)
+
+    @property
+    def is_increment(self) -> bool:
+        """Whether it holds only rows to add to the generations before it."""
+        return self.label.startswith(INCREMENT)
+
+
 class Generations:
     """Numbered subfolders of a path, each written once and counting only when it is complete.
 
@@ -46,8 +71,9 @@ class Generations:
     a single write, and leaves the current generation intact if that write fails.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, clock: Clock = utc_now):
         self._spark = spark
+        self._clock = clock
         self._path = qualified(spark, path)
         self.own = OwnFolders(spark)
 
@@ -63,11 +89,12 @@ class Generations:
     def write(self, writer: DataFrameWriter, label: str) -> str:
         """Write the next generation and return its folder, whose name ends in ``label``."""
         taken = matching_paths(self._spark, f"{self._path}/generation-*")
-        numbers = (int(folder.rpartition("/")[2].split("-")[1]) for folder in taken)
+        numbers = (Generation.at(folder).number for folder in taken)
         folder = self._folder(max(numbers, default=0) + 1, label)
         writer.options(**_MARK_SUCCESS).parquet(folder)
         self.own.add(folder)
         return folder
 
     def _folder(self, number: int, label: str) -> str:
-        return f"{self._path}/generation-{number:010d}-{label}"
+        time = self._clock().astimezone(UTC)
+        return f"{self._path}/generation-{number:010d}-{time:%Y%m%dT%H%M%S.%fZ}-{label}"

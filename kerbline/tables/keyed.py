@@ -1,47 +1,27 @@
-"""A table of the latest row per key, in which an upsert rewrites only the key ranges it touches."""
+"""A table of the latest row per key, in which an upsert stores nothing but what was delivered."""
 
 import re
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbline.functions.clock import Clock, utc_now
+from kerbline.functions.columns import named
 from kerbline.operators.conforming import conform
 from kerbline.operators.edits import merge_latest
 from kerbline.sources.datasets import read_folders
 from kerbline.storage import matching_paths, qualified
-from kerbline.tables.folders import Generations
+from kerbline.tables.folders import INCREMENT, Generation, Generations
 
-
-@dataclass(frozen=True)
-class KeyRanges:
-    """A partitioning of integer keys: ranges of neighbouring keys, dealt out to buckets in turn.
-
-    New records have neighbouring ids, so choose ``keys_per_range`` such that a usual delivery
-    spans far fewer ranges than there are ``buckets``.
-    """
-
-    keys_per_range: int = 32_768
-    buckets: int = 256
-
-    @property
-    def column(self) -> str:
-        """The partition column. Its name records the layout, so a mismatch cannot go unnoticed."""
-        return f"bucket_{self.keys_per_range}_{self.buckets}"
-
-    def bucket_of(self, key: str) -> Column:
-        """The bucket of a row; -1 for a row without a key."""
-        key_range = F.call_function("div", F.col(key), F.lit(self.keys_per_range))
-        return F.coalesce(F.pmod(key_range, F.lit(self.buckets)), F.lit(-1))
+COMPACT_EVERY = 64
 
 
 class KeyedTable:
-    """Rows partitioned by key range, for use by one writer at a time.
+    """Settled rows and the deliveries since, for use by one writer at a time.
 
-    An upsert writes its buckets as a new generation, and a bucket is read from the newest complete
-    generation that has it. Deliveries can be applied in any order and any number of times.
+    Reading merges the two, and compaction stores that merge as the new settled rows. Deliveries
+    can be applied in any order and any number of times.
     """
 
     def __init__(
@@ -51,69 +31,72 @@ class KeyedTable:
         schema: StructType,
         key: str,
         order: Sequence[str],
-        layout: KeyRanges = KeyRanges(),
+        *,
+        compact_every: int = COMPACT_EVERY,
+        clock: Clock = utc_now,
     ):
-        """``order`` names the columns by which one row of a key is later than another."""
+        """Open the table at ``path``.
+
+        Args:
+            order: the columns by which one row of a key is later than another.
+            compact_every: after so many deliveries, an upsert also compacts the table.
+        """
         self._spark = spark
         self._path = qualified(spark, path)
         self._schema = schema
         self._key = key
         self._order = order
-        self._layout = layout
-        self._generations = Generations(spark, path)
+        self._compact_every = compact_every
+        self._generations = Generations(spark, path, clock)
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all buckets or of the given ones."""
-        folders = self._bucket_folders()
-        chosen = folders.keys() if buckets is None else folders.keys() & buckets
-        return read_folders(self._spark, [folders[bucket] for bucket in chosen], self._schema)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        settled, deliveries = self._current_folders()
+        rows = self._read(settled)
+        if not deliveries:
+            return rows
+        return merge_latest(rows, self._read(deliveries), self._key, self._order)
 
     def quarantined(self) -> DataFrame:
         """The delivered rows that had no key."""
-        folders = matching_paths(self._spark, f"{self._path}/quarantine")
-        return read_folders(self._spark, folders, self._schema)
+        return self._read(matching_paths(self._spark, f"{self._path}/quarantine"))
 
     def seed(self, rows: DataFrame) -> None:
         """Store starting rows as they are, repeated and null keys too, if nothing is stored yet."""
         if not self._generations.complete():
-            self._write(conform(rows, self._schema), "seed")
+            self._generations.write(conform(rows, self._schema).write, "seed")
 
-    def upsert(self, rows: DataFrame, delivery: str) -> int:
-        """Merge a delivery and return its number of rows.
+    def upsert(self, rows: DataFrame, delivery: str) -> None:
+        """Merge a delivery, which is read once and not shuffled.
 
         Its keyless rows go to the quarantine, where they replace those of the same ``delivery``.
         """
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", delivery):
             raise ValueError(f"A delivery needs a plain name, not {delivery!r}")
-        rows = conform(rows, self._schema)
-        has_key = F.col(self._key).isNotNull()
-        buckets = rows.groupBy(F.when(has_key, self._layout.bucket_of(self._key)))
-        sizes = dict(buckets.count().collect())
-        if None in sizes:
-            keyless = rows.where(~has_key)
+        writer = conform(rows, self._schema).write
+        folder = self._generations.write(writer, f"{INCREMENT}-{delivery}")
+        keyless = self._read([folder]).where(named(self._key).isNull())
+        if not keyless.isEmpty():
             keyless.write.mode("overwrite").parquet(f"{self._path}/quarantine/{delivery}")
-        if touched := sizes.keys() - {None}:
-            self._write(merge_latest(self.read(touched), rows, self._key, self._order), delivery)
-        return sum(sizes.values())
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        column = self._layout.column
-        bucketed = rows.withColumn(column, self._layout.bucket_of(self._key))
-        before = self._bucket_folders().values()
-        # Rebalancing gathers each bucket into few files, yet splits one that is too large.
-        self._generations.write(bucketed.hint("rebalance", column).write.partitionBy(column), label)
-        after = self._bucket_folders().values()
-        self._generations.own.add(*set(after).difference(before))
-        self._generations.own.remove_all_but(*before, *after)
-
-    def _bucket_folders(self) -> dict[int, str]:
-        complete = set(self._generations.complete())
-        newest = {}
-        for folder in sorted(matching_paths(self._spark, f"{self._path}/generation-*/bucket_*")):
-            generation, _, partition = folder.rpartition("/")
-            column, _, bucket = partition.partition("=")
-            if column != self._layout.column:
-                raise ValueError(f"{self._path} is partitioned by {column}, not by {self._layout}")
-            if generation in complete:
-                newest[int(bucket)] = folder
-        return newest
+        _, deliveries = self._current_folders()
+        if len(deliveries) >= self._compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Settle all deliveries, so that reading takes no merge until the next one comes."""
+        settled, deliveries = self._current_folders()
+        if deliveries:
+            folder = self._generations.write(self.read().write, "compact")
+            self._generations.own.remove_all_but(*settled, *deliveries, folder)
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return read_folders(self._spark, folders, self._schema)
+
+    def _current_folders(self) -> tuple[list[str], list[str]]:
+        settled, deliveries = [], []
+        for folder in self._generations.complete():
+            if Generation.at(folder).is_increment:
+                deliveries.append(folder)
+            else:
+                settled, deliveries = [folder], []
+        return settled, deliveries

@@ -1,18 +1,12 @@
-"""Named tables that guard their schema and can be updated, merged into and compacted."""
+"""Named tables without history, which guard their schema and are appended to or replaced whole."""
 
-import math
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbline.functions.columns import is_text, sum_or_zero
+from kerbline.functions.clock import Clock, utc_now
+from kerbline.functions.columns import is_text
 from kerbline.operators.conforming import conform, merge_schemas
-from kerbline.operators.edits import Assignments, delete_where, merging, update_where
-from kerbline.operators.quality import fail_on_overlong_text, screen_insert
-from kerbline.session import overriding
-from kerbline.sources.landing import list_files
+from kerbline.operators.quality import fail_on_overlong_text
 from kerbline.tables.catalog import (
     checked_name,
     declared_schema,
@@ -21,40 +15,32 @@ from kerbline.tables.catalog import (
     reregister,
     table_location,
 )
+from kerbline.tables.compaction import (
+    TARGET_FILE_BYTES,
+    Compaction,
+    Footprint,
+    compact_files,
+    footprint_of,
+)
 from kerbline.tables.folders import Generations, append_files
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
-
-
-@dataclass(frozen=True)
-class Footprint:
-    """How much storage a table takes."""
-
-    files: int
-    size_bytes: int
-
-
-@dataclass(frozen=True)
-class Compaction:
-    """What :meth:`Table.compact` achieved."""
-
-    before: Footprint
-    after: Footprint
-
 
 class Table:
     """A Parquet table in the session's catalog, for use by one writer at a time.
 
     Appends add files. Every other write puts the table's next state in a new folder and then
     points the catalog at it, so readers see either state whole and a failed write changes nothing.
-    A state that this object wrote is removed once it has been replaced twice.
+    A state that this object wrote is removed once it has been replaced twice. To update, delete or
+    merge some rows without rewriting the rest, use a ``VersionedTable``.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, name: str, path: str, schema: StructType, clock: Clock = utc_now
+    ):
         """Open the table; if neither the catalog nor ``path`` has it, create it with ``schema``."""
         self.spark = spark
         self.name = checked_name(name)
-        self._generations = Generations(spark, path)
+        self._generations = Generations(spark, path, clock)
         if not spark.catalog.tableExists(name):
             folder = self._generations.latest()
             if self._generations.complete():
@@ -83,9 +69,8 @@ class Table:
         there. Without it they are refused, as a column of another type always is.
         """
         schema = merge_schemas(self.schema, rows.schema) if merge_schema else self.schema
-        conformed = conform(rows, schema)
+        append_files(fail_on_overlong_text(conform(rows, schema), schema), self.location)
         evolve_schema(self.spark, self.name, schema)
-        append_files(fail_on_overlong_text(conformed, schema), self.location)
         self.spark.catalog.refreshTable(self.name)
 
     def overwrite(
@@ -110,56 +95,17 @@ class Table:
         """Whether the current state came from an overwrite with this label."""
         return self.location.endswith(f"-{label}")
 
-    def insert(self, rows: DataFrame, quarantine: str) -> None:
-        """Add rows by position, converting their values to the declared types.
-
-        Rows with a text that is too long or a value that cannot be converted are appended to the
-        ``quarantine`` folder instead, along with the reasons.
-        """
-        screened = screen_insert(rows, self.schema)
-        append_files(screened.set_aside, quarantine)
-        self.append(screened.accepted)
-
-    def update(self, condition: Column, assignments: Assignments) -> None:
-        """Assign values in the rows where ``condition`` is true."""
-        self.overwrite(update_where(self.read(), condition, assignments), label="update")
-
-    def delete(self, condition: Column) -> None:
-        """Remove the rows where ``condition`` is true."""
-        self.overwrite(delete_where(self.read(), condition), label="delete")
-
-    def merge(self, source: DataFrame, key: str, quarantine: str, *, strict: bool = False) -> None:
-        """Update the rows that ``source`` matches by ``key`` and insert its other rows.
-
-        Source rows that compete for one target row are appended to the ``quarantine`` folder.
-        With ``strict`` they make the whole merge fail instead, before anything is written.
-        """
-        with merging(self.read(), conform(source, self.schema), key) as merged:
-            if strict:
-                merged.refuse_conflicts(key)
-            else:
-                append_files(merged.conflicts, quarantine)
-            self.overwrite(merged.rows, label="merge")
-
     def footprint(self) -> Footprint:
         """The number and total size of the current data files."""
-        files = list_files(self.spark, self.location)
-        return Footprint(*files.agg(F.count("*"), sum_or_zero("size_bytes")).first())
+        return footprint_of(self.spark, [self.location])
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
         """Rewrite the rows into as many files as their stored size needs, if that is fewer."""
-        before = self.footprint()
-        needed = math.ceil(before.size_bytes / target_file_bytes)
-        if needed >= before.files:
-            return Compaction(before, before)
-        # Scan splits of equal size, several per new file, can be joined evenly without a shuffle.
-        equal_splits = {
-            "spark.sql.files.maxPartitionBytes": str(math.ceil(target_file_bytes / 4)),
-            "spark.sql.files.openCostInBytes": "1",
-        }
-        with overriding(self.spark, equal_splits):
-            self.overwrite(self.read().coalesce(needed), label="compact")
-        return Compaction(before, self.footprint())
+
+        def rewrite_into(files: int) -> None:
+            self.overwrite(self.read().coalesce(files), label="compact")
+
+        return compact_files(self.spark, self.footprint, rewrite_into, target_file_bytes)
 
 
 def _as_stored(declared: StructType, stored: StructType) -> StructType:

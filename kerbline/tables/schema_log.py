@@ -16,11 +16,11 @@ from pyspark.sql.types import (
 )
 
 from kerbline.errors import SchemaMismatchError
-from kerbline.operators.conforming import apply_hints
+from kerbline.operators.conforming import apply_hints, new_fields
 from kerbline.schemas import schema_of
 from kerbline.sources.datasets import from_records, read_folders
 from kerbline.sources.headed_csv import Arrival, headed_csv
-from kerbline.sources.landing import read_lines
+from kerbline.sources.landing import landed_files
 from kerbline.storage import matching_paths
 from kerbline.tables.folders import append_files
 
@@ -57,13 +57,13 @@ class SchemaLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, hints: str = ""):
-        self._spark = spark
+        self.spark = spark
         self._path = path
         self._hints = hints
 
     def read(self) -> DataFrame:
         """All versions: the file that caused each, its ``added_columns`` and all ``columns``."""
-        return read_folders(self._spark, matching_paths(self._spark, self._path), _VERSIONS)
+        return read_folders(self.spark, matching_paths(self.spark, self._path), _VERSIONS)
 
     def start_with(self, schema: StructType) -> StructType:
         """The stored schema; if there is none yet, ``schema`` becomes version 0."""
@@ -76,15 +76,13 @@ class SchemaLog:
         """
         if stored := self._resume():
             return stored
-        with headed_csv(read_lines(self._spark, landing)) as files:
+        with headed_csv(landed_files(self.spark, landing)) as files:
             inferred = files.infer_schema()
         return self._store_first(inferred) if inferred else inferred
 
     def extend(self, first_arrivals: Mapping[str, Arrival]) -> StructType:
         """Add a version for each file with new names, as text columns, and return the last."""
-        latest = self._latest()
-        if latest is None:
-            raise ValueError(f"{self._path} holds no schema to extend")
+        latest = self._latest_to_extend()
         columns, versions = latest.columns, []
         for file, names in new_columns_by_file(_as_schema(columns), first_arrivals):
             columns = [*columns, *self._hinted(schema_of(**dict.fromkeys(names, StringType())))]
@@ -102,6 +100,23 @@ class SchemaLog:
             self._store(versions)
         return _as_schema(columns)
 
+    def admit(self, columns: StructType) -> StructType:
+        """Add one version with those of ``columns`` that are new, if any, and return the schema."""
+        latest = self._latest_to_extend()
+        lowered = schema_of(**{field.name.lower(): field.dataType for field in columns})
+        added = StructType(new_fields(_as_schema(latest.columns), lowered))
+        extended = [*latest.columns, *self._hinted(added)]
+        if added:
+            version = latest.version_no + 1
+            self._store([{"version_no": version, "added_columns": added.names, "columns": extended}])
+        return _as_schema(extended)
+
+    def _latest_to_extend(self) -> Row:
+        latest = self._latest()
+        if latest is None:
+            raise ValueError(f"{self._path} holds no schema to extend")
+        return latest
+
     def _resume(self) -> StructType | None:
         latest = self._latest()
         if latest is None:
@@ -132,7 +147,7 @@ class SchemaLog:
 
     def _store(self, versions: list[dict]) -> None:
         # In one file, the versions appear all together or not at all.
-        append_files(from_records(self._spark, versions, _VERSIONS).coalesce(1), self._path)
+        append_files(from_records(self.spark, versions, _VERSIONS).coalesce(1), self._path)
 
 
 def _as_schema(columns: list[_Column]) -> StructType:

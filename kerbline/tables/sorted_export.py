@@ -1,9 +1,11 @@
-"""Exports whose files, taken in name order, hold the rows in one global order."""
+"""Exports whose files, taken in the order of their paths, hold the rows in one global order."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbline.operators.joins import lookup_join
+from kerbline.sources.datasets import read_folders
 from kerbline.workspace import Workspace
 
 
@@ -14,19 +16,23 @@ def write_sorted(rows: DataFrame, key: str, path: str, tie_breaker: Column) -> N
     give a row the same value on every attempt, as ``file_position_hash`` does.
     """
     ranges = rows.withColumn("_tie", tie_breaker).repartitionByRange(key, "_tie")
-    ranges.sortWithinPartitions(key).drop("_tie").write.parquet(path)
+    # Spark pads the numbers in its file names to a few digits only, beyond which they sort wrongly.
+    # So each task writes a single file, into a folder whose number cannot outgrow its padding.
+    numbered = ranges.withColumn("_range", F.format_string("%010d", F.spark_partition_id()))
+    writer = numbered.sortWithinPartitions("_range", key).drop("_tie").write
+    writer.option("maxRecordsPerFile", 0).partitionBy("_range").parquet(path)
 
 
-def read_sorted(key: str, path: str, workspace: Workspace) -> DataFrame:
+def read_sorted(key: str, path: str, schema: StructType, workspace: Workspace) -> DataFrame:
     """Read an export back, adding ``sort_position``: 1 plus the number of rows with a smaller key.
 
     A ranking window would put every row into one task. Here a row's place follows from where it
     lies in its file and from the sizes of the files before, and only keys that occur more than
     once are looked up, to give all their rows the place of the first.
     """
-    stored = workspace.spark.read.parquet(path)
+    stored = read_folders(workspace.spark, [path], schema)
     rows = stored.withColumns(
-        {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
+        {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
     )
     # This window holds one number per file.
     rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")

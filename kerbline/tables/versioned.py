@@ -1,7 +1,8 @@
 """A table that keeps its past, stored as the ordinary Parquet tables that ``History`` queries.
 
     changes/version_no=N    the weighted rows that write N added and removed
-    snapshots/version_no=N  all rows at version N, written by compaction and by retention
+    snapshots/version_no=N  all rows at version N: after compaction, retention or a new schema
+    quarantine/version-N    the rows that write N set aside
     commits                 one row per finished write
 
 A write stores its changes first and its commit last, so a failed one leaves nothing that counts.
@@ -9,29 +10,38 @@ Edits store only the rows they touch. There is no locking: a table has one write
 """
 
 import json
-from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from kerbline.errors import UnknownVersionError
-from kerbline.functions.clock import Moment
-from kerbline.operators.conforming import conform, merge_schemas
+from kerbline.functions.clock import Clock, Moment, utc_now
+from kerbline.functions.columns import quoted
+from kerbline.operators.conforming import conform, merge_schemas, without_lengths
 from kerbline.operators.edits import Assignments, merging, update_where
 from kerbline.operators.history import SAFE_RETENTION, VERSION, History, require_safe_retention
 from kerbline.operators.joins import lookup_join, measured
-from kerbline.operators.weights import WEIGHT, expand, negated, net, weighted
+from kerbline.operators.quality import fail_on_overlong_text, screen_insert
+from kerbline.operators.weights import WEIGHT, expand, negated, net, rows_sql, weighted
 from kerbline.schemas import COMMITS, schema_of
 from kerbline.session import batched_listing, overriding
 from kerbline.sources.datasets import from_records, read_folders
 from kerbline.storage import OwnFolders, make_folder, matching_paths, qualified
+from kerbline.tables.catalog import checked_name, publish_view, view_location, view_part
+from kerbline.tables.compaction import TARGET_FILE_BYTES
 from kerbline.tables.folders import Generations, append_files
-from kerbline.tables.managed import TARGET_FILE_BYTES
 
-_COMMITS = schema_of(*COMMITS, schema_json=StringType(), snapshot=StringType())
+_COMMITS = schema_of(
+    *COMMITS,
+    schema_json=StringType(),
+    table_name=StringType(),
+    snapshot=StringType(),
+    replaces_schema=BooleanType(),
+    quarantine=StringType(),
+)
 
 
 class _Snapshot(NamedTuple):
@@ -40,45 +50,70 @@ class _Snapshot(NamedTuple):
 
 
 class _Position(NamedTuple):
-    """A version, its schema, and the snapshot from which to start reading it."""
+    """A version, its schema and name, and the snapshot from which to start reading it."""
 
     version: int
     schema: StructType
-    start: _Snapshot | None
+    name: str | None
+    start: _Snapshot | None = None
 
     @property
     def is_snapshot(self) -> bool:
         return self.start is not None and self.start.version == self.version
 
+    @property
+    def stored_schema(self) -> StructType:
+        return StructType([*without_lengths(self.schema), StructField(WEIGHT, LongType())])
+
+    @property
+    def next(self) -> Self:
+        return self._replace(version=self.version + 1)
+
 
 class VersionedTable:
-    """Start one with :meth:`create`, :meth:`adopt` or :meth:`import_history`."""
+    """Start one with :meth:`declare`, :meth:`create`, :meth:`adopt` or :meth:`import_history`.
+
+    A table with a ``name`` is also a view in the catalog, which follows every write.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+        self, spark: SparkSession, path: str, clock: Clock = utc_now, *, name: str | None = None
     ):
         self._spark = spark
         self._path = qualified(spark, path)
         self._clock = clock
+        self._name = name and checked_name(name)
         self._commit_lists = Generations(spark, f"{path}/commits")
         self._own = OwnFolders(spark)
+        if name and spark.catalog.tableExists(name) and not self._is_called(name):
+            raise FileExistsError(f"{name} is the name of another table")
+        if name and self._commit_lists.complete():
+            self._publish(self._locate())
+
+    @classmethod
+    def named(cls, spark: SparkSession, name: str, clock: Clock = utc_now) -> Self:
+        """The table that the catalog knows by ``name``."""
+        path = view_location(spark, name)
+        if path is None:
+            raise UnknownVersionError(f"{name} is not a versioned table")
+        return cls(spark, path, clock, name=name)
+
+    def declare(self, schema: StructType) -> Self:
+        """Make version 0 an empty table, whose types and text lengths all later writes respect."""
+        nothing = from_records(self._spark, [], without_lengths(schema))
+        self._record(self._start(schema), "CREATE TABLE", weighted(nothing))
+        return self
 
     def create(self, rows: DataFrame) -> Self:
         """Store ``rows``, of which there may be none, as version 0."""
-        self._start(rows.schema)
-        self._write_changes(0, weighted(rows))
-        self._commit(0, "CREATE TABLE", rows.schema)
+        self._record(self._start(rows.schema), "CREATE TABLE", weighted(rows))
         return self
 
     def adopt(self, folder: str) -> Self:
         """Take an existing Parquet folder as version 0, without copying or altering a file."""
-        schema = self._spark.read.parquet(folder).schema
-        self._start(schema)
+        first = self._start(self._spark.read.parquet(folder).schema)
         make_folder(self._spark, f"{self._path}/changes")
-        self._commit(0, "ADOPT", schema, snapshot=qualified(self._spark, folder))
+        self._commit(first._replace(start=_Snapshot(0, qualified(self._spark, folder))), "ADOPT")
         return self
 
     def import_history(self, history: History) -> Self:
@@ -86,27 +121,47 @@ class VersionedTable:
         schema = history.changes.drop(VERSION, WEIGHT).schema
         self._start(schema)
         history.committed_changes().write.partitionBy(VERSION).parquet(f"{self._path}/changes")
-        commits = history.commits.withColumn("schema_json", F.lit(schema.json()))
+        commits = history.commits.withColumns(
+            {"schema_json": F.lit(schema.json()), "table_name": F.lit(self._name).cast("string")}
+        )
         self._commit_lists.write(conform(commits, _COMMITS).write, "import")
+        if self._name:
+            self._publish(self._locate())
         return self
 
+    def commits(self) -> DataFrame:
+        """The ``version_no``, ``committed_at`` and ``operation`` of every version still readable."""
+        return self._commits().select(*COMMITS.names)
+
     def history(self) -> History:
-        """The retained history. Its oldest version adds all the rows that the table had then."""
-        commits = self._commits()
-        oldest = F.min(F.struct(VERSION, "snapshot"))
-        head = self._position(commits, F.when(oldest["snapshot"].isNotNull(), oldest))
-        return History(self._changes(head), commits.select(VERSION, "committed_at", "operation"))
+        """The retained history since the schema was last replaced.
+
+        Its oldest version adds all the rows that the table had then.
+        """
+        replaced = F.max(F.when(F.col("replaces_schema"), F.struct(VERSION, "snapshot")))
+        head = self._position(self._commits(), F.coalesce(replaced, _oldest_snapshot()))
+        commits = self.commits()
+        if head.start:
+            commits = commits.where(F.col(VERSION) >= head.start.version)
+        return History(self._changes(head), commits)
 
     def read(self, version: int | None = None, *, at: Moment | None = None) -> DataFrame:
         """The current rows, or those of a ``version``, or those that were current ``at`` a time."""
         if at is not None:
             if version is not None:
                 raise ValueError("Give a version or a time, not both")
-            version = self.history().version_at(at)
+            version = self._all_versions().version_at(at)
         position = self._locate(version)
         changes = self._changes(position).drop(VERSION)
         return expand(changes if position.is_snapshot else net(changes))
 
+    def quarantined(self, version: int) -> DataFrame:
+        """The rows that the insert or merge which made ``version`` set aside."""
+        commit = self._commits().where(F.col(VERSION) == version).select("quarantine").first()
+        if not (commit and commit.quarantine):
+            raise UnknownVersionError(f"{self._path} has no quarantine for version {version}")
+        return self._spark.read.parquet(commit.quarantine)
+
     def change_feed(self, first_version: int = 0) -> DataFrame:
         """Per version from ``first_version`` on, the net ``weight`` of each row that it changed."""
         return net(self.history().changes.where(F.col(VERSION) >= first_version))
@@ -116,53 +171,83 @@ class VersionedTable:
 
         With ``merge_schema`` the table gains their new columns from this version on.
         """
-        head = self._locate()
+        new = self._locate().next
         if merge_schema:
-            head = head._replace(schema=merge_schemas(head.schema, rows.schema))
-            _refuse_reserved_names(head.schema)
-        return self._record(head, "INSERT", weighted(conform(rows, head.schema)))
+            new = new._replace(schema=merge_schemas(new.schema, rows.schema))
+            _refuse_reserved_names(new.schema)
+        return self._record(new, "INSERT", weighted(conform(rows, new.schema)))
+
+    def insert(self, rows: DataFrame) -> int:
+        """Add rows by position, converting their values to the declared types.
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace all rows; those that the table already has are no change."""
+        Rows with a text that is too long or a value that cannot be converted are set aside with
+        the reasons instead; see :meth:`quarantined`.
+        """
+        new = self._locate().next
+        screened = screen_insert(rows, new.schema)
+        return self._record(new, "INSERT", weighted(screened.accepted), screened.set_aside)
+
+    def overwrite(self, rows: DataFrame, *, replace_schema: bool = False) -> int:
+        """Replace all rows; those that the table already has are no change.
+
+        They have to fit the schema, unless that is to be replaced as well. Earlier versions then
+        stay readable under the schema they had, and :meth:`history` starts anew.
+        """
         head = self._locate()
+        if replace_schema:
+            return self._start_anew(head, "REPLACE TABLE", rows.schema, weighted(rows))
         new = weighted(conform(rows, head.schema))
-        return self._replace(head, "WRITE", self._changes(head).drop(VERSION), new)
+        return self._record(head.next, "WRITE", _swap(self._changes(head).drop(VERSION), new))
 
     def update(self, condition: Column, assignments: Assignments) -> int:
         """Assign values in the rows where ``condition`` is true."""
         head = self._locate()
         old = self._present(self._changes(head).where(condition))
-        return self._replace(head, "UPDATE", old, update_where(old, F.lit(True), assignments))
+        new = update_where(old, F.lit(True), assignments)
+        return self._record(head.next, "UPDATE", _swap(old, new))
 
     def delete(self, condition: Column) -> int:
         """Remove the rows where ``condition`` is true."""
         head = self._locate()
         old = self._present(self._changes(head).where(condition))
-        return self._record(head, "DELETE", negated(old))
+        return self._record(head.next, "DELETE", negated(old))
 
-    def merge(self, source: DataFrame, key: str) -> int:
-        """Update the rows that ``source`` matches by ``key`` and insert its other rows."""
+    def merge(self, source: DataFrame, key: str, *, strict: bool = True) -> int:
+        """Update the rows that ``source`` matches by ``key`` and insert its other rows.
+
+        Source rows that compete for one target row make the merge fail before anything is written.
+        Without ``strict`` they are set aside instead; see :meth:`quarantined`.
+        """
         head = self._locate()
         source = conform(source, head.schema)
         keys = source.select(key).distinct()
         matched = self._present(lookup_join(self._changes(head), keys, [key], how="left_semi"))
         with measured(matched) as old, merging(expand(old), source, key) as merged:
-            merged.refuse_conflicts(key)
-            return self._replace(head, "MERGE", old, weighted(merged.rows))
+            if strict:
+                merged.refuse_conflicts(key)
+            changes = _swap(old, weighted(merged.rows))
+            return self._record(head.next, "MERGE", changes, None if strict else merged.conflicts)
 
     def restore(self, version: int) -> int:
-        """Make the rows of ``version`` current again, as a new version that erases none."""
-        return self._record(self._locate(), "RESTORE", self.history().undo_since(version))
+        """Make the rows of ``version`` current again, as a new version that erases none.
+
+        If the schema has been replaced since, the earlier schema comes back with them.
+        """
+        head, past, history = self._locate(), self._locate(version), self.history()
+        if history.commits.where(F.col(VERSION) == version).isEmpty():
+            rows = net(self._changes(past).drop(VERSION))
+            return self._start_anew(head, "RESTORE", past.schema, rows)
+        return self._record(head.next, "RESTORE", history.undo_since(version))
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
         """Write the current rows as a few large files, from which all later reads start."""
         head = self._locate()
-        snapshot = self._write_snapshot(head.version + 1, head, target_file_bytes)
-        return self._commit(head.version + 1, "OPTIMIZE", head.schema, snapshot)
+        rows = net(self._changes(head).drop(VERSION))
+        return self._record_snapshot(head.next, "OPTIMIZE", rows, target_file_bytes)
 
     def expiring(self, retention: timedelta = SAFE_RETENTION) -> DataFrame:
         """The versions that :meth:`expire` would discard. Nothing is changed."""
-        return self.history().expiring(self._clock(), retention)
+        return self._all_versions().expiring(self._clock(), retention)
 
     def expire(
         self, retention: timedelta = SAFE_RETENTION, *, allow_short: bool = False
@@ -173,7 +258,7 @@ class VersionedTable:
         instead; the table no longer reads them, so whoever runs the storage may reclaim them.
         """
         require_safe_retention(retention, allow_short)
-        history = self.history()
+        history = self._all_versions()
         base = history.retention_base(self._clock(), retention)
         if base is None:
             return []
@@ -192,14 +277,28 @@ class VersionedTable:
         position = self._locate(base)
         retained = self._commits().where(F.col(VERSION) >= base)
         if not position.is_snapshot:
-            snapshot = self._write_snapshot(base, position, TARGET_FILE_BYTES)
+            rows = net(self._changes(position).drop(VERSION))
+            snapshot = self._write_snapshot(base, rows, TARGET_FILE_BYTES).folder
             retained = update_where(retained, F.col(VERSION) == base, {"snapshot": snapshot})
         self._commit_lists.write(retained.write, "expire")
 
-    def _start(self, schema: StructType) -> None:
+    def _start(self, schema: StructType) -> _Position:
         _refuse_reserved_names(schema)
         if self._commit_lists.complete():
             raise FileExistsError(f"{self._path} already holds a versioned table")
+        return _Position(0, schema, self._name)
+
+    def _start_anew(
+        self, head: _Position, operation: str, schema: StructType, rows: DataFrame
+    ) -> int:
+        _refuse_reserved_names(schema)
+        new = head.next._replace(schema=schema)
+        return self._record_snapshot(new, operation, rows, TARGET_FILE_BYTES, replaces_schema=True)
+
+    def _all_versions(self) -> History:
+        """Every retained version with its weights alone, which all schemas have in common."""
+        head = self._position(self._commits(), _oldest_snapshot())
+        return History(self._changes(head._replace(schema=StructType())), self.commits())
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self._path}/{kind}/{VERSION}={version}"
@@ -218,20 +317,22 @@ class VersionedTable:
         return self._position(commits, F.max(snapshots), version)
 
     def _position(self, commits: DataFrame, start: Column, wanted: int | None = None) -> _Position:
-        last, first = commits.agg(F.max(F.struct(VERSION, "schema_json")), start).first()
+        latest = F.max(F.struct(VERSION, "schema_json", "table_name"))
+        last, first = commits.agg(latest, start).first()
         if last is None or wanted not in (None, last[VERSION]):
             missing = "versions" if wanted is None else f"version {wanted}"
             raise UnknownVersionError(f"{self._path} has no {missing}")
         schema = StructType.fromJson(json.loads(last.schema_json))
-        return _Position(last[VERSION], schema, _Snapshot(*first) if first else None)
+        name = self._name or last.table_name
+        return _Position(last[VERSION], schema, name, _Snapshot(*first) if first else None)
 
     def _changes(self, position: _Position) -> DataFrame:
         """The committed changes that add up to a position, with a snapshot as the first."""
-        with_weight = StructType([*position.schema, StructField(WEIGHT, LongType())])
+        with_weight = position.stored_schema
         with_version = StructType([*with_weight, StructField(VERSION, LongType())])
         with batched_listing(self._spark):
             stored = self._spark.read.schema(with_version).parquet(f"{self._path}/changes")
-        # Leftovers of a failed write can only lie beyond the last commit.
+        # Every write replaces its version's folder, so leftovers lie only beyond the last commit.
         changes = stored.where(F.col(VERSION) <= position.version)
         if position.start is None:
             return changes
@@ -245,36 +346,83 @@ class VersionedTable:
     def _present(changes: DataFrame) -> DataFrame:
         return net(changes.drop(VERSION)).where(F.col(WEIGHT) > 0)
 
-    def _replace(self, head: _Position, operation: str, old: DataFrame, new: DataFrame) -> int:
-        return self._record(head, operation, net(new.unionByName(negated(old))))
-
-    def _record(self, head: _Position, operation: str, changes: DataFrame) -> int:
-        self._write_changes(head.version + 1, changes)
-        return self._commit(head.version + 1, operation, head.schema)
+    def _record(
+        self, new: _Position, operation: str, changes: DataFrame, set_aside: DataFrame | None = None
+    ) -> int:
+        quarantine = None
+        if set_aside is not None:
+            quarantine = f"{self._path}/quarantine/version-{new.version}"
+            set_aside.write.mode("overwrite").parquet(quarantine)
+        self._write_changes(new.version, fail_on_overlong_text(changes, new.schema))
+        return self._commit(new, operation, quarantine=quarantine)
+
+    def _record_snapshot(
+        self, new: _Position, operation: str, rows: DataFrame, file_bytes: int, **notes: object
+    ) -> int:
+        snapshot = self._write_snapshot(new.version, rows, file_bytes)
+        self._write_changes(new.version, from_records(self._spark, [], new.stored_schema))
+        return self._commit(new._replace(start=snapshot), operation, **notes)
 
     def _write_changes(self, version: int, changes: DataFrame) -> None:
         folder = self._folder("changes", version)
         changes.write.mode("overwrite").parquet(folder)
         self._own.add(folder)
 
-    def _write_snapshot(self, version: int, position: _Position, target_file_bytes: int) -> str:
+    def _write_snapshot(self, version: int, rows: DataFrame, target_file_bytes: int) -> _Snapshot:
         folder = self._folder("snapshots", version)
         large_files = {
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes),
             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         }
         with overriding(self._spark, large_files):
-            net(self._changes(position).drop(VERSION)).write.mode("overwrite").parquet(folder)
+            rows.write.mode("overwrite").parquet(folder)
         self._own.add(folder)
-        return folder
+        return _Snapshot(version, folder)
+
+    def _commit(self, new: _Position, operation: str, **notes: object) -> int:
+        commit = {
+            VERSION: new.version,
+            "committed_at": self._clock(),
+            "operation": operation,
+            "schema_json": new.schema.json(),
+            "table_name": new.name,
+            "snapshot": new.start.folder if new.is_snapshot else None,
+            **notes,
+        }
+        append_files(from_records(self._spark, [commit], _COMMITS), self._commit_lists.latest())
+        if self._name or self._is_called(new.name):
+            self._publish(new)
+        return new.version
+
+    def _is_called(self, name: str | None) -> bool:
+        is_known = name is not None and self._spark.catalog.tableExists(name)
+        return is_known and view_location(self._spark, name) == self._path
+
+    def _publish(self, head: _Position) -> None:
+        """Point the name at a version. Its query selects the files that :meth:`_changes` reads."""
+
+        def rows_in(folder: str) -> str:
+            part = view_part(self._spark, head.name, folder, head.stored_schema)
+            values = ", ".join(map(quoted, head.schema.names))
+            return f"SELECT {values}, coalesce({WEIGHT}, 1) AS {WEIGHT} FROM {part}"
+
+        version = f"bigint(regexp_extract(_metadata.file_path, '=(-?[0-9]+)/[^/]*$'))"
+        changes = f"{rows_in(f'{self._path}/changes')} WHERE {version} <= {head.version}"
+        if head.start:
+            changes += f" AND {version} > {head.start.version} UNION ALL {rows_in(head.start.folder)}"
+        query = rows_sql(changes, head.schema.names, self._spark.sparkContext.defaultParallelism)
+        with batched_listing(self._spark):
+            publish_view(self._spark, head.name, query, self._path)
 
-    def _commit(
-        self, version: int, operation: str, schema: StructType, snapshot: str | None = None
-    ) -> int:
-        values = (version, self._clock(), operation, schema.json(), snapshot)
-        commit = from_records(self._spark, [dict(zip(_COMMITS.names, values))], _COMMITS)
-        append_files(commit, self._commit_lists.latest())
-        return version
+
+def _swap(old: DataFrame, new: DataFrame) -> DataFrame:
+    return net(new.unionByName(negated(old)))
+
+
+def _oldest_snapshot() -> Column:
+    """Over commits: the first version and its snapshot, if it has one."""
+    oldest = F.min(F.struct(VERSION, "snapshot"))
+    return F.when(oldest["snapshot"].isNotNull(), oldest)
 
 
 def _refuse_reserved_names(schema: StructType) -> None:

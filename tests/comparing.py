@@ -57,3 +57,8 @@ def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11)
     return got == wanted
+
+
+def stored_bytes(folder: Path) -> int:
+    """The size of all Parquet files under ``folder``."""
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbline.plans.environment import Environment, Locations
-from kerbline.session import build_session
+from kerbline.session import LOCAL_DISK_SETTINGS, build_session
 from kerbline.sources.datasets import from_records
 from kerbline.streaming.tables import StreamTable
 from kerbline.workspace import Workspace, temporary_workspaces
@@ -20,6 +20,7 @@ from tests.odd_data import odd_datasets, write_datasets
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        **LOCAL_DISK_SETTINGS,
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

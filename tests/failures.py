@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from kerbline.streaming.flows import Flow, run_flows
+from kerbline.tables.folders import append_files
 
 
 def fail_after_storing(flow: Flow) -> None:
@@ -17,3 +18,17 @@ def fail_after_storing(flow: Flow) -> None:
 
     with pytest.raises(ConnectionError):
         run_flows(dataclasses.replace(flow, sink=store_and_fail))
+
+
+def interrupt(flow: Flow) -> bool:
+    """Let a flow into a folder fail with its next batch's files written; False if it has none."""
+
+    def leave_files_and_fail(batch: DataFrame, _: int) -> None:
+        append_files(batch, flow.sink)
+        raise ConnectionError("failure made up for the test")
+
+    try:
+        run_flows(dataclasses.replace(flow, sink=leave_files_and_fail))
+    except ConnectionError:
+        return True
+    return False

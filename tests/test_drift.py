@@ -6,9 +6,10 @@ from pyspark.sql.types import StructType
 from kerbline.errors import NewColumnsError, SchemaMismatchError
 from kerbline.schemas import POPULATION
 from kerbline.session import overriding
+from kerbline.sources.csv import read_csv
 from kerbline.sources.headed_csv import headed_csv
-from kerbline.sources.landing import read_lines
-from kerbline.streaming.drift import OnNewColumns, ingesting
+from kerbline.sources.landing import landed_files
+from kerbline.streaming.drift import OnNewColumns, admit_rescued, ingesting, tracking_schemas
 from kerbline.streaming.flows import Schedule, run_flows
 from kerbline.tables.schema_log import SchemaLog
 from tests.comparing import bag
@@ -118,6 +119,43 @@ def test_a_flow_that_cannot_keep_its_promise_is_refused(landing, table, schemas)
 def test_a_file_cut_into_many_splits_binds_to_its_one_header(spark, landing, arrive):
     arrive("\n" * 3000 + "b,a\n" + "".join(f"{-n},{n}\n" for n in range(2000)), "a,b\n7,7\n")
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        with headed_csv(read_lines(spark, str(landing))) as files:
+        with headed_csv(landed_files(spark, str(landing))) as files:
             rows = bag(files.read(StructType.fromDDL("a int, b int")))
     assert rows == bag([(7, 7), *((n, -n) for n in range(2000))])
+
+
+def test_both_readers_agree_on_blank_lines_and_odd_file_names(spark, landing):
+    (landing / "a [1] {é}*%20.csv").write_text("\ufeff\t\n \nCountry,Citizens\n\t\n,\n\tx,1")
+    with headed_csv(landed_files(spark, str(landing))) as files:
+        by_header = bag(files.read(POPULATION))
+    assert by_header == bag(read_csv(spark, str(landing), POPULATION)) == bag([(None, None), ("\tx", 1)])
+
+
+def test_tracking_schemas_opens_only_new_files(landing, arrive, schemas, table):
+    schemas.start_with(POPULATION)
+    flow = tracking_schemas(table.name, str(landing), schemas, table.checkpoint)
+    arrive(PLAIN)
+    run_flows(flow)
+    (landing / "99.csv").write_text("Unseen\n")
+    arrive(DRIFTED)
+    run_flows(flow)
+    assert schemas.start_with(POPULATION).names == ["country", "citizens", "city"]
+
+
+def test_admitted_values_leave_the_rescue_column_once(arrive, ingest, table, schemas):
+    schemas.start_with(POPULATION)
+    arrive("Country,YEAR,Note\nPeru,2020,é\nChad,soon,\nCuba,1999,\n")
+    ingest(OnNewColumns.RESCUE)
+    for _ in range(2):
+        admit_rescued(table, schemas, StructType.fromDDL("Year INT"))
+    arrive("Year,City\n2001,Lima\n")
+    ingest(OnNewColumns.ADD)
+    assert schemas.read().count() == 3
+    assert bag(table.read().select("country", "year", "_rescued_data", "city")) == bag(
+        [
+            ("Peru", 2020, '{"Note":"é"}', None),
+            ("Chad", None, '{"YEAR":"soon"}', None),
+            ("Cuba", 1999, None, None),
+            (None, 2001, None, "Lima"),
+        ]
+    )

@@ -3,19 +3,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kerbline.plans import joined_refresh
 from kerbline.plans.environment import LAYERS, Environment, Locations
-from kerbline.plans.layered_load import LayeredLoad, count_layers
+from kerbline.plans.layered_load import LayeredLoad, count_layers, progress_report
 from kerbline.plans.quarantine import quarantine_traffic
-from kerbline.plans.recovery_drill import interrupt
 from kerbline.queries import layers
 from kerbline.schemas import BRONZE_TRAFFIC
 from kerbline.streaming.flows import Schedule, run_flows
 from kerbline.tables.folders import append_files
 from tests.comparing import bag
-from tests.failures import fail_after_storing
+from tests.failures import fail_after_storing, interrupt
 from tests.odd_data import NAN, count, utc
 
 
@@ -73,11 +73,36 @@ def test_silver_remembers_what_filling_erased(frame, environment):
     run_flows(flow)
     assert bag(silver.read().select("link_length_km")) == {(0.0,): 3}
 
-    stored = pq.read_metadata(max(Path(silver.path).glob("*.parquet"), key=os.path.getsize))
+    stored = pq.read_metadata(max(Path(silver.path).rglob("*.parquet"), key=os.path.getsize))
     statistics = stored.row_group(0).column(len(BRONZE_TRAFFIC) - 1).statistics
     assert statistics.max == utc("2021-06-03T02:00"), "other loads could not skip this file"
 
 
+def test_a_new_load_opens_no_earlier_file_of_silver(environment):
+    drop_file(environment, "traffic", "a.csv", "1")
+    LayeredLoad(environment).run(feeds=["traffic"])
+    # The damage is made up for the test: a load that opened these files would fail.
+    for file in Path(environment.feed_table("silver", "traffic").path).rglob("*.parquet"):
+        file.write_bytes(b"damaged")
+    drop_file(environment, "traffic", "b.csv", "1")
+    LayeredLoad(environment).run(feeds=["traffic"])
+    assert environment.feed_table("gold", "traffic").read().count() == 2
+
+
+def test_batches_are_on_record_even_if_a_later_layer_fails(environment):
+    class FailingInGold(LayeredLoad):
+        def gold_traffic_rows(self, silver):
+            return silver.where(F.raise_error("failure made up for the test").isNull())
+
+    drop_file(environment, "traffic", "a.csv", "1", "1")
+    with pytest.raises(StreamingQueryException):
+        FailingInGold(environment).run(feeds=["traffic"])
+    recorded = progress_report(environment).where("started_at <= now()")
+    assert bag(recorded.select("stream_name", "batch_id", "input_rows")) == bag(
+        [("raw_traffic", 0, 2), ("silver_traffic", 0, 2)]
+    )
+
+
 def test_an_interrupted_batch_leaves_files_that_are_not_counted(environment):
     drop_file(environment, "traffic", "a.csv", "1", "2")
     flow = LayeredLoad(environment).flow("bronze", "traffic")

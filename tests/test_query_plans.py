@@ -11,7 +11,10 @@ from kerbline.operators.edits import latest_per_key, merging
 from kerbline.operators.joins import lookup_join
 from kerbline.queries import all_queries, analytics, audits, files, layers, table_writes, versions
 from kerbline.session import overriding
+from kerbline.sources.headed_csv import headed_csv
+from kerbline.sources.landing import landed_files
 from kerbline.streaming.flows import run_flows
+from kerbline.streaming.joins import paired
 from kerbline.tables.folders import append_files
 
 
@@ -58,6 +61,15 @@ def test_each_log_line_is_parsed_once(spark, small_data, plan_of):
     assert plan_of(files.log_small_file_report(spark, small_data)).count("parseJson") == 1
 
 
+def test_records_are_bound_to_their_headers_in_one_scan_without_a_sort(spark, landing, plan_of):
+    (landing / "a.csv").write_text("a,b\n1,2\n")
+    (landing / "b.csv").write_text("b\n3\n")
+    with headed_csv(landed_files(spark, str(landing))) as csv_files:
+        plan = plan_of(csv_files.read(csv_files.text_schema()))
+    assert len(re.findall("FileScan (csv|text)", plan)) == 1
+    assert not re.search("Sort|Exchange hash|content", plan.replace(str(landing), ""))
+
+
 def test_winners_are_picked_before_the_shuffle(spark, small_data, plan_of):
     rows = spark.range(100).select((F.col("id") % 2).alias("key"), "id")
     for ranked in (
@@ -100,6 +112,10 @@ class TestHotKeysWhenNothingIsSmallEnoughToBroadcast:
             with merging(target, source, "key") as merged:
                 assert "skew=true" in plan_of(merged.rows)
 
+    def test_the_join_of_two_streams_is_split(self, rows, plan_of):
+        few = rows.where("id BETWEEN 50000 AND 50009").toDF("key", "road_id")
+        assert "skew=true" in plan_of(paired(rows, few, ["key"]))
+
     def test_batch_handlers_have_adaptive_execution_too(self, rows, stream_table):
         source, settings = stream_table("source").create(rows.schema), []
         append_files(rows, source.path)

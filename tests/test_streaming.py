@@ -2,29 +2,38 @@ import os
 import struct
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.plans.recovery_drill import interrupt
-from kerbline.schemas import POPULATION
+from kerbline.schemas import DELIVERIES, POPULATION
+from kerbline.session import overriding
 from kerbline.sources.csv import stream_csv
-from kerbline.streaming.dedup import drop_recent_repeats, drop_repeats
+from kerbline.sources.landing import land
+from kerbline.streaming.dedup import appending_unseen, drop_repeats
 from kerbline.streaming.expectations import enforcing, rule_totals
 from kerbline.streaming.flows import Schedule, run_flows
-from kerbline.streaming.joins import joining
-from kerbline.streaming.totals import folding_totals, replacing_totals
+from kerbline.streaming.joins import Side, joining, key_bucket
+from kerbline.streaming.resends import loading_new_texts
+from kerbline.streaming.totals import folding_committed_totals, folding_totals, replacing_totals
 from kerbline.streaming.upserts import upserting
 from kerbline.tables.folders import append_files
 from kerbline.tables.keyed import KeyedTable
 from tests.comparing import bag
-from tests.failures import fail_after_storing
-from tests.odd_data import NAN, utc
+from tests.failures import fail_after_storing, interrupt
+from tests.odd_data import NAN, files, utc
 
 PAIRS = "key long, value long"
 
 
+def make_unreadable(paths) -> None:
+    """Damage files on purpose, so that a flow which opens one of them fails."""
+    for path in paths:
+        path.write_bytes(b"damaged")
+
+
 @pytest.fixture
 def inbox(frame, stream_table):
     """Gives a stream and a function that delivers rows to it."""
@@ -69,6 +78,13 @@ class TestSchedules:
         run_flows(flow)
         assert bag(target.read()) == bag([("India", 10), ("Peru", 3)])
 
+    def test_every_batch_is_reported_however_few_spark_retains(self, spark, landing, target):
+        for number in range(4):
+            (landing / f"{number}.csv").write_text("Country,Citizens\nIndia,10\n")
+        flow = target.appending(stream_csv(spark, str(landing), POPULATION, maxFilesPerTrigger="1"))
+        with overriding(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+            assert [batch.batch_id for batch in run_flows(flow)] == [0, 1, 2, 3]
+
     def test_a_run_leaves_the_session_settings_as_they_were(self, spark, inbox, target):
         stream, _ = inbox(PAIRS)
         before = spark.conf.getAll
@@ -77,32 +93,58 @@ class TestSchedules:
 
 
 class TestDeduplication:
-    def test_equal_numbers_are_repeats_whatever_their_bits(self, inbox, target):
+    @pytest.mark.parametrize("in_state", [True, False])
+    def test_equal_numbers_are_repeats_whatever_their_bits(self, inbox, target, in_state):
         (other_nan,) = struct.unpack(">d", bytes.fromhex("fff8000000000001"))
         stream, deliver = inbox("length double, note string")
-        flow = target.appending(drop_repeats(stream, ["LENGTH"]))
+        if in_state:
+            flow = target.appending(drop_repeats(stream, ["LENGTH"]))
+        else:
+            flow = appending_unseen(stream, target, ["LENGTH"])
         deliver((0.0, "first"), (NAN, "first"), (None, "first"), (None, "first"))
         run_flows(flow)
         deliver((-0.0, "again"), (other_nan, "again"), (None, "again"), (1.0, "new"))
         run_flows(flow)
         assert bag(target.read().select("note")) == {("first",): 3, ("new",): 1}
 
-    def test_rows_are_remembered_for_the_horizon_and_then_forgotten(self, inbox, target):
+    def test_rows_count_as_seen_within_the_horizon_and_none_is_too_late(self, inbox, target):
         stream, deliver = inbox("key int, time timestamp")
-        flow = target.appending(drop_recent_repeats(stream, ["key"], "time", timedelta(days=10)))
+        flow = appending_unseen(stream, target, ["key"], "time", timedelta(days=10))
+
+        def run(*rows: tuple[int, str | None]) -> None:
+            deliver(*[(key, day and utc(f"2024-{day}")) for key, day in rows] * 2)
+            run_flows(flow)
+
+        run((1, "01-01"), (4, None))
+        run((1, "01-10"), (2, "03-01"), (4, None))
+        run((3, "01-02"), (1, "01-03"))
+        run((1, "03-02"))
+        assert bag(target.read().select("key")) == {(1,): 2, (2,): 1, (3,): 1, (4,): 1}
+        make_unreadable(Path(target.path).rglob("*.parquet"))
+        run((5, "03-13"))
 
-        def run(key: int, day: str) -> int:
-            deliver(*[(key, utc(f"2024-{day}"))] * 2)
-            return run_flows(flow)[-1].state_rows
 
-        state_rows = [run(1, "01-01"), run(1, "01-10"), run(2, "03-01"), run(1, "03-02")]
-        assert state_rows == [1, 1, 1, 2]
-        assert bag(target.read().select("key")) == {(1,): 2, (2,): 1}
+@pytest.fixture
+def sides(stream_table) -> tuple[Side, Side]:
+    return Side(stream_table("source")), Side(stream_table("r"))
+
 
+def test_a_late_row_reads_only_the_files_of_its_key(frame, inbox, sides, target):
+    inbox(PAIRS)
+    _, deliver_right = inbox("key int, tag string", "r")
+    left, flow = sides[0].table, joining(*sides, ["key"], target)
+    left.put_batch(frame(PAIRS, (1, 10), (2, 20), (1, 11)).coalesce(1), 0, key_bucket(["key"]))
+    run_flows(flow)
+    others = left.read().where("key = 2").select("_metadata.file_path").collect()
+    make_unreadable(Path.from_uri(path) for (path,) in others)
+    deliver_right((1, "late"))
+    run_flows(flow)
+    assert bag(target.read()) == bag([(1, 10, "late"), (1, 11, "late")])
 
-def test_each_pair_is_joined_once_whichever_side_comes_first(inbox, target):
-    (left, deliver_left), (right, deliver_right) = inbox(PAIRS), inbox("key long, tag string", "r")
-    flow = joining(left, right, ["key"], target)
+
+def test_each_pair_is_joined_once_whichever_side_comes_first(inbox, sides, target):
+    (_, deliver_left), (_, deliver_right) = inbox(PAIRS), inbox("key long, tag string", "r")
+    flow = joining(*sides, ["key"], target)
     deliver_left((1, 10), (1, 10), (None, 0))
     deliver_right((2, "early"), (None, "no key"))
     run_flows(flow)
@@ -155,6 +197,31 @@ class TestTotals:
         run_flows(flow())
         assert bag(target.read()) == bag([(1, 17), (None, 2)])
 
+    def test_a_change_counts_once_its_commit_has_come_in_either_order(self, inbox, target):
+        changes, change = inbox(f"version_no long, {PAIRS}")
+        commits, commit = inbox("version_no long", "commits")
+        flow = folding_committed_totals(changes, commits, {"value": F.sum}, target, F.expr("value <> 0"))
+        change((0, 1, 1), (1, 1, 10), (2, 1, 100), (None, 1, 1000))
+        commit((0,), (3,))
+        run_flows(flow)
+        assert bag(target.read()) == {(1, 1): 1}
+        commit((1,), (1,))
+        fail_after_storing(flow)
+        change((3, 2, 5))
+        run_flows(flow)
+        assert bag(target.read()) == bag([(1, 11), (2, 5)])
+
+
+def test_only_exact_resends_are_skipped_even_after_a_replay(frame, landing, target):
+    india, peru = "Country,Citizens\nIndia,10", "Country,Citizens\nPeru,3"
+    sent = frame(DELIVERIES, *files(("02", india), ("01", india), ("03", f"{india}\n"), ("04", peru), ("04", india)))
+    flow = loading_new_texts(str(landing), POPULATION, target)
+    land(sent.where("file_id <= 10"), str(landing), verbatim=True)
+    fail_after_storing(flow)
+    land(sent.where("file_id > 10"), str(landing), verbatim=True)
+    run_flows(flow)
+    assert bag(target.read()) == bag([(9, "India", 10), (10, "India", 10), (11, "Peru", 3)])
+
 
 def test_a_late_older_update_does_not_replace_a_newer_one(spark, inbox, target):
     stream, deliver = inbox(PAIRS)

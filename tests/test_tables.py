@@ -1,5 +1,4 @@
 import math
-from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,17 +7,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.errors import MergeConflictError, SchemaMismatchError
+from kerbline.errors import SchemaMismatchError
 from kerbline.functions.columns import file_position_hash
 from kerbline.plans.backfill import backfill_year, read_yearly_gold, write_yearly_gold
-from kerbline.schemas import BRONZE_TRAFFIC, EMPLOYMENT, TYPED_EMPLOYMENT
+from kerbline.schemas import BRONZE_TRAFFIC
 from kerbline.session import overriding
 from kerbline.tables.folders import append_files, rewrite_folder
-from kerbline.tables.keyed import KeyedTable, KeyRanges
+from kerbline.tables.keyed import KeyedTable
 from kerbline.tables.managed import Table
 from kerbline.tables.sorted_export import read_sorted, write_sorted
-from tests.comparing import bag
-from tests.odd_data import count, line
+from tests.comparing import bag, stored_bytes
+from tests.odd_data import count
 
 PAIRS = "key int, value int"
 
@@ -35,21 +34,6 @@ def table(spark, frame, name, tmp_path) -> Table:
 
 
 class TestTable:
-    def test_insert_update_and_delete(self, spark, frame, name, tmp_path):
-        table = Table(spark, name, str(tmp_path / "table"), TYPED_EMPLOYMENT)
-        rows = [line(), line(dense_rank=2), line(education_level="PhD"), line(gender="x" * 11)]
-        table.insert(frame(EMPLOYMENT, *rows), str(tmp_path / "quarantine"))
-        table.update(F.col("education_level") == "PhD", {"industry": "Finance"})
-        table.delete(F.col("dense_rank") == 2)
-
-        day = date(2023, 7, 12)
-        kept = table.read().select("education_level", "industry", "date_inserted")
-        assert bag(kept) == bag([("Bachelor", "IT", day), ("PhD", "Finance", day)])
-        set_aside = spark.read.parquet(str(tmp_path / "quarantine")).select(F.inline("refusals"))
-        assert bag(set_aside) == bag([("gender", "too_long", "x" * 11)])
-        with pytest.raises(PySparkException, match="gender takes at most 10"):
-            table.update(F.lit(True), {"gender": "x" + " " * 10})
-
     def test_refused_and_failed_writes_change_nothing(self, frame, table):
         wider, retyped = frame("key int, more int", (3, 1)), frame("key string, more int", ("3", 1))
         with pytest.raises(SchemaMismatchError, match="more"):
@@ -60,6 +44,8 @@ class TestTable:
             table.overwrite(retyped)
         with pytest.raises(PySparkException):
             table.overwrite(failing(table.read()))
+        with pytest.raises(PySparkException):
+            table.append(failing(wider), merge_schema=True)
         assert bag(table.read()) == bag([(1, 10), (2, 20)])
 
     def test_a_merged_column_shows_to_other_readers(self, spark, frame, table):
@@ -75,7 +61,7 @@ class TestTable:
     def test_a_catalog_that_has_forgotten_the_table_finds_its_last_state(
         self, spark, frame, table, tmp_path
     ):
-        table.delete(F.col("key") == 1)
+        table.overwrite(table.read().where("key <> 1"))
         table.append(frame("more int", (5,)), merge_schema=True)
         with pytest.raises(PySparkException):
             table.overwrite(failing(table.read()))
@@ -89,20 +75,11 @@ class TestTable:
         spark.sql(f"DROP TABLE {name}")
         assert Table(spark, name, str(tmp_path), declared).schema == declared
 
-    def test_conflicts_are_set_aside_or_stop_a_strict_merge(self, spark, frame, table, tmp_path):
-        source, quarantine = frame(PAIRS, (1, 11), (1, 11), (2, None), (3, 30)), tmp_path / "aside"
-        with pytest.raises(MergeConflictError, match="key 1"):
-            table.merge(source, "key", str(quarantine), strict=True)
-        assert bag(table.read()) == bag([(1, 10), (2, 20)]) and not quarantine.exists()
-        table.merge(source, "key", str(quarantine))
-        assert bag(table.read()) == bag([(1, 10), (2, None), (3, 30)])
-        assert bag(spark.read.parquet(str(quarantine))) == {(1, 11): 2}
-
     def test_only_its_own_replaced_states_are_removed(self, spark, table, tmp_path):
-        table.delete(F.lit(False))
+        table.overwrite(table.read())
         later_run = Table(spark, table.name, str(tmp_path / "table"), table.schema)
         for _ in range(3):
-            later_run.delete(F.lit(False))
+            later_run.overwrite(later_run.read())
         numbers = {int(path.name.split("-")[1]) for path in (tmp_path / "table").iterdir()}
         assert numbers == {0, 1, 3, 4}
 
@@ -120,29 +97,33 @@ class TestKeyedTable:
     @pytest.fixture
     def keyed(self, spark, frame, tmp_path) -> KeyedTable:
         schema = StructType.fromDDL(PAIRS)
-        keyed = KeyedTable(spark, str(tmp_path), schema, "key", ["value"], KeyRanges(10, 4))
+        keyed = KeyedTable(spark, str(tmp_path), schema, "key", ["value"], compact_every=3)
         keyed.seed(frame(PAIRS, (1, 0), (1, 0), (11, 0), (None, 0)))
         return keyed
 
-    def test_an_upsert_leaves_other_key_ranges_alone(self, frame, keyed):
-        untouched = keyed.read([1]).inputFiles()
-        for value in (1, 2, 3):
+    def test_upserts_leave_the_stored_rows_alone_until_enough_have_come(self, frame, keyed):
+        seeded = set(keyed.read().inputFiles())
+        for value in (1, 2, 3, 4):
             keyed.upsert(frame(PAIRS, (1, value), (42, value)), f"delivery-{value}")
-        assert bag(keyed.read()) == bag([(1, 3), (1, 3), (42, 3), (11, 0), (None, 0)])
-        assert keyed.read([1]).inputFiles() == untouched
+            assert bag(keyed.read()) == bag([*[(1, value)] * 2, (42, value), (11, 0), (None, 0)])
+            assert (seeded <= set(keyed.read().inputFiles())) == (value < 3)
+
+    def test_scattered_keys_cost_only_their_own_bytes(self, spark, tmp_path):
+        rows = spark.range(200_000).withColumn("value", F.hash("id"))
+        keyed = KeyedTable(spark, str(tmp_path), rows.schema, "id", ["value"])
+        keyed.seed(rows)
+        before = stored_bytes(tmp_path)
+        keyed.upsert(rows.where("id % 500 = 0"), "scattered")
+        assert before < stored_bytes(tmp_path) < 1.01 * before
 
     def test_replays_and_older_rows_change_nothing(self, frame, keyed):
         newer, older = frame(PAIRS, (11, 5), (None, 5)), frame(PAIRS, (11, 4))
-        for rows, delivery in ((newer, "a"), (older, "b"), (newer, "a")):
+        for rows, delivery in ((newer, "a"), (older, "b"), (newer, "a"), (older, "b")):
             keyed.upsert(rows, delivery)
         keyed.seed(frame(PAIRS, (11, 0)))
-        assert bag(keyed.read([1])) == {(11, 5): 1}
+        assert bag(keyed.read().where("key = 11")) == {(11, 5): 1}
         assert bag(keyed.quarantined()) == {(None, 5): 1}
 
-    def test_another_layout_is_refused(self, spark, keyed, tmp_path):
-        with pytest.raises(ValueError, match="bucket_10_4"):
-            KeyedTable(spark, str(tmp_path), keyed.read().schema, "key", ["value"]).read()
-
 
 class TestFolders:
     def test_a_failed_rewrite_keeps_the_old_rows(self, spark, frame, tmp_path):
@@ -166,22 +147,23 @@ class TestFolders:
 
 
 def test_a_sorted_export_splits_common_keys_yet_ranks_them_alike(spark, frame, tmp_path, workspace):
-    keys = [None] * 70 + list(range(-5, 40)) + [7] * 200 + [39] * 30
+    keys = [None] * 70 + list(range(-5, 40)) + [7] * 4000 + [39] * 30
     frame("key long", *zip(keys)).write.parquet(str(tmp_path / "input"))
     rows, export = spark.read.parquet(str(tmp_path / "input")), str(tmp_path / "export")
-    many_files = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "25"}
+    many_files = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "1"}
     with overriding(spark, many_files):
         write_sorted(rows, "key", export, file_position_hash())
 
     files = {
-        path.name: pq.read_table(path)["key"].to_pylist()
-        for path in sorted(Path(export).glob("*.parquet"))
+        path: pq.read_table(path)["key"].to_pylist()
+        for path in sorted(Path(export).rglob("*.parquet"))
     }
     ascending = sorted(keys, key=lambda key: -math.inf if key is None else key)
     assert [key for stored in files.values() for key in stored] == ascending
-    assert len({name.split("-")[1] for name, stored in files.items() if 7 in stored}) > 1
+    assert sum(7 in stored for stored in files.values()) > 1
+    assert [path.parent.name for path in files] == [f"_range={n:010d}" for n in range(len(files))]
     positions = [(key, ascending.index(key) + 1) for key in keys]
-    assert bag(read_sorted("key", export, workspace)) == bag(positions)
+    assert bag(read_sorted("key", export, rows.schema, workspace)) == bag(positions)
 
 
 def test_a_backfill_rewrites_only_its_year(spark, frame, tmp_path):

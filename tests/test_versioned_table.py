@@ -1,6 +1,7 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kerbline.errors import (
@@ -11,10 +12,11 @@ from kerbline.errors import (
 )
 from kerbline.operators.history import History
 from kerbline.queries import versions
+from kerbline.schemas import EMPLOYMENT, TYPED_EMPLOYMENT
 from kerbline.sources.datasets import read_dataset
 from kerbline.tables.versioned import VersionedTable
-from tests.comparing import bag
-from tests.odd_data import utc
+from tests.comparing import bag, stored_bytes
+from tests.odd_data import line, utc
 
 
 class Clock:
@@ -88,6 +90,87 @@ def test_leftovers_of_a_failed_write_never_count(frame, table, tmp_path):
     assert keys(table.read()) == [1, 1]
 
 
+def test_compaction_does_not_commit_the_leftovers_of_a_failed_write(frame, table, tmp_path):
+    frame("key int, weight long", (2, -1)).write.parquet(str(tmp_path / "changes/version_no=3"))
+    assert table.change_feed(table.compact()).isEmpty()
+    table.restore(1)
+    assert keys(table.read()) == [1, 1, 2]
+
+
+def test_one_table_is_named_typed_and_versioned(spark, frame, name, tmp_path):
+    def line_numbers() -> list[int]:
+        rows = spark.newSession().sql(f"SELECT line_number FROM {name}").collect()
+        return sorted(number for (number,) in rows)
+
+    table = VersionedTable(spark, str(tmp_path), name=name).declare(TYPED_EMPLOYMENT)
+    states = [line_numbers()]
+    for write in (
+        lambda: table.insert(frame(EMPLOYMENT, line(line_number=100), line(gender="x" * 11))),
+        lambda: table.insert(frame(EMPLOYMENT, *[line(line_number=101)] * 12)),
+        lambda: table.insert(frame(EMPLOYMENT, line(line_number=102))),
+        lambda: table.delete(F.col("line_number") == 101),
+        lambda: table.update(F.col("line_number") == 102, {"line_number": 99}),
+        VersionedTable(spark, str(tmp_path)).compact,
+    ):
+        write()
+        states.append(line_numbers())
+    many = [100, *[101] * 12]
+    assert states == [[], [100], many, [*many, 102], [100, 102], [99, 100], [99, 100]]
+
+    by_name, day = VersionedTable.named(spark, name), date(2023, 7, 12)
+    assert bag(by_name.read(4).select("line_number", "date_inserted")) == bag([(100, day), (102, day)])
+    assert bag(by_name.quarantined(1).select(F.inline("refusals"))) == {("gender", "too_long", "x" * 11): 1}
+    with pytest.raises(PySparkException, match="gender takes at most 10"):
+        by_name.update(F.lit(True), {"gender": "x" + " " * 10})
+    with pytest.raises(FileExistsError):
+        VersionedTable(spark, str(tmp_path / "other"), name=name)
+
+
+def test_the_name_of_an_adopted_folder_follows_every_write(spark, frame, name, tmp_path):
+    frame("key int", (1,), (2,)).write.parquet(str(tmp_path / "plain"))
+    table = VersionedTable(spark, str(tmp_path / "history"), name=name).adopt(str(tmp_path / "plain"))
+    assert keys(spark.table(name)) == [1, 2]
+    table.delete(F.col("key") == 1)
+    assert keys(spark.table(name)) == [2]
+
+
+def test_a_replaced_schema_starts_a_new_history_but_erases_none(spark, frame, table, name, tmp_path):
+    named, texts = VersionedTable(spark, str(tmp_path), name=name), frame("key string", ("x",))
+    with pytest.raises(SchemaMismatchError):
+        named.overwrite(texts)
+    assert named.overwrite(texts, replace_schema=True) == 3
+    with pytest.raises(SchemaMismatchError):
+        named.append(frame("key int", (1,)))
+    named.append(texts)
+    assert (keys(spark.table(name)), keys(named.read(at="2024-01-02T12:00"))) == (["x", "x"], [1, 1, 2])
+    assert bag(named.history().summary().select("version_no", "rows_added")) == bag([(3, 1), (4, 1)])
+    named.restore(1)
+    assert keys(spark.table(name)) == [1, 1, 2]
+    assert named.expiring(timedelta(0)).count() == 5
+
+
+def test_small_edits_cost_only_the_rows_they_touch(spark, tmp_path):
+    rows = spark.range(200_000).withColumn("value", F.hash("id"))
+    table = VersionedTable(spark, str(tmp_path)).create(rows)
+    before = stored_bytes(tmp_path)
+    table.update(F.col("id") == 5, {"value": 0})
+    table.delete(F.col("id") == 6)
+    table.merge(rows.where("id % 500 = 0").withColumn("value", F.lit(0)), "id")
+    assert stored_bytes(tmp_path) < 1.02 * before
+
+
+def test_conflicts_are_set_aside_once_however_often_a_merge_is_tried(frame, table, monkeypatch):
+    def fail(*_, **__):
+        raise ConnectionError("failure made up for the test")
+
+    source = frame("key int", (2,), (2,), (3,))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(table, "_commit", fail)
+        table.merge(source, "key", strict=False)
+    merged = table.merge(source, "key", strict=False)
+    assert (keys(table.read()), keys(table.quarantined(merged))) == ([2, 3], [2, 2])
+
+
 def test_retention_keeps_the_version_that_was_current_when_it_began(table, clock, tmp_path):
     clock.now = utc("2024-01-09T13:00")
     assert bag(table.expiring().select("version_no")) == {(0,): 1}
@@ -170,6 +253,14 @@ class TestRecordedHistory:
         assert table.restore(3) == 22
         assert bag(table.read()) == bag(table.read(3)) == bag(history.as_of(3))
 
+    def test_changes_partitioned_by_version_read_the_same(self, spark, history, tmp_path):
+        history.changes.write.partitionBy("version_no").parquet(str(tmp_path / "changes"))
+        partitioned = History(spark.read.parquet(str(tmp_path / "changes")), history.commits)
+        assert bag(partitioned.as_of(8)) == bag(history.as_of(8)) != {}
+
+    def test_retention_without_any_commit_leaves_no_changes(self, spark, no_data):
+        assert versions.retention_apply(spark, no_data).isEmpty()
+
     def test_an_uncommitted_version_cannot_be_read(self, spark, odd_data):
         with pytest.raises(UnknownVersionError):
             versions.as_of_version(spark, odd_data, version=5)
