@@ -1,5 +1,6 @@
 """A two-layer network for a yes-or-no label, calibrated by temperature (Guo et al., 2017)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -31,10 +32,16 @@ class Network:
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, groups: Sequence[int], seed: int = 0
+) -> Network:
     """Train on rows in random order, keeping every fifth aside to choose the temperature.
 
     Without rows, every probability is one half.
+
+    Args:
+        groups: the widths of the features. Each gets the same variance in all, so that a single
+            number is not drowned by the many dimensions of a vector.
     """
     random, width = np.random.default_rng(seed), features.shape[1]
     weights = (
@@ -47,7 +54,8 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
         return Network(np.zeros(width), np.ones(width), weights)
     aside = np.arange(1, len(labels) + 1) % CALIBRATION_EVERY == 0
     training = features[~aside]
-    network = Network(training.mean(axis=0), training.std(axis=0) + 1e-3, weights)
+    scale = (training.std(axis=0) + 1e-3) * np.sqrt(np.repeat(groups, groups))
+    network = Network(training.mean(axis=0), scale, weights)
     _train(weights, (training - network.centre) / network.scale, labels[~aside], random)
     temperature = best_temperature(network.logits(features[aside]), labels[aside])
     return replace(network, temperature=temperature)

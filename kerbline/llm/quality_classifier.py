@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.broadcasting import broadcast_if_small
 from kerbline.llm.network import Network, fit_network
-from kerbline.llm.random_indexing import FEATURES, learn_word_vectors, pooled, word_rows
+from kerbline.llm.random_indexing import FEATURE_GROUPS, learn_word_vectors, pooled, word_rows
 from kerbline.workspace import Workspace
 
 MAX_TRAINING_ROWS = 20_000
@@ -78,5 +78,7 @@ def fit_classifier(
     texts = docs.select("doc_id", "text").join(broadcast_if_small(chosen, workspace), "doc_id")
     rows = sample(texts.select("doc_id", "quality", features(word_rows("text")).alias("features")))
     table = rows.toArrow()
-    matrix = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    return QualityClassifier(vectors, fit_network(matrix.astype(float), table["quality"].to_numpy()))
+    values = table["features"].combine_chunks().flatten().to_numpy().astype(float)
+    matrix = values.reshape(-1, sum(FEATURE_GROUPS))
+    network = fit_network(matrix, table["quality"].to_numpy(), FEATURE_GROUPS)
+    return QualityClassifier(vectors, network)

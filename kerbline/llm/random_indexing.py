@@ -19,7 +19,10 @@ from kerbline.llm.words import PLAIN_WORD, matches_of
 ROWS = 1 << 15
 DIMENSIONS = 64
 SIGNS = (1, -1, 1, -1)
-FEATURES = 2 * DIMENSIONS + 2
+# The widths of the pooled features: two vectors and four single numbers.
+FEATURE_GROUPS = (DIMENSIONS, DIMENSIONS, 1, 1, 1, 1)
+# Pooling pads every text with this many neutral words, so that a very short one is no outlier.
+NEUTRAL_WORDS = 10
 WORDS_PER_STEP = 1 << 15
 
 
@@ -58,14 +61,14 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pooled(vectors: np.ndarray, documents: pa.ListArray) -> np.ndarray:
-    """A row of ``FEATURES`` for each list of word rows; zeros for an empty one.
+    """A row of features for each list of word rows.
 
-    They are the mean and the spread of the word vectors, how alike neighbouring ones are, and the
-    logarithm of their number.
+    They are the mean and the spread of the word vectors, how alike neighbouring vectors are, how
+    long their mean is, how uneven their spread is, and the logarithm of their number.
     """
     words, offsets = flat(documents)
-    sums, squares = np.zeros((2, len(documents), DIMENSIONS))
-    likeness = np.zeros((len(documents), 1))
+    sums, likeness = np.zeros((len(documents), DIMENSIONS)), np.zeros((len(documents), 1))
+    squares = np.full_like(sums, NEUTRAL_WORDS / DIMENSIONS)
     for document, (first, end) in enumerate(itertools.pairwise(offsets.tolist())):
         for start in range(first, end, WORDS_PER_STEP):
             with_next = vectors.take(words[start : min(start + WORDS_PER_STEP + 1, end)], axis=0)
@@ -73,10 +76,11 @@ def pooled(vectors: np.ndarray, documents: pa.ListArray) -> np.ndarray:
             sums[document] += np.einsum("ij->j", own)
             squares[document] += np.einsum("ij,ij->j", own, own)
             likeness[document] += np.einsum("ij,ij->", with_next[:-1], with_next[1:])
-    lengths = np.diff(offsets)[:, None]
-    mean, square, likeness = (total / np.maximum(lengths, 1) for total in (sums, squares, likeness))
-    spread = np.sqrt(np.maximum(square - mean**2, 0))
-    return np.hstack([mean, spread, likeness, np.log1p(lengths)])
+    lengths = np.diff(offsets)[:, None] + NEUTRAL_WORDS
+    mean = sums / lengths
+    spread = np.sqrt(np.maximum(squares / lengths - mean**2, 0))
+    singles = likeness / lengths, (mean**2).sum(axis=1), spread.std(axis=1), np.log(lengths)
+    return np.column_stack([mean, spread, *singles])
 
 
 def _index_places() -> np.ndarray:

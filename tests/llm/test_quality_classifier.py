@@ -39,9 +39,9 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, small_data, tm
 def test_odd_rows_are_scored_from_a_bounded_sample(corpus, frame, workspace, monkeypatch):
     sizes = []
 
-    def noting_size(features, labels):
+    def noting_size(features, labels, groups):
         sizes.append(len(labels))
-        return fit_network(features, labels)
+        return fit_network(features, labels, groups)
 
     monkeypatch.setattr(quality_classifier, "fit_network", noting_size)
     odd = [(None, 1), (1, 0), (2, None), (4, 1), (4, 1), (4, 0), (99, 1)]
@@ -73,13 +73,14 @@ def test_pooling_in_steps_covers_the_whole_text(monkeypatch):
     at_once = pooled(vectors, documents)
     monkeypatch.setattr(random_indexing, "WORDS_PER_STEP", 3)
     assert pooled(vectors, documents) == pytest.approx(at_once)
-    assert at_once[0, : random_indexing.DIMENSIONS] == pytest.approx(vectors[1:8].mean(axis=0))
+    padded_mean = vectors[1:8].sum(axis=0) / (7 + random_indexing.NEUTRAL_WORDS)
+    assert at_once[0, : random_indexing.DIMENSIONS] == pytest.approx(padded_mean)
 
 
 def test_the_hidden_layer_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(2000, 2))
     labels = (points.prod(axis=1) > 0).astype(int)
-    network = fit_network(points[:1500], labels[:1500])
+    network = fit_network(points[:1500], labels[:1500], [1, 1])
     assert np.mean((network.probabilities(points[1500:]) > 0.5) == labels[1500:]) > 0.95
 
 
