@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from kerbline.llm import simple8b
 from kerbline.llm.arrays import byte_strings
 from kerbline.llm.ordering import with_total_before
-from kerbline.llm.task_files import creating, empty_folder, opened
 from kerbline.llm.tokenizing import ID_TYPE, TextEncoder
-from kerbline.storage import qualified
+from kerbline.storage import empty_folder, qualified
+from kerbline.task_files import creating, opened
 from kerbline.workspace import Workspace
 
 MAGIC = b"S8BTOK01"

@@ -24,10 +24,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbline.llm.broadcasting import broadcast_if_small
-from kerbline.llm.task_files import creating, empty_folder, opened
 from kerbline.llm.warc_format import Chunk, base32, parse_chunks, write_record
 from kerbline.llm.words import bind, indexes, or_empty
 from kerbline.operators.joins import lookup_join
+from kerbline.storage import empty_folder
+from kerbline.task_files import creating, opened
 from kerbline.workspace import Workspace
 
 CHUNK_BYTES = 64 << 10

@@ -12,9 +12,9 @@ from pyspark.errors import PythonException
 
 from kerbline.llm.datasets import SCHEMAS, read_texts
 from kerbline.llm.queries import archived_pages
-from kerbline.llm.task_files import creating
 from kerbline.llm.warc import read_chunks, resolve_records, write_archives
 from kerbline.llm.warc_format import parse_chunks, write_record
+from kerbline.task_files import creating
 from tests.comparing import bag
 from tests.llm.texts import prose, with_clashing_columns
 
