@@ -61,7 +61,8 @@ def rows_sql(changes: str, columns: Sequence[str], tasks: int) -> str:
         ), bounded AS (
             SELECT * FROM netted WHERE {WEIGHT} BETWEEN 1 AND {COPIES_IN_PLACE}
             UNION ALL
-            SELECT /*+ REPARTITION({tasks}) */ {values}, least({WEIGHT} - _start, {COPIES_PER_CHUNK})
+            SELECT /*+ REPARTITION({tasks}) */
+                {values}, least({WEIGHT} - _start, {COPIES_PER_CHUNK})
             FROM (SELECT * FROM netted WHERE {WEIGHT} > {COPIES_IN_PLACE})
             LATERAL VIEW explode(sequence(0, {WEIGHT} - 1, {COPIES_PER_CHUNK})) AS _start
         )

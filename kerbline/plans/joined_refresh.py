@@ -74,7 +74,7 @@ def joining_by_category(
     traffic_columns: Sequence[str] = JOINED_TRAFFIC_COLUMNS,
     **options: str,
 ) -> Flow:
-    """The flow that pairs valid traffic rows with the ``road_id`` of their category's valid roads."""
+    """The flow that pairs valid traffic with the ``road_id`` of its category's valid roads."""
 
     def valid(feed: str, source: StreamTable, columns: Sequence[str]) -> Side:
         return Side(source, lambda rows: drop_violations(rows, feed_rules(feed)).select(*columns))

@@ -88,7 +88,7 @@ class LayeredLoad:
         return BRONZE_TRAFFIC.names if rule is None else json.loads(rule)
 
     def record_compared_columns(self, columns: Sequence[str]) -> None:
-        """Change the rule for later runs; ``upkeep.refresh_layers`` applies it to stored rows too."""
+        """Change the rule for later runs; ``upkeep.refresh_layers`` also mends stored rows."""
         if not columns or not set(columns) <= set(BRONZE_TRAFFIC.names):
             raise ValueError(f"Not columns of bronze traffic: {list(columns)}")
         rule = json.dumps(list(columns))

@@ -141,7 +141,8 @@ def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = scratch_landing(workspace)
     schemas = SchemaLog(spark, workspace.path("schemas"), POPULATION_HINTS)
     schemas.start_with(POPULATION)
-    flow = tracking_schemas(workspace.name("schemas"), landing, schemas, workspace.path("checkpoint"))
+    place = scratch_table(workspace, "schemas")
+    flow = tracking_schemas(place.name, landing, schemas, place.checkpoint)
     replay_files(file_deliveries(spark, data_dir, "population_drift_files"), landing, flow)
     return schemas.read().select(
         "version_no",

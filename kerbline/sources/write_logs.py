@@ -14,7 +14,7 @@ from kerbline.sources.landing import read_lines
 # array elements, a line has to end where its value does for this second element to be reached.
 _END_OF_LINE = "end of log line"
 
-# Variants refuse a repeated key. Such a line is parsed to these fields instead; the last one counts.
+# Variants refuse a repeated key. Such a line is parsed to these fields, and the last value counts.
 _KNOWN_FIELDS = """
     `table` VARIANT, version VARIANT,
     add STRUCT<

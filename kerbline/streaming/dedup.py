@@ -130,7 +130,7 @@ def _without(rows: DataFrame, seen: DataFrame, columns: Sequence[str]) -> DataFr
 
 
 def _digested(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``rows`` with a SHA-256 of ``columns``, in which both zeros, and all NaNs, are spelled alike."""
+    """``rows`` with a SHA-256 of ``columns``, in which both zeros are alike, as are all NaNs."""
 
     def exact(field: StructField) -> Column:
         if is_floating(field.dataType):

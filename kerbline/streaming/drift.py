@@ -73,7 +73,7 @@ def ingesting(
 
 
 def tracking_schemas(name: str, landing: str, schemas: SchemaLog, checkpoint: str) -> Flow:
-    """The flow that extends ``schemas`` by the headers of new files, and reads none of their rows."""
+    """The flow that extends ``schemas`` by the headers of new files, and reads no record."""
 
     def extend(arrivals: DataFrame, _: int) -> None:
         with headed_csv(arrivals) as files:
@@ -86,7 +86,7 @@ def admit_rescued(table: StreamTable, schemas: SchemaLog, columns: StructType) -
     """Add ``columns`` to a feed that has been rescuing them, and return its new schema.
 
     Their readable values move out of ``_rescued_data`` in the stored rows, so the landed files are
-    not needed. Flows described afterwards load the columns directly. Doing it again changes nothing.
+    not needed. Flows described afterwards load the columns directly. A repeat changes nothing.
     """
     schema = schemas.admit(columns)
     table.evolve(schema)

@@ -38,7 +38,9 @@ def key_bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
 
 
-def joining(left: Side, right: Side, keys: Sequence[str], table: StreamTable, **options: str) -> Flow:
+def joining(
+    left: Side, right: Side, keys: Sequence[str], table: StreamTable, **options: str
+) -> Flow:
     """The flow that appends every pair of rows with equal ``keys`` to ``table``, exactly once.
 
     A pair has the left columns and then the other right ones. Null keys match nothing.

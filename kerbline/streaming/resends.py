@@ -25,7 +25,8 @@ def loading_new_texts(landing: str, schema: StructType, table: StreamTable) -> F
     def store(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
         loaded = spark.read.schema("sha256 BINARY, batch_id BIGINT").parquet(loaded_path)
-        firsts = with_digests(files).groupBy("sha256").agg(F.min_by("path", "arrival").alias("path"))
+        texts = with_digests(files).groupBy("sha256")
+        firsts = texts.agg(F.min_by("path", "arrival").alias("path"))
         unseen = firsts.join(loaded.where(F.col("batch_id") < batch_id), "sha256", "left_anti")
         with measured(unseen) as new:
             paths = [literal_path(path) for (path,) in new.select("path").collect()]

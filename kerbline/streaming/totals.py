@@ -83,4 +83,5 @@ def folding_committed_totals(
 
 def _combined(rows: DataFrame, combiners: Combiners) -> DataFrame:
     keys = [name for name in rows.columns if name not in combiners]
-    return rows.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in combiners.items()))
+    figures = [combine(name).alias(name) for name, combine in combiners.items()]
+    return rows.groupBy(*keys).agg(*figures)

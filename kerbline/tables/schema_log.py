@@ -107,8 +107,8 @@ class SchemaLog:
         added = StructType(new_fields(_as_schema(latest.columns), lowered))
         extended = [*latest.columns, *self._hinted(added)]
         if added:
-            version = latest.version_no + 1
-            self._store([{"version_no": version, "added_columns": added.names, "columns": extended}])
+            change = {"added_columns": added.names, "columns": extended}
+            self._store([{"version_no": latest.version_no + 1, **change}])
         return _as_schema(extended)
 
     def _latest_to_extend(self) -> Row:

@@ -130,7 +130,7 @@ class VersionedTable:
         return self
 
     def commits(self) -> DataFrame:
-        """The ``version_no``, ``committed_at`` and ``operation`` of every version still readable."""
+        """The ``version_no``, ``committed_at`` and ``operation`` of every readable version."""
         return self._commits().select(*COMMITS.names)
 
     def history(self) -> History:
@@ -406,10 +406,11 @@ class VersionedTable:
             values = ", ".join(map(quoted, head.schema.names))
             return f"SELECT {values}, coalesce({WEIGHT}, 1) AS {WEIGHT} FROM {part}"
 
-        version = f"bigint(regexp_extract(_metadata.file_path, '=(-?[0-9]+)/[^/]*$'))"
+        version = "bigint(regexp_extract(_metadata.file_path, '=(-?[0-9]+)/[^/]*$'))"
         changes = f"{rows_in(f'{self._path}/changes')} WHERE {version} <= {head.version}"
         if head.start:
-            changes += f" AND {version} > {head.start.version} UNION ALL {rows_in(head.start.folder)}"
+            changes += f" AND {version} > {head.start.version}"
+            changes += f" UNION ALL {rows_in(head.start.folder)}"
         query = rows_sql(changes, head.schema.names, self._spark.sparkContext.defaultParallelism)
         with batched_listing(self._spark):
             publish_view(self._spark, head.name, query, self._path)

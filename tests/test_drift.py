@@ -128,7 +128,8 @@ def test_both_readers_agree_on_blank_lines_and_odd_file_names(spark, landing):
     (landing / "a [1] {é}*%20.csv").write_text("\ufeff\t\n \nCountry,Citizens\n\t\n,\n\tx,1")
     with headed_csv(landed_files(spark, str(landing))) as files:
         by_header = bag(files.read(POPULATION))
-    assert by_header == bag(read_csv(spark, str(landing), POPULATION)) == bag([(None, None), ("\tx", 1)])
+    by_position = bag(read_csv(spark, str(landing), POPULATION))
+    assert by_header == by_position == bag([(None, None), ("\tx", 1)])
 
 
 def test_tracking_schemas_opens_only_new_files(landing, arrive, schemas, table):

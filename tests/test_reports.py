@@ -43,7 +43,9 @@ class TestTraffic:
         assert bag(report) == bag([(10, "N", 2021, 2, (1690 + 480) / 2)])
 
     def test_the_rollup_adds_up_and_averages_only_measured_links(self, gold):
-        rows = gold(count(), count(year=2022, link_length_km=1.0), count(region_id=2, link_length_km=0.0))
+        rows = gold(
+            count(), count(year=2022, link_length_km=1.0), count(region_id=2, link_length_km=0.0)
+        )
         assert bag(traffic.region_year_rollup(rows)) == bag(
             [
                 ("region_year", 1, 2021, 1, 140, 3, 70.0),
@@ -68,13 +70,17 @@ class TestTraffic:
 
     def test_a_gap_year_has_no_previous_share(self, gold):
         rows = gold(count(year=2020), count(ev_car=62), count(year=2023))
-        report = traffic.electric_share_trend(rows).select("year", "electric_share", "previous_share")
-        assert bag(report) == bag([(2020, 3 / 140, None), (2021, 0.315, 3 / 140), (2023, 3 / 140, None)])
+        report = traffic.electric_share_trend(rows)
+        assert bag(report.select("year", "electric_share", "previous_share")) == bag(
+            [(2020, 3 / 140, None), (2021, 0.315, 3 / 140), (2023, 3 / 140, None)]
+        )
 
     def test_ties_go_to_the_lower_point_and_the_earlier_hour(self, gold):
-        rows = gold(count(), count(hour=9), count(hour=7, cars_and_taxis=0), count(count_point_id=11))
+        quiet = count(hour=7, cars_and_taxis=0)
+        rows = gold(count(), count(hour=9), quiet, count(count_point_id=11))
         assert bag(traffic.busiest_count_points(rows, top=1)) == bag([(1, 1, 10, 70.0, 3)])
-        assert bag(traffic.peak_hours(rows)) == bag([(10, "N", 8, 140.0, 3), (11, "N", 8, 140.0, 1)])
+        peaks = [(10, "N", 8, 140.0, 3), (11, "N", 8, 140.0, 1)]
+        assert bag(traffic.peak_hours(rows)) == bag(peaks)
 
     def test_an_outlier_exceeds_five_times_the_median(self, gold):
         cars = [100, 100, 100, 660, 661]
@@ -92,7 +98,8 @@ class TestLoads:
             count(extract_time=july),
             count(extract_time=august, road_name=None, cars_and_taxis=90),
         )
-        assert bag(loads.corrections(rows)) == bag([(1, august, july, "road_name,cars_and_taxis", -10)])
+        correction = (1, august, july, "road_name,cars_and_taxis", -10)
+        assert bag(loads.corrections(rows)) == bag([correction])
 
     def test_only_days_with_gaps_are_listed(self, frame):
         whole = [count(direction_of_travel="S", hour=hour) for hour in range(7, 19)]
@@ -103,7 +110,8 @@ class TestLoads:
     def test_headers_are_compared_position_by_position(self, frame):
         texts = "Road ID,NAME\n1,a", "\nName,Road ID,More\n", "road_id"
         deliveries = frame(DELIVERIES, *files(*(("04T10:00", text) for text in texts)))
-        assert bag(header_mismatches(deliveries, StructType.fromDDL("road_id int, name string"))) == bag(
+        declared = StructType.fromDDL("road_id int, name string")
+        assert bag(header_mismatches(deliveries, declared)) == bag(
             [
                 (9, 1, "road_id", "Name"),
                 (9, 2, "name", "Road ID"),
@@ -117,7 +125,8 @@ class TestWriteLogs:
     def test_a_line_collected_twice_counts_once(self, entries):
         added = logged(0, add={"path": "a", "size": 10, "stats": {"numRecords": 3}})
         committed = logged(0, commitInfo={"timestamp": DAY_MILLIS, "operation": "WRITE"})
-        lines = added, added, logged(0, add={"path": "b"}), committed, logged(1, remove={"path": "a"})
+        unsized, removed = logged(0, add={"path": "b"}), logged(1, remove={"path": "a"})
+        lines = added, added, unsized, committed, removed
         assert bag(logged_versions(entries(*lines))) == bag(
             [("t", 0, utc("1970-01-02"), "WRITE", 2, 0, 10, 3), ("t", 1, None, None, 0, 1, 0, 0)]
         )

@@ -200,7 +200,8 @@ class TestTotals:
     def test_a_change_counts_once_its_commit_has_come_in_either_order(self, inbox, target):
         changes, change = inbox(f"version_no long, {PAIRS}")
         commits, commit = inbox("version_no long", "commits")
-        flow = folding_committed_totals(changes, commits, {"value": F.sum}, target, F.expr("value <> 0"))
+        is_live = F.col("value") != 0
+        flow = folding_committed_totals(changes, commits, {"value": F.sum}, target, is_live)
         change((0, 1, 1), (1, 1, 10), (2, 1, 100), (None, 1, 1000))
         commit((0,), (3,))
         run_flows(flow)
@@ -214,7 +215,8 @@ class TestTotals:
 
 def test_only_exact_resends_are_skipped_even_after_a_replay(frame, landing, target):
     india, peru = "Country,Citizens\nIndia,10", "Country,Citizens\nPeru,3"
-    sent = frame(DELIVERIES, *files(("02", india), ("01", india), ("03", f"{india}\n"), ("04", peru), ("04", india)))
+    texts = ("02", india), ("01", india), ("03", f"{india}\n"), ("04", peru), ("04", india)
+    sent = frame(DELIVERIES, *files(*texts))
     flow = loading_new_texts(str(landing), POPULATION, target)
     land(sent.where("file_id <= 10"), str(landing), verbatim=True)
     fail_after_storing(flow)

@@ -119,7 +119,8 @@ def test_the_preview_lists_each_replaced_state_with_its_size(spark, small_data):
     first_rows = updates.where("changed_at IS NULL OR changed_at < '2023-11-10T00:00:00Z'")
     states = table_cleanup_preview(spark, small_data).toArrow().to_pylist()
     weeks = [utc("2023-11-10") + timedelta(weeks=week) for week in range(4)]
-    assert bag((s["table_name"], s["written_at"], s["replaced_at"], s["expired"]) for s in states) == bag(
+    times = itemgetter("table_name", "written_at", "replaced_at", "expired")
+    assert bag(map(times, states)) == bag(
         (table, weeks[week], weeks[week + 1], week < 2)
         for table in ("updates", "industry_totals")
         for week in range(3)

@@ -118,8 +118,10 @@ def test_one_table_is_named_typed_and_versioned(spark, frame, name, tmp_path):
     assert states == [[], [100], many, [*many, 102], [100, 102], [99, 100], [99, 100]]
 
     by_name, day = VersionedTable.named(spark, name), date(2023, 7, 12)
-    assert bag(by_name.read(4).select("line_number", "date_inserted")) == bag([(100, day), (102, day)])
-    assert bag(by_name.quarantined(1).select(F.inline("refusals"))) == {("gender", "too_long", "x" * 11): 1}
+    after_delete = by_name.read(4).select("line_number", "date_inserted")
+    assert bag(after_delete) == bag([(100, day), (102, day)])
+    reasons = by_name.quarantined(1).select(F.inline("refusals"))
+    assert bag(reasons) == {("gender", "too_long", "x" * 11): 1}
     with pytest.raises(PySparkException, match="gender takes at most 10"):
         by_name.update(F.lit(True), {"gender": "x" + " " * 10})
     with pytest.raises(FileExistsError):
@@ -128,13 +130,14 @@ def test_one_table_is_named_typed_and_versioned(spark, frame, name, tmp_path):
 
 def test_the_name_of_an_adopted_folder_follows_every_write(spark, frame, name, tmp_path):
     frame("key int", (1,), (2,)).write.parquet(str(tmp_path / "plain"))
-    table = VersionedTable(spark, str(tmp_path / "history"), name=name).adopt(str(tmp_path / "plain"))
+    table = VersionedTable(spark, str(tmp_path / "history"), name=name)
+    table.adopt(str(tmp_path / "plain"))
     assert keys(spark.table(name)) == [1, 2]
     table.delete(F.col("key") == 1)
     assert keys(spark.table(name)) == [2]
 
 
-def test_a_replaced_schema_starts_a_new_history_but_erases_none(spark, frame, table, name, tmp_path):
+def test_a_new_schema_starts_a_new_history_but_erases_none(spark, frame, table, name, tmp_path):
     named, texts = VersionedTable(spark, str(tmp_path), name=name), frame("key string", ("x",))
     with pytest.raises(SchemaMismatchError):
         named.overwrite(texts)
@@ -142,8 +145,10 @@ def test_a_replaced_schema_starts_a_new_history_but_erases_none(spark, frame, ta
     with pytest.raises(SchemaMismatchError):
         named.append(frame("key int", (1,)))
     named.append(texts)
-    assert (keys(spark.table(name)), keys(named.read(at="2024-01-02T12:00"))) == (["x", "x"], [1, 1, 2])
-    assert bag(named.history().summary().select("version_no", "rows_added")) == bag([(3, 1), (4, 1)])
+    assert keys(spark.table(name)) == ["x", "x"]
+    assert keys(named.read(at="2024-01-02T12:00")) == [1, 1, 2]
+    summary = named.history().summary()
+    assert bag(summary.select("version_no", "rows_added")) == bag([(3, 1), (4, 1)])
     named.restore(1)
     assert keys(spark.table(name)) == [1, 1, 2]
     assert named.expiring(timedelta(0)).count() == 5
