@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 from typing import Any
@@ -142,7 +143,7 @@ def _in_groups(segments: Iterable[Record]) -> Iterator[list[Record]]:
 
 def _digest(segments: Iterable[Record], template: ChatTemplate) -> Record:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    sums = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_attachments"], 0)
+    sums = Counter(loss_chars=0)
     for segment in segments:
         for role, content in template.parse(segment["text"]):
             turns.update(f"{role}\n{content}\n".encode())

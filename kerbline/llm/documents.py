@@ -21,6 +21,6 @@ def same_document(docs: DataFrame, keys: DataFrame) -> Column:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame, workspace: Workspace) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose key is not among those of ``unwanted``."""
+    """The rows of ``docs``, with all their columns, whose key ``unwanted`` does not have."""
     keys = broadcast_if_small(unwanted.select(*DOCUMENT_KEY).distinct(), workspace)
     return docs.join(keys, same_document(docs, keys), "left_anti")

@@ -105,7 +105,7 @@ def _places(words: Column, phrase: Row) -> Column:
     room = F.when(F.array_contains(words, phrase.words[0]), F.size(words) - len(phrase.words) + 1)
     return F.transform(
         F.filter(indexes(room), stands_at),
-        lambda start: F.struct(start.cast("long").alias("word"), F.lit(phrase.label).alias("label")),
+        lambda at: F.struct(at.cast("long").alias("word"), F.lit(phrase.label).alias("label")),
     )
 
 

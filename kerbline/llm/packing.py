@@ -103,7 +103,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )
     )
@@ -166,7 +166,8 @@ def _match(waiting: DataFrame, slots: DataFrame) -> DataFrame:
 def _settle(matched: DataFrame, gaps: DataFrame) -> DataFrame:
     """The next state. Each placed piece is also booked against its gap, in the same pass."""
     piece = F.struct("piece_id", "sequence_id", "size")
-    booking = piece.withField("piece_id", F.lit(None).cast("long")).withField("size", -F.col("size"))
+    no_piece = F.lit(None).cast("long").alias("piece_id")
+    booking = F.struct(no_piece, "sequence_id", (-F.col("size")).alias("size"))
     rows = F.when(F.isnull("sequence_id"), F.array(piece)).otherwise(F.array(piece, booking))
     sums = matched.select(F.inline(rows)).union(gaps).groupBy("piece_id", "sequence_id")
     return sums.agg(F.sum("size").alias("size")).where(F.col("size") > 0)

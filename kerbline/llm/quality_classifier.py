@@ -6,7 +6,6 @@ Scoring reads each whole text once and shuffles nothing.
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -53,7 +52,7 @@ def fit_classifier(
     workspace: Workspace,
     max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> QualityClassifier:
-    """Learn from the texts of ``docs`` and the ``quality``, 0 or 1, that ``labels`` gives their ids.
+    """Learn from the texts of ``docs`` and the ``quality``, 0 or 1, of their ids in ``labels``.
 
     Labels that are null, or whose id is null or has no document, are not used. Repeated labels
     and documents count once in the sample, and a document with both labels counts once with each.

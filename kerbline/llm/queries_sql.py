@@ -29,7 +29,9 @@ URL_VERDICTS = f"""
 
 BENCHMARK_OVERLAP = f"""
     WITH docs AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
-    items AS (SELECT item_id, {_PLAIN_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
+    items AS (
+        SELECT item_id, {_PLAIN_WORDS} AS words, least(len(words), 10) AS size FROM benchmark
+    ),
     windows AS (
         SELECT item_id, size, unnest(
             [array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]

@@ -90,11 +90,12 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame, workspace: Workspac
     crowded = workspace.materialize(counted.where("count > 1 OR NOT is_first"))
     repeated = broadcast_if_small(crowded.where("is_first"), workspace)
     once = docs.join(repeated, same_document(docs, repeated), "left_semi")
-    return without_documents(docs, crowded, workspace).union(once.dropDuplicates(["doc_id", "text"]))
+    single = without_documents(docs, crowded, workspace)
+    return single.union(once.dropDuplicates(["doc_id", "text"]))
 
 
 def _majority(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Counts each byte value once a document, which takes an eighth of the work of counting bits."""
+    """Counting each document's byte values takes an eighth of the work of counting its bits."""
     lengths = np.diff(offsets)
     cells = np.repeat(np.arange(len(lengths)) << 8, lengths)
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")

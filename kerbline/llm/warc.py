@@ -35,7 +35,9 @@ CHUNK_BYTES = 64 << 10
 BATCH_BYTES = 16 << 20
 RESPONSE, REVISIT = "response", "revisit"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 
 CHUNKS = """
     record_id STRING, chunk_no BIGINT, data BINARY, bytes_so_far BIGINT, digest_so_far STRING,

@@ -98,7 +98,8 @@ def test_all_kinds_of_rows_are_read_back_exactly(spark, frame, small_data):
 def test_an_outsize_conversation_is_split_into_bounded_segments(frame):
     turns = [(1, n, ["user", "assistant"][n % 2], f"turn {n}") for n in range(500)]
     rows = frame(SCHEMAS["conversations"], *turns).withColumn("parts", text_parts("text"))
-    segments = format_chats(rows, lambda texts: [0] * len(texts), stretch_turns=64, segment_chars=300)
+    limits = {"stretch_turns": 64, "segment_chars": 300}
+    segments = format_chats(rows, lambda texts: [0] * len(texts), **limits)
     assert max(len(row.text) for row in segments.collect()) < 350
     assert [row[:5] for row in digest_chats(segments).collect()] == digested(turns)
 

@@ -67,7 +67,8 @@ def test_the_whole_run_packs_only_what_every_stage_kept(spark, small_data):
 
     ids = dict(zip(texts, whole_text_ids(BYTE_TOKENIZER, list(texts.values()))))
     for piece in packed:
-        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start :][: 4 * piece.length])
+        own_ids = ids[piece.doc_id][4 * piece.start :][: 4 * piece.length]
+        assert piece.ids_crc32 == zlib.crc32(own_ids)
     assert count_gapless_sequences(packed, 1024) < len(packed)
 
 

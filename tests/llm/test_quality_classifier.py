@@ -20,7 +20,8 @@ def test_held_out_labels_are_predicted(spark, medium_data):
     labels = read_texts(spark, medium_data, "labels")
     rows = quality_scores(spark, medium_data).where("held_out").join(labels, "doc_id").collect()
     for quality, least in ((1, 0.97), (0, 0.8)):
-        assert np.mean([row.predicted == quality for row in rows if row.quality == quality]) >= least
+        right = [row.predicted == quality for row in rows if row.quality == quality]
+        assert np.mean(right) >= least
     assert np.mean([(row.score - row.quality) ** 2 for row in rows]) < 0.03
 
 

@@ -43,7 +43,7 @@ def grouped(rows: list[tuple]) -> list[tuple]:
     printed = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     groups = groups_by_all_pairs({value for _, value in printed}, 4)
     return [
-        (doc_id, own, min((n for n, v in printed if v in groups[own] and n is not None), default=None))
+        (doc_id, own, min({n for n, v in printed if v in groups[own]} - {None}, default=None))
         for doc_id, own in printed
     ]
 
@@ -56,7 +56,8 @@ def test_the_index_connects_what_all_pairs_do(frame, distance, shard_bytes, bloc
     draw = random.Random(distance)
     values = [draw.getrandbits(64) for _ in range(60)] + [0, 2**64 - 1]
     for _ in range(500):
-        flipped = [8 * byte + draw.randrange(8) for byte in draw.sample(range(8), draw.randint(1, 8))]
+        changed_bytes = draw.sample(range(8), draw.randint(1, 8))
+        flipped = [8 * byte + draw.randrange(8) for byte in changed_bytes]
         values.append(draw.choice(values) ^ sum(1 << bit for bit in flipped))
     crowd = [values[0] ^ draw.getrandbits(14) << 20 for _ in range(250)]
     distinct = set(map(signed, values + crowd))
@@ -84,7 +85,8 @@ def test_all_kinds_of_rows_are_grouped_and_one_of_each_group_stays(corpus, corpu
 
 
 def test_the_query_spells_fingerprints_in_hex(spark, small_data):
-    expected = grouped(read_texts(spark, small_data, "documents").select("doc_id", "text").collect())
+    docs = read_texts(spark, small_data, "documents")
+    expected = grouped(docs.select("doc_id", "text").collect())
     assert bag(near_duplicate_groups(spark, small_data).drop("component_size")) == bag(
         (doc_id, f"{value:016x}", least) for doc_id, value, least in expected
     )

@@ -79,7 +79,8 @@ def test_words_are_as_dense_as_their_values_allow():
 
 
 def test_all_kinds_of_rows_come_back_from_several_files(spark, corpus, workspace, tmp_path):
-    folder, encoder = str(tmp_path / "with space"), TextEncoder(spark, tokenizer_file(WORD_TOKENIZER))
+    folder = str(tmp_path / "with space")
+    encoder = TextEncoder(spark, tokenizer_file(WORD_TOKENIZER))
     small_steps = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "25",

@@ -72,7 +72,8 @@ def test_small_payloads_are_stored_again_in_standard_records(frame, workspace, t
 
 
 def test_foreign_archives_are_read_and_cut_ones_refused(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nX: a\r\n b\r\nContent-Length: 4\r\n\r\nabcd\r\n\r\n"
+    header = b"WARC/1.0\r\nwarc-type: resource\r\nX: a\r\n b\r\nContent-Length: 4\r\n\r\n"
+    record = header + b"abcd\r\n\r\n"
     (tmp_path / "whole.warc").write_bytes(record)
     (chunk,) = read_chunks(spark, str(tmp_path)).collect()
     assert (chunk.data, chunk.fields["x"], chunk.is_last) == (b"abcd", "a b", True)
