@@ -136,7 +136,7 @@ def test_a_late_row_reads_only_the_files_of_its_key(frame, inbox, sides, target)
     left.put_batch(frame(PAIRS, (1, 10), (2, 20), (1, 11)).coalesce(1), 0, key_bucket(["key"]))
     run_flows(flow)
     others = left.read().where("key = 2").select("_metadata.file_path").collect()
-    make_unreadable(Path.from_uri(path) for (path,) in others)
+    make_unreadable(Path(path.removeprefix("file:")) for (path,) in others)
     deliver_right((1, "late"))
     run_flows(flow)
     assert bag(target.read()) == bag([(1, 10, "late"), (1, 11, "late")])
