@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from kerbline.functions.roads import ROAD_TYPES, UNCLASSIFIED, category_name, road_type
 from kerbline.functions.vehicles import electric_vehicles, motor_vehicles, vehicle_intensity
 from kerbline.operators.cleaning import MISSING_NUMBER, fill_missing
-from kerbline.operators.joins import lookup_join
 
 COUNTING_HOURS = range(7, 19)
 
@@ -59,7 +58,8 @@ def add_category_type(gold: DataFrame, roads: DataFrame) -> DataFrame:
         .groupBy("road_category_id")
         .agg(F.min_by(stated, F.array_position(by_importance, stated)).alias("road_type"))
     )
-    return lookup_join(gold, types, ["road_category_id"]).fillna({"road_type": UNCLASSIFIED})
+    typed = gold.join(types, "road_category_id", "left").select(*gold.columns, "road_type")
+    return typed.fillna({"road_type": UNCLASSIFIED})
 
 
 def add_road_entry(traffic: DataFrame, roads: DataFrame) -> DataFrame:
@@ -73,4 +73,5 @@ def add_road_entry(traffic: DataFrame, roads: DataFrame) -> DataFrame:
     nulls_last = F.struct(road_id.isNull(), road_id, code.isNull(), code)
     entries = roads.groupBy(*keys).agg(F.min(nulls_last).alias("entry"))
     chosen = entries.select(*keys, "entry.road_id", "entry.road_category")
-    return lookup_join(traffic, chosen, keys).withColumn("road_type", road_type(code))
+    joined = traffic.join(chosen, keys, "left")
+    return joined.select(*traffic.columns, road_id, code, road_type(code).alias("road_type"))

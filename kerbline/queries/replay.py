@@ -80,9 +80,9 @@ def bronze_deliveries(spark: SparkSession, data_dir: str, feed: str) -> list[Dat
     return in_portions(read_dataset(spark, data_dir, "road_stats"), F.col("region_id") <= 4)
 
 
-def deliver(rows: DataFrame, table: StreamTable) -> None:
-    """Append a delivery to the table that a flow reads."""
-    append_files(rows, table.append_folder())
+def deliver(rows: DataFrame, table: StreamTable, cluster: Column | None = None) -> None:
+    """Append a delivery to the table that a flow reads, filed by ``cluster`` if that is given."""
+    append_files(rows, table.append_folder(), cluster)
 
 
 def replay_rows(deliveries: Iterable[DataFrame], source: StreamTable, flow: Flow) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.vehicles import MOTOR_COUNTS
 from kerbline.operators.refining import add_road_entry
 from kerbline.plans.environment import FEEDS
-from kerbline.plans.joined_refresh import joining_by_category
+from kerbline.plans.joined_refresh import CATEGORY, joining_by_category
 from kerbline.plans.layered_load import EXTRACT_TIME, clustered_column
 from kerbline.plans.running_totals import daily_region_totals, employment_summary
 from kerbline.queries.replay import (
@@ -24,6 +24,7 @@ from kerbline.schemas import EMPLOYMENT, TRAFFIC
 from kerbline.sources.datasets import read_dataset
 from kerbline.streaming.dedup import appending_unseen
 from kerbline.streaming.flows import Flow, run_flows
+from kerbline.streaming.joins import key_bucket
 from kerbline.streaming.tables import StreamTable
 from kerbline.streaming.upserts import upserting
 from kerbline.tables.keyed import KeyedTable
@@ -43,9 +44,9 @@ def traffic_roads_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = [scratch_table(workspace, feed).create(deliveries[feed][0].schema) for feed in FEEDS]
     pairs = scratch_table(workspace, "pairs")
     flow = joining_by_category(*sources, pairs, columns)
-    for delivery in zip(*deliveries.values()):
-        for source, rows in zip(sources, delivery):
-            deliver(rows, source)
+    for traffic, roads in zip(*deliveries.values()):
+        deliver(traffic, sources[0], cluster=key_bucket([CATEGORY]))
+        deliver(roads, sources[1])
         run_flows(flow)
     return pairs.read()
 

@@ -27,7 +27,7 @@ from kerbline.tables.compaction import (
     compact_files,
     footprint_of,
 )
-from kerbline.tables.folders import Generation, Generations
+from kerbline.tables.folders import Generation, Generations, clustered
 
 
 @dataclass(frozen=True)
@@ -97,10 +97,8 @@ class StreamTable:
         Args:
             cluster: an expression of few values, of which no file is to hold more than one.
         """
-        writer = rows.write
-        if cluster is not None:
-            writer = rows.withColumn("_cluster", cluster).write.partitionBy("_cluster")
-        writer.mode("overwrite").parquet(f"{self.append_folder()}/batch-{batch_id}")
+        folder = f"{self.append_folder()}/batch-{batch_id}"
+        clustered(rows, cluster).mode("overwrite").parquet(folder)
 
     def append_folder(self) -> str:
         """The folder that takes new rows, and holds all that came since the last rewrite."""

@@ -16,13 +16,20 @@ INCREMENT = "increment"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def append_files(rows: DataFrame, path: str, **options: str) -> None:
+def clustered(rows: DataFrame, cluster: Column | None) -> DataFrameWriter:
+    """A writer that puts no two values of ``cluster``, which should have few, into one file."""
+    if cluster is None:
+        return rows.write
+    return rows.withColumn("_cluster", cluster).write.partitionBy("_cluster")
+
+
+def append_files(rows: DataFrame, path: str, cluster: Column | None = None) -> None:
     """Append to a folder without also publishing what a crashed append left staged in it.
 
     Hadoop's committer stages task output per attempt number, and Spark always uses number 0.
     """
     own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-    rows.write.mode("append").options(**own_attempt, **_MARK_SUCCESS, **options).parquet(path)
+    clustered(rows, cluster).mode("append").options(**own_attempt, **_MARK_SUCCESS).parquet(path)
 
 
 def rewrite_folder(

@@ -32,6 +32,24 @@ def test_a_refused_ingest_exits_with_an_error(located, name, tmp_path, capsys, c
     assert "b.csv; new columns: city" in caplog.text
 
 
+def test_admitting_a_rescued_column(spark, located, name, tmp_path):
+    folder = tmp_path / "landing" / name / "raw_census"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("Country\nIndia\n")
+    assert main(["ingest", "census", *located, "--new-columns", "rescue"]) == 0
+    (folder / "b.csv").write_text("Country,City\nPeru,Lima\n")
+    assert main(["admit", "census", "city STRING", *located]) == 0
+    census = spark.table(f"{name}_bronze.raw_census")
+    assert bag(census) == bag([("India", None, None), ("Peru", "Lima", None)])
+
+
+def test_looking_after_the_layers_before_anything_has_landed(located, name, tmp_path, capsys):
+    assert main(["withdraw", "1", "2", *located]) == 0
+    assert main(["rebuild", *located, "--ignore", "extract_time"]) == 0
+    assert main(["optimize", *located]) == main(["leftovers", str(tmp_path / "none")]) == 0
+    assert f"{name}_gold.gold_roads: Footprint(files=0" in capsys.readouterr().out
+
+
 def test_looking_after_a_versioned_table(spark, frame, tmp_path, capsys):
     path = str(tmp_path)
     table = VersionedTable(spark, path).create(frame("key int", (1,)))
