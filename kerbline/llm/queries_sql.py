@@ -11,6 +11,13 @@ _PLAIN_WORDS = rf"""
     regexp_extract_all({_lowered("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')
 """
 
+_PASSAGES = """
+    unnest(range(1, len(words) - size + 2)) AS start,
+    unnest(
+        [array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]
+    ) AS passage
+"""
+
 URL_VERDICTS = f"""
     WITH rules (host, path, verdict) AS (
         VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
@@ -33,25 +40,26 @@ BENCHMARK_OVERLAP = f"""
         SELECT item_id, {_PLAIN_WORDS} AS words, least(len(words), 10) AS size FROM benchmark
     ),
     windows AS (
-        SELECT item_id, size, unnest(
-            [array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]
-        ) AS passage
+        SELECT item_id, size, len(words) - size + 1 AS n_windows, {_PASSAGES}
         FROM items WHERE size > 0
     ), stretches AS (
-        SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start, unnest(
-            [array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]
-        ) AS passage
+        SELECT doc_id, {_PASSAGES}
         FROM docs JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
-    ), hit_words AS (
-        SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + size)) AS word
-        FROM stretches JOIN windows USING (passage)
+    ), found AS (
+        SELECT doc_id, s.start, size, item_id::VARCHAR AS item, count(DISTINCT w.start) OVER (
+            PARTITION BY doc_id, item_id ORDER BY s.start
+            RANGE BETWEEN CURRENT ROW AND n_windows - 1 FOLLOWING
+        ) / n_windows AS containment
+        FROM stretches s JOIN windows w USING (passage)
     ), hits AS (
         SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
-               string_agg(DISTINCT item, ',' ORDER BY item) AS items
-        FROM hit_words GROUP BY doc_id
+               string_agg(DISTINCT item, ',' ORDER BY item) AS items,
+               max(containment) AS containment
+        FROM (SELECT *, unnest(range(start, start + size)) AS word FROM found)
+        GROUP BY doc_id
     )
     SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
            coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
-           hits.n_hit IS NOT NULL AS contaminated
+           hits.n_hit IS NOT NULL AS contaminated, coalesce(containment, 0) AS item_containment
     FROM docs LEFT JOIN hits USING (doc_id)
 """

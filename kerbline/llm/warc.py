@@ -1,8 +1,8 @@
 """Web archives as a table of chunks: a row for each record and stretch of its payload.
 
-Payloads pass through the writing and reading tasks in chunks, and digests are carried from one to
-the next, so a record may be larger than an executor's memory. A payload that several pages share
-is stored once, and the other pages revisit it.
+Payloads pass through the writing and reading tasks in chunks. The reader carries a digest from
+one chunk to the next, so an archive may hold records larger than an executor's memory. A payload
+that several pages share is stored once, and the other pages revisit it.
 """
 
 import gzip

@@ -36,7 +36,7 @@ def every_place(text: str | None, items: list[tuple], size: int, wrong: int = 0)
 
 
 def test_the_query_returns_what_its_sql_does(spark, small_data):
-    result = benchmark_overlap(spark, small_data).drop("item_containment").toArrow()
+    result = benchmark_overlap(spark, small_data).toArrow()
     assert any(result["contaminated"].to_pylist())
     assert_same_result(result, duckdb_over(small_data).sql(BENCHMARK_OVERLAP).to_arrow_table())
 
