@@ -5,7 +5,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from kerbline.functions.clock import Clock, utc_now
 from kerbline.storage import SUCCESS_MARKER, OwnFolders, matching_paths, qualified
