@@ -1,4 +1,4 @@
-"""Broadcasting the side of a join only after weighing it."""
+"""Storing side tables in as few files as they need, and broadcasting them only once weighed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,16 +6,26 @@ from pyspark.sql import functions as F
 from kerbline.workspace import Workspace
 
 MAX_BROADCAST_BYTES = 64 << 20
+FILE_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
 
 
+def weigh_and_store(rows: DataFrame, workspace: Workspace) -> tuple[DataFrame, int]:
+    """``rows`` as read back from the workspace, and about how many bytes they take in memory."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
+    rows.persist()
+    try:
+        size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+        return workspace.materialize(rows.coalesce(1 + size // FILE_BYTES)), size
+    finally:
+        rows.unpersist()
+
+
 def broadcast_if_small(rows: DataFrame, workspace: Workspace) -> DataFrame:
     """Store ``rows`` and mark them for broadcast if they fit; otherwise their join shuffles.
 
     Spark's own threshold is meant for sides of comparable cost. Against every word or text of a
     corpus, a much larger broadcast is still cheaper than the shuffle that it saves.
     """
-    stored = workspace.materialize(rows)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
-    (size,) = stored.agg(F.sum(row_bytes)).first()
-    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
+    stored, size = weigh_and_store(rows, workspace)
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored

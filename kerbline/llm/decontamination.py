@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.broadcasting import broadcast_if_small
+from kerbline.llm.broadcasting import broadcast_if_small, weigh_and_store
 from kerbline.llm.documents import DOCUMENT_KEY, document_key
 from kerbline.llm.words import (
     PLAIN_WORD,
@@ -52,7 +52,7 @@ def find_passages(
         min_containment: the share of a window's shingles that must stand at their offsets. Below
             1, passages with some words replaced are found too.
     """
-    windows = workspace.materialize(_item_windows(items, window_words))
+    windows, _ = weigh_and_store(_item_windows(items, window_words), workspace)
     members = _window_shingles(windows.select("window").distinct(), shingle_words)
     sizes = [size for (size,) in members.select("shingle_words").distinct().collect()]
     places = _document_shingles(docs, sorted(sizes) or [shingle_words], window_words)
@@ -73,7 +73,8 @@ def find_passages(
     found = verified.select(
         *DOCUMENT_KEY, first.alias("start"), (first + length).alias("end"), "window"
     )
-    return workspace.materialize(found.distinct().join(windows, "window").drop("window"))
+    passages = found.distinct().join(windows, "window").drop("window")
+    return weigh_and_store(passages, workspace)[0]
 
 
 def contamination(docs: DataFrame, passages: DataFrame) -> DataFrame:
