@@ -122,12 +122,13 @@ def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
 
 
 def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
-    words, size = F.col("words"), F.col("shingle_words")
+    words = F.col("words")
+    at_offset = F.slice(words, F.col("offset") + 1, F.col("shingle_words"))
     return (
         windows.withColumn("words", F.split("window", " "))
         .withColumn("shingle_words", F.least(F.size(words), F.lit(shingle_words)))
         .withColumn("offset", F.explode(indexes(_shingle_count())))
-        .withColumn("token", F.xxhash64(F.concat_ws(" ", F.slice(words, F.col("offset") + 1, size))))
+        .withColumn("token", F.xxhash64(F.concat_ws(" ", at_offset)))
     )
 
 
@@ -141,7 +142,9 @@ def _document_shingles(docs: DataFrame, sizes: Sequence[int], window_words: int)
 
     def blocks_of(words: Column) -> Column:
         numbers = indexes(F.ceil(F.size(words) / BLOCK_WORDS).cast("int"))
-        return F.transform(numbers, lambda n: F.slice(words, n * BLOCK_WORDS + 1, BLOCK_WORDS + reach))
+        return F.transform(
+            numbers, lambda number: F.slice(words, number * BLOCK_WORDS + 1, BLOCK_WORDS + reach)
+        )
 
     keyed = docs.select(*document_key(), "text")
     blocks = keyed.select(
