@@ -281,6 +281,7 @@ class VersionedTable:
             snapshot = self._write_snapshot(base, rows, TARGET_FILE_BYTES).folder
             retained = update_where(retained, F.col(VERSION) == base, {"snapshot": snapshot})
         self._commit_lists.write(retained.write, "expire")
+        self._publish(self._locate())
 
     def _start(self, schema: StructType) -> _Position:
         _refuse_reserved_names(schema)
@@ -390,8 +391,7 @@ class VersionedTable:
             **notes,
         }
         append_files(from_records(self._spark, [commit], _COMMITS), self._commit_lists.latest())
-        if self._name or self._is_called(new.name):
-            self._publish(new)
+        self._publish(new)
         return new.version
 
     def _is_called(self, name: str | None) -> bool:
@@ -399,7 +399,9 @@ class VersionedTable:
         return is_known and view_location(self._spark, name) == self._path
 
     def _publish(self, head: _Position) -> None:
-        """Point the name at a version. Its query selects the files that :meth:`_changes` reads."""
+        """Point the name, if any, at the files that :meth:`_changes` reads for a version."""
+        if not (self._name or self._is_called(head.name)):
+            return
 
         def rows_in(folder: str) -> str:
             part = view_part(self._spark, head.name, folder, head.stored_schema)
