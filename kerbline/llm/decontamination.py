@@ -82,7 +82,8 @@ def contamination(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     A row holds ``doc_id``, ``n_words``, the ``n_hit`` of them inside a passage, the sorted
     ``item_ids``, and ``item_containment``: the largest share of an item's windows that lie within
-    one stretch of the item's own length. Without passages these are 0, empty and 0.
+    one stretch of the item's own length. Without passages these are 0, empty and 0. An item with a
+    null id hits words like any other, but is not listed.
     """
     by_start = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end")
     covered_to = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))

@@ -44,7 +44,7 @@ def test_the_query_returns_what_its_sql_does(spark, small_data):
 def test_hits_on_odd_rows_short_items_and_block_borders(frame, workspace):
     passage = prose(7, 14)
     items = [(10, passage), (9, passage), (9, passage), (1, "two, WORDS"), (2, "École"), (3, None)]
-    items += [(4, "..."), (5, " ".join(words_of(prose(2, 80))[5:20])), (6, prose(1, 10))]
+    items += [(4, "..."), (5, " ".join(words_of(prose(2, 80))[5:20])), (None, prose(1, 10))]
     borders = range(BLOCK_WORDS - 15, BLOCK_WORDS + 2)
     docs = ODD_DOCS + [(100 + n, f"{prose(8, n)} {passage.upper()}") for n in borders]
     docs += [(7, prose(7, 9)), (8, f"{prose(7, 11)} x {' '.join(words_of(passage)[3:])}")]
@@ -54,7 +54,7 @@ def test_hits_on_odd_rows_short_items_and_block_borders(frame, workspace):
     def summary(text: str | None) -> tuple:
         places = every_place(text, items, 10)
         hit = {word for start, end, *_ in places for word in range(start, end)}
-        return len(words_of(text)), len(hit), tuple(sorted({place[2] for place in places}))
+        return len(words_of(text)), len(hit), tuple(sorted({place[2] for place in places} - {None}))
 
     assert bag((*row[:3], tuple(row.item_ids)) for row in found) == bag(
         (doc_id, *summary(text)) for doc_id, text in docs
