@@ -2,8 +2,12 @@
 
 Every stage but the last returns some of its input rows unchanged, extra columns included, and
 each gives no rows for no rows. Only ``doc_id`` and ``text`` are looked at.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.llm.datasets import read_texts
@@ -13,7 +17,8 @@ from kerbline.llm.quality_classifier import MIN_SCORE
 from kerbline.llm.quality_rules import judge_by_rules
 from kerbline.llm.queries import corpus_classifier, piece_places
 from kerbline.llm.simhash import drop_near_duplicates, near_duplicates
-from kerbline.workspace import Workspace
+from kerbline.session import build_session
+from kerbline.workspace import Workspace, temporary_workspaces
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = workspace.materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the places of the packed pieces")
+    options = parser.parse_args()
+    with temporary_workspaces():
+        run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
