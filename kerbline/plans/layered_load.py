@@ -34,6 +34,8 @@ EXTRACT_TIME = "extract_time"
 
 # Columns in which new rows lie close together, the best first.
 _CLUSTERED_COLUMNS = (EXTRACT_TIME, "record_id")
+# Road statistics have a row for each category and region, however much traffic there is.
+_ROAD_STATE_PARTITIONS = 2
 _PROGRESS = schema_of(
     stream_name=StringType(),
     batch_id=LongType(),
@@ -136,7 +138,8 @@ class LayeredLoad:
 
     def _silver_roads(self, table: StreamTable) -> Flow:
         distinct = drop_repeats(self._stream("bronze", "roads"))
-        return table.appending(add_road_classes(fill_missing(distinct)))
+        flow = table.appending(add_road_classes(fill_missing(distinct)))
+        return dataclasses.replace(flow, state_partitions=_ROAD_STATE_PARTITIONS)
 
     def _gold_traffic(self, table: StreamTable) -> Flow:
         return table.appending(self.gold_traffic_rows(self._stream("silver", "traffic")))

@@ -1,5 +1,7 @@
 """The summary tables that are kept up to date from streams."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,14 @@ from kerbline.streaming.flows import Flow
 from kerbline.streaming.tables import StreamTable
 from kerbline.streaming.totals import folding_committed_totals, folding_totals, replacing_totals
 
+# The state is one sum for each country, and every task adds up its own rows before the shuffle.
+_COUNTRY_STATE_PARTITIONS = 8
+
 
 def population_totals(population: DataFrame, target: StreamTable) -> Flow:
     """The flow that keeps the ``total_population`` of each country."""
     totals = population.groupBy("country").agg(F.sum("citizens").alias("total_population"))
-    return replacing_totals(totals, target)
+    return replace(replacing_totals(totals, target), state_partitions=_COUNTRY_STATE_PARTITIONS)
 
 
 def daily_region_totals(traffic: DataFrame, target: StreamTable) -> Flow:

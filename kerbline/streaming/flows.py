@@ -17,7 +17,7 @@ from pyspark.sql.streaming.listener import (
     QueryTerminatedEvent,
 )
 
-from kerbline.session import WIDE_ROW_SETTINGS, batched_listing, defaulting
+from kerbline.session import WIDE_ROW_SETTINGS, batched_listing, defaulting, overriding
 from kerbline.storage import matching_paths
 from kerbline.tables.catalog import refresh
 
@@ -84,6 +84,8 @@ class Flow:
         sink: a folder to append Parquet files to, or a function that stores one batch. After a
             failure the function gets the same batch again, and has to leave the same result.
         partition: asked at each start for the partition of the folder that the files go into.
+        state_partitions: for a state that is known to stay small, how many stores to keep it in
+            instead of one per shuffle partition. The checkpoint fixes it at the first run.
     """
 
     name: str
@@ -92,6 +94,7 @@ class Flow:
     sink: str | BatchHandler
     output_mode: str = "append"
     partition: Callable[[], Mapping[str, int]] = dict
+    state_partitions: int | None = None
 
     def start(self, schedule: Schedule = DRAIN) -> StreamingQuery:
         """Start the flow and leave it running."""
@@ -101,7 +104,12 @@ class Flow:
         writer = writer.option("checkpointLocation", self.checkpoint)
         if schedule.trigger:
             writer = writer.trigger(**schedule.trigger)
-        with defaulting(spark, _settings(schedule)), batched_listing(spark):
+        stores = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with (
+            defaulting(spark, _settings(schedule)),
+            overriding(spark, stores if self.state_partitions else {}),
+            batched_listing(spark),
+        ):
             if isinstance(self.sink, str):
                 return writer.start(self.sink, "parquet", partitionBy=list(partition) or None)
             return writer.foreachBatch(self.sink).start()
