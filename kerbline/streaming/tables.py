@@ -27,7 +27,7 @@ from kerbline.tables.compaction import (
     compact_files,
     footprint_of,
 )
-from kerbline.tables.folders import Generation, Generations, clustered
+from kerbline.tables.folders import INCREMENT, Generation, Generations, clustered
 
 
 @dataclass(frozen=True)
@@ -69,9 +69,7 @@ class StreamTable:
 
     def read_with_hidden(self) -> DataFrame:
         """The rows stored so far, with the hidden columns at their end."""
-        schema = StructType([*self.read().schema, *self.hidden])
-        appended = read_folders(self.spark, [self.path], schema).where(self._is_current())
-        return read_folders(self.spark, self.rewritten(), schema).union(appended)
+        return self._appended_and(self.rewritten())
 
     def stream(self, **options: str) -> DataFrame:
         """Every row ever appended, as a stream. Rewrites do not show in it."""
@@ -105,8 +103,8 @@ class StreamTable:
         return self.path + self._subfolder()
 
     def rewritten(self) -> list[str]:
-        """The folder of the last rewrite, if there has been one."""
-        return self._rewrites().complete()[-1:]
+        """The folders that hold the rows as the last rewrite left them; none before the first."""
+        return self._rewrites().current()
 
     def rewrite(self, rows: DataFrame, label: str) -> None:
         """Replace all rows and the schema. The old rows stay readable until the new are complete.
@@ -124,18 +122,33 @@ class StreamTable:
         return footprint_of(self.spark, [*self.rewritten(), self.append_folder()])
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-        """Rewrite the rows into as many files as their stored size needs, if that is fewer."""
+        """Rewrite small files into as many as their stored size needs, if that is fewer.
 
-        def rewrite_into(files: int) -> None:
-            self.rewrite(self.read_with_hidden().coalesce(files), "compact")
+        Rows of earlier rewrites stay where they are if their files are at least half full.
+        """
+        before, settled, label = self.footprint(), self.rewritten(), "compact"
+        if settled:
+            earlier = footprint_of(self.spark, settled)
+            if 2 * earlier.size_bytes >= earlier.files * target_file_bytes:
+                settled, label = [], f"{INCREMENT}-{label}"
+        compact_files(
+            self.spark,
+            footprint_of(self.spark, [*settled, self.append_folder()]),
+            lambda files: self.rewrite(self._appended_and(settled).coalesce(files), label),
+            target_file_bytes,
+        )
+        return Compaction(before, self.footprint())
 
-        return compact_files(self.spark, self.footprint, rewrite_into, target_file_bytes)
+    def _appended_and(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.read().schema, *self.hidden])
+        appended = read_folders(self.spark, [self.path], schema).where(self._is_current())
+        return read_folders(self.spark, folders, schema).union(appended)
 
     def _rewrites(self) -> Generations:
         return Generations(self.spark, f"{self.path}_rewritten")
 
     def _partition(self) -> dict[str, int]:
-        return {"after_rewrite": Generation.at(folder).number for folder in self.rewritten()}
+        return {"after_rewrite": Generation.at(last).number for last in self.rewritten()[-1:]}
 
     def _subfolder(self) -> str:
         return "".join(f"/{column}={value}" for column, value in self._partition().items())
@@ -150,9 +163,10 @@ class StreamTable:
 
     def _publish(self, schema: StructType) -> None:
         make_folder(self.spark, self.append_folder())
-        settled, appended = (
+        *settled, appended = (
             catalog.view_part(self.spark, self.name, folder, self._visible(schema))
             for folder in (*self.rewritten(), self.path)
         )
-        query = f"TABLE {settled} UNION ALL SELECT * FROM {appended} WHERE {self._is_current()}"
+        parts = [*settled, f"{appended} WHERE {self._is_current()}"]
+        query = " UNION ALL ".join(f"SELECT * FROM {part}" for part in parts)
         catalog.publish_view(self.spark, self.name, query)

@@ -38,15 +38,14 @@ def footprint_of(spark: SparkSession, folders: Sequence[str]) -> Footprint:
 
 def compact_files(
     spark: SparkSession,
-    measure: Callable[[], Footprint],
+    stored: Footprint,
     rewrite_into: Callable[[int], None],
     target_file_bytes: int,
-) -> Compaction:
-    """Have a table rewritten into as many files as its stored size needs, if that is fewer."""
-    before = measure()
-    needed = math.ceil(before.size_bytes / target_file_bytes)
-    if needed >= before.files:
-        return Compaction(before, before)
+) -> None:
+    """Have files rewritten into as many as their ``stored`` size needs, if that is fewer."""
+    needed = math.ceil(stored.size_bytes / target_file_bytes)
+    if needed >= stored.files:
+        return
     # Scan splits of equal size, several per new file, can be joined evenly without a shuffle.
     equal_splits = {
         "spark.sql.files.maxPartitionBytes": str(math.ceil(target_file_bytes / 4)),
@@ -54,4 +53,3 @@ def compact_files(
     }
     with overriding(spark, equal_splits):
         rewrite_into(needed)
-    return Compaction(before, measure())

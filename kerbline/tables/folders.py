@@ -89,6 +89,13 @@ class Generations:
         markers = matching_paths(self._spark, f"{self._path}/generation-*/{SUCCESS_MARKER}")
         return sorted(marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers)
 
+    def current(self) -> list[str]:
+        """The finished generations that no later one has replaced, oldest first."""
+        folders = []
+        for folder in self.complete():
+            folders = [*folders, folder] if Generation.at(folder).is_increment else [folder]
+        return folders
+
     def latest(self) -> str:
         """The newest finished generation, or the place of an empty first one."""
         return max(self.complete(), default=self._folder(0, "start"))

@@ -93,10 +93,6 @@ class KeyedTable:
         return read_folders(self._spark, folders, self._schema)
 
     def _current_folders(self) -> tuple[list[str], list[str]]:
-        settled, deliveries = [], []
-        for folder in self._generations.complete():
-            if Generation.at(folder).is_increment:
-                deliveries.append(folder)
-            else:
-                settled, deliveries = [folder], []
-        return settled, deliveries
+        folders = self._generations.current()
+        settled = [folder for folder in folders if not Generation.at(folder).is_increment]
+        return settled, folders[len(settled) :]

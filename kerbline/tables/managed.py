@@ -101,11 +101,14 @@ class Table:
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
         """Rewrite the rows into as many files as their stored size needs, if that is fewer."""
-
-        def rewrite_into(files: int) -> None:
-            self.overwrite(self.read().coalesce(files), label="compact")
-
-        return compact_files(self.spark, self.footprint, rewrite_into, target_file_bytes)
+        before = self.footprint()
+        compact_files(
+            self.spark,
+            before,
+            lambda files: self.overwrite(self.read().coalesce(files), label="compact"),
+            target_file_bytes,
+        )
+        return Compaction(before, self.footprint())
 
 
 def _as_stored(declared: StructType, stored: StructType) -> StructType:

@@ -64,6 +64,17 @@ def test_the_load_goes_on_after_compaction_without_the_old_files(spark, load, se
     assert record_ids(load) == [[1, 2, 3, 7, 7, 7], [1, 2, 3, 7], [1, 2, 3, 7]]
 
 
+def test_a_second_compaction_leaves_full_files_alone(spark, stream_table):
+    rows = spark.range(20_000, numPartitions=6).select(F.xxhash64("id").alias("key"))
+    table, compacted = stream_table("keys").create(rows.schema), []
+    for batch_id in range(2):
+        table.put_batch(rows, batch_id)
+        assert table.compact(target_file_bytes=200_000).after.files == batch_id + 1
+        compacted.append(table.rewritten())
+    assert compacted[1][:1] == compacted[0]
+    assert bag(table.read()) == bag(rows.union(rows))
+
+
 def test_an_interrupted_withdrawal_is_completed_by_repeating_it(frame, load, send, monkeypatch):
     send(1, 1, 7)
     send(2, 2, 7)
