@@ -66,7 +66,7 @@ def find_passages(
 
     start, length = F.col("at") - F.col("offset"), F.size("words")
     possible = candidates.where((start >= 0) & (start + length <= F.col("block_words")))
-    stretch = F.slice("context", start - F.col("context_start") + 1, length)
+    stretch = F.slice("context", F.greatest(start - F.col("context_start"), F.lit(0)) + 1, length)
     verified = possible.where(_shingles_in_place(stretch) >= F.col("needed"))
 
     first = (F.col("block_start") + start).cast("long")
@@ -81,18 +81,16 @@ def contamination(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """For each row of ``docs``, what :func:`find_passages` found in it.
 
     A row holds ``doc_id``, ``n_words``, the ``n_hit`` of them inside a passage, the sorted
-    ``item_ids``, and ``item_containment``: the largest share of an item's windows that lie within
-    one stretch of the item's own length. Without passages these are 0, empty and 0. An item with a
-    null id hits words like any other, but is not listed.
+    ``item_ids``, and ``item_containment``: the largest share of an item's windows that stand at
+    their own offsets in one stretch of the item's length. Without passages these are 0, empty and
+    0. An item with a null id hits words like any other, but is not listed.
     """
     by_start = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end")
     covered_to = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     newly_hit = F.greatest(F.col("end") - F.greatest("start", covered_to), F.lit(0))
-    item_sized = Window.partitionBy(*DOCUMENT_KEY, "item_id", "item_windows").orderBy(
-        F.col("start") / (F.col("item_windows") - 0.5)
-    )
-    # In these units, windows start at most 1 apart just if they lie within the item's length.
-    together = F.size(F.collect_set("item_start").over(item_sized.rangeBetween(0, 1)))
+    item_begins = F.col("start") - F.col("item_start")
+    item_sized = Window.partitionBy(*DOCUMENT_KEY, "item_id", "item_windows", item_begins)
+    together = F.count("*").over(item_sized)
     measured = passages.withColumns({"newly_hit": newly_hit, "together": together})
     hits = measured.groupBy(*DOCUMENT_KEY).agg(
         F.sum("newly_hit").alias("n_hit"),

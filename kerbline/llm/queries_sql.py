@@ -46,9 +46,8 @@ BENCHMARK_OVERLAP = f"""
         SELECT doc_id, {_PASSAGES}
         FROM docs JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
     ), found AS (
-        SELECT doc_id, s.start, size, item_id::VARCHAR AS item, count(DISTINCT w.start) OVER (
-            PARTITION BY doc_id, item_id ORDER BY s.start
-            RANGE BETWEEN CURRENT ROW AND n_windows - 1 FOLLOWING
+        SELECT doc_id, s.start, size, item_id::VARCHAR AS item, count(*) OVER (
+            PARTITION BY doc_id, item_id, s.start - w.start
         ) / n_windows AS containment
         FROM stretches s JOIN windows w USING (passage)
     ), hits AS (

@@ -76,6 +76,13 @@ def test_a_lower_threshold_loses_no_match(spark, frame, workspace, monkeypatch,
     assert expected and bag(found.select(*PLACE)) == bag(expected)
 
 
+def test_a_very_long_item_is_found_whole(frame, workspace):
+    item = prose(11, 60_000)
+    docs = frame(DOCS, (1, f"before {item} after"))
+    found = contamination(docs, find_passages(docs, frame(ITEMS, (5, item)), workspace))
+    assert found.collect() == [(1, 60_002, 60_000, [5], 1.0)]
+
+
 def test_without_items_or_documents_nothing_is_found(frame, no_docs, workspace):
     docs = frame(DOCS, (1, "a b"))
     clean = contamination(docs, find_passages(docs, frame(ITEMS), workspace))
