@@ -1,9 +1,18 @@
 """Working on ragged Arrow columns as flat NumPy arrays with offsets."""
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from kerbline.session import defaulting
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand texts to Python a few megabytes at a time; each batch is held several times over."""
+    return defaulting(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import byte_strings, counting_up, offsets_of
+from kerbline.llm.arrays import byte_strings, counting_up, offsets_of, small_batches
 from kerbline.llm.ordering import with_total_before
 from kerbline.llm.tokenizing import TextEncoder
 from kerbline.workspace import Workspace
@@ -63,9 +63,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, workspace: Workspace) -> DataF
     but for any named like the two new ones, which are replaced. Pieces of equal length rank in
     the order in which they were read, and repeated rows each get a place. No rows give no rows.
     """
-    stored = workspace.materialize(
-        pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("piece_id"))
-    )
+    numbered = pieces.select(F.struct("*"), F.monotonically_increasing_id()).toDF("row", "piece_id")
+    with small_batches(pieces.sparkSession):
+        stored = workspace.materialize(numbered)
     # A row of the state is a waiting piece, a sequence's gap or, with both ids, a placed piece.
     piece_id, sequence_id = F.col("piece_id"), F.col("sequence_id")
     state = stored.select(

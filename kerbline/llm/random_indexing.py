@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import flat
+from kerbline.llm.arrays import flat, small_batches
 from kerbline.llm.words import PLAIN_WORD, matches_of
 
 ROWS = 1 << 15
@@ -29,7 +29,7 @@ WORDS_PER_STEP = 1 << 15
 def word_rows(text: Column | str) -> Column:
     """For each word of a text, in order, its row among the vectors."""
     words = matches_of(text, rf"{PLAIN_WORD}|\p{{Punct}}+")
-    return F.transform(words, lambda word: F.hash(word).bitwiseAND(ROWS - 1))
+    return F.transform(words, lambda word: F.hash(word).bitwiseAND(ROWS - 1).cast("short"))
 
 
 def learn_word_vectors(docs: DataFrame) -> np.ndarray:
@@ -48,7 +48,8 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 
     schema = ", ".join(f"{name} BIGINT" for name in ["row", *names])
     partial = docs.select(word_rows("text").alias("words")).mapInArrow(accumulate, schema)
-    rows, *sums = partial.groupBy("row").sum(*names).toArrow().columns
+    with small_batches(docs.sparkSession):
+        rows, *sums = partial.groupBy("row").sum(*names).toArrow().columns
     context = np.zeros((ROWS, DIMENSIONS))
     context[rows.to_numpy()] = np.column_stack(sums)
 

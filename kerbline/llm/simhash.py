@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import flat, portions
+from kerbline.llm.arrays import flat, portions, small_batches
 from kerbline.llm.broadcasting import broadcast_if_small
 from kerbline.llm.byte_index import spanning_links
 from kerbline.llm.documents import DOCUMENT_KEY, document_key, same_document, without_documents
@@ -58,7 +58,8 @@ def near_duplicates(
     Repeated rows get equal results. Null and empty texts have the fingerprint 0 and link like any
     other. No rows give no rows.
     """
-    printed = workspace.materialize(fingerprints(docs, shingle_words))
+    with small_batches(docs.sparkSession):
+        printed = workspace.materialize(fingerprints(docs, shingle_words))
     seniority = F.struct(F.isnull("doc_id").alias("is_null"), *DOCUMENT_KEY)
     distinct = workspace.materialize(
         printed.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("n"))

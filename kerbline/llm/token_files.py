@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm import simple8b
-from kerbline.llm.arrays import byte_strings
+from kerbline.llm.arrays import byte_strings, small_batches
 from kerbline.llm.ordering import with_total_before
 from kerbline.llm.tokenizing import ID_TYPE, TextEncoder
 from kerbline.storage import empty_folder, qualified
@@ -110,7 +110,8 @@ def write_token_files(
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     ordered = rows.orderBy(F.asc_nulls_last("doc_id"), "text_hash")
-    written = workspace.materialize(ordered.mapInArrow(write, FRAMES))
+    with small_batches(docs.sparkSession):
+        written = workspace.materialize(ordered.mapInArrow(write, FRAMES))
     index = with_total_before(written, ["file", "position"], "n_tokens", "start")
     index.write.parquet(f"{folder}/index")
 

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 from kerbline.llm.arrays import byte_strings, flat, offsets_of, portions
 
 ID_TYPE = np.dtype("<u4")
-PORTION_BYTES = 6 << 20
-MAX_CACHE_BYTES = 64 << 20
+PORTION_BYTES = 5 << 20
+MAX_CACHE_BYTES = 32 << 20
 WORDS_PER_CALL = 500
 
 
@@ -59,6 +59,8 @@ class TextEncoder:
             for portion in portions(sizes, PORTION_BYTES):
                 ids, offsets = self.encode(batch["text"][portion])
                 ended = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE, copy=False)
+                # Arrow would keep the memory of its hash tables for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
                 yield batch["doc_id"][portion], ended, offsets + np.arange(len(offsets))
 
 
