@@ -3,6 +3,7 @@
 import threading
 import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -10,12 +11,7 @@ from datetime import datetime
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
-from pyspark.sql.streaming.listener import (
-    QueryProgressEvent,
-    QueryStartedEvent,
-    QueryTerminatedEvent,
-)
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.session import WIDE_ROW_SETTINGS, batched_listing, defaulting, overriding
 from kerbline.storage import matching_paths
@@ -25,7 +21,7 @@ from kerbline.tables.catalog import refresh
 # the progress figures are right only if a handler reads them once.
 BatchHandler = Callable[[DataFrame, int], None]
 
-_LAST_REPORT_SECONDS = 300
+_POLL_SECONDS = 0.05
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STREAM_SETTINGS = {
     **WIDE_ROW_SETTINGS,
@@ -146,8 +142,6 @@ def run_flows(
             spark, run = flow.rows.sparkSession, _Run(flow, schedule, on_batch)
             # A file source lists its folder with the settings of the session that made it.
             cleanup.enter_context(batched_listing(spark))
-            spark.streams.addListener(run)
-            cleanup.callback(spark.streams.removeListener, run)
             run.start()
             cleanup.callback(run.stop)
             runs.append(run)
@@ -166,7 +160,7 @@ def has_unfinished_batch(spark: SparkSession, checkpoint: str) -> bool:
     return last_batch("offsets") != last_batch("commits")
 
 
-class _Run(StreamingQueryListener):
+class _Run:
     """One run of a flow, and the reports that Spark makes on it."""
 
     def __init__(self, flow: Flow, schedule: Schedule, on_batch: Callable[[BatchProgress], None]):
@@ -176,9 +170,8 @@ class _Run(StreamingQueryListener):
         self._on_batch = on_batch
         self._spark = flow.rows.sparkSession
         self._failure: Exception | None = None
-        self._report_failure: Exception | None = None
-        self._run_id = None
-        self._all_reported = threading.Event()
+        self._stopped = threading.Event()
+        self._watcher = ThreadPoolExecutor(1)
         # A timed flow need not sit out an interval to see its next batch empty, provided that the
         # first takes the whole backlog: it is unlimited, and not the replay of an unfinished one.
         self._needs_one_batch = (
@@ -191,6 +184,7 @@ class _Run(StreamingQueryListener):
         flow = self._flow
         watched = flow if isinstance(flow.sink, str) else replace(flow, sink=self._handle)
         self._query = watched.start(self._schedule)
+        self._watching = self._watcher.submit(self._watch)
 
     def await_backlog(self) -> None:
         try:
@@ -206,41 +200,41 @@ class _Run(StreamingQueryListener):
             raise
 
     def stop(self) -> None:
-        self._query.stop()
+        try:
+            self._query.stop()
+        finally:
+            self._stopped.set()
+            self._watcher.shutdown()
         if self._spark.catalog.tableExists(self._flow.name):
             refresh(self._spark, self._flow.name)
-        if not self._all_reported.wait(_LAST_REPORT_SECONDS):
-            raise TimeoutError(f"Spark did not report the end of {self._flow.name}")
-        if self._report_failure:
-            raise self._report_failure
-
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        if event.name == self._flow.name:
-            self._run_id = event.runId
-
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        report = event.progress
-        if report.runId != self._run_id or "addBatch" not in report.durationMs:
-            return
-        batch = BatchProgress(
-            stream_name=report.name,
-            batch_id=report.batchId,
-            started_at=datetime.fromisoformat(report.timestamp),
-            input_rows=report.numInputRows,
-            duration_ms=report.batchDuration,
-            state_rows=sum(state.numRowsTotal for state in report.stateOperators),
-            state_bytes=sum(state.memoryUsedBytes for state in report.stateOperators),
-        )
-        self.batches.append(batch)
-        try:
-            self._on_batch(batch)
-        except Exception as error:
-            # Spark would merely log it.
-            self._report_failure = error
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        if event.runId == self._run_id:
-            self._all_reported.set()
+        self._watching.result()
+
+    def _watch(self) -> None:
+        """Take each report as it appears, since Spark retains only the last hundred."""
+        seen, has_stopped = None, False
+        while not has_stopped:
+            has_stopped = self._stopped.wait(_POLL_SECONDS)
+            # Asking the JVM for one field is far cheaper than converting a whole report.
+            last = self._query._jsq.lastProgress()
+            if last is not None and last.timestamp() != seen:
+                seen = last.timestamp()
+                self._take_reports()
+
+    def _take_reports(self) -> None:
+        for report in self._query.recentProgress:
+            is_new = not self.batches or report.batchId > self.batches[-1].batch_id
+            if is_new and "addBatch" in report.durationMs:
+                batch = BatchProgress(
+                    stream_name=report.name,
+                    batch_id=report.batchId,
+                    started_at=datetime.fromisoformat(report.timestamp),
+                    input_rows=report.numInputRows,
+                    duration_ms=report.batchDuration,
+                    state_rows=sum(state.numRowsTotal for state in report.stateOperators),
+                    state_bytes=sum(state.memoryUsedBytes for state in report.stateOperators),
+                )
+                self.batches.append(batch)
+                self._on_batch(batch)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         try:
@@ -252,7 +246,7 @@ class _Run(StreamingQueryListener):
 
     def _await_first_trigger(self) -> None:
         while self._query.isActive and self._query.lastProgress is None:
-            time.sleep(0.05)
+            time.sleep(_POLL_SECONDS)
         if error := self._query.exception():
             raise error
 
