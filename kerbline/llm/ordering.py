@@ -35,7 +35,7 @@ def with_total_before(
     Only one sum for each range is collected; every task then carries on from its own.
     """
     ranged = range_sorted(rows, order)
-    sums = dict(sorted(ranged.groupBy(RANGE).agg(F.sum(value)).collect()))
+    sums = dict(sorted(ranged.groupBy(RANGE).agg(F.sum(value)).coalesce(1).collect()))
     opening = dict(zip(sums, itertools.accumulate(sums.values(), initial=0)))
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,7 @@ PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 LARGE_FIT = 4
 # A gap may take this many pieces in one step beyond its even share of the waiting ones.
 SPARE_SLOTS = 8
+ROWS_PER_TASK = 1_000_000
 
 
 def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int) -> DataFrame:
@@ -73,7 +74,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, workspace: Workspace) -> DataF
         F.lit(None).cast("long").alias("sequence_id"),
         F.col("row.length").cast("long").alias("size"),
     )
-    placed, opened = state.limit(0), 0
+    placed, opened, cores = state.limit(0), 0, pieces.sparkSession.sparkContext.defaultParallelism
     while True:
         waiting = state.where(sequence_id.isNull())
         gaps = state.where(piece_id.isNull())
@@ -85,8 +86,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, workspace: Workspace) -> DataF
         gaps = gaps.union(new_ids.select(F.lit(None), "id", F.lit(capacity)))
         gap_counts[capacity] += new
         opened += new
-        matched = _match(waiting, _slots(gaps, piece_counts, gap_counts))
-        state = workspace.materialize(_settle(matched, gaps))
+        # The state shrinks with every step, and so does the number of tasks and files it needs.
+        tasks = cores + int(piece_counts.sum() + gap_counts.sum()) // ROWS_PER_TASK
+        matched = _match(waiting, _slots(gaps, piece_counts, gap_counts)).coalesce(tasks)
+        state = workspace.materialize(_settle(matched, gaps).coalesce(tasks))
         placed = placed.union(state.where(piece_id.isNotNull() & sequence_id.isNotNull()))
 
     filled = F.sum("size").over(Window.partitionBy(sequence_id).orderBy(F.desc("size"), piece_id))
@@ -113,7 +116,8 @@ def _count_by_size(state: DataFrame, capacity: int) -> np.ndarray:
     """How many pieces and how many gaps there are of each size."""
     size = F.when(F.col("size").between(1, capacity), F.col("size"))
     counts = np.zeros((2, capacity + 1), np.int64)
-    for is_gap, valid_size, count in state.groupBy(F.isnull("piece_id"), size).count().collect():
+    by_size = state.groupBy(F.isnull("piece_id"), size).count()
+    for is_gap, valid_size, count in by_size.coalesce(1).collect():
         if valid_size is None:
             raise ValueError(f"{count} pieces have no length between 1 and {capacity}")
         counts[int(is_gap), valid_size] = count
