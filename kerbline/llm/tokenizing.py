@@ -1,6 +1,8 @@
 """Turning texts into token ids with the ``tokenizers`` library, each distinct word only once."""
 
-import itertools
+import functools
+import operator
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
@@ -10,12 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from kerbline.llm.arrays import byte_strings, flat, offsets_of, portions
+from kerbline.llm.arrays import byte_strings, offsets_of, portions
 
 ID_TYPE = np.dtype("<u4")
-PORTION_BYTES = 5 << 20
+PORTION_BYTES = 2 << 20
 MAX_CACHE_BYTES = 32 << 20
-WORDS_PER_CALL = 500
+WORDS_PER_CALL = 100
 
 
 class TextEncoder:
@@ -24,7 +26,7 @@ class TextEncoder:
     Args:
         by_word: cut texts into words and remember their ids, which is several times faster. It
             gives the ids of the whole text if the tokenizer adds no prefix, and starts a new token
-            at white space after a word and at a comma or full stop after a letter. Byte-level and
+            at white space after a word and at any of ``,.:;!?`` after a letter. Byte-level and
             word-level BPE do; turn it off for a tokenizer that does not.
     """
 
@@ -39,12 +41,13 @@ class TextEncoder:
         state = self._per_worker.value
         if "cache" not in state:
             state["cache"] = _WordCache(Tokenizer.from_str(state["definition"]))
-        data, text_offsets = _utf8(texts)
+        data, text_offsets = _bytes_of(texts.cast(pa.large_string()).fill_null(""))
         is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        ids, word_offsets = flat(state["cache"].ids_of(byte_strings(data, cuts)))
-        return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
+        ids, word_offsets = _bytes_of(state["cache"].ids_of(byte_strings(data, cuts)))
+        offsets = word_offsets[np.searchsorted(cuts, text_offsets)]
+        return ids.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
     def count(self, texts: Sequence[str]) -> list[int]:
         """The number of tokens in each text."""
@@ -58,19 +61,22 @@ class TextEncoder:
             sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
             for portion in portions(sizes, PORTION_BYTES):
                 ids, offsets = self.encode(batch["text"][portion])
-                ended = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE, copy=False)
+                ended = np.insert(ids, offsets[1:], end_id)
                 # Arrow would keep the memory of its hash tables for as long as the worker lives.
                 pa.default_memory_pool().release_unused()
                 yield batch["doc_id"][portion], ended, offsets + np.arange(len(offsets))
 
 
-def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    texts = texts.cast(pa.large_string()).fill_null("")
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+def _bytes_of(strings: pa.LargeStringArray | pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, strings.offset + len(strings) + 1)[strings.offset :]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return functools.reduce(operator.ior, (data == byte for byte in wanted))
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each place in UTF-8 bytes and their end, whether a token is sure to start there."""
 
@@ -82,55 +88,78 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     ends_solid[1:] |= within(data[:-1], 0xC3, 0xDF)
     ends_solid[2:] |= within(data[:-2], 0xE4, 0xEF) | (data[:-2] == 0xE0)
     is_letter = within(data | 0x20, ord("a"), ord("z"))
-    is_space = (data == ord(" ")) | (data == ord("\n"))
-    is_stop = (data == ord(",")) | (data == ord("."))
+    # All from U+00C0 to U+00FF are letters, but for the signs of multiplication and division.
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    is_space, is_stop = _among(data, b" \n"), _among(data, b",.:;!?")
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = (ends_solid[:-1] & is_space[1:]) | (is_letter[:-1] & is_stop[1:])
     return starts
 
 
+def _sort_keys(words: pa.LargeBinaryArray) -> np.ndarray:
+    """A number for each word, from its length and the eight bytes at either end. Few share one."""
+    data, offsets = _bytes_of(words)
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    lengths = np.diff(offsets)
+    head = eights[offsets[:-1]] << (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    tail = np.where(lengths > 8, eights[np.maximum(offsets[1:] - 8, 0)], 0)
+    return head ^ (tail + lengths.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+
+
 class _WordCache:
-    """The ids of the words met so far. When full, it keeps the earlier half: the common words."""
+    """The ids of the words met so far. When full, it keeps the earlier half: the common words.
+
+    A word is looked up by a binary search for its key, and then compared with the one found.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        # The empty word stands under the greatest key, so that every search ends at some entry.
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._keys, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
-    def ids_of(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
+    def ids_of(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         coded = words.dictionary_encode()
-        wanted_as = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        entries = np.full(len(coded.dictionary), -1)
-        entries[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = coded.dictionary.take(unknown)
-        new_ids = self._encode(new_words.cast(pa.large_string()).to_pylist())
-        self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, self._ids.type)])
+        keys = _sort_keys(coded.dictionary)
+        by_key = np.argsort(keys)
+        entries = np.empty(len(keys), np.int32)
+        entries[by_key] = self._entries[np.searchsorted(self._keys, keys[by_key])]
+
+        is_new = np.asarray(pc.not_equal(self._words.take(entries), coded.dictionary))
+        new_words, new = coded.dictionary.filter(is_new), by_key[is_new[by_key]]
+        entries[is_new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode(new_words.cast(pa.large_string()))])
         self._words = pa.concat_arrays([self._words, new_words])
+        places = np.searchsorted(self._keys, keys[new])
+        self._keys = np.insert(self._keys, places, keys[new])
+        self._entries = np.insert(self._entries, places, entries[new])
 
         ids = self._ids.take(entries).take(coded.indices)
         while self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+            self._keep(len(self._words) // 2)
         return ids
 
-    def _encode(self, words: Sequence[str]) -> list[Sequence[int]]:
-        """A call costs more than a word, so words that stay apart when joined share one."""
-        joinable = [word[0] in " \n" and not word[-1].isspace() for word in words]
-        groups = itertools.batched(itertools.compress(words, joinable), WORDS_PER_CALL)
-        joined = itertools.chain.from_iterable(map(self._encode_joined, groups))
-        return [
-            next(joined) if joins else self._tokenizer.encode(word, add_special_tokens=False).ids
-            for word, joins in zip(words, joinable)
-        ]
-
-    def _encode_joined(self, words: Sequence[str]) -> list[Sequence[int]]:
-        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
-        token_starts = [start for start, _ in encoding.offsets]
-        bounds = np.searchsorted(token_starts, offsets_of([len(word) for word in words]))
-        ids = tuple(encoding.ids)
-        return [ids[start:stop] for start, stop in itertools.pairwise(bounds.tolist())]
+    def _keep(self, count: int) -> None:
+        kept = self._entries < count
+        self._keys, self._entries = self._keys[kept], self._entries[kept]
+        self._words, self._ids = self._words[:count], self._ids[:count]
+
+    def _encode(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """A call costs more than a word, so neighbours that stay apart when joined share one."""
+        data, offsets = _bytes_of(words)
+        ends_in_space = np.asarray(pc.utf8_is_space(pc.utf8_slice_codeunits(words, -1)))
+        alone = np.flatnonzero(ends_in_space | ~_among(data[offsets[:-1]], b" \n"))
+        calls = np.unique(np.r_[0 : len(words) : WORDS_PER_CALL, alone, alone + 1, len(words)])
+
+        ids, starts, counts = array("I"), array("q"), array("q")
+        for text in byte_strings(data, offsets[calls]).to_pylist():
+            encoding = self._tokenizer.encode(text.decode(), add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            starts.fromlist([start for start, _ in encoding.offsets])
+            counts.append(len(encoding))
+        characters = offsets_of(pc.utf8_length(words).to_numpy())
+        first, end = (np.repeat(characters[bound], counts) for bound in (calls[:-1], calls[1:]))
+        bounds = np.searchsorted(np.minimum(first + starts, end - 1), characters)
+        return byte_strings(np.asarray(ids, ID_TYPE), bounds)

@@ -21,6 +21,7 @@ from kerbline.session import overriding
 
 FRAGMENTS = [
     *" \n\t\r\x1c\x85\xa0 ᠎  　﻿.,'!7aZéΣİ×ก中😀́",
+    *["?", ";", ":", "÷", "ß", " likeness-a-of-both-ends", " likeness-b-of-both-ends"],
     *["  ", "\n\n", "'s", "'re", "the", " the", "<|endoftext|>", "<|startoftext|>"],
 ]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
