@@ -6,8 +6,12 @@ these lists, and only those that reach the guaranteed count are compared bit by
 
 One list holds a 256th of all fingerprints, far too many to tally. So the index is sharded by the
 bytes at a few positions, in several ways chosen such that every pair with the guaranteed count
-meets in some shard. A shard that is still too large is cut into blocks, and every two blocks make
-a tile. Tiles are independent and bounded, and no link is lost.
+meets in some shard. The work is done in tiles: one or two bounded blocks of a shard.
+
+A shard of many blocks is crowded by near copies of one text. A first pass links within each block
+only, which already joins nearly all of them into one component, the shard's core. Pairs within the
+core can add nothing, so the second pass compares only the rest, with the core and with each other.
+No link between different components is lost.
 """
 
 import itertools
@@ -16,27 +20,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import counting_up, offsets_of, portions
+from kerbline.operators.graph import connected_components
 from kerbline.operators.joins import lookup_join
+from kerbline.workspace import Workspace
 
 POSITIONS = 8
 BLOCK_ROWS = 256
 TALLY_CELLS = 1 << 20
-TILE = ("mask", "shard", "first_block", "second_block")
+SHARD = ("mask", "shard")
+TILE = (*SHARD, "first_block", "second_block")
+MEMBER = (*TILE, "component", "fingerprint")
 
 
-def spanning_links(
+def linked_components(
     fingerprints: DataFrame,
     max_distance: int,
+    workspace: Workspace,
     shard_bytes: int | None = None,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Edges ``node``, ``neighbour`` that connect what all links together would connect.
-
-    A tile gives fewer edges than it has members, however many of its pairs are linked.
+    """Each ``fingerprint`` with its ``component``: the least one that a chain of links leads to.
 
     Args:
         fingerprints: distinct values in the column ``fingerprint``.
@@ -50,17 +57,19 @@ def spanning_links(
         shard_bytes = math.ceil(math.log(2 + 2 * fingerprints.count() / block_rows, 256))
     masks = shard_masks(min_matches, min(shard_bytes, min_matches))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in _whole_tiles(batches):
-            values = members[-1]
-            left, right = _reaching(members, min_matches)
-            close = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= max_distance
-            roots = _roots(len(values), left[close], right[close])
-            linked = roots != np.arange(len(values))
-            yield pa.record_batch({"node": values[linked], "neighbour": values[roots[linked]]})
+    nodes = fingerprints.select(F.col("fingerprint").alias("node"))
+    unlinked = _sharded(nodes.withColumn("component", F.col("node")), masks)
+    sizes = unlinked.groupBy(*SHARD).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    crowded = workspace.materialize(sizes.where("blocks > 1"))
+    within = _spanning_links(_single_blocks(unlinked, crowded), max_distance)
+    partial = workspace.materialize(connected_components(nodes, within, workspace))
 
-    tiles = _tiles(fingerprints, masks, block_rows).repartition(*TILE).sortWithinPartitions(*TILE)
-    return tiles.mapInArrow(link, "node BIGINT, neighbour BIGINT")
+    members = lookup_join(_sharded(partial, masks), crowded, SHARD, "left_semi")
+    across = _spanning_links(_block_pairs(members, block_rows), max_distance)
+    roots = partial.where("node = component").select("node")
+    merges = connected_components(roots, across, workspace).select("node", "component")
+    merged = lookup_join(partial, merges.toDF("component", "whole"), ["component"])
+    return merged.select("node", "whole").toDF("fingerprint", "component")
 
 
 def shard_masks(min_matches: int, shard_bytes: int) -> list[int]:
@@ -76,24 +85,61 @@ def shard_masks(min_matches: int, shard_bytes: int) -> list[int]:
     return masks
 
 
-def _tiles(fingerprints: DataFrame, masks: list[int], block_rows: int) -> DataFrame:
-    every_mask = F.explode(F.array(*(F.lit(mask).cast("long") for mask in masks)))
-    sharded = fingerprints.select("fingerprint", every_mask.alias("mask")).withColumn(
-        "shard", F.col("fingerprint").bitwiseAND(F.col("mask"))
-    )
-    sizes = sharded.groupBy("mask", "shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    own_block = F.pmod(F.xxhash64("fingerprint"), blocks)
-    paired = lookup_join(sharded, sizes.where("blocks > 1"), ["mask", "shard"]).withColumn(
-        "other_block", F.explode(F.sequence(F.lit(0), blocks - 1))
+def _sharded(nodes: DataFrame, masks: list[int]) -> DataFrame:
+    every_mask = F.explode(F.array(*(F.lit(mask).cast("long") for mask in masks))).alias("mask")
+    members = nodes.select(F.col("node").alias("fingerprint"), "component", every_mask)
+    return members.withColumn("shard", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+
+def _block_among(blocks: Column) -> Column:
+    """Each mask deals the members out differently, so that the blocks of a crowd overlap."""
+    return F.pmod(F.xxhash64("fingerprint", "mask"), blocks)
+
+
+def _in_tiles(members: DataFrame, one: Column, other: Column) -> DataFrame:
+    blocks = {"first_block": F.least(one, other), "second_block": F.greatest(one, other)}
+    return members.withColumns(blocks).select(*MEMBER)
+
+
+def _single_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """A tile for each block of each shard."""
+    block = _block_among(F.coalesce("blocks", F.lit(1)))
+    return _in_tiles(lookup_join(members, crowded, SHARD), block, block)
+
+
+def _block_pairs(members: DataFrame, block_rows: int) -> DataFrame:
+    """A tile for every two blocks of a shard, unless both belong to its largest component."""
+    parts = members.groupBy(*SHARD, "component").count()
+    core = F.max(F.struct("count", "component"))
+    layouts = parts.groupBy(*SHARD).agg(
+        core["component"].alias("core"),
+        F.ceil(core["count"] / block_rows).alias("core_blocks"),
+        F.ceil((F.sum("count") - core["count"]) / block_rows).alias("rest_blocks"),
     )
-    return paired.select(
-        "mask",
-        "shard",
-        F.least(own_block, "other_block").alias("first_block"),
-        F.greatest(own_block, "other_block").alias("second_block"),
-        "fingerprint",
+    in_core = F.col("component") == F.col("core")
+    core_blocks, rest_blocks = F.col("core_blocks"), F.col("rest_blocks")
+    own = F.when(in_core, rest_blocks + _block_among(core_blocks))
+    partners = F.when(in_core, rest_blocks).otherwise(rest_blocks + core_blocks)
+    paired = lookup_join(members, layouts.where(rest_blocks > 0), SHARD, "inner").withColumn(
+        "partner", F.explode(F.sequence(F.lit(0), partners - 1))
     )
+    return _in_tiles(paired, own.otherwise(_block_among(rest_blocks)), F.col("partner"))
+
+
+def _spanning_links(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """Edges between components; fewer than a tile has members, however many pairs it links."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in _whole_tiles(batches):
+            *_, components, values = members
+            left, right = _reaching(members, POSITIONS - max_distance)
+            close = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= max_distance
+            reached = components[_roots(len(values), left[close], right[close])]
+            linked = reached != components
+            yield pa.record_batch({"node": components[linked], "neighbour": reached[linked]})
+
+    gathered = tiles.repartition(*TILE).sortWithinPartitions(*TILE)
+    return gathered.mapInArrow(link, "node BIGINT, neighbour BIGINT")
 
 
 def _run_lengths(keys: np.ndarray) -> np.ndarray:
@@ -108,10 +154,10 @@ def _later_in_run(lengths: np.ndarray) -> np.ndarray:
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Matrices with a column for each member, of as many tiles as can be tallied at once."""
-    unfinished = np.empty((len(TILE) + 1, 0), np.int64)
+    unfinished = np.empty((len(MEMBER), 0), np.int64)
     for batch in batches:
         members = np.hstack([unfinished, [column.to_numpy() for column in batch.columns]])
-        sizes = _run_lengths(members[:-1])[:-1]
+        sizes = _run_lengths(members[: len(TILE)])[:-1]
         bounds = offsets_of(sizes)
         for portion in portions(sizes * (sizes + 1) // 2, TALLY_CELLS):
             yield members[:, bounds[portion.start] : bounds[portion.stop]]
@@ -121,7 +167,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 def _reaching(members: np.ndarray, min_matches: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of members that share a tile and at least ``min_matches`` positional bytes."""
-    masks, values, sizes = members[0], members[-1], _run_lengths(members[:-1])
+    masks, values, sizes = members[0], members[-1], _run_lengths(members[: len(TILE)])
     tile, partners = np.repeat(np.arange(len(sizes)), sizes), _later_in_run(sizes)
     first_cell = offsets_of(partners)
     # Every pair starts with the bytes that made its shard.

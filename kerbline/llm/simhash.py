@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import flat, portions, small_batches
 from kerbline.llm.broadcasting import broadcast_if_small
-from kerbline.llm.byte_index import spanning_links
+from kerbline.llm.byte_index import linked_components
 from kerbline.llm.documents import DOCUMENT_KEY, document_key, same_document, without_documents
 from kerbline.llm.words import SPACED_WORD, bind, lower_ascii, matches_of, shingle, shingle_starts
-from kerbline.operators.graph import connected_components
 from kerbline.operators.joins import lookup_join
 from kerbline.workspace import Workspace
 
@@ -64,11 +63,9 @@ def near_duplicates(
     distinct = workspace.materialize(
         printed.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("n"))
     )
-    nodes = distinct.select("fingerprint")
-    links = spanning_links(nodes, max_distance)
-    components = connected_components(nodes.toDF("node"), links, workspace)
+    components = linked_components(distinct, max_distance, workspace)
 
-    members = workspace.materialize(distinct.join(components, F.expr("fingerprint = node")))
+    members = workspace.materialize(distinct.join(components, "fingerprint"))
     groups = members.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("n").alias("component_size")
     )

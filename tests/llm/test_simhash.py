@@ -7,7 +7,8 @@ from collections.abc import Iterable
 import pytest
 import xxhash
 
-from kerbline.llm.byte_index import shard_masks, spanning_links
+from kerbline.llm import byte_index
+from kerbline.llm.byte_index import linked_components, shard_masks
 from kerbline.llm.datasets import read_texts
 from kerbline.llm.queries import near_duplicate_groups
 from kerbline.llm.simhash import drop_near_duplicates, near_duplicates
@@ -52,7 +53,7 @@ def grouped(rows: list[tuple]) -> list[tuple]:
     ("distance", "shard_bytes", "block_rows"),
     [(4, None, 256), (4, 1, 16), (4, 2, 16), (4, 4, 256), (7, 3, 256), (1, 3, 8)],
 )
-def test_the_index_connects_what_all_pairs_do(frame, distance, shard_bytes, block_rows):
+def test_the_index_connects_what_all_pairs_do(frame, workspace, distance, shard_bytes, block_rows):
     draw = random.Random(distance)
     values = [draw.getrandbits(64) for _ in range(60)] + [0, 2**64 - 1]
     for _ in range(500):
@@ -62,8 +63,29 @@ def test_the_index_connects_what_all_pairs_do(frame, distance, shard_bytes, bloc
     crowd = [values[0] ^ draw.getrandbits(14) << 20 for _ in range(250)]
     distinct = set(map(signed, values + crowd))
     rows = frame("fingerprint BIGINT", *((value,) for value in distinct))
-    links = spanning_links(rows, distance, shard_bytes, block_rows).collect()
-    assert groups_of(distinct, links) == groups_by_all_pairs(distinct, distance)
+    found = linked_components(rows, distance, workspace, shard_bytes, block_rows)
+    expected = groups_by_all_pairs(distinct, distance)
+    assert bag(found) == bag((value, min(group)) for value, group in expected.items())
+
+
+def test_a_crowd_of_near_copies_costs_in_proportion_to_its_size(frame, workspace, monkeypatch):
+    tile_rows, link = [], byte_index._spanning_links
+
+    def counting(tiles, distance):
+        tile_rows.append(tiles.count())
+        return link(tiles, distance)
+
+    monkeypatch.setattr(byte_index, "_spanning_links", counting)
+    crowd = [low << 52 for low in range(2000)]
+    strangers = [0xFF << 40, 0xFF << 32]
+    rows = frame("fingerprint BIGINT", *((value,) for value in crowd + strangers))
+    found = linked_components(rows, 4, workspace, shard_bytes=1, block_rows=16)
+    assert dict(found.collect()) == dict.fromkeys(crowd, 0) | dict(zip(strangers, strangers))
+    assert sum(tile_rows) < 3 * len(shard_masks(4, 1)) * len(crowd)
+
+
+def test_no_documents_give_no_groups(no_docs, workspace):
+    assert near_duplicates(no_docs, workspace).isEmpty()
 
 
 @pytest.mark.parametrize("shard_bytes", [1, 2, 3, 4])
