@@ -1,15 +1,18 @@
 """Measuring the files of a table, and rewriting many small ones as few large ones."""
 
 import math
+import secrets
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import sum_or_zero
 from kerbline.session import overriding
 from kerbline.sources.landing import list_files
+from kerbline.storage import OwnFolders
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -46,10 +49,33 @@ def compact_files(
     needed = math.ceil(stored.size_bytes / target_file_bytes)
     if needed >= stored.files:
         return
-    # Scan splits of equal size, several per new file, can be joined evenly without a shuffle.
+    with _equal_splits(spark, target_file_bytes):
+        rewrite_into(needed)
+
+
+def write_compacted(rows: DataFrame, folder: str, target_file_bytes: int) -> None:
+    """Make ``rows`` the contents of ``folder``, in as many files as their stored size needs.
+
+    A task that grouped a whole file's rows would need many times the file's size in memory. So
+    tasks of the usual size first store the rows beside the folder, and their files are then joined.
+    """
+    spark, own = rows.sparkSession, OwnFolders(rows.sparkSession)
+    staged = f"{folder.rpartition('/')[0]}/staged-{secrets.token_hex(6)}"
+    rows.write.parquet(staged)
+    own.add(staged)
+    try:
+        needed = math.ceil(footprint_of(spark, [staged]).size_bytes / target_file_bytes)
+        with _equal_splits(spark, target_file_bytes):
+            joined = spark.read.parquet(staged).coalesce(needed)
+            joined.write.mode("overwrite").parquet(folder)
+    finally:
+        own.remove_all_but()
+
+
+def _equal_splits(spark: SparkSession, target_file_bytes: int) -> AbstractContextManager[None]:
+    """Scan splits of equal size, several per new file, can be joined evenly without a shuffle."""
     equal_splits = {
         "spark.sql.files.maxPartitionBytes": str(math.ceil(target_file_bytes / 4)),
         "spark.sql.files.openCostInBytes": "1",
     }
-    with overriding(spark, equal_splits):
-        rewrite_into(needed)
+    return overriding(spark, equal_splits)

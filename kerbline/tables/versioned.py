@@ -27,11 +27,11 @@ from kerbline.operators.joins import lookup_join, measured
 from kerbline.operators.quality import fail_on_overlong_text, screen_insert
 from kerbline.operators.weights import WEIGHT, expand, negated, net, rows_sql, weighted
 from kerbline.schemas import COMMITS, schema_of
-from kerbline.session import batched_listing, overriding
+from kerbline.session import batched_listing
 from kerbline.sources.datasets import from_records, read_folders
 from kerbline.storage import OwnFolders, make_folder, matching_paths, qualified
 from kerbline.tables.catalog import checked_name, publish_view, view_location, view_part
-from kerbline.tables.compaction import TARGET_FILE_BYTES
+from kerbline.tables.compaction import TARGET_FILE_BYTES, write_compacted
 from kerbline.tables.folders import Generations, append_files
 
 _COMMITS = schema_of(
@@ -236,7 +236,7 @@ class VersionedTable:
         head, past, history = self._locate(), self._locate(version), self.history()
         if history.commits.where(F.col(VERSION) == version).isEmpty():
             rows = net(self._changes(past).drop(VERSION))
-            return self._start_anew(head, "RESTORE", past.schema, rows)
+            return self._start_anew(head, "RESTORE", past.schema, rows, TARGET_FILE_BYTES)
         return self._record(head.next, "RESTORE", history.undo_since(version))
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -290,11 +290,16 @@ class VersionedTable:
         return _Position(0, schema, self._name)
 
     def _start_anew(
-        self, head: _Position, operation: str, schema: StructType, rows: DataFrame
+        self,
+        head: _Position,
+        operation: str,
+        schema: StructType,
+        rows: DataFrame,
+        file_bytes: int | None = None,
     ) -> int:
         _refuse_reserved_names(schema)
         new = head.next._replace(schema=schema)
-        return self._record_snapshot(new, operation, rows, TARGET_FILE_BYTES, replaces_schema=True)
+        return self._record_snapshot(new, operation, rows, file_bytes, replaces_schema=True)
 
     def _all_versions(self) -> History:
         """Every retained version with its weights alone, which all schemas have in common."""
@@ -358,7 +363,12 @@ class VersionedTable:
         return self._commit(new, operation, quarantine=quarantine)
 
     def _record_snapshot(
-        self, new: _Position, operation: str, rows: DataFrame, file_bytes: int, **notes: object
+        self,
+        new: _Position,
+        operation: str,
+        rows: DataFrame,
+        file_bytes: int | None,
+        **notes: object,
     ) -> int:
         snapshot = self._write_snapshot(new.version, rows, file_bytes)
         self._write_changes(new.version, from_records(self._spark, [], new.stored_schema))
@@ -369,14 +379,13 @@ class VersionedTable:
         changes.write.mode("overwrite").parquet(folder)
         self._own.add(folder)
 
-    def _write_snapshot(self, version: int, rows: DataFrame, target_file_bytes: int) -> _Snapshot:
+    def _write_snapshot(self, version: int, rows: DataFrame, file_bytes: int | None) -> _Snapshot:
+        """Store a version's rows: in files of about ``file_bytes``, or else one file per task."""
         folder = self._folder("snapshots", version)
-        large_files = {
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes),
-            "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-        }
-        with overriding(self._spark, large_files):
+        if file_bytes is None:
             rows.write.mode("overwrite").parquet(folder)
+        else:
+            write_compacted(rows, folder, file_bytes)
         self._own.add(folder)
         return _Snapshot(version, folder)
 

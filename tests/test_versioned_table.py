@@ -2,6 +2,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kerbline.errors import (
@@ -11,8 +12,10 @@ from kerbline.errors import (
     UnsafeRetentionError,
 )
 from kerbline.operators.history import History
+from kerbline.operators.weights import net
 from kerbline.queries import versions
 from kerbline.schemas import EMPLOYMENT, TYPED_EMPLOYMENT
+from kerbline.session import overriding
 from kerbline.sources.datasets import read_dataset
 from kerbline.tables.versioned import VersionedTable
 from tests.comparing import bag, stored_bytes
@@ -47,6 +50,16 @@ def table(spark, frame, tmp_path, clock) -> VersionedTable:
     return table
 
 
+@pytest.fixture
+def at_a_small_scale(spark):
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb",
+    }
+    with overriding(spark, sizes):
+        yield
+
+
 def test_every_version_stays_readable_through_restore_and_compaction(spark, frame, table, tmp_path):
     table.update(F.col("key") == 2, {"key": F.col("key") + 7})
     table.compact()
@@ -97,6 +110,35 @@ def test_compaction_does_not_commit_the_leftovers_of_a_failed_write(frame, table
     assert keys(table.read()) == [1, 1, 2]
 
 
+@pytest.mark.parametrize(
+    "fold",
+    [VersionedTable.compact, lambda table: table.expire(timedelta(0), allow_short=True)],
+    ids=["compaction", "retention"],
+)
+def test_several_tasks_sum_the_rows_of_one_large_file(
+    spark, tmp_path, monkeypatch, at_a_small_scale, fold
+):
+    table, observed = VersionedTable(spark, str(tmp_path)), Observation()
+    table.create(spark.range(3000).toDF("key")).append(spark.range(10).toDF("key"))
+
+    def noting_tasks(changes):
+        summed = net(changes).withColumn("task", F.spark_partition_id())
+        return summed.observe(observed, F.collect_set("task").alias("tasks")).drop("task")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("kerbline.tables.versioned.net", noting_tasks)
+        fold(table)
+    assert len(observed.get["tasks"]) == 3
+    (snapshot,) = (tmp_path / "snapshots").iterdir()
+    assert len(list(snapshot.glob("*.parquet"))) == 1
+    assert keys(table.read()) == sorted([*range(3000), *range(10)])
+
+
+def test_a_table_without_rows_can_be_compacted(table):
+    table.delete(F.lit(True))
+    assert keys(table.read(table.compact())) == []
+
+
 def test_one_table_is_named_typed_and_versioned(spark, frame, name, tmp_path):
     def line_numbers() -> list[int]:
         rows = spark.newSession().sql(f"SELECT line_number FROM {name}").collect()
