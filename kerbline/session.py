@@ -9,14 +9,20 @@ from pyspark.sql import SparkSession
 # interprets. With this limit Spark generates smaller ones instead.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Unlike the default encoding, this one has statistics by which a scan can skip files.
+TIMESTAMP_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Options for a Parquet writer. A scan cannot split a row group, which by default takes 128 MB.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "250000"}
+
 SESSION_SETTINGS = {
     **WIDE_ROW_SETTINGS,
+    **TIMESTAMP_SETTINGS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
 }
 
@@ -68,6 +74,11 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return defaulting(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Scan files in small parts: grouped whole, rows take some 25 times their stored size."""
+    return defaulting(spark, {"spark.sql.files.maxPartitionBytes": "8m"})
+
+
 def splits_beyond(spark: SparkSession, offset: int) -> AbstractContextManager[None]:
     """Make the first split of every file scan reach past the byte at ``offset``."""
     current = spark._jsparkSession.sessionState().conf()

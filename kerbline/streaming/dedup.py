@@ -10,20 +10,26 @@ There are two ways to remember what has been seen:
 
 import re
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, TimestampType
+from pyspark.sql.types import DataType, IntegralType, StructField, TimestampType
 
 from kerbline.functions.columns import is_floating, is_text, named, quoted
+from kerbline.operators.joins import measured
 from kerbline.sources.datasets import read_folders
 from kerbline.storage import OwnFolders, matching_paths
 from kerbline.streaming.flows import Flow
 from kerbline.streaming.tables import StreamTable
 
 _DIGEST = "_digest"
+_CHEAP_TO_HASH = (IntegralType, TimestampType)
+# Hashes are folded into so many slots, which bounds a broadcast of them whatever the data.
+_SLOTS = 1 << 21
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -98,7 +104,8 @@ def appending_unseen(
                 own.move(staged, folder)
             else:
                 new = read_folders(spark, [staged], schema).where(is_near)
-                _without(new, seen, columns).write.parquet(folder)
+                with _unseen(new, seen, columns) as unseen:
+                    unseen.write.parquet(folder)
 
         if nulls:
             keep_unseen(None, position.isNull(), is_whole=first is None)
@@ -107,7 +114,7 @@ def appending_unseen(
             keep_unseen((first, last), position.between(*ends), is_whole=not nulls)
         own.remove_all_but()
 
-    return table.handling(rows, store)
+    return replace(table.handling(rows, store), groups_rows=True)
 
 
 def _may_meet(folder: str, kind: str, span: tuple[int, int] | None, reach: int) -> bool:
@@ -124,8 +131,35 @@ def _from_number(number: int, data_type: DataType) -> Column:
     return F.timestamp_micros(F.lit(number)) if data_type == TimestampType() else F.lit(number)
 
 
+@contextmanager
+def _unseen(rows: DataFrame, seen: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """The ``rows`` that equal none of ``seen`` in ``columns``, for use inside the block.
+
+    A digest costs far more than reading a row, so both sides first compare a cheap hash of their
+    integers and times, in which equal rows agree. Only rows whose hash may be on both sides are
+    digested. The hash never removes a row: a collision merely costs a digest.
+    """
+    compared = rows.select(*map(named, columns)).schema
+    cheap = [field.name for field in compared if isinstance(field.dataType, _CHEAP_TO_HASH)]
+    probe = F.xxhash64(F.lit(0), *map(named, cheap))
+    ours, theirs = (side.select(probe.alias("_probe")).distinct() for side in (rows, seen))
+    shared = ours.join(theirs, "_probe", "left_semi")
+    with measured(shared.select(_slot(F.col("_probe")).alias("_slot")).distinct()) as slots:
+
+        def by_slot(side: DataFrame, how: str) -> DataFrame:
+            return side.join(F.broadcast(slots), _slot(probe) == F.col("_slot"), how)
+
+        cleared = _without(by_slot(rows, "left_semi"), by_slot(seen, "left_semi"), columns)
+        yield by_slot(rows, "left_anti").unionByName(cleared)
+
+
+def _slot(probe: Column) -> Column:
+    return probe.bitwiseAND(_SLOTS - 1)
+
+
 def _without(rows: DataFrame, seen: DataFrame, columns: Sequence[str]) -> DataFrame:
-    digests = _digested(seen, columns).select(_DIGEST)
+    # Were the key nullable, Spark would also work it out in the scan, only to test it for null.
+    digests = _digested(seen, columns).select(F.coalesce(_DIGEST, F.lit(b"")).alias(_DIGEST))
     return _digested(rows, columns).join(digests, _DIGEST, "left_anti").drop(_DIGEST)
 
 

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.session import WIDE_ROW_SETTINGS, batched_listing, defaulting, overriding
+from kerbline.session import (
+    TIMESTAMP_SETTINGS,
+    WIDE_ROW_SETTINGS,
+    batched_listing,
+    defaulting,
+    overriding,
+    small_splits,
+)
 from kerbline.storage import matching_paths
 from kerbline.tables.catalog import refresh
 
@@ -25,10 +32,9 @@ _POLL_SECONDS = 0.05
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STREAM_SETTINGS = {
     **WIDE_ROW_SETTINGS,
+    **TIMESTAMP_SETTINGS,
     # State lives on the executors' disks rather than in their memory.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    # Unlike the default encoding, this one has statistics by which a scan can skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -82,6 +88,7 @@ class Flow:
         partition: asked at each start for the partition of the folder that the files go into.
         state_partitions: for a state that is known to stay small, how many stores to keep it in
             instead of one per shuffle partition. The checkpoint fixes it at the first run.
+        groups_rows: whether tasks hold the rows that they read in memory, and so should read few.
     """
 
     name: str
@@ -91,6 +98,7 @@ class Flow:
     output_mode: str = "append"
     partition: Callable[[], Mapping[str, int]] = dict
     state_partitions: int | None = None
+    groups_rows: bool = False
 
     def start(self, schedule: Schedule = DRAIN) -> StreamingQuery:
         """Start the flow and leave it running."""
@@ -142,6 +150,8 @@ def run_flows(
             spark, run = flow.rows.sparkSession, _Run(flow, schedule, on_batch)
             # A file source lists its folder with the settings of the session that made it.
             cleanup.enter_context(batched_listing(spark))
+            if flow.groups_rows:
+                cleanup.enter_context(small_splits(spark))
             run.start()
             cleanup.callback(run.stop)
             runs.append(run)

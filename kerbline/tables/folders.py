@@ -8,6 +8,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from kerbline.functions.clock import Clock, utc_now
+from kerbline.session import SMALL_ROW_GROUPS
 from kerbline.storage import SUCCESS_MARKER, OwnFolders, matching_paths, qualified
 
 # A generation whose label starts with this adds to those before it; any other replaces them.
@@ -29,7 +30,8 @@ def append_files(rows: DataFrame, path: str, cluster: Column | None = None) -> N
     Hadoop's committer stages task output per attempt number, and Spark always uses number 0.
     """
     own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-    clustered(rows, cluster).mode("append").options(**own_attempt, **_MARK_SUCCESS).parquet(path)
+    options = own_attempt | _MARK_SUCCESS | SMALL_ROW_GROUPS
+    clustered(rows, cluster).mode("append").options(**options).parquet(path)
 
 
 def rewrite_folder(

@@ -4,6 +4,7 @@ import time
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +13,7 @@ from kerbline.schemas import DELIVERIES, POPULATION
 from kerbline.session import overriding
 from kerbline.sources.csv import stream_csv
 from kerbline.sources.landing import land
+from kerbline.streaming import dedup
 from kerbline.streaming.dedup import appending_unseen, drop_repeats
 from kerbline.streaming.expectations import enforcing, rule_totals
 from kerbline.streaming.flows import Schedule, run_flows
@@ -107,6 +109,46 @@ class TestDeduplication:
         run_flows(flow)
         assert bag(target.read().select("note")) == {("first",): 3, ("new",): 1}
 
+    def test_only_rows_that_may_have_a_copy_are_digested(self, inbox, target, monkeypatch):
+        digested = dedup._digested
+
+        def refusing_other_keys(rows, columns):
+            digest = F.when(F.col("key") == 5, F.col("_digest")).otherwise(F.raise_error("wasted"))
+            return digested(rows, columns).withColumn("_digest", digest)
+
+        monkeypatch.setattr(dedup, "_digested", refusing_other_keys)
+        stream, deliver = inbox("key long, note string")
+        flow = appending_unseen(stream, target, ["key", "note"], "key")
+        for rows in ([(2, "a"), (5, "a"), (8, "a")], [(1, "a"), (5, "a"), (5, "b"), (9, "a")]):
+            deliver(*rows)
+            run_flows(flow)
+        assert bag(target.read()) == bag([*((key, "a") for key in (1, 2, 5, 8, 9)), (5, "b")])
+
+    def test_different_rows_with_the_same_hash_all_stay(self, inbox, target):
+        stream, deliver = inbox(PAIRS)
+        flow = appending_unseen(stream, target, ["key", "value"])
+        for rows in ([(1, None)], [(1, None), (None, 1)]):
+            deliver(*rows)
+            run_flows(flow)
+        assert bag(target.read()) == bag([(1, None), (None, 1)])
+
+    def test_a_large_delivery_is_grouped_in_small_parts(self, spark, stream_table, monkeypatch):
+        rows = spark.range(600_000, numPartitions=1).select("id", F.xxhash64("id").alias("a"))
+        rows = rows.withColumn("b", F.xxhash64("a"))
+        source, tasks = stream_table("large").create(rows.schema), []
+        append_files(rows, source.path)
+        (file,) = Path(source.path).glob("*.parquet")
+        assert pq.read_metadata(file).num_row_groups == 3
+
+        def noting_tasks(batch, _):
+            tasks.append(batch.rdd.getNumPartitions())
+            return batch
+
+        monkeypatch.setattr(dedup, "least_of_equals", noting_tasks)
+        with overriding(spark, {"spark.sql.files.minPartitionNum": "1"}):
+            run_flows(appending_unseen(source.stream(), stream_table("unique"), rows.columns))
+        assert tasks == [2]
+
     def test_rows_count_as_seen_within_the_horizon_and_none_is_too_late(self, inbox, target):
         stream, deliver = inbox("key int, time timestamp")
         flow = appending_unseen(stream, target, ["key"], "time", timedelta(days=10))
