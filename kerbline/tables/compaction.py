@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import sum_or_zero
-from kerbline.session import overriding
+from kerbline.session import SMALL_ROW_GROUPS, overriding
 from kerbline.sources.landing import list_files
 from kerbline.storage import OwnFolders
 
@@ -58,6 +58,7 @@ def write_compacted(rows: DataFrame, folder: str, target_file_bytes: int) -> Non
 
     A task that grouped a whole file's rows would need many times the file's size in memory. So
     tasks of the usual size first store the rows beside the folder, and their files are then joined.
+    Row groups stay small, so that several tasks can share a file when it is read.
     """
     spark, own = rows.sparkSession, OwnFolders(rows.sparkSession)
     staged = f"{folder.rpartition('/')[0]}/staged-{secrets.token_hex(6)}"
@@ -67,7 +68,7 @@ def write_compacted(rows: DataFrame, folder: str, target_file_bytes: int) -> Non
         needed = math.ceil(footprint_of(spark, [staged]).size_bytes / target_file_bytes)
         with _equal_splits(spark, target_file_bytes):
             joined = spark.read.parquet(staged).coalesce(needed)
-            joined.write.mode("overwrite").parquet(folder)
+            joined.write.mode("overwrite").options(**SMALL_ROW_GROUPS).parquet(folder)
     finally:
         own.remove_all_but()
 

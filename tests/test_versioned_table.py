@@ -134,6 +134,15 @@ def test_several_tasks_sum_the_rows_of_one_large_file(
     assert keys(table.read()) == sorted([*range(3000), *range(10)])
 
 
+def test_several_tasks_share_the_reading_of_a_compacted_file(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.create(spark.range(600_000).select(F.xxhash64("id").alias("key"))).compact()
+    (file,) = (tmp_path / "snapshots").rglob("*.parquet")
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "500kb"}):
+        shares = spark.read.parquet(str(file)).groupBy(F.spark_partition_id()).count()
+        assert sorted(rows for _, rows in shares.collect()) == [100_000, 250_000, 250_000]
+
+
 def test_a_table_without_rows_can_be_compacted(table):
     table.delete(F.lit(True))
     assert keys(table.read(table.compact())) == []
