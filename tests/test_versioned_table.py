@@ -51,13 +51,15 @@ def table(spark, frame, tmp_path, clock) -> VersionedTable:
 
 
 @pytest.fixture
-def at_a_small_scale(spark):
+def small_scale_session(spark):
+    """A separate session: one that has observed rows cannot be serialized, as models need."""
+    session = spark.newSession()
     sizes = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb",
     }
-    with overriding(spark, sizes):
-        yield
+    with overriding(session, sizes):
+        yield session
 
 
 def test_every_version_stays_readable_through_restore_and_compaction(spark, frame, table, tmp_path):
@@ -116,8 +118,9 @@ def test_compaction_does_not_commit_the_leftovers_of_a_failed_write(frame, table
     ids=["compaction", "retention"],
 )
 def test_several_tasks_sum_the_rows_of_one_large_file(
-    spark, tmp_path, monkeypatch, at_a_small_scale, fold
+    small_scale_session, tmp_path, monkeypatch, fold
 ):
+    spark = small_scale_session
     table, observed = VersionedTable(spark, str(tmp_path)), Observation()
     table.create(spark.range(3000).toDF("key")).append(spark.range(10).toDF("key"))
 
