traffic_stream_dedup: set null ids apart while staging a batch

Symptom: One row without a record id made appending_unseen read and write its whole batch again, even into an empty table, and compare with stored rows in two separate jobs.
Evidence: On 2.0 million input rows the query read 14,297,979 rows in 15 scans and 29 stages; two of those scans only split the first batch into its 1,581 rows without an id and the 1,569,550 others.
Fix: The staging write puts rows without an id into a folder of their own, without a sort and in small row groups. A folder that no stored row comes near is moved into place; the others share one comparison.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 992 -> 918 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 2.92 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 4109 -> 3792 s, shuffle 15.74 -> 15.75 GB, spill 0.00 -> 0.00 GB, read 31.66 -> 19.96 GB, longest task 34 -> 40 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1076 -> 812 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.01 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -15,6 +15,10 @@ TIMESTAMP_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS
 # Options for a Parquet writer. A scan cannot split a row group, which by default takes 128 MB.
 SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "250000"}
 
+# A task that writes to two folders keeps a file open in each instead of sorting its rows. Spark
+# turns to sorting as soon as this limit is reached, so it has to be one higher.
+TWO_FOLDER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 SESSION_SETTINGS = {
     **WIDE_ROW_SETTINGS,
     **TIMESTAMP_SETTINGS,

@@ -8,6 +8,8 @@ There are two ways to remember what has been seen:
   meet in one task, so it suits small feeds.
 """
 
+import functools
+import operator
 import re
 import secrets
 from collections.abc import Callable, Iterator, Sequence
@@ -21,12 +23,17 @@ from pyspark.sql.types import DataType, IntegralType, StructField, TimestampType
 
 from kerbline.functions.columns import is_floating, is_text, named, quoted
 from kerbline.operators.joins import measured
+from kerbline.session import SMALL_ROW_GROUPS, TWO_FOLDER_SETTINGS, defaulting
 from kerbline.sources.datasets import read_folders
-from kerbline.storage import OwnFolders, matching_paths
+from kerbline.storage import OwnFolders, literal_path, matching_paths
 from kerbline.streaming.flows import Flow
 from kerbline.streaming.tables import StreamTable
+from kerbline.tables.folders import clustered
+
+_Span = tuple[int, int] | None
 
 _DIGEST = "_digest"
+_UNPLACED = "_unplaced"
 _CHEAP_TO_HASH = (IntegralType, TimestampType)
 # Hashes are folded into so many slots, which bounds a broadcast of them whatever the data.
 _SLOTS = 1 << 21
@@ -68,8 +75,10 @@ def appending_unseen(
     """The flow that appends one of the ``rows`` equal in ``columns``, unless ``table`` has one.
 
     Each batch is stored in a folder named after its span of the column ``along``, and is compared
-    only with the folders whose span it meets. A replayed batch finds whatever it had stored before
-    the failure, so it adds only the remainder. No row is ever too late.
+    only with the folders whose span it meets. Rows without a value there go into a second folder
+    in the same write, and a folder that no stored row comes near is not read again. A replayed
+    batch finds whatever it had stored before the failure, so it adds only the remainder. No row is
+    ever too late.
 
     Args:
         along: an integer or timestamp column in which new rows lie close together. If it is one of
@@ -83,41 +92,59 @@ def appending_unseen(
     position = named(along) if along else F.lit(0)
     position_type = rows.select(position).schema[0].dataType
     number = F.unix_micros(position) if position_type == TimestampType() else position
+    is_unplaced = position.isNull()
     reach = horizon // timedelta(microseconds=1)
     kind = "by_" + re.sub(r"\W", "_", (along or "nothing").lower(), flags=re.ASCII)
 
+    def is_near(span: _Span) -> Column:
+        if span is None:
+            return is_unplaced
+        ends = span[0] - reach, span[1] + reach
+        return position.between(*(_from_number(end, position_type) for end in ends))
+
     def store(batch: DataFrame, _: int) -> None:
         spark, own, observed = batch.sparkSession, OwnFolders(batch.sparkSession), Observation()
         parent, attempt = table.append_folder(), secrets.token_hex(6)
-        staged = f"{parent}/_staged-{attempt}"
-        figures = F.min(number), F.max(number), F.count_if(number.isNull())
-        finish(least_of_equals(batch, columns)).observe(observed, *figures).write.parquet(staged)
-        own.add(staged)
-        first, last, nulls = observed.get.values() or (None, None, 0)
         stored = [*table.rewritten(), *matching_paths(spark, f"{parent}/by_*")]
 
-        def keep_unseen(span: tuple[int, int] | None, is_near: Column, is_whole: bool) -> None:
-            near = [folder for folder in stored if _may_meet(folder, kind, span, reach)]
-            seen = read_folders(spark, near, rows.schema).where(is_near)
-            folder = f"{parent}/{kind}~{'~'.join(map(str, span or ['null']))}~{attempt}"
-            if is_whole and (not near or seen.isEmpty()):
-                own.move(staged, folder)
+        def stage(new: DataFrame, label: str) -> dict[str, _Span]:
+            staged = f"{parent}/_{label}-{attempt}"
+            with defaulting(spark, TWO_FOLDER_SETTINGS):
+                clustered(new, is_unplaced).options(**SMALL_ROW_GROUPS).parquet(staged)
+            parts = matching_paths(spark, f"{literal_path(staged)}/*=*")
+            own.add(staged, *parts)
+            span = tuple(observed.get.values())
+            return {part: None if part.endswith("=true") else span for part in parts}
+
+        def publish(part: str, span: _Span) -> None:
+            own.move(part, f"{parent}/{kind}~{'~'.join(map(str, span or ['null']))}~{attempt}")
+
+        def seen_near(*spans: _Span) -> DataFrame:
+            near = [at for at in stored if any(_may_meet(at, kind, span, reach) for span in spans)]
+            is_near_any = functools.reduce(operator.or_, map(is_near, spans))
+            return read_folders(spark, near, rows.schema).where(is_near_any)
+
+        unique = finish(least_of_equals(batch, columns))
+        parts = stage(unique.observe(observed, F.min(number), F.max(number)), "staged")
+        doubtful = {}
+        for part, span in parts.items():
+            if seen_near(span).select(number).take(1):
+                doubtful[part] = span
             else:
-                new = read_folders(spark, [staged], schema).where(is_near)
-                with _unseen(new, seen, columns) as unseen:
-                    unseen.write.parquet(folder)
-
-        if nulls:
-            keep_unseen(None, position.isNull(), is_whole=first is None)
-        if first is not None:
-            ends = (_from_number(end, position_type) for end in (first - reach, last + reach))
-            keep_unseen((first, last), position.between(*ends), is_whole=not nulls)
+                publish(part, span)
+        if doubtful:
+            sides = read_folders(spark, list(doubtful), schema), seen_near(*doubtful.values())
+            # Even if ``along`` is not compared, a row that has a value repeats none that lacks it.
+            new, seen = (side.withColumn(_UNPLACED, is_unplaced) for side in sides)
+            with _unseen(new, seen, [*columns, _UNPLACED]) as unseen:
+                for part, span in stage(unseen.drop(_UNPLACED), "unseen").items():
+                    publish(part, span)
         own.remove_all_but()
 
     return replace(table.handling(rows, store), groups_rows=True)
 
 
-def _may_meet(folder: str, kind: str, span: tuple[int, int] | None, reach: int) -> bool:
+def _may_meet(folder: str, kind: str, span: _Span, reach: int) -> bool:
     """Whether a folder can hold rows within ``reach`` of ``span``, which is None for nulls."""
     its_kind, *ends = folder.rpartition("/")[2].split("~")
     if its_kind != kind:

@@ -132,6 +132,54 @@ class TestDeduplication:
             run_flows(flow)
         assert bag(target.read()) == bag([(1, None), (None, 1)])
 
+    def test_null_keys_cause_no_further_pass_over_a_batch(self, inbox, target, monkeypatch):
+        unseen, compared = dedup._unseen, []
+
+        def noting_rows(rows, *arguments):
+            compared.append(bag(rows.select("key", "value")))
+            return unseen(rows, *arguments)
+
+        monkeypatch.setattr(dedup, "_unseen", noting_rows)
+        stream, deliver = inbox(PAIRS)
+        flow = appending_unseen(stream, target, ["key", "value"], "key")
+        for rows in ([(1, 1), (None, 1)], [(2, 2), (None, 2)], [(1, 1), (None, 1), (3, 3)]):
+            deliver(*rows)
+            run_flows(flow)
+        assert compared == [bag([(None, 2)]), bag([(1, 1), (None, 1), (3, 3)])]
+        assert bag(target.read()) == bag([(1, 1), (2, 2), (3, 3), (None, 1), (None, 2)])
+
+    def test_null_keys_are_looked_for_only_among_null_keys(self, inbox, target):
+        stream, deliver = inbox(PAIRS)
+        flow = appending_unseen(stream, target, ["key", "value"], "key")
+        deliver((1, 1), (None, 1))
+        run_flows(flow)
+        (keyed,) = Path(target.path).glob("by_key~1~1~*")
+        make_unreadable(keyed.glob("*.parquet"))
+        deliver((2, 2), (None, 1), (None, 2))
+        run_flows(flow)
+        keyless = target.spark.read.parquet(f"{target.path}/by_key~null~*")
+        assert bag(keyless) == bag([(None, 1), (None, 2)])
+
+    def test_odd_empty_and_replayed_batches_leave_each_row_once(self, inbox, target):
+        stream, deliver = inbox("key long, note string")
+        flow = appending_unseen(stream, target, ["key", "note"], "key")
+        keyless, keyed = [(None, None), (None, "")], [(0, None), (0, ""), (-1, "a"), (-1, "A")]
+        for rows in ([], keyless * 2, keyless + keyed * 2, keyless + keyed):
+            deliver(*rows)
+            fail_after_storing(flow)
+            run_flows(flow)
+        assert bag(target.read()) == bag(keyless + keyed)
+        assert not list(Path(target.path).glob("_*"))
+
+    def test_a_row_without_a_time_repeats_only_others_without(self, inbox, target):
+        stream, deliver = inbox("key int, time timestamp")
+        flow = appending_unseen(stream, target, ["key"], "time", timedelta(days=10))
+        day = utc("2024-01-01")
+        for rows in ([(1, day), (2, None)], [(1, None), (2, day)]):
+            deliver(*rows, (3, day), (4, None))
+            run_flows(flow)
+        assert bag(target.read().select("key")) == {(1,): 2, (2,): 2, (3,): 1, (4,): 1}
+
     def test_a_large_delivery_is_grouped_in_small_parts(self, spark, stream_table, monkeypatch):
         rows = spark.range(600_000, numPartitions=1).select("id", F.xxhash64("id").alias("a"))
         rows = rows.withColumn("b", F.xxhash64("a"))
