@@ -12,8 +12,7 @@ import functools
 import operator
 import re
 import secrets
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructField, TimestampType
 
 from kerbline.functions.columns import is_floating, is_text, named, quoted
-from kerbline.operators.joins import measured
 from kerbline.session import SMALL_ROW_GROUPS, TWO_FOLDER_SETTINGS, defaulting
 from kerbline.sources.datasets import read_folders
 from kerbline.storage import OwnFolders, literal_path, matching_paths
@@ -119,16 +117,18 @@ def appending_unseen(
         def publish(part: str, span: _Span) -> None:
             own.move(part, f"{parent}/{kind}~{'~'.join(map(str, span or ['null']))}~{attempt}")
 
+        def folders_near(*spans: _Span) -> list[str]:
+            return [at for at in stored if any(_may_meet(at, kind, span, reach) for span in spans)]
+
         def seen_near(*spans: _Span) -> DataFrame:
-            near = [at for at in stored if any(_may_meet(at, kind, span, reach) for span in spans)]
             is_near_any = functools.reduce(operator.or_, map(is_near, spans))
-            return read_folders(spark, near, rows.schema).where(is_near_any)
+            return read_folders(spark, folders_near(*spans), rows.schema).where(is_near_any)
 
         unique = finish(least_of_equals(batch, columns))
         parts = stage(unique.observe(observed, F.min(number), F.max(number)), "staged")
         doubtful = {}
         for part, span in parts.items():
-            if seen_near(span).select(number).take(1):
+            if folders_near(span) and (span is None or seen_near(span).select(number).take(1)):
                 doubtful[part] = span
             else:
                 publish(part, span)
@@ -136,9 +136,9 @@ def appending_unseen(
             sides = read_folders(spark, list(doubtful), schema), seen_near(*doubtful.values())
             # Even if ``along`` is not compared, a row that has a value repeats none that lacks it.
             new, seen = (side.withColumn(_UNPLACED, is_unplaced) for side in sides)
-            with _unseen(new, seen, [*columns, _UNPLACED]) as unseen:
-                for part, span in stage(unseen.drop(_UNPLACED), "unseen").items():
-                    publish(part, span)
+            unseen = _unseen(new, seen, [*columns, _UNPLACED]).drop(_UNPLACED)
+            for part, span in stage(unseen, "unseen").items():
+                publish(part, span)
         own.remove_all_but()
 
     return replace(table.handling(rows, store), groups_rows=True)
@@ -158,9 +158,8 @@ def _from_number(number: int, data_type: DataType) -> Column:
     return F.timestamp_micros(F.lit(number)) if data_type == TimestampType() else F.lit(number)
 
 
-@contextmanager
-def _unseen(rows: DataFrame, seen: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
-    """The ``rows`` that equal none of ``seen`` in ``columns``, for use inside the block.
+def _unseen(rows: DataFrame, seen: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``rows`` that equal none of ``seen`` in ``columns``.
 
     A digest costs far more than reading a row, so both sides first compare a cheap hash of their
     integers and times, in which equal rows agree. Only rows whose hash may be on both sides are
@@ -171,13 +170,14 @@ def _unseen(rows: DataFrame, seen: DataFrame, columns: Sequence[str]) -> Iterato
     probe = F.xxhash64(F.lit(0), *map(named, cheap))
     ours, theirs = (side.select(probe.alias("_probe")).distinct() for side in (rows, seen))
     shared = ours.join(theirs, "_probe", "left_semi")
-    with measured(shared.select(_slot(F.col("_probe")).alias("_slot")).distinct()) as slots:
+    slots = shared.select(_slot(F.col("_probe")).alias("_slot")).distinct()
 
-        def by_slot(side: DataFrame, how: str) -> DataFrame:
-            return side.join(F.broadcast(slots), _slot(probe) == F.col("_slot"), how)
+    def by_slot(side: DataFrame, how: str) -> DataFrame:
+        # All three joins share one broadcast. Cached slots would be broadcast anew for each.
+        return side.join(F.broadcast(slots), _slot(probe) == F.col("_slot"), how)
 
-        cleared = _without(by_slot(rows, "left_semi"), by_slot(seen, "left_semi"), columns)
-        yield by_slot(rows, "left_anti").unionByName(cleared)
+    cleared = _without(by_slot(rows, "left_semi"), by_slot(seen, "left_semi"), columns)
+    return by_slot(rows, "left_anti").unionByName(cleared)
 
 
 def _slot(probe: Column) -> Column:

@@ -13,6 +13,7 @@ from kerbline.queries import all_queries, analytics, audits, files, layers, tabl
 from kerbline.session import overriding
 from kerbline.sources.headed_csv import headed_csv
 from kerbline.sources.landing import landed_files
+from kerbline.streaming import dedup
 from kerbline.streaming.flows import run_flows
 from kerbline.streaming.joins import paired
 from kerbline.tables.folders import append_files
@@ -70,6 +71,17 @@ def test_records_are_bound_to_their_headers_in_one_scan_without_a_sort(spark, la
     assert not re.search("Sort|Exchange hash|content", plan.replace(str(landing), ""))
 
 
+def test_hashes_shared_with_stored_rows_are_found_and_broadcast_once(spark, workspace, plan_of):
+    rows = spark.range(100).withColumn("note", F.hex("id"))
+    new, seen = (workspace.materialize(rows.where(part)) for part in ("id >= 40", "id < 60"))
+    unseen = dedup._unseen(new, seen.where("id >= 40"), rows.columns)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(unseen)
+    assert (plan.count("- BroadcastExchange"), plan.count("- ReusedExchange")) == (1, 2)
+    assert "InMemoryTableScan" not in plan
+    assert sorted(row.id for row in unseen.collect()) == list(range(60, 100))
+
+
 def test_winners_are_picked_before_the_shuffle(spark, small_data, plan_of):
     rows = spark.range(100).select((F.col("id") % 2).alias("key"), "id")
     for ranked in (
