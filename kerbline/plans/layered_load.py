@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from kerbline.functions.clock import Moment, instant
-from kerbline.operators.cleaning import fill_missing, gap_mask
+from kerbline.operators.cleaning import MISSING_NUMBER, fill_missing, gap_mask
 from kerbline.operators.refining import add_intensity, add_road_classes, add_vehicle_totals
 from kerbline.plans.environment import FEEDS, FILE_ID, GAPS, LAYERS, Environment
 from kerbline.schemas import BRONZE_TRAFFIC, ROADS, TRAFFIC, schema_of
-from kerbline.session import batched_listing
+from kerbline.session import TWO_FOLDER_SETTINGS, batched_listing, defaulting
 from kerbline.sources.csv import stream_csv
 from kerbline.sources.datasets import read_folders
 from kerbline.storage import matching_paths, read_note, write_note
@@ -31,9 +31,10 @@ from kerbline.tables.catalog import register_folder
 from kerbline.tables.folders import append_files
 
 EXTRACT_TIME = "extract_time"
+RECORD_ID = "record_id"
 
 # Columns in which new rows lie close together, the best first.
-_CLUSTERED_COLUMNS = (EXTRACT_TIME, "record_id")
+_CLUSTERED_COLUMNS = (EXTRACT_TIME, RECORD_ID)
 # Road statistics have a row for each category and region, however much traffic there is.
 _ROAD_STATE_PARTITIONS = 2
 _PROGRESS = schema_of(
@@ -69,7 +70,11 @@ class LayeredLoad:
         progress = []
         for layer in sorted(layers, key=LAYERS.index):
             flows = [self.flow(layer, feed) for feed in feeds]
-            progress += run_flows(*flows, schedule=self.schedule, on_batch=self._record_progress)
+            # After a rewrite all new rows go to one subfolder, for which Spark would sort them.
+            with defaulting(self.environment.spark, TWO_FOLDER_SETTINGS):
+                progress += run_flows(
+                    *flows, schedule=self.schedule, on_batch=self._record_progress
+                )
         return progress
 
     def flow(self, layer: str, feed: str) -> Flow:
@@ -132,8 +137,10 @@ class LayeredLoad:
     def _silver_traffic(self, table: StreamTable) -> Flow:
         compared = self.compared_columns()
         filled = _filled(self._stream("bronze", "traffic"), compared)
+        along = clustered_column(compared)
+        filler = MISSING_NUMBER if along == RECORD_ID else None
         return appending_unseen(
-            filled, table, [*compared, GAPS], clustered_column(compared), finish=self._finish_silver
+            filled, table, [*compared, GAPS], along, finish=self._finish_silver, filler=filler
         )
 
     def _silver_roads(self, table: StreamTable) -> Flow:

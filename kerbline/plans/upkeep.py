@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import holds
+from kerbline.operators.cleaning import MISSING_NUMBER
 from kerbline.plans.environment import FEEDS, FILE_ID, LAYERS
-from kerbline.plans.layered_load import EXTRACT_TIME, LayeredLoad
+from kerbline.plans.layered_load import EXTRACT_TIME, RECORD_ID, LayeredLoad, clustered_column
 from kerbline.session import TIMESTAMP_SETTINGS, WIDE_ROW_SETTINGS, defaulting, small_splits
 from kerbline.tables.compaction import TARGET_FILE_BYTES, Compaction
 
@@ -60,10 +61,13 @@ def refresh_layers(load: LayeredLoad, compared_columns: Sequence[str]) -> None:
 def _derive_anew(load: LayeredLoad, bronze: DataFrame, is_affected: Column) -> None:
     silver, gold = (load.environment.feed_table(layer, "traffic") for layer in ("silver", "gold"))
     spark = load.environment.spark
+    # With filled ids in every file, each later load that looks for one would read all of silver.
+    by_id = clustered_column(load.compared_columns()) == RECORD_ID
+    apart = F.col(RECORD_ID) == MISSING_NUMBER if by_id else None
     with defaulting(spark, WIDE_ROW_SETTINGS | TIMESTAMP_SETTINGS):
         derived = load.silver_traffic_rows(bronze.drop(FILE_ID).where(is_affected))
         kept = silver.read_with_hidden().where(~holds(is_affected))
         with small_splits(spark):
-            silver.rewrite(kept.unionByName(derived), "derive")
+            silver.rewrite(kept.unionByName(derived), "derive", apart)
         derived = load.gold_traffic_rows(silver.read().where(is_affected))
         gold.rewrite(gold.read().where(~holds(is_affected)).unionByName(derived), "derive")

@@ -69,6 +69,7 @@ def appending_unseen(
     along: str | None = None,
     horizon: timedelta = timedelta(0),
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    filler: int | None = None,
 ) -> Flow:
     """The flow that appends one of the ``rows`` equal in ``columns``, unless ``table`` has one.
 
@@ -84,13 +85,16 @@ def appending_unseen(
         horizon: if ``along`` is a time that is not compared, copies count as repeats at least
             while they lie no further apart than this.
         finish: adds further columns to the new rows, leaving the compared ones as they are.
+        filler: the number that stands in ``along`` for a missing value. Its rows are kept with
+            the nulls, since they would stretch the span of every batch back to that number.
     """
     schema = finish(rows).schema
     table.create(schema)
     position = named(along) if along else F.lit(0)
     position_type = rows.select(position).schema[0].dataType
     number = F.unix_micros(position) if position_type == TimestampType() else position
-    is_unplaced = position.isNull()
+    is_unplaced = position.isNull() if filler is None else position.isNull() | (number == filler)
+    number = F.when(~is_unplaced, number)
     reach = horizon // timedelta(microseconds=1)
     kind = "by_" + re.sub(r"\W", "_", (along or "nothing").lower(), flags=re.ASCII)
 
@@ -118,6 +122,9 @@ def appending_unseen(
             own.move(part, f"{parent}/{kind}~{'~'.join(map(str, span or ['null']))}~{attempt}")
 
         def folders_near(*spans: _Span) -> list[str]:
+            if None in spans and filler is not None:
+                # A folder that was written without a ``filler`` has those rows within its span.
+                spans = (*spans, (filler, filler))
             return [at for at in stored if any(_may_meet(at, kind, span, reach) for span in spans)]
 
         def seen_near(*spans: _Span) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from kerbline.errors import TableBusyError
 from kerbline.operators.conforming import merge_schemas, with_types_of
-from kerbline.session import batched_listing
+from kerbline.session import SMALL_ROW_GROUPS, TWO_FOLDER_SETTINGS, batched_listing, defaulting
 from kerbline.sources.datasets import read_folders
 from kerbline.sources.landing import FILES_OF_ANY_AGE
 from kerbline.storage import make_folder
@@ -106,15 +106,21 @@ class StreamTable:
         """The folders that hold the rows as the last rewrite left them; none before the first."""
         return self._rewrites().current()
 
-    def rewrite(self, rows: DataFrame, label: str) -> None:
+    def rewrite(self, rows: DataFrame, label: str, apart: Column | None = None) -> None:
         """Replace all rows and the schema. The old rows stay readable until the new are complete.
 
         Flows that read the table see nothing of this, so let them catch up first.
+
+        Args:
+            apart: a condition, never null, whose rows get files of their own. A scan for them, or
+                for the others, can then skip files by their statistics.
         """
         is_running = any(query.name == self.name for query in self.spark.streams.active)
         if is_running or has_unfinished_batch(self.spark, self.checkpoint):
             raise TableBusyError(f"Let the flow of {self.name} finish before rewriting the table")
-        self._rewrites().write(rows.write, label)
+        writer = rows.write if apart is None else clustered(rows, apart).options(**SMALL_ROW_GROUPS)
+        with defaulting(self.spark, TWO_FOLDER_SETTINGS):
+            self._rewrites().write(writer, label)
         self._publish(rows.schema)
 
     def footprint(self) -> Footprint:

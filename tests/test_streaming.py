@@ -160,6 +160,13 @@ class TestDeduplication:
         keyless = target.spark.read.parquet(f"{target.path}/by_key~null~*")
         assert bag(keyless) == bag([(None, 1), (None, 2)])
 
+    def test_filled_keys_are_found_in_folders_written_without_a_filler(self, inbox, target):
+        stream, deliver = inbox(PAIRS)
+        for key, filler in ((1, None), (2, 0)):
+            deliver((0, 7), (key, 7))
+            run_flows(appending_unseen(stream, target, ["key", "value"], "key", filler=filler))
+        assert bag(target.read()) == bag([(0, 7), (1, 7), (2, 7)])
+
     def test_odd_empty_and_replayed_batches_leave_each_row_once(self, inbox, target):
         stream, deliver = inbox("key long, note string")
         flow = appending_unseen(stream, target, ["key", "note"], "key")

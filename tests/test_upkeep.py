@@ -4,6 +4,7 @@ from datetime import timedelta
 from operator import itemgetter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from kerbline.plans.environment import LAYERS
 from kerbline.plans.layered_load import LayeredLoad
 from kerbline.plans.upkeep import compact_layers, refresh_layers, withdraw_deliveries
 from kerbline.queries.upkeep import table_cleanup_preview
-from kerbline.schemas import DELIVERIES, TRAFFIC
+from kerbline.schemas import BRONZE_TRAFFIC, DELIVERIES, TRAFFIC
 from kerbline.sources.landing import land
 from kerbline.streaming.flows import run_flows
 from kerbline.streaming.tables import StreamTable
@@ -23,7 +24,7 @@ from kerbline.tables.folders import append_files
 from kerbline.tables.keyed import KeyedTable
 from tests.comparing import bag
 from tests.failures import interrupt
-from tests.odd_data import utc
+from tests.odd_data import count, utc
 
 
 @pytest.fixture
@@ -41,6 +42,18 @@ def send(frame, environment):
     return land_file
 
 
+@pytest.fixture
+def load_ids(frame, load):
+    """Takes rows with these record ids from bronze through silver into gold."""
+
+    def run(*record_ids: int | None) -> None:
+        rows = frame(BRONZE_TRAFFIC, *(count(record_id=record_id) for record_id in record_ids))
+        append_files(rows, load.environment.feed_table("bronze", "traffic").path)
+        load.run(["silver", "gold"], ["traffic"])
+
+    return run
+
+
 def record_ids(load: LayeredLoad) -> list[list[int]]:
     """What plain SQL finds under each layer's name."""
     names = (load.environment.feed_table(layer, "traffic").name for layer in LAYERS)
@@ -109,6 +122,38 @@ def test_later_loads_follow_the_rule_of_a_refresh(environment, load, send):
     assert record_ids(load) == [[1, 2, 3, 7, 7, 7], [1, 2, 3, 7], [1, 2, 3, 7]]
 
 
+def test_missing_ids_do_not_make_a_load_open_all_of_a_refreshed_silver(load, load_ids):
+    load_ids(1, 2, None)
+    refresh_layers(load, TRAFFIC.names)
+    silver, gold = (load.environment.feed_table(layer, "traffic") for layer in ("silver", "gold"))
+
+    def ids_by_file(folder: str) -> dict[Path, set[int]]:
+        files = Path(folder.removeprefix("file:")).rglob("*.parquet")
+        return {file: set(pq.read_table(file)["record_id"].to_pylist()) for file in files}
+
+    load_ids(3, None)
+    for file, ids in ids_by_file(silver.append_folder()).items():
+        if 3 in ids:
+            # The damage is made up for the test: a load that opened this file would fail.
+            file.write_bytes(b"damaged")
+    load_ids(4, None, 0)
+    assert bag(gold.read().select("record_id")) == bag((n,) for n in (0, 0, 1, 2, 3, 4))
+    (rebuilt,) = silver.rewritten()
+    assert [ids for ids in ids_by_file(rebuilt).values() if 0 in ids] == [{0}]
+
+
+def test_a_missing_id_and_id_zero_each_stay_once_through_refreshes(load, load_ids):
+    for delivered in ((), (None, None, -1, 1)):
+        load_ids(*delivered)
+        refresh_layers(load, TRAFFIC.names)
+    load_ids(None, 0, 0, -1, 2)
+    compact_layers(load, feeds=["traffic"])
+    load_ids(None, 0, 1)
+    for layer in ("silver", "gold"):
+        stored = load.environment.feed_table(layer, "traffic").read()
+        assert bag(stored.select("record_id")) == bag((n,) for n in (-1, 0, 0, 1, 2))
+
+
 def test_a_rewrite_is_whole_or_nothing_and_waits_for_the_flow(frame, stream_table):
     source, table = stream_table("source").create(StructType.fromDDL("key int")), stream_table("to")
     flow = table.appending(source.stream())
