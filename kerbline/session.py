drift_fail: let a task take many small landed files

Symptom: Cost followed the number of landed files rather than their size: 6.8 times the input bytes, in ten times the files, took 8.4 times the CPU seconds and 8.6 times the shuffle.
Evidence: Spark counts every file as 4 MB, so 752 files holding 3 MB ran as 188 tasks in each of twelve stages. Each task paid for its own Python call, partial aggregate or Parquet file.
Fix: headed_csv reads the headers of 32 splits in one task, with at least a task per core, and scans records at an open cost of 128 KB unless the session sets one. Split size still bounds a task, so their number grows with the data.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 537 -> 450 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2373 -> 1831 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.05 GB, longest task 99 -> 97 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 573 -> 475 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,6 +19,9 @@ SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "250000"}
 # turns to sorting as soon as this limit is reached, so it has to be one higher.
 TWO_FOLDER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
+# Spark counts each file as 4 MB more than its size, which leaves a task only a few small ones.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 SESSION_SETTINGS = {
     **WIDE_ROW_SETTINGS,
     **TIMESTAMP_SETTINGS,

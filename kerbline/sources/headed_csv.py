@@ -27,14 +27,24 @@ from pyspark.sql.types import (
 from kerbline.functions.csv import field_at, split_fields
 from kerbline.functions.values import read_as
 from kerbline.operators.joins import lookup_join, measured
-from kerbline.session import WIDE_ROW_SETTINGS, batched_listing, defaulting, splits_beyond
+from kerbline.session import (
+    SMALL_FILE_SETTINGS,
+    WIDE_ROW_SETTINGS,
+    batched_listing,
+    defaulting,
+    splits_beyond,
+)
 from kerbline.sources.csv import DIALECT
+from kerbline.sources.datasets import split_count
 from kerbline.sources.landing import with_headers
 from kerbline.storage import literal_path
 
 # Inference picks the first of these that can read every value of a column.
 INFERRED_TYPES = (IntegerType(), LongType(), DoubleType(), StringType())
 
+# Splits are sized for reading files whole, so a task that reads only first lines can take many.
+_SPLITS_PER_HEADER_TASK = 32
+
 
 @dataclass(frozen=True)
 class Arrival:
@@ -125,8 +135,8 @@ def headed_csv(files: DataFrame) -> Iterator[HeadedCsv]:
     Write whatever is read before the block ends. The headers are cached, so Spark knows their
     size and sends them to the records, unshuffled, whenever they are small enough.
     """
-    spark = files.sparkSession
-    with defaulting(spark, WIDE_ROW_SETTINGS), measured(_find_headers(files)) as headers:
+    spark, headers = files.sparkSession, _find_headers(files)
+    with defaulting(spark, WIDE_ROW_SETTINGS | SMALL_FILE_SETTINGS), measured(headers):
         found = headers.select("path", F.size("names").alias("width"), "offset").collect()
         paths = [literal_path(file.path) for file in found]
         width = max((file.width for file in found), default=1)
@@ -144,7 +154,9 @@ def _read_fields(spark: SparkSession, paths: list[str], width: int) -> DataFrame
 
 def _find_headers(files: DataFrame) -> DataFrame:
     """One row per file. Its ``slots`` describe the first position of every name."""
-    headed = with_headers(files).where(F.col("header").isNotNull())
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, split_count(files) // _SPLITS_PER_HEADER_TASK)
+    headed = with_headers(files.coalesce(tasks)).where(F.col("header").isNotNull())
     headers = headed.select(
         "path",
         "arrival",

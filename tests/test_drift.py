@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
@@ -7,8 +8,9 @@ from kerbline.errors import NewColumnsError, SchemaMismatchError
 from kerbline.schemas import POPULATION
 from kerbline.session import overriding
 from kerbline.sources.csv import read_csv
+from kerbline.sources.datasets import split_count
 from kerbline.sources.headed_csv import headed_csv
-from kerbline.sources.landing import landed_files
+from kerbline.sources.landing import landed_files, with_headers
 from kerbline.streaming.drift import OnNewColumns, admit_rescued, ingesting, tracking_schemas
 from kerbline.streaming.flows import Schedule, run_flows
 from kerbline.tables.schema_log import SchemaLog
@@ -88,6 +90,39 @@ def test_a_failing_feed_stays_stopped_until_the_columns_are_let_in(arrive, inges
     )
 
 
+def test_many_small_files_share_a_task(spark, arrive, ingest, table, schemas, monkeypatch):
+    header_tasks = []
+
+    def noting_tasks(files):
+        header_tasks.append(split_count(files))
+        return with_headers(files)
+
+    monkeypatch.setattr("kerbline.sources.headed_csv.with_headers", noting_tasks)
+    schemas.start_with(POPULATION)
+    arrive(*[PLAIN] * 60, DRIFTED, PLAIN)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        with pytest.raises(NewColumnsError):
+            ingest(OnNewColumns.FAIL)
+    cores = spark.sparkContext.defaultParallelism
+    assert header_tasks == [cores]
+    assert len(list(Path(table.path).rglob("*.parquet"))) <= cores
+    assert bag(table.read()) == {("India", 10): 60}
+
+
+def test_odd_files_in_one_task_each_keep_their_own_header(spark, arrive, ingest, table, schemas):
+    schemas.start_with(POPULATION)
+    # Made up for the test: empty and blank files, and missing, repeated and surplus fields.
+    odd = ["", "\n \n", "Country\n", "CITIZENS,country\n,\n5\n", "Country,country\nCuba,x,y\n"]
+    arrive(PLAIN, *odd, PLAIN, UNREADABLE, "Country,City\n", PLAIN)
+    with overriding(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        with pytest.raises(NewColumnsError) as stop:
+            ingest(OnNewColumns.FAIL)
+    assert stop.value.file_path.endswith("/91.csv") and stop.value.columns == ["city"]
+    assert bag(table.read()) == bag(
+        [("India", 10), ("India", 10), (None, None), (None, 5), ("Cuba", None), ("Chad", None)]
+    )
+
+
 def test_a_stored_schema_is_reused_rather_than_inferred_again(landing, arrive, schemas):
     arrive("a,b,c,d,e\n1,3000000000,1,x,\n2,1,0.5,1\n")
     first = schemas.start_by_inference(str(landing))
