drift_fail: read files with a common header without a join

Symptom: Once a backlog was long enough, every record was shuffled and sorted just to meet its file's header, so shuffle grew far faster than the data.
Evidence: The joined headers have a row per file and outgrow the broadcast limit: 0.012 MB were shuffled at 1,600 files, but 83 MB at 16,000 (event log of a local run on a tenfold copy).
Fix: The files of each of up to 16 common headers get a scan in which that header is a constant, and only the records under rare headers are joined. These scans list just the wanted files, so none after a stop is parsed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 537 -> 450 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2373 -> 1831 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.05 GB, longest task 99 -> 97 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 573 -> 475 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,19 +1,22 @@
 """CSV files that each bind to columns through their own header.
 
 One CSV scan in Spark applies a single header to all files, and silently puts values in the wrong
-columns when they differ. Here each file is first read as far as its header. Then a single scan,
-as wide as the widest header, reads all records by position and joins each to its file's header.
-Large files stay splittable, and the work does not depend on how many different headers there are.
+columns when they differ. Here each file is first read as far as its header, and then its records
+are read by position. The files of each common header get a scan in which it is a constant. All
+others share one scan, as wide as their widest header, that joins each record to its file's header.
+Large files stay splittable, and the number of scans is bounded however many headers there are.
 
 Names match ignoring case, the first of a repeated name counts, and fields beyond the header
 are dropped.
 """
 
+import functools
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -44,6 +47,9 @@ INFERRED_TYPES = (IntegerType(), LongType(), DoubleType(), StringType())
 
 # Splits are sized for reading files whole, so a task that reads only first lines can take many.
 _SPLITS_PER_HEADER_TASK = 32
+# A scan of its own is worth planning only for a header that many files have.
+_MIN_FILES_PER_COMMON_HEADER = 100
+_MAX_COMMON_HEADERS = 16
 
 
 @dataclass(frozen=True)
@@ -66,8 +72,7 @@ class Arrival:
 class HeadedCsv:
     """A set of CSV files and their headers. Get one from :func:`headed_csv`."""
 
-    def __init__(self, fields: DataFrame, headers: DataFrame):
-        self._fields = fields
+    def __init__(self, headers: DataFrame):
         self._headers = headers
 
     def first_arrivals(self) -> dict[str, Arrival]:
@@ -84,7 +89,7 @@ class HeadedCsv:
 
     def infer_schema(self) -> StructType:
         """The narrowest type for every name in any header, judged by all of its values."""
-        slots = self._records(self._headers).select("fields", F.inline("slots"))
+        slots = _records(self._headers).select("fields", F.inline("slots"))
         values = slots.select("name", field_at(F.col("fields"), F.col("position")).alias("text"))
         narrowest = F.coalesce(
             *(
@@ -122,10 +127,7 @@ class HeadedCsv:
         if rescue_to:
             columns.append(_rescued(schema))
             names.append(rescue_to)
-        return self._records(headers).select(*columns).toDF(*names)
-
-    def _records(self, headers: DataFrame) -> DataFrame:
-        return lookup_join(self._fields, headers, ["file_path"], how="inner")
+        return _records(headers).select(*columns).toDF(*names)
 
 
 @contextmanager
@@ -137,15 +139,44 @@ def headed_csv(files: DataFrame) -> Iterator[HeadedCsv]:
     """
     spark, headers = files.sparkSession, _find_headers(files)
     with defaulting(spark, WIDE_ROW_SETTINGS | SMALL_FILE_SETTINGS), measured(headers):
-        found = headers.select("path", F.size("names").alias("width"), "offset").collect()
-        paths = [literal_path(file.path) for file in found]
-        width = max((file.width for file in found), default=1)
+        (offset,) = headers.agg(F.max("offset")).first()
         # Spark looks for a header only in the first split of a file.
-        with splits_beyond(spark, max((file.offset for file in found), default=0)):
-            yield HeadedCsv(_read_fields(spark, paths, width), headers.drop("path", "offset"))
+        with splits_beyond(spark, offset or 0):
+            yield HeadedCsv(headers.drop("offset"))
+
 
+def _records(headers: DataFrame) -> DataFrame:
+    """The ``fields`` of each record in the files of ``headers``, beside what its header says.
 
-def _read_fields(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    With a row per file, the headers of a long backlog are too large to broadcast, and a join would
+    shuffle every record. Only the records under rare headers are therefore joined.
+    """
+    spark, layout = headers.sparkSession, headers.drop("path", "arrival", "file_path").schema
+    as_json = F.to_json(F.struct(*layout.names))
+    counts = headers.groupBy(as_json).count().where(F.col("count") >= _MIN_FILES_PER_COMMON_HEADER)
+    common = [header for header, _ in counts.orderBy(F.desc("count")).take(_MAX_COMMON_HEADERS)]
+    scan = F.array_position(F.lit(common).cast("array<string>"), as_json)
+    found = headers.select("path", F.size("names").alias("width"), scan.alias("scan")).collect()
+    files = defaultdict(list)
+    for file in found:
+        files[file.scan].append(file)
+
+    def under_common_header(number: int, header: str) -> DataFrame:
+        constant = F.from_json(F.lit(header), layout)
+        records = _read_fields(spark, files[number]).withColumn("header", constant)
+        return records.select("fields", "header.*")
+
+    scans = [under_common_header(number, header) for number, header in enumerate(common, 1)]
+    if files[0] or not scans:
+        records, rare = _read_fields(spark, files[0]), headers.where(scan == 0)
+        joined = lookup_join(records, rare, ["file_path"], how="inner")
+        scans.append(joined.select("fields", *layout.names))
+    return functools.reduce(DataFrame.union, scans)
+
+
+def _read_fields(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
+    paths = [literal_path(file.path) for file in files]
+    width = max((file.width for file in files), default=1)
     schema = StructType([StructField(f"field_{index}", StringType()) for index in range(width)])
     with batched_listing(spark):
         records = spark.read.csv(paths, schema, **DIALECT)

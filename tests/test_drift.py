@@ -159,6 +159,23 @@ def test_a_file_cut_into_many_splits_binds_to_its_one_header(spark, landing, arr
     assert rows == bag([(7, 7), *((n, -n) for n in range(2000))])
 
 
+def test_common_and_rare_headers_bind_alike(spark, landing, arrive, monkeypatch):
+    # Made up for the test: a header with odd, repeated and empty names, and ragged records.
+    odd = 'Country,"é ""x"",\\",country,\nCuba,1,2,3,4\n,\nChad\n'
+    arrive(PLAIN, odd, "", odd, DRIFTED, UNREADABLE, "citizens\n7\n", odd)
+    schema = StructType.fromDDL("country string, citizens bigint")
+
+    def read_all() -> tuple:
+        with headed_csv(landed_files(spark, str(landing))) as files:
+            early = files.read(schema, before=files.first_arrivals()["city"])
+            return bag(early), bag(files.read(schema, rescue_to="lost")), files.infer_schema()
+
+    all_rare = read_all()
+    monkeypatch.setattr("kerbline.sources.headed_csv._MIN_FILES_PER_COMMON_HEADER", 2)
+    assert read_all() == all_rare
+    assert all_rare[0] == bag([("India", 10), *[("Cuba", None), (None, None), ("Chad", None)] * 2])
+
+
 def test_both_readers_agree_on_blank_lines_and_odd_file_names(spark, landing):
     (landing / "a [1] {é}*%20.csv").write_text("\ufeff\t\n \nCountry,Citizens\n\t\n,\n\tx,1")
     with headed_csv(landed_files(spark, str(landing))) as files:

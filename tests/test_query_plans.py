@@ -71,6 +71,18 @@ def test_records_are_bound_to_their_headers_in_one_scan_without_a_sort(spark, la
     assert not re.search("Sort|Exchange hash|content", plan.replace(str(landing), ""))
 
 
+def test_records_under_common_headers_are_never_shuffled(spark, landing, plan_of):
+    for number in range(200):
+        (landing / f"{number}.csv").write_text("a,b\n1,2\n" if number % 2 else "b\n3\n")
+    with (
+        overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        headed_csv(landed_files(spark, str(landing))) as csv_files,
+    ):
+        plan = plan_of(csv_files.read(csv_files.text_schema()))
+    assert plan.count("FileScan csv") == 2
+    assert not re.search("Join|Exchange|from_json", plan)
+
+
 def test_hashes_shared_with_stored_rows_are_found_and_broadcast_once(spark, workspace, plan_of):
     rows = spark.range(100).withColumn("note", F.hex("id"))
     new, seen = (workspace.materialize(rows.where(part)) for part in ("id >= 40", "id < 60"))
